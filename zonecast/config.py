@@ -157,22 +157,22 @@ class Settings:
     monitor: MonitorConfig = field(default_factory=MonitorConfig)
     retrain: RetrainConfig = field(default_factory=RetrainConfig)
 
-    @classmethod
-    def from_toml(cls, text: str) -> Settings:
-        """The defaults, overridden by a TOML document with one table per section."""
-        document = tomllib.loads(text)
-        unknown = set(document) - {section.name for section in fields(cls)}
-        if unknown:
-            raise ValueError(f"unknown settings sections: {', '.join(sorted(unknown))}")
-        defaults = cls()
-        sections = {
-            name: replace(
-                getattr(defaults, name),
-                **{key: tuple(value) if isinstance(value, list) else value for key, value in values.items()},
-            )
-            for name, values in document.items()
-        }
-        return replace(defaults, **sections)
+    @property
+    def lookback_hours(self) -> int:
+        """How far back monitoring and retraining look from an evaluated hour."""
+        return max(self.monitor.longest_window, self.retrain.lookback_hours)
+
+    def overridden(self, toml: str) -> Settings:
+        """These settings with the values of a TOML document that has one table per section."""
+        sections = {}
+        for name, values in tomllib.loads(toml).items():
+            if name not in {section.name for section in fields(self)}:
+                raise ValueError(f"unknown settings section: {name}")
+            if unknown := set(values) - {setting.name for setting in fields(getattr(self, name))}:
+                raise ValueError(f"unknown {name} settings: {', '.join(sorted(unknown))}")
+            frozen = {key: tuple(value) if isinstance(value, list) else value for key, value in values.items()}
+            sections[name] = replace(getattr(self, name), **frozen)
+        return replace(self, **sections)
 
 
 DEFAULTS = Settings()

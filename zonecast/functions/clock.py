@@ -18,12 +18,13 @@ HOUR = timedelta(hours=1)
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _literal(time: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{time.isoformat()}'"
 
 
 def instant(time: datetime) -> Column:
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    """A wall-clock time as a literal."""
+    return F.expr(_literal(time))
 
 
 def floor_hour(time: Column | str) -> Column:
@@ -31,25 +32,29 @@ def floor_hour(time: Column | str) -> Column:
     return F.window(time, "1 hour")["start"]
 
 
-def hour_number(time: Column | str) -> Column:
-    return F.unix_date(_column(time).cast("date")).cast("long") * 24 + F.hour(time)
+def hour_number(time: str) -> Column:
+    """The number of the hour that holds the time."""
+    return F.expr(f"unix_date(date({time})) * 24L + hour({time})")
 
 
-def hour_start(number: Column | str) -> Column:
-    return instant(EPOCH) + F.expr("INTERVAL 1 HOUR") * _column(number)
+def hour_start(number: str) -> Column:
+    """The time at which an hour begins, given a column or SQL expression for its number."""
+    return F.expr(f"{_literal(EPOCH)} + INTERVAL 1 HOUR * ({number})")
 
 
-def month_start(time: Column | str) -> Column:
-    return F.trunc(_column(time).cast("date"), "month")
+def month_start(time: str) -> Column:
+    """The first day of the month that holds the time."""
+    return F.expr(f"trunc(date({time}), 'month')")
 
 
-def epoch_seconds(time: Column | str) -> Column:
+def epoch_seconds(time: str) -> Column:
     """Whole seconds since 1970, reading the wall time as UTC."""
     return hour_number(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
-def epoch_micros(time: Column | str) -> Column:
-    return ((_column(time) - instant(EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("long")
+def epoch_micros(time: str) -> Column:
+    """Microseconds since 1970, reading the wall time as UTC."""
+    return ((F.col(time) - instant(EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("long")
 
 
 def number_of(time: datetime) -> int:
@@ -109,12 +114,13 @@ class Period:
     def with_lookback(self, hours: int) -> Period:
         return replace(self, start=self.start - hours * HOUR, step=1)
 
-    def holds(self, time: Column | str) -> Column:
-        return (_column(time) >= instant(self.start)) & (_column(time) < instant(self.end))
+    def holds(self, time: str) -> Column:
+        """Whether the time in that column lies in the period."""
+        return F.expr(f"{time} >= {_literal(self.start)} AND {time} < {_literal(self.end)}")
 
     def evaluates(self, number: str) -> Column:
         """Whether the hour with that number is one of the evaluations."""
-        return F.col(number).between(self.first, self.last) & ((F.col(number) - self.first) % self.step == 0)
+        return F.expr(f"{number} BETWEEN {self.first} AND {self.last} AND ({number} - {self.first}) % {self.step} = 0")
 
     def spine(self, spark: SparkSession) -> DataFrame:
         """One row per evaluation, with its number in ``hour``."""

@@ -81,6 +81,41 @@ def pair_up(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     return attach_actuals(predictions, actuals).where(is_usable_pair()).drop("is_actual")
 
 
+def _per_zone_hour(rows: DataFrame, *truth: Column) -> DataFrame:
+    """The hour leads the key because this aggregate sorts, and logs are nearly in time order already."""
+    logged = F.when(F.col("predicted_demand").isNotNull(), F.struct("logged_at", "predicted_demand"))
+    reduced = rows.groupBy("hour_ts", "zone_id").agg(
+        F.count("predicted_demand").alias("n_pairs"),
+        F.sum("predicted_demand").alias("sum_predicted"),
+        F.min(logged)["predicted_demand"].alias("first_predicted"),
+        *truth,
+    )
+    return reduced.withColumn("hour", hour_number("hour_ts")).drop("hour_ts")
+
+
+def per_zone_hour(pairs: DataFrame) -> DataFrame:
+    """Pairs reduced to one row per zone and ``hour``, the input of every per-zone check.
+
+    Reducing first is what keeps a hot zone harmless: the windows that follow see at most one row per
+    hour. ``first_predicted`` is the prediction logged first, the lowest among equals.
+    """
+    return _per_zone_hour(pairs, F.max("trip_count").alias("trip_count"))
+
+
+def paired_zone_hours(predictions: DataFrame, posts: DataFrame) -> DataFrame:
+    """:func:`per_zone_hour` straight from the log and the posts.
+
+    No join is needed: one aggregate over both tables sums the predictions and picks the newest post.
+    """
+    scored = predictions_by_hour(predictions.where(is_finite("predicted_demand")))
+    both = scored.select("zone_id", "hour_ts", "logged_at", "predicted_demand").unionByName(
+        posts_as_actuals(posts), allowMissingColumns=True
+    )
+    observed = F.when(F.col("is_actual") == 1, finite("trip_count"))
+    reduced = _per_zone_hour(both, F.max_by(observed, "post_id").alias("trip_count"))
+    return reduced.where("n_pairs > 0 AND trip_count IS NOT NULL")
+
+
 def unmatched_by_day(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per target date, the predictions counted under the first reason that keeps them from being a pair."""
     observed = F.col("is_actual") == 1

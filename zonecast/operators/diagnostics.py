@@ -1,6 +1,6 @@
 """Questions about the stored monitoring history: which checks fire, how often, and for which zones.
 
-The reports expect one row per model and ``as_of``, as the three ``current_`` functions give.
+The reports expect one row per model and ``as_of``, as the functions of ``records`` give.
 """
 
 from __future__ import annotations
@@ -15,25 +15,12 @@ from zonecast.config import MonitorConfig
 from zonecast.functions.clock import Period, month_start
 from zonecast.functions.numeric import any_of, finite, is_finite
 from zonecast.operators.alerts import has_degraded, has_drifted, trigger_fires
-from zonecast.operators.ordering import latest_per_key
+from zonecast.operators.records import EVALUATION_KEY
 from zonecast.session import checkpoint
 
-EVALUATION_KEY = ("model_id", "as_of")
 ZONE_CHECKS = ("bias", "calibration")
 
 
-def current_metrics(metric_rows: DataFrame) -> DataFrame:
-    return latest_per_key(metric_rows, EVALUATION_KEY, "write_id")
-
-
-def current_alerts(alert_log: DataFrame) -> DataFrame:
-    return latest_per_key(alert_log, EVALUATION_KEY, "alert_id")
-
-
-def current_events(retrain_events: DataFrame) -> DataFrame:
-    return latest_per_key(retrain_events, EVALUATION_KEY, "event_id")
-
-
 def _rate(flag: str) -> Column:
     return F.avg(F.col(flag).cast("int"))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULTS, TARGET, WEATHER_FEATURES, ZONE, MonitorConfig
 from zonecast.functions.clock import Period, hour_number, hour_start, month_start
 from zonecast.functions.numeric import constant, exceeds, finite, psi_term
+from zonecast.functions.slots import by_slot, melt
 from zonecast.operators.epochs import in_force
-from zonecast.operators.histograms import Histogram, Histograms, fit_histograms, melt
+from zonecast.operators.histograms import Histogram, Histograms, fit_histograms
 from zonecast.operators.profile import Snapshot
 from zonecast.operators.timeline import spread, trailing_counts
 from zonecast.session import task_count
@@ -31,9 +32,8 @@ def _compare_windows(hourly: DataFrame, histograms: Histograms, period: Period,
     series = ["slot", "window_hours"]
     per_width = hourly.withColumn("window_hours", F.explode(F.lit(list(widths))))
     tasks = min(task_count(hourly.sparkSession), max(len(histograms.items) * len(widths), 2))
-    windows = trailing_counts(
-        per_width.repartition(tasks, *series), series, histograms.bin_columns, period, F.col("window_hours")
-    )
+    by_series = per_width.repartition(tasks, *series)
+    windows = trailing_counts(by_series, series, histograms.bin_columns, period, "window_hours")
     return histograms.compare(windows).withColumn("as_of", hour_start("hour"))
 
 
@@ -69,7 +69,7 @@ def label_kl(
 def zone_psi(
     zone_hours: DataFrame, snapshot: Snapshot, period: Period, config: MonitorConfig = DEFAULTS.monitor
 ) -> DataFrame:
-    """The population stability index of the zone mix, from the result of ``quality.per_zone_hour``.
+    """The population stability index of the zone mix, from pairs reduced to zone-hours.
 
     Every snapshot zone gets an empty row at the first evaluation, so zones that vanished still
     count. Zones the snapshot does not know only enlarge the total. The snapshot's zones grow with the
@@ -115,11 +115,11 @@ def null_rate_drift(
     )
     windows = trailing_counts(hourly, ["slot"], ["n_pairs", "n_present"], period, config.drift_hours)
     current = (F.col("n_pairs") - F.col("n_present")) / F.col("n_pairs")
-    reference = Histograms.by_slot([snapshot.feature(name).null_rate for name in features], "double")
+    reference = by_slot([snapshot.feature(name).null_rate for name in features], "double")
     ratio = current / F.greatest(reference, F.lit(MIN_NULL_RATE))
     return windows.where("n_pairs > 0").select(
         hour_start("hour").alias("as_of"),
-        Histograms.by_slot(features, "string").alias("feature"),
+        by_slot(features, "string").alias("feature"),
         current.alias("current_null_rate"),
         reference.alias("reference_null_rate"),
         ratio.alias("ratio"),
@@ -149,13 +149,13 @@ def epoch_psi(
     ]
     values = (
         melt(pairs.withColumn("hour", hour_number("hour_ts")), ["hour"], config.numeric_features)
-        .select("hour", "value", F.inline(Histograms.by_slot(spans, "array<struct<slot:int, since:long, until:long>>")))
+        .select("hour", "value", F.inline(by_slot(spans, "array<struct<slot:int, since:long, until:long>>")))
         .where("hour BETWEEN since AND until")
     )
     scores = _compare_windows(histograms.count_values(values, ["hour"]), histograms, period, [config.drift_hours])
 
     def of_reign(name: str, data_type: str) -> Column:
-        return Histograms.by_slot([reign[name] for reign in reigns], data_type)
+        return by_slot([reign[name] for reign in reigns], data_type)
 
     return scores.where(F.col("hour").between(of_reign("first_hour", "long"), of_reign("last_hour", "long"))).select(
         "as_of",
@@ -208,13 +208,13 @@ def seasonal_psi(logged: DataFrame, weather: DataFrame, config: MonitorConfig =
     slots_by_month = [[slots.get((name, month)) for month in range(1, 13)] for name in WEATHER_FEATURES]
 
     values = melt(logged.withColumn("month_start", month_start("target_ts")), ["month_start"], WEATHER_FEATURES)
-    seasonal_slot = F.get(Histograms.by_slot(slots_by_month, "array<int>"), F.month("month_start") - 1)
+    seasonal_slot = F.get(by_slot(slots_by_month, "array<int>"), F.month("month_start") - 1)
     counts = histograms.count_values(values.withColumn("slot", seasonal_slot).dropna(subset="slot"), ["month_start"])
     return histograms.compare(counts).select(
         "month_start",
         "feature",
         F.col("n_values").alias("n_current"),
-        Histograms.by_slot([sum(histogram.counts) for histogram in histograms.items], "long").alias("n_reference"),
+        by_slot([sum(histogram.counts) for histogram in histograms.items], "long").alias("n_reference"),
         "psi",
         psi_breached(config).alias("breached"),
     )

@@ -8,31 +8,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonecast.functions.numeric import constant, finite, is_finite, kl_term, psi_term
+from zonecast.functions.numeric import finite, is_finite, kl_term, psi_term
+from zonecast.functions.slots import by_slot, melt, with_position
 
 HISTOGRAM_BINS = 20
 
 
-def melt(rows: DataFrame, keep: Sequence[Column | str], values: Sequence[Column | str]) -> DataFrame:
-    """One row per listed value: its position in ``slot`` and the number in ``value``."""
-    numbers = F.array(*((F.col(value) if isinstance(value, str) else value).cast("double") for value in values))
-    return rows.select(*keep, F.posexplode(numbers.cast("array<double>")).alias("slot", "value"))
-
-
-def with_position(rows: DataFrame, name: str, value: Column, cuts: Column, max_cuts: int) -> DataFrame:
-    """Add as ``name`` how many of the ascending ``cuts`` are at or below ``value``.
-
-    A binary search unrolled into one projection per step. Unlike a lambda over the array it is
-    compiled with the rest of the stage, and its code is the same whatever the cuts are.
-    """
-    found = F.lit(0)
-    for power in reversed(range(max(max_cuts, 1).bit_length())):
-        step = 1 << power
-        rows = rows.withColumn(name, found + F.when(F.get(cuts, found + (step - 1)) <= value, step).otherwise(0))
-        found = F.col(name)
-    return rows
-
-
 def equal_width_edges(low: Column, high: Column, bins: int) -> Column:
     """Edges of ``bins`` equal bins from ``low`` to ``high``; a single point is widened by a half each way."""
     margin = F.when(low == high, 0.5).otherwise(0.0)
@@ -79,15 +60,11 @@ class Histograms:
     def features(self) -> list[str]:
         return [histogram.feature for histogram in self.items]
 
-    @staticmethod
-    def by_slot(values: Sequence, data_type: str) -> Column:
-        return F.get(constant(list(values), f"array<{data_type}>"), "slot")
-
     def feature(self) -> Column:
-        return self.by_slot(self.features, "string")
+        return by_slot(self.features, "string")
 
     def reference_shares(self) -> Column:
-        return self.by_slot([histogram.shares for histogram in self.items], "array<double>")
+        return by_slot([histogram.shares for histogram in self.items], "array<double>")
 
     def count(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Bin counts per group and slot, each histogram reading the column named after its feature."""
@@ -95,8 +72,8 @@ class Histograms:
 
     def count_values(self, values: DataFrame, by: Sequence[str]) -> DataFrame:
         """Bin counts of the finite ``value`` per group and slot. Values beyond the ends go to the end bins."""
-        inner_edges = self.by_slot([histogram.edges[1:-1] for histogram in self.items], "array<double>")
-        binned = with_position(values.where(is_finite("value")), "bin", F.col("value"), inner_edges, self.width - 1)
+        inner_edges = by_slot([histogram.edges[1:-1] for histogram in self.items], "array<double>")
+        binned = with_position(values.where(is_finite("value")), "bin", "value", inner_edges, self.width - 1)
         return binned.groupBy(*by, "slot").agg(
             *(F.expr(f"count_if(bin = {index}) AS {name}") for index, name in enumerate(self.bin_columns))
         )

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, TARGET, ZONE, FeatureConfig, ModelConfig
 from zonecast.errors import DataError
 from zonecast.functions.numeric import finite
-from zonecast.session import checkpoint, task_count
+from zonecast.session import concurrently, materialize, task_count
 
 # Training makes many short passes, so small sets use few tasks and large ones keep tasks in memory.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 2_000_000
@@ -72,6 +72,11 @@ class DemandModel:
         return predicted.withColumn(name, F.col("_prediction")).drop("_features", "_prediction")
 
 
+def training_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks share the training on that many rows."""
+    return max(1, min(math.ceil(n_rows / MIN_TASK_ROWS), max(task_count(spark), n_rows // MAX_TASK_ROWS)))
+
+
 def fit_model(
     train: DataFrame,
     validation: DataFrame,
@@ -80,30 +85,31 @@ def fit_model(
 ) -> DemandModel:
     """Learn ``trip_count`` from ``train``; ``validation`` only decides when to stop adding trees.
 
-    Without validation rows the training error decides. Rows are dealt to tasks by their content, so
-    the same rows give the same model however they were stored.
+    Without validation rows the training error decides. Rows are dealt evenly to the tasks and sorted
+    there, so a task that is lost and run again sees them in the same order.
     """
-    numeric = (*features.numeric_inputs, TARGET)
+    spark, numeric = train.sparkSession, (*features.numeric_inputs, TARGET)
     # Single precision hides the last digits of a mean, which depend on the order of summation.
-    n_train, *means = train.agg(F.count("*"), *(F.avg(finite(name)).cast("float") for name in numeric)).first()
+    (n_train, *means), zone_levels, lacks_validation = concurrently(
+        spark,
+        train.agg(F.count("*"), *(F.avg(finite(name)).cast("float") for name in numeric)).first,
+        lambda: materialize(train.groupBy(ZONE).agg(F.avg(TARGET).cast("float").cast("double").alias("level"))),
+        validation.isEmpty,
+    )
     if not n_train:
         raise DataError("there are no rows to train on")
-    encoder = InputEncoder(
-        inputs=features.inputs,
-        history_inputs=features.history_columns,
-        training_means={name: mean or 0.0 for name, mean in zip(numeric, means, strict=True)},
-        zone_levels=checkpoint(train.groupBy(ZONE).agg(F.avg(TARGET).cast("float").cast("double").alias("level"))),
-    )
+    training_means = {name: mean or 0.0 for name, mean in zip(numeric, means, strict=True)}
+    encoder = InputEncoder(features.inputs, features.history_columns, training_means, zone_levels)
 
-    columns = ["hour_ts", ZONE, *numeric]
-    stopping = train if validation.isEmpty() else validation
-    rows = train.select(*columns, F.lit(False).alias("_validation")).union(stopping.select(*columns, F.lit(True)))
-    tasks = min(math.ceil(n_train / MIN_TASK_ROWS), max(task_count(train.sparkSession), n_train // MAX_TASK_ROWS))
+    columns = [ZONE, *numeric]
+    stopping = train if lacks_validation else validation
+    rows = train.selectExpr(*columns, "false AS _validation").union(stopping.selectExpr(*columns, "true"))
     examples = (
-        encoder.encode(rows)
-        .repartition(tasks, "hour_ts", ZONE)
-        .sortWithinPartitions(*columns)
-        .select("_features", F.col(TARGET).cast("double"), "_validation")
+        encoder.encode(rows.selectExpr("*", "xxhash64(*) AS _order"))
+        .select("_features", F.col(TARGET).cast("double"), "_validation", "_order")
+        .repartition(training_tasks(spark, n_train))
+        .sortWithinPartitions("_order")
+        .drop("_order")
         .persist()
     )
     learner = GBTRegressor(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,13 +86,17 @@ def max_before(
     return _over_earlier_rows(rows, keys, order, value, name, F.max, F.greatest)
 
 
-def ascending_batches(rows: DataFrame, position: Column, count: int) -> Iterator[DataFrame]:
-    """Cut the rows into ``count`` batches of similar size along a whole-number position.
+def batch_number(rows: DataFrame, position: Column, count: int) -> Column:
+    """A number from 0 that cuts the rows into ``count`` batches of similar size along a whole-number position.
 
     Equal positions stay in one batch, and rows without a position go first.
     """
     shares = [index / count for index in range(1, count)]
-    cuts = (rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)) if shares else []
-    for lower, upper in zip([None, *cuts], [*cuts, None], strict=True):
-        within = F.lit(True) if upper is None else position <= upper
-        yield rows.where(position.isNull() | within if lower is None else (position > lower) & within)
+    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    return sum((F.when(position > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
+
+
+def ascending_batches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """The rows of each :func:`batch_number`, in order."""
+    number = batch_number(rows, position, count)
+    return [rows.where(number == index) for index in range(count)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from zonecast.config import TARGET, ZONE
 from zonecast.functions.numeric import finite
-from zonecast.operators.histograms import HISTOGRAM_BINS, Histogram, Histograms, equal_width_edges, melt, with_position
+from zonecast.functions.slots import by_slot, melt, with_position
+from zonecast.operators.histograms import HISTOGRAM_BINS, Histogram, Histograms, equal_width_edges
 from zonecast.operators.ordering import range_blocks, sum_before
 
 PERCENTILES = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
@@ -62,7 +63,7 @@ def numeric_profiles(
 
     ranked = sum_before(values.where(value.isNotNull()), ["slot"], ["value"], n, "before")
     per_feature = summary.select("slot", "n_values", "mean_value", F.slice("bin_edges", 2, bins - 1).alias("cuts"))
-    binned = with_position(ranked.join(F.broadcast(per_feature), "slot"), "bin", value, F.col("cuts"), bins - 1)
+    binned = with_position(ranked.join(F.broadcast(per_feature), "slot"), "bin", "value", F.col("cuts"), bins - 1)
     squared_deviation = F.sum(n * F.pow(value - F.col("mean_value"), 2))
     shape = binned.groupBy("slot").agg(
         F.sqrt(F.try_divide(squared_deviation, F.sum("n") - 1)).alias("std_value"),
@@ -77,7 +78,7 @@ def numeric_profiles(
         .join(F.broadcast(shape), "slot", "left")
         .withColumns(
             {
-                "feature": Histograms.by_slot(features, "string"),
+                "feature": by_slot(features, "string"),
                 "dtype": F.lit("numeric"),
                 "n_rows": F.zeroifnull("n_rows"),
                 "null_count": null_count,

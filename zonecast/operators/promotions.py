@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, FIRST_SNAPSHOT_TAG, MonitorConfig, RetrainConfig
 from zonecast.functions.clock import MICROS_PER_HOUR, epoch_micros, month_start
-from zonecast.functions.numeric import any_of, exceeds, is_finite, relative_drop
-from zonecast.operators.alerts import psi_breaches
+from zonecast.functions.numeric import exceeds, is_finite, relative_drop
+from zonecast.operators.alerts import has_psi_breach
 from zonecast.operators.gate import TIMELINE_ORDER, model_timeline
 from zonecast.operators.ordering import latest_per_key, sum_before
 from zonecast.session import checkpoint
@@ -66,9 +66,7 @@ def audit_promotions(events: DataFrame, config: RetrainConfig = DEFAULTS.retrain
 
 def response_times(metrics: DataFrame, events: DataFrame, config: MonitorConfig = DEFAULTS.monitor) -> DataFrame:
     """Per model and champion period, the hours from first input drift to the trigger and on to a promotion."""
-    evaluations = metrics.select(
-        "model_id", "as_of", any_of(psi_breaches(config).values()).alias("drifted"), "retrain_trigger_fired"
-    )
+    evaluations = metrics.select("model_id", "as_of", has_psi_breach(config).alias("drifted"), "retrain_trigger_fired")
     promotion, as_of, key = F.col("is_promotion"), F.col("as_of"), ["model_id", "epoch_no"]
     timeline = sum_before(model_timeline(evaluations, events), ["model_id"], TIMELINE_ORDER, promotion.cast("int"), "n")
     timeline = checkpoint(timeline.withColumn("epoch_no", (F.col("n") + 1).cast("int")))

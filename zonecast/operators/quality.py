@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, MonitorConfig, RetrainConfig
@@ -14,7 +14,6 @@ from zonecast.functions.numeric import exceeds, relative_drop
 from zonecast.operators.epochs import with_epoch
 from zonecast.operators.ordering import range_blocks, sum_before
 from zonecast.operators.timeline import fill_following_hours, spread, zone_timeline
-from zonecast.session import checkpoint
 
 
 def _error(predicted: str = "predicted_demand") -> Column:
@@ -25,51 +24,46 @@ def rmse(predicted: str = "predicted_demand") -> Column:
     return F.sqrt(F.avg(_error(predicted) * _error(predicted)))
 
 
+def _error_terms() -> list[Column]:
+    error = _error()
+    return [F.count("*").alias("n"), F.sum(error * error).alias("squared"), F.sum(F.abs(error)).alias("absolute")]
+
+
 def error_sums(pairs: DataFrame, *keys: str) -> DataFrame:
     """Count, squared error and absolute error per key. These add up across hours, zones and batches."""
-    return pairs.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.sum(_error() * _error()).alias("squared"),
-        F.sum(F.abs(_error())).alias("absolute"),
-    )
+    return pairs.groupBy(*keys).agg(*_error_terms())
 
 
-def _windows_of(hourly: DataFrame, period: Period, width: int) -> DataFrame:
-    """Hourly rows spread over their evaluations, plus a row of nulls so that no evaluation is absent."""
+def _windows_of(hourly: DataFrame, period: Period, width: int) -> GroupedData:
+    """Hourly rows grouped by the evaluations that see them. A row of nulls keeps empty windows present."""
     copies = spread(hourly.withColumn("hour", hour_number("hour_ts")).drop("hour_ts"), period, width)
-    return copies.unionByName(period.spine(hourly.sparkSession), allowMissingColumns=True)
+    return copies.unionByName(period.spine(hourly.sparkSession), allowMissingColumns=True).groupBy("hour")
+
+
+def _sum_within(name: str, hours: int) -> str:
+    return f"sum({name}) FILTER (WHERE age < {hours})"
 
 
-def _sum_within(name: str, hours: int) -> Column:
-    return F.expr(f"sum(if(age < {hours}, {name}, null))")
+def _window_errors(hours: int, suffix: str = "") -> list[Column]:
+    n, squared, absolute = (_sum_within(name, hours) for name in ("n", "squared", "absolute"))
+    measures = {"n_preds": f"zeroifnull({n})", "rmse": f"sqrt({squared} / {n})", "mae": f"{absolute} / {n}"}
+    return [F.expr(measure).alias(name + suffix) for name, measure in measures.items()]
 
 
 def rolling_error(hourly_sums: DataFrame, period: Period, widths: Sequence[int]) -> DataFrame:
     """RMSE and MAE per evaluation and window width, from :func:`error_sums` by ``hour_ts``."""
-    windows = [
-        F.struct(
-            F.lit(hours).alias("window_hours"),
-            F.zeroifnull(_sum_within("n", hours)).alias("n_preds"),
-            F.sqrt(_sum_within("squared", hours) / _sum_within("n", hours)).alias("rmse"),
-            (_sum_within("absolute", hours) / _sum_within("n", hours)).alias("mae"),
-        )
-        for hours in widths
-    ]
-    evaluations = _windows_of(hourly_sums, period, max(widths)).groupBy("hour").agg(F.array(*windows).alias("windows"))
+    windows = [F.struct(F.lit(hours).alias("window_hours"), *_window_errors(hours)) for hours in widths]
+    evaluations = _windows_of(hourly_sums, period, max(widths)).agg(F.array(*windows).alias("windows"))
     return evaluations.select(hour_start("hour").alias("as_of"), F.inline("windows"))
 
 
 def retrain_readiness(pairs: DataFrame, period: Period, config: RetrainConfig = DEFAULTS.retrain) -> DataFrame:
     """Per evaluation, whether a retrain would have enough rows and the error a challenger must beat."""
-    n_holdout = F.zeroifnull(_sum_within("n", config.holdout_hours))
-    sizes = (
-        _windows_of(error_sums(pairs, "hour_ts"), period, config.lookback_hours)
-        .groupBy("hour")
-        .agg(
-            (F.zeroifnull(F.sum("n")) - n_holdout).alias("n_train"),
-            n_holdout.alias("n_holdout"),
-            _sum_within("squared", config.holdout_hours).alias("squared"),
-        )
+    n_holdout = F.zeroifnull(F.expr(_sum_within("n", config.holdout_hours)))
+    sizes = _windows_of(error_sums(pairs, "hour_ts"), period, config.lookback_hours).agg(
+        (F.zeroifnull(F.sum("n")) - n_holdout).alias("n_train"),
+        n_holdout.alias("n_holdout"),
+        F.expr(_sum_within("squared", config.holdout_hours)).alias("squared"),
     )
     ready = F.least("n_train", "n_holdout") >= config.min_rows
     status = F.when(F.greatest("n_train", "n_holdout") == 0, "no_data").when(ready, "ready").otherwise("too_small")
@@ -84,71 +78,66 @@ def retrain_readiness(pairs: DataFrame, period: Period, config: RetrainConfig =
     )
 
 
-def prediction_variance(pairs: DataFrame, period: Period, config: MonitorConfig = DEFAULTS.monitor) -> DataFrame:
-    """Per evaluation, the variance of recent predictions against that of the weeks before.
+def _moments() -> list[Column]:
+    aggregates = {"size": F.count, "mean": F.avg, "variance": F.var_pop, "lowest": F.min, "highest": F.max}
+    return [aggregate("predicted_demand").alias(name) for name, aggregate in aggregates.items()]
+
 
-    Hourly moments are pooled around each span's own mean, which keeps the precision that sums of
-    squares would lose. Without pairs in either span there is no verdict; a span with a single pair
-    has no variance and counts as a breach.
+def _pooled_variance(name: str, hours: str) -> list[Column]:
+    """The size and the sample variance of the ``hours`` of a window, from their :func:`_moments`.
+
+    The part between the hours is written with Spark's covariances, which are taken around the mean
+    and so keep the precision that plain sums of squares would lose.
     """
-    hourly = pairs.groupBy("hour_ts").agg(
-        F.count("*").alias("n"),
-        _within_range(F.avg("predicted_demand"), "predicted_demand").alias("mean"),
-        F.var_pop("predicted_demand").alias("variance"),
-    )
-    hourly = checkpoint(hourly.withColumn("hour", hour_number("hour_ts")))
-    copies = spread(hourly, period, config.variance_history_hours).withColumn(
-        "is_recent", F.col("age") < config.variance_hours
-    )
-    n, span = F.col("n"), ["hour", "is_recent"]
-    centres = copies.groupBy(*span).agg(_within_range(F.sum(n * F.col("mean")) / F.sum(n), "mean").alias("centre"))
-    offset = F.col("mean") - F.col("centre")
-    spans = (
-        copies.join(F.broadcast(centres), span)
-        .groupBy(*span)
-        .agg(F.try_divide(F.sum(n * (F.col("variance") + offset * offset)), F.sum(n) - 1).alias("variance"))
-    )
-    evaluations = (
-        spans.unionByName(period.spine(pairs.sparkSession), allowMissingColumns=True)
-        .groupBy("hour")
-        .agg(
-            (F.count("is_recent") == 2).alias("comparable"),
-            F.max(F.when(F.col("is_recent"), F.col("variance"))).alias("current"),
-            F.max(F.when(~F.col("is_recent"), F.col("variance"))).alias("historical"),
-        )
-    )
-    comparable, current, historical = F.col("comparable"), F.col("current"), F.col("historical")
-    steady = current.between(historical / config.variance_factor, historical * config.variance_factor)
-    return evaluations.select(
-        hour_start("hour").alias("as_of"),
-        F.when(comparable, current).alias("current_variance"),
-        F.when(comparable, historical).alias("historical_variance"),
-        (comparable & ~F.coalesce(steady, F.lit(False))).alias("breached"),
-    )
 
+    def over(aggregate: str) -> str:
+        return f"{aggregate} FILTER (WHERE {hours})"
+
+    size, centre = over("sum(size)"), f"{over('sum(size * mean)')} / {over('sum(size)')}"
+    covariance = f"{over('covar_pop(size * mean, mean)')} - {centre} * {over('covar_pop(size, mean)')}"
+    squares = f"{over('sum(size * variance)')} + greatest({over('count(size)')} * ({covariance}), 0)"
+    variance = f"try_divide(if({over('min(lowest)')} = {over('max(highest)')}, 0, {squares}), {size} - 1)"
+    return [F.expr(size).alias(f"n_{name}"), F.expr(variance).alias(f"{name}_variance")]
 
-def _within_range(mean: Column, values: str) -> Column:
-    """A mean held between the least and greatest value, so that of a constant is exactly that constant."""
-    return F.greatest(F.min(values), F.least(F.max(values), mean))
 
+def _span_variances(config: MonitorConfig) -> list[Column]:
+    earlier = f"age >= {config.variance_hours} AND age < {config.variance_history_hours}"
+    return [*_pooled_variance("current", f"age < {config.variance_hours}"), *_pooled_variance("historical", earlier)]
 
-def per_zone_hour(pairs: DataFrame) -> DataFrame:
-    """Pairs reduced to one row per zone and ``hour``, the input of every per-zone check.
 
-    Reducing first is what keeps a hot zone harmless: the windows that follow see at most one row per
-    hour. ``first_predicted`` is the prediction logged first, the lowest among equals.
+def _with_variance_verdict(windows: DataFrame, config: MonitorConfig) -> DataFrame:
+    comparable = F.expr("n_current IS NOT NULL AND n_historical IS NOT NULL")
+    current, historical = F.col("current_variance"), F.col("historical_variance")
+    steady = current.between(historical / config.variance_factor, historical * config.variance_factor)
+    return windows.withColumns(
+        {
+            "as_of": hour_start("hour"),
+            "current_variance": F.when(comparable, current),
+            "historical_variance": F.when(comparable, historical),
+            "breached": comparable & ~F.coalesce(steady, F.lit(False)),
+        }
+    ).drop("hour", "n_current", "n_historical")
+
+
+def prediction_variance(pairs: DataFrame, period: Period, config: MonitorConfig = DEFAULTS.monitor) -> DataFrame:
+    """Per evaluation, the variance of recent predictions against that of the weeks before.
+
+    Without pairs in either span there is no verdict; a span with a single pair has no variance and
+    counts as a breach.
     """
-    return (
-        pairs.groupBy("zone_id", "hour_ts")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.sum("predicted_demand").alias("sum_predicted"),
-            F.max("trip_count").alias("trip_count"),
-            F.min(F.struct("logged_at", "predicted_demand"))["predicted_demand"].alias("first_predicted"),
-        )
-        .withColumn("hour", hour_number("hour_ts"))
-        .drop("hour_ts")
-    )
+    hourly = pairs.groupBy("hour_ts").agg(*_moments())
+    windows = _windows_of(hourly, period, config.variance_history_hours).agg(*_span_variances(config))
+    judged = _with_variance_verdict(windows, config)
+    return judged.select("as_of", "current_variance", "historical_variance", "breached")
+
+
+def overall_quality(pairs: DataFrame, period: Period, config: MonitorConfig = DEFAULTS.monitor) -> DataFrame:
+    """:func:`rolling_error` and :func:`prediction_variance` from one pass, as the columns of a metrics row."""
+    errors = [measure for hours in config.error_hours for measure in _window_errors(hours, f"_{hours}h")]
+    hourly = pairs.groupBy("hour_ts").agg(*_error_terms(), *_moments())
+    windows = _windows_of(hourly, period, config.longest_window).agg(*errors, *_span_variances(config))
+    names = {"current_variance": "prediction_variance_current", "breached": "prediction_variance_breached"}
+    return _with_variance_verdict(windows, config).drop("historical_variance").withColumnsRenamed(names)
 
 
 def with_bias(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, WEATHER_FEATURES, FeatureConfig
@@ -13,7 +13,7 @@ from zonecast.functions.numeric import is_finite
 from zonecast.operators.actuals import look_up_zone_hours, predictions_by_hour
 from zonecast.operators.features import with_calendar
 from zonecast.operators.timeline import fill_following_hours, zone_timeline
-from zonecast.session import checkpoint
+from zonecast.session import materialize, task_count
 
 
 def history_features(
@@ -58,9 +58,9 @@ def scorable_history(requests: DataFrame, actuals: DataFrame, config: FeatureCon
     by the calendar, not by the number of requests or zones.
     """
     offsets = sorted({*config.lags, *range(1, max(config.rolling_spans, default=0) + 1)})
-    asked = _by_hour(requests).select("hour_ts").distinct().withColumn("offset", F.explode(F.lit(offsets)))
-    needed = asked.select(hour_start(hour_number("hour_ts") - F.col("offset")).alias("hour_ts")).distinct()
-    return checkpoint(history_features(actuals.join(F.broadcast(needed), "hour_ts", "left_semi"), config))
+    asked = _by_hour(requests).select("hour_ts").distinct().withColumn("back", F.explode(F.lit(offsets)))
+    needed = asked.selectExpr("hour_ts - INTERVAL 1 HOUR * back AS hour_ts").distinct()
+    return materialize(history_features(actuals.join(F.broadcast(needed), "hour_ts", "left_semi"), config))
 
 
 def request_features(
@@ -69,12 +69,18 @@ def request_features(
     """All model inputs per request and distinct zone that has full history and a weather hour.
 
     ``scorable`` comes from :func:`scorable_history`. A request without a zone list means all zones: it
-    joins whichever zones are scorable at its hour.
+    joins whichever zones are scorable at its hour, salted so that one hour's zones meet many tasks.
     """
     requests = _by_hour(requests)
     with_weather = requests.join(weather.select("hour_ts", *WEATHER_FEATURES), "hour_ts")
     listed = with_weather.withColumn("zone_id", F.explode(F.array_distinct("zone_ids"))).drop("zone_ids")
-    everywhere = with_weather.where("all").drop("zone_ids").join(scorable, "hour_ts")
+    salts = task_count(requests.sparkSession)
+    everywhere = (
+        with_weather.where("all")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(scorable.withColumn("salt", F.pmod(F.hash("zone_id"), salts)), ["hour_ts", "salt"])
+        .drop("zone_ids", "salt")
+    )
     rows = look_up_zone_hours(listed, scorable).unionByName(everywhere)
     return with_calendar(rows).select("request_id", "zone_id", "hour_ts", *config.numeric_inputs)
 
@@ -136,16 +142,15 @@ def serving_skew(
 
 def history_gaps(actuals: DataFrame) -> DataFrame:
     """The unbroken runs of absent hours between two stored hours of a zone."""
-    hour, following = F.col("hour"), F.col("following")
     return (
         actuals.select("zone_id", hour_number("hour_ts").alias("hour"))
         .withColumn("following", F.lead("hour").over(zone_timeline()))
-        .where(following > hour + 1)
+        .where("following > hour + 1")
         .select(
             "zone_id",
-            hour_start(hour + 1).alias("gap_start"),
-            hour_start(following - 1).alias("gap_end"),
-            (following - hour - 1).alias("n_hours"),
+            hour_start("hour + 1").alias("gap_start"),
+            hour_start("following - 1").alias("gap_end"),
+            F.expr("following - hour - 1").alias("n_hours"),
         )
     )
 

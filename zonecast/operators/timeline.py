@@ -18,12 +18,12 @@ def zone_timeline() -> WindowSpec:
     return Window.partitionBy("zone_id").orderBy("hour")
 
 
-def _evaluations(period: Period, first: Column, last: Column) -> Column:
-    """The period's evaluation hours from ``first`` to ``last``; a null ``last`` means to its end."""
-    first = F.greatest(first, F.lit(period.first))
-    first = first + F.pmod(period.first - first, F.lit(period.step))
-    last = F.least(last, F.lit(period.last))
-    return F.when(first <= last, F.sequence(first, last, F.lit(period.step).cast("long")))
+def _evaluations(period: Period, first: str, last: str) -> Column:
+    """The period's evaluation hours between two SQL expressions; a null ``last`` means to its end."""
+    first = f"greatest({first}, {period.first})"
+    first = f"{first} + pmod({period.first} - {first}, {period.step})"
+    last = f"least({last}, {period.last})"
+    return F.expr(f"if({first} <= {last}, sequence({first}, {last}, {period.step}L), null)")
 
 
 def spread(hourly: DataFrame, period: Period, width: int) -> DataFrame:
@@ -33,23 +33,21 @@ def spread(hourly: DataFrame, period: Period, width: int) -> DataFrame:
     the copies adds up each window afresh, so one absurd value cannot spoil later windows as it would
     in a running total. Meant for a single series: the result has ``width`` rows per hour.
     """
-    own = F.col("hour")
-    copies = hourly.withColumn("_as_of", F.explode(_evaluations(period, own, own + (width - 1))))
-    return copies.withColumns({"age": F.col("_as_of") - own, "hour": F.col("_as_of")}).drop("_as_of")
+    copies = hourly.withColumn("_as_of", F.explode(_evaluations(period, "hour", f"hour + {width - 1}")))
+    return copies.withColumns({"age": F.expr("_as_of - hour"), "hour": F.col("_as_of")}).drop("_as_of")
 
 
 def trailing_counts(
-    hourly: DataFrame, keys: Sequence[str], counts: Sequence[str], period: Period, width: Column | int
+    hourly: DataFrame, keys: Sequence[str], counts: Sequence[str], period: Period, width: int | str
 ) -> DataFrame:
     """Sums of whole-number ``counts`` over the last ``width`` hours, per series and evaluation.
 
     A row is added when it enters the window and taken off when it leaves, so the cost does not
-    depend on the width. A series has a row for every evaluation from its first hour on.
+    depend on the width, which may also name a column. A series has a row for every evaluation from
+    its first hour on.
     """
-    sign = F.col("_sign")
-    changes = hourly.withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn(
-        "hour", F.when(sign > 0, F.col("hour")).otherwise(F.col("hour") + width)
-    )
+    signed = hourly.selectExpr("*", "explode(array(1, -1)) AS _sign")
+    changes = signed.withColumn("hour", F.expr(f"if(_sign > 0, hour, hour + {width})"))
     series = f"PARTITION BY {', '.join(keys)} ORDER BY hour"
     levels = changes.selectExpr(
         *keys,
@@ -57,7 +55,7 @@ def trailing_counts(
         f"lead(hour) OVER ({series}) - 1 AS _until",
         *(f"sum(_sign * {name}) OVER ({series} ROWS UNBOUNDED PRECEDING) AS {name}" for name in counts),
     )
-    return levels.select(*keys, F.explode(_evaluations(period, F.col("_from"), F.col("_until"))).alias("hour"), *counts)
+    return levels.select(*keys, F.explode(_evaluations(period, "_from", "_until")).alias("hour"), *counts)
 
 
 def fill_following_hours(zone_hours: DataFrame, reach: int) -> DataFrame:

@@ -63,6 +63,21 @@ def hourly_counts(trips: DataFrame) -> DataFrame:
     return pickups.groupBy("zone_id", "hour_ts").agg(F.count("*").alias("trip_count"))
 
 
+def tally_trips(trips: DataFrame, wanted: Column) -> DataFrame:
+    """:func:`hourly_counts` of the ``wanted`` trips that also accounts for all others, in the same scan.
+
+    Those are counted in rows without a zone, one for each value of ``is_valid``.
+    """
+    counted = is_valid_trip() & wanted
+    keyed = trips.select(
+        F.when(counted, F.col(PICKUP_ZONE).cast("long")).alias("zone_id"),
+        F.when(counted, hour_number(PICKUP_TIME)).alias("hour"),
+        is_valid_trip().alias("is_valid"),
+    )
+    tally = keyed.groupBy("zone_id", "hour", "is_valid").agg(F.count("*").alias("trip_count"))
+    return tally.select("zone_id", hour_start("hour").alias("hour_ts"), "trip_count", "is_valid")
+
+
 def with_zone_total(counts: DataFrame) -> DataFrame:
     """Add each zone's total. A zone has one row per hour here, however many trips it had."""
     return counts.withColumn("zone_total", F.sum("trip_count").over(Window.partitionBy("zone_id")))

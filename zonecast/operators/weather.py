@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.config import WEATHER_FEATURES
-from zonecast.functions.clock import hour_number, hour_start
 from zonecast.functions.numeric import any_of, finite
 from zonecast.operators.trips import in_months
 
@@ -37,7 +36,7 @@ def join_weather(rows: DataFrame, weather: DataFrame, months: Sequence[str], how
 
     The broadcast side holds at most one row per whole hour of those months.
     """
-    on_the_hour = F.col("hour_ts") == hour_start(hour_number("hour_ts"))
+    on_the_hour = F.expr("minute(hour_ts) = 0 AND extract(SECOND FROM hour_ts) = 0")
     readings = weather.where(in_months("hour_ts", months) & on_the_hour).select("hour_ts", *WEATHER_FEATURES)
     return rows.join(F.broadcast(readings), "hour_ts", how).select(*rows.columns, *WEATHER_FEATURES)
 

@@ -16,33 +16,38 @@ from zonecast.operators.trips import (
     PICKUP_TIME,
     REQUIRED_TRIP_COLUMNS,
     dense_demand,
-    hourly_counts,
     in_months,
-    is_valid_trip,
+    tally_trips,
     with_zone_total,
 )
 from zonecast.operators.weather import WEATHER_SOURCES, hourly_weather, join_weather
-from zonecast.session import checkpoint, concurrently
+from zonecast.session import materialize
 from zonecast.sources.tables import require_columns
 from zonecast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def check_trips(trips: DataFrame) -> None:
-    """Report how many trips cleaning drops, and fail if that is all of them."""
-    n_trips, n_valid = trips.agg(F.count("*"), F.count_if(is_valid_trip())).first()
-    log.info("dropped %d invalid trips of %d", n_trips - n_valid, n_trips)
+def count_trips(trips: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
+    """Valid trips per zone and hour, of all time or of ``months`` and from those months' files.
+
+    The trips are scanned once. Reports how many cleaning drops, and fails if that is all of them.
+    """
+    require_columns(trips, ("file_month", *REQUIRED_TRIP_COLUMNS), "the trip files")
+    wanted = F.lit(True)
+    if months is not None:
+        trips, wanted = trips.where(F.col("file_month").isin(*months)), in_months(PICKUP_TIME, months)
+    tally = materialize(tally_trips(trips.select(*REQUIRED_TRIP_COLUMNS), wanted))
+    n_trips, n_valid = tally.selectExpr("sum(trip_count)", "sum(trip_count) FILTER (WHERE is_valid)").first()
     if not n_valid:
         raise DataError("no trip is left after cleaning")
+    log.info("dropped %d invalid trips of %d", n_trips - n_valid, n_trips)
+    return tally.where("zone_id IS NOT NULL").drop("is_valid")
 
 
 def demand_grid(trips: DataFrame, months: Sequence[str], min_zone_total: int = 1) -> DataFrame:
     """Dense hourly demand over ``months`` from those months' files, for zones with enough trips in all."""
-    require_columns(trips, ("file_month", *REQUIRED_TRIP_COLUMNS), "the trip files")
-    trips = trips.where(F.col("file_month").isin(*months)).select(*REQUIRED_TRIP_COLUMNS)
-    counts = hourly_counts(trips.where(in_months(PICKUP_TIME, months)))
-    _, counts = concurrently(trips.sparkSession, lambda: check_trips(trips), lambda: checkpoint(counts))
+    counts = count_trips(trips, months)
     n_quiet = 0
     if min_zone_total > 1:
         counts, busy = with_zone_total(counts), F.col("zone_total") >= min_zone_total

@@ -6,18 +6,19 @@ The backtest and the scheduled run share :func:`evaluate`, so an hour is judged
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, TARGET, ZONE, MonitorConfig
 from zonecast.errors import DataError, NotStoredError
 from zonecast.functions.clock import Period, hour_number, hour_start, instant, time_of
 from zonecast.operators import drift, quality
-from zonecast.operators.actuals import pair_up
+from zonecast.operators.actuals import pair_up, per_zone_hour
 from zonecast.operators.alerts import alert_records, with_verdicts
 from zonecast.operators.correlation import baseline_correlations, correlation_stability
 from zonecast.operators.profile import Snapshot
@@ -62,31 +63,35 @@ class MonitoringReport:
     n_triggers: int
 
 
-def _measures(rows: DataFrame, *measures: tuple[Column | str, str]) -> DataFrame:
-    """A check's result as stored rows of ``as_of``, ``measure`` and ``value``, from (name, column) pairs."""
-    named = (
-        F.struct(F.lit(name).alias("measure"), F.col(column).cast("double").alias("value")) for name, column in measures
-    )
-    return checkpoint(rows.select("as_of", F.inline(F.array(*named))))
+def _per_feature(rows: DataFrame, value: str, prefix: str, features: Iterable[str], *others: str) -> DataFrame:
+    """A check's rows with the ``value`` of each ``feature`` moved to its own column of the metrics row."""
+    columns = (f"if(feature = '{name}', {value}, null) AS {prefix}__{name}" for name in features)
+    return rows.selectExpr("as_of", *columns, *others)
 
 
-def _zone_findings(
-    zone_hours: DataFrame, period: Period, config: MonitorConfig, carried: DataFrame | None
-) -> DataFrame:
+def _zone_findings(pairs: DataFrame, period: Period, config: MonitorConfig, carried: DataFrame | None) -> DataFrame:
     """Bias and calibration in one pass over each zone. Streaks count from the period's start or ``carried``."""
-    hour = F.col("hour")
-    calibrated = quality.with_calibration(zone_hours.where(hour > period.first - config.calibration_hours), config)
-    checked = quality.with_bias(calibrated.where(hour.between(period.first, period.hours.stop - 1)), config, carried)
+    recent = pairs.where(period.with_lookback(config.calibration_hours).holds("hour_ts"))
+    calibrated = quality.with_calibration(per_zone_hour(recent), config)
+    checked = quality.with_bias(calibrated.where(period.every(1).evaluates("hour")), config, carried)
     return checked.select(
         "zone_id",
         "hour",
-        hour_start(hour).alias("as_of"),
+        hour_start("hour").alias("as_of"),
         "streak_hours",
         (period.evaluates("hour") & F.col("alert_fired")).alias("biased"),
         (period.evaluates("hour") & quality.is_miscalibrated(config)).alias("miscalibrated"),
     ).where("streak_hours > 0 OR miscalibrated")
 
 
+def _metric_rows(parts: Sequence[DataFrame], config: MonitorConfig) -> DataFrame:
+    """One row per ``as_of`` from parts that each hold some of its measures. Counts add up."""
+    kinds = {name: kind for name, kind in measure_types(config).items() if name not in VERDICTS}
+    combine = {"double": "max({})", "bigint": "zeroifnull(sum({}))", "boolean": "bool_or({})"}
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy("as_of").agg(*(F.expr(f"{combine[kinds[name]].format(name)} AS {name}") for name in kinds))
+
+
 def evaluate(
     pairs: DataFrame,
     snapshot: Snapshot,
@@ -100,62 +105,38 @@ def evaluate(
     ``pairs`` must reach back by the longest window and should be materialized: the checks run side by
     side, each scanning only its own columns and reducing them to a few numbers per hour.
     """
-    spark, feature = pairs.sparkSession, F.col("feature")
-    histograms = snapshot.histograms([*config.numeric_features, TARGET])
+
+    def zone_findings() -> DataFrame:
+        return checkpoint(_zone_findings(pairs, period, config, carried_streaks))
+
+    def zone_mix() -> DataFrame:
+        scores = drift.zone_psi(per_zone_hour(pairs), snapshot, period, config)
+        return checkpoint(scores.selectExpr("as_of", f"psi AS psi__{ZONE}"))
 
     def distributions() -> DataFrame:
+        histograms = snapshot.histograms([*config.numeric_features, TARGET])
         scores = drift.trailing_divergence(pairs, histograms, period, [config.drift_hours])
-        scores = scores.withColumn("score", F.when(feature == TARGET, F.col("kl")).otherwise(F.col("psi")))
-        name = F.when(feature == TARGET, "label_kl").otherwise(F.concat(F.lit("psi__"), feature))
-        return _measures(scores, (name, "score"))
+        label_kl = f"if(feature = '{TARGET}', kl, null) AS label_kl"
+        return checkpoint(_per_feature(scores, "psi", "psi", config.numeric_features, label_kl))
 
     def null_rates() -> DataFrame:
         ratios = drift.null_rate_drift(pairs, snapshot, period, config)
-        return _measures(ratios, (F.concat(F.lit("null_rate_ratio__"), feature), "ratio"))
+        return checkpoint(_per_feature(ratios, "ratio", "null_rate_ratio", config.features))
 
     def correlations() -> DataFrame:
         drops = correlation_stability(pairs, baseline, period, config)
-        return _measures(drops, (F.concat(F.lit("corr_drop_pct__"), feature), "relative_drop"))
-
-    def errors() -> DataFrame:
-        windows = quality.rolling_error(quality.error_sums(pairs, "hour_ts"), period, config.error_hours)
-        names = ("rmse", "mae", "n_preds")
-        return _measures(windows, *((F.format_string(f"{name}_%dh", "window_hours"), name) for name in names))
-
-    def variance() -> DataFrame:
-        return _measures(
-            quality.prediction_variance(pairs, period, config),
-            ("prediction_variance_current", "current_variance"),
-            ("prediction_variance_breached", "breached"),
-        )
-
-    def zones() -> list[DataFrame]:
-        zone_hours = checkpoint(quality.per_zone_hour(pairs))
-        return concurrently(
-            spark,
-            lambda: _measures(drift.zone_psi(zone_hours, snapshot, period, config), (f"psi__{ZONE}", "psi")),
-            lambda: checkpoint(_zone_findings(zone_hours, period, config, carried_streaks)),
-        )
-
-    (zone_mix, findings), *measures = concurrently(spark, zones, correlations, distributions, null_rates, errors, variance)
-    flags = findings.selectExpr(
-        "as_of",
-        "stack(2, 'zones_with_bias_alert', double(biased), 'zones_with_calibration_alert', double(miscalibrated))",
-    )
-    by_name = (
-        reduce(DataFrame.union, [*measures, zone_mix, flags])
-        .groupBy("as_of", "measure")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("as_of")
-        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "value"))).alias("measures"))
-    )
-    columns = (
-        f"{kind}(ifnull(measures['{name}'], {'null' if kind == 'double' else 0})) AS {name}"
-        for name, kind in measure_types(config).items()
-        if name not in VERDICTS
+        return checkpoint(_per_feature(drops, "relative_drop", "corr_drop_pct", config.features))
+
+    def overall_quality() -> DataFrame:
+        return checkpoint(quality.overall_quality(pairs, period, config))
+
+    checks = (zone_mix, correlations, distributions, null_rates, overall_quality, zone_findings)
+    *parts, findings = concurrently(pairs.sparkSession, *checks)
+    zone_flags = findings.where("biased OR miscalibrated").selectExpr(
+        "as_of", "int(biased) AS zones_with_bias_alert", "int(miscalibrated) AS zones_with_calibration_alert"
     )
     # A checkpoint would keep the verdicts' constraints over dozens of columns, which multiply in later plans.
-    return Evaluation(materialize(with_verdicts(by_name.selectExpr("as_of", *columns), config)), findings)
+    return Evaluation(materialize(with_verdicts(_metric_rows([*parts, zone_flags], config), config)), findings)
 
 
 def record(

@@ -10,7 +10,6 @@ from zonecast.config import DEFAULTS, TARGET, WEATHER_FEATURES
 from zonecast.functions.clock import month_start
 from zonecast.operators import drift
 from zonecast.operators.histograms import fit_histograms
-from zonecast.operators.quality import per_zone_hour
 from zonecast.operators.splits import TRAIN, time_split
 from zonecast.operators.weather import hourly_weather
 from zonecast.plans.feature_tables import production_history, training_demand
@@ -56,8 +55,7 @@ SELECT as_of, feature, n_values, psi, psi > 0.25 AS breached FROM {_sql_divergen
 
 def hourly_zone_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour, how far the mix of zones lies from the training mix, vanished and new zones included."""
-    zone_hours = per_zone_hour(inputs.pairs(spark, data_dir))
-    return drift.zone_psi(zone_hours, inputs.first_snapshot(spark, data_dir), PRODUCTION)
+    return drift.zone_psi(inputs.zone_hours(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
 
 
 HOURLY_ZONE_PSI_SQL = f"""
@@ -192,7 +190,7 @@ GROUP BY month_start, feature, n_reference
 
 def production_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly drift of demand and its history features from raw trips alone, before any model is served."""
-    trips, names = features.delivered_trips(spark, data_dir), (*DEFAULTS.features.history_columns, TARGET)
+    trips, names = inputs.trips(spark, data_dir), (*DEFAULTS.features.history_columns, TARGET)
     histograms, production = concurrently(
         spark,
         lambda: fit_histograms(rows_of(time_split(training_demand(trips)), TRAIN), names),

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import DEFAULTS, WEATHER_FEATURES
 from zonecast.operators.splits import time_split
-from zonecast.operators.trips import hourly_counts, with_zone_total
+from zonecast.operators.trips import with_zone_total
 from zonecast.plans import feature_tables
+from zonecast.queries import inputs
 from zonecast.queries.inputs import sql_finite, sql_list
-from zonecast.sources.tables import read_as_delivered, read_table
+from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import Workspace
 
 DEMAND_COLUMNS = ("zone_id", "hour_ts", "trip_count")
@@ -62,15 +63,9 @@ TRAINING_HISTORY = f"""(
 )"""
 
 
-def delivered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_as_delivered(spark, data_dir, "trip_records")
-
-
 def hourly_demand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid trips counted per zone and pickup hour, with each zone's total."""
-    trips = read_table(spark, data_dir, "trip_records")
-    feature_tables.check_trips(trips)
-    return with_zone_total(hourly_counts(trips))
+    return with_zone_total(feature_tables.count_trips(read_table(spark, data_dir, "trip_records")))
 
 
 HOURLY_DEMAND_COUNTS_SQL = f"""
@@ -80,7 +75,7 @@ FROM {VALID_TRIPS} GROUP BY zone_id, hour_ts
 
 
 def stored_training_features(workspace: Workspace, data_dir: str) -> DataFrame:
-    trips, weather = delivered_trips(workspace.spark, data_dir), read_table(workspace.spark, data_dir, "weather_lines")
+    trips, weather = inputs.trips(workspace.spark, data_dir), read_table(workspace.spark, data_dir, "weather_lines")
     return feature_tables.write_training_features(workspace, trips, weather)
 
 
@@ -98,7 +93,7 @@ FROM {TRAINING_HISTORY} LEFT JOIN {sql_weather("training")} USING (hour_ts)
 
 def build_production_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense hourly demand of the production months, with weather."""
-    trips, weather = delivered_trips(spark, data_dir), read_table(spark, data_dir, "weather_lines")
+    trips, weather = inputs.trips(spark, data_dir), read_table(spark, data_dir, "weather_lines")
     return feature_tables.write_production_demand(Workspace.scratch(spark), trips, weather)
 
 
@@ -118,7 +113,7 @@ BUILD_WEATHER_CACHE_SQL = f"SELECT * FROM {sql_weather('training', 'production')
 
 def contiguous_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling means over the production months, reaching across month ends."""
-    return feature_tables.production_history(delivered_trips(spark, data_dir))
+    return feature_tables.production_history(inputs.trips(spark, data_dir))
 
 
 CONTIGUOUS_LAG_FEATURES_SQL = f"SELECT * FROM {PRODUCTION_HISTORY}"
@@ -126,7 +121,7 @@ CONTIGUOUS_LAG_FEATURES_SQL = f"SELECT * FROM {PRODUCTION_HISTORY}"
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows split by date, so that validation lies wholly after training."""
-    return time_split(feature_tables.training_demand(delivered_trips(spark, data_dir)).select(*DEMAND_COLUMNS))
+    return time_split(feature_tables.training_demand(inputs.trips(spark, data_dir)).select(*DEMAND_COLUMNS))
 
 
 def sql_time_split(rows: str) -> str:
@@ -136,11 +131,11 @@ WITH dated AS (
                    WHEN hour_ts BETWEEN '2023-06-01' AND '2023-07-31' THEN 'validation' ELSE 'unused' END AS by_date
     FROM ({rows})
 )
-SELECT * EXCLUDE (by_date),
-       CASE WHEN 20 * count(*) FILTER (by_date = 'validation') OVER () >= count(*) OVER () THEN by_date
-            WHEN row_number() OVER (ORDER BY hour_ts, zone_id) <= 4 * count(*) OVER () // 5 THEN 'train'
+SELECT * EXCLUDE (by_date, n, n_validation),
+       CASE WHEN 20 * n_validation >= n THEN by_date
+            WHEN row_number() OVER (ORDER BY hour_ts, zone_id) <= 4 * n // 5 THEN 'train'
             ELSE 'validation' END AS split
-FROM dated
+FROM dated, (SELECT count(*) AS n, count(*) FILTER (by_date = 'validation') AS n_validation FROM dated)
 """
 
 
@@ -149,7 +144,7 @@ TRAIN_VALIDATION_SPLIT_SQL = sql_time_split(f"SELECT zone_id, hour_ts, trip_coun
 
 def chronological_fallback_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production demand, which the validation dates miss, split 80 to 20 in time order."""
-    grid = feature_tables.demand_grid(delivered_trips(spark, data_dir), DEFAULTS.features.production_months)
+    grid = feature_tables.demand_grid(inputs.trips(spark, data_dir), DEFAULTS.features.production_months)
     return time_split(grid.select(*DEMAND_COLUMNS))
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import DEFAULTS, FIRST_SNAPSHOT_TAG, WEATHER_FEATURES
 from zonecast.functions.clock import Period
-from zonecast.operators.actuals import current_actuals, pair_up, plain_input_names
-from zonecast.operators.diagnostics import current_alerts, current_events, current_metrics
+from zonecast.operators.actuals import current_actuals, pair_up, paired_zone_hours, plain_input_names
 from zonecast.operators.profile import Snapshot
-from zonecast.sources.tables import read_table
+from zonecast.operators.records import current_alerts, current_events, current_metrics
+from zonecast.sources.tables import read_as_delivered, read_table
 
 PRODUCTION = Period.spanning(DEFAULTS.features.production_months)
 
@@ -31,15 +31,23 @@ def sql_long(table: str, keep: str, features: Iterable[str], prefix: str = "") -
     )
 
 
+def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips with whatever columns their files have, for the jobs to check."""
+    return read_as_delivered(spark, data_dir, "trip_records")
+
+
 def logged_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole prediction log, with the model inputs under their plain names."""
     return plain_input_names(read_table(spark, data_dir, "prediction_log"))
 
 
 def predictions(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> DataFrame:
+    """The logged predictions for the hours of a period."""
     return read_table(spark, data_dir, "prediction_log").where(period.holds("target_ts"))
 
 
 def actuals(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The newest posted count of every zone and hour."""
     return current_actuals(read_table(spark, data_dir, "demand_posts"), period)
 
 
@@ -53,9 +61,16 @@ actuals AS (
 
 
 def pairs(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> DataFrame:
+    """The period's finite predictions, each with the observed count of its zone and hour."""
     return pair_up(predictions(spark, data_dir, period), actuals(spark, data_dir, period))
 
 
+def zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production pairs reduced to one row per zone and hour."""
+    posts = read_table(spark, data_dir, "demand_posts").where(PRODUCTION.holds("ts"))
+    return paired_zone_hours(predictions(spark, data_dir), posts)
+
+
 PAIRS = f"""{ACTUALS},
 pairs AS (
     SELECT p.zone_id, a.hour_ts, logged_at, model_version, predicted_demand, trip_count,
@@ -70,6 +85,7 @@ hours AS (SELECT range AS as_of FROM range(TIMESTAMP '2024-07-01', TIMESTAMP '20
 
 
 def first_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
+    """The profile of the data that the first champion was trained on."""
     profiles, zones = (read_table(spark, data_dir, name) for name in ("reference_profiles", "reference_zones"))
     return Snapshot.tagged(profiles, zones, FIRST_SNAPSHOT_TAG)
 
@@ -88,14 +104,17 @@ KL_TERM = "greatest(c, 1e-6) * ln(greatest(c, 1e-6) / greatest(r, 1e-6))"
 
 
 def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored metric rows that no rerun has superseded."""
     return current_metrics(read_table(spark, data_dir, "metric_rows"))
 
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored alert records that no rerun has superseded."""
     return current_alerts(read_table(spark, data_dir, "alert_log"))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored retraining events, one per model and hour."""
     return current_events(read_table(spark, data_dir, "retrain_events"))
 
 

@@ -11,10 +11,6 @@ from zonecast.queries.inputs import PAIRS, PRODUCTION
 from zonecast.sources.tables import read_table
 
 
-def _zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.per_zone_hour(inputs.pairs(spark, data_dir))
-
-
 def hourly_rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast error of the last day, week and 30 days at every hour."""
     hourly = quality.error_sums(inputs.pairs(spark, data_dir), "hour_ts")
@@ -38,7 +34,7 @@ LEFT JOIN errors ON hour_ts <= as_of AND hour_ts > as_of - to_hours(window_hours
 
 def zone_bias_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones whose forecast is more than 25% off, and for how many hours in a row."""
-    return quality.bias_streaks(_zone_hours(spark, data_dir))
+    return quality.bias_streaks(inputs.zone_hours(spark, data_dir))
 
 
 def _sql_streaks(floor: int, epoch: str = "0") -> str:
@@ -67,7 +63,7 @@ ZONE_BIAS_STREAKS_SQL = f"WITH {PAIRS} SELECT * EXCLUDE (epoch_start) FROM {_sql
 def epoch_bias_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's bias alerts per champion period, with streaks cleared at every promotion."""
     profiles = read_table(spark, data_dir, "reference_profiles")
-    return quality.bias_by_epoch(_zone_hours(spark, data_dir), profiles, PRODUCTION)
+    return quality.bias_by_epoch(inputs.zone_hours(spark, data_dir), profiles, PRODUCTION)
 
 
 EPOCH_BIAS_STREAKS_SQL = f"""
@@ -81,7 +77,7 @@ WHERE epoch_start IS NOT NULL GROUP BY ALL
 
 def zone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour and zone, whether mean predicted demand of the last day matches mean actual demand."""
-    return quality.calibration(_zone_hours(spark, data_dir), PRODUCTION)
+    return quality.calibration(inputs.zone_hours(spark, data_dir), PRODUCTION)
 
 
 def _sql_calibration(floor: int) -> str:
@@ -98,7 +94,7 @@ ZONE_CALIBRATION_SQL = f"WITH {PAIRS} SELECT * FROM {_sql_calibration(5)}"
 
 def volume_floor_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how many bias and calibration alarms go when the demand floor rises from 1 to 5."""
-    return quality.floor_sensitivity(_zone_hours(spark, data_dir), PRODUCTION, (1, 5))
+    return quality.floor_sensitivity(inputs.zone_hours(spark, data_dir), PRODUCTION, (1, 5))
 
 
 def _sql_floor(floor: int) -> str:

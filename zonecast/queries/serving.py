@@ -36,7 +36,7 @@ def seed_demand_store(spark: SparkSession, data_dir: str) -> DataFrame:
     _, demand = concurrently(
         spark,
         lambda: workspace.demand.apply_posts(read_table(spark, data_dir, "demand_posts")),
-        lambda: training_demand(features.delivered_trips(spark, data_dir)),
+        lambda: training_demand(inputs.trips(spark, data_dir)),
     )
     ingest.seed_demand(workspace, demand)
     return workspace.demand.read().select(*features.DEMAND_COLUMNS, "is_actual", F.isnull("post_id").alias("seeded"))
@@ -64,7 +64,7 @@ def score_production_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a champion, score every zone and production hour with it, and give the log it wrote."""
     workspace = Workspace.scratch(spark)
     train_champion(workspace, time_split(features.stored_training_features(workspace, data_dir)))
-    score_hours(workspace, features.delivered_trips(spark, data_dir), _weather(spark, data_dir), inputs.PRODUCTION)
+    score_hours(workspace, inputs.trips(spark, data_dir), _weather(spark, data_dir), inputs.PRODUCTION)
     return plain_input_names(workspace.predictions.read()).select(
         "zone_id",
         F.col("target_ts").alias("hour_ts"),

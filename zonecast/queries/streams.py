@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.config import DEFAULTS
 from zonecast.functions.clock import hour_number
-from zonecast.operators.ordering import ascending_batches
 from zonecast.queries import inputs
 from zonecast.queries.drift import sql_bin_shares
 from zonecast.queries.features import VALID_TRIPS
 from zonecast.queries.inputs import ACTUALS, PRODUCTION, PSI_TERM, REFERENCE_BINS, sql_long
 from zonecast.queries.quality import HOURLY_ROLLING_ERROR_SQL, ZONE_BIAS_STREAKS_SQL
 from zonecast.queries.retraining import GATE
+from zonecast.session import concurrently
 from zonecast.sources.schemas import TABLES
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import Workspace
@@ -26,18 +28,22 @@ from zonecast.streaming.runner import Inbox, replay
 BATCHES = 3
 
 
-def _feed(workspace: Workspace, data_dir: str, table: str, arrival: Column) -> tuple[Inbox, Iterable[DataFrame]]:
-    """An inbox for the table, and all its rows, unchanged, in batches of ascending ``arrival``."""
-    inbox = Inbox(workspace.root.child(f"inbox/{table}"), TABLES[table])
-    return inbox, ascending_batches(read_table(workspace.spark, data_dir, table), arrival, BATCHES)
+def _replay(workspace: Workspace, data_dir: str, start: Callable[..., StreamingQuery], **arrivals: Column) -> None:
+    """Stream all rows of each named table, unchanged, into ``start``, in batches of ascending arrival."""
+    spark = workspace.spark
+    inboxes = {table: Inbox(workspace.root.child(f"inbox/{table}"), TABLES[table]) for table in arrivals}
+    stagings = (
+        partial(inboxes[table].stage, read_table(spark, data_dir, table), arrival, BATCHES)
+        for table, arrival in arrivals.items()
+    )
+    replay(lambda: start(*(inbox.stream() for inbox in inboxes.values())), *concurrently(spark, *stagings))
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trip counts per zone, kept up to date as trip files arrive."""
     workspace = Workspace.scratch(spark)
     job = HourlyDemandStream(workspace)
-    inbox, batches = _feed(workspace, data_dir, "trip_records", hour_number("tpep_pickup_datetime"))
-    replay(lambda: job.start(inbox.stream()), (inbox, batches))
+    _replay(workspace, data_dir, job.start, trip_records=hour_number("tpep_pickup_datetime"))
     return job.read()
 
 
@@ -47,8 +53,7 @@ STREAM_HOURLY_DEMAND_SQL = f"SELECT zone_id, hour_ts, count(*) AS trip_count FRO
 def stream_upsert_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand store kept current from a stream of posts, in which a re-sent count replaces the old one."""
     workspace = Workspace.scratch(spark)
-    inbox, batches = _feed(workspace, data_dir, "demand_posts", hour_number("received_at"))
-    replay(lambda: start_actuals_stream(workspace, inbox.stream()), (inbox, batches))
+    _replay(workspace, data_dir, partial(start_actuals_stream, workspace), demand_posts=hour_number("received_at"))
     return workspace.demand.read()
 
 
@@ -58,8 +63,7 @@ STREAM_UPSERT_ACTUALS_SQL = f"WITH {ACTUALS} SELECT * FROM actuals"
 def stream_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated prediction log written from a stream of scored rows, each exactly once."""
     workspace = Workspace.scratch(spark)
-    inbox, batches = _feed(workspace, data_dir, "prediction_log", hour_number("logged_at"))
-    replay(lambda: start_prediction_stream(workspace, inbox.stream()), (inbox, batches))
+    _replay(workspace, data_dir, partial(start_prediction_stream, workspace), prediction_log=hour_number("logged_at"))
     return workspace.predictions.read().select(
         "log_date", "zone_id", "target_ts", "predicted_demand", "model_name", "model_version", "logged_at"
     )
@@ -75,9 +79,8 @@ def stream_join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming predictions paired with ground truth that arrives later and may be corrected."""
     workspace = Workspace.scratch(spark)
     job = PairStream(workspace)
-    predictions = _feed(workspace, data_dir, "prediction_log", hour_number("logged_at"))
-    posts = _feed(workspace, data_dir, "demand_posts", hour_number("received_at"))
-    replay(lambda: job.start(predictions[0].stream(), posts[0].stream()), predictions, posts)
+    arrivals = {"prediction_log": hour_number("logged_at"), "demand_posts": hour_number("received_at")}
+    _replay(workspace, data_dir, job.start, **arrivals)
     return job.read()
 
 
@@ -89,12 +92,15 @@ WHERE is_actual = 1 AND isfinite(predicted_demand) AND isfinite(trip_count)
 """
 
 
+def _production_actuals(spark: SparkSession, data_dir: str) -> Callable[[Period], DataFrame]:
+    return lambda period: inputs.actuals(spark, data_dir, period).where(PRODUCTION.holds("hour_ts"))
+
+
 def stream_bias_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias alerts from each zone's third bad hour in a row, the streaks carried from batch to batch."""
     workspace = Workspace.scratch(spark)
-    job = BiasStreakStream(workspace, inputs.actuals(spark, data_dir, PRODUCTION))
-    inbox, batches = _feed(workspace, data_dir, "prediction_log", hour_number("target_ts"))
-    replay(lambda: job.start(inbox.stream()), (inbox, batches))
+    job = BiasStreakStream(workspace, _production_actuals(spark, data_dir))
+    _replay(workspace, data_dir, job.start, prediction_log=hour_number("target_ts"))
     return job.read()
 
 
@@ -106,9 +112,8 @@ SELECT zone_id, hour_ts, bias_pct, streak_hours FROM ({ZONE_BIAS_STREAKS_SQL}) W
 def stream_rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the last day, week and 30 days, kept current as predictions stream in."""
     workspace = Workspace.scratch(spark)
-    job = RollingErrorStream(workspace, inputs.actuals(spark, data_dir, PRODUCTION), PRODUCTION)
-    inbox, batches = _feed(workspace, data_dir, "prediction_log", hour_number("logged_at"))
-    replay(lambda: job.start(inbox.stream()), (inbox, batches))
+    job = RollingErrorStream(workspace, _production_actuals(spark, data_dir), PRODUCTION)
+    _replay(workspace, data_dir, job.start, prediction_log=hour_number("logged_at"))
     return job.read()
 
 
@@ -119,8 +124,7 @@ def stream_daily_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily drift score for each numeric input from the prediction stream, without waiting for actuals."""
     workspace = Workspace.scratch(spark)
     job = DailyPsiStream(workspace, inputs.first_snapshot(spark, data_dir))
-    inbox, batches = _feed(workspace, data_dir, "prediction_log", hour_number("logged_at"))
-    replay(lambda: job.start(inbox.stream()), (inbox, batches))
+    _replay(workspace, data_dir, job.start, prediction_log=hour_number("logged_at"))
     return job.read()
 
 
@@ -135,9 +139,8 @@ FROM {sql_bin_shares(_DAILY_VALUES, "log_date")} GROUP BY log_date, feature
 def stream_retrain_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of alert records turned into retraining orders under each model's cooldowns."""
     workspace = Workspace.scratch(spark)
-    job = RetrainGateStream(workspace, inputs.events(spark, data_dir))
-    inbox, batches = _feed(workspace, data_dir, "alert_log", F.col("alert_id"))
-    replay(lambda: job.start(inbox.stream()), (inbox, batches))
+    job = RetrainGateStream(workspace, partial(inputs.events, spark, data_dir))
+    _replay(workspace, data_dir, job.start, alert_log=F.col("alert_id"))
     return job.read()
 
 

@@ -6,7 +6,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
-from zonecast.operators.diagnostics import current_metrics
+from zonecast.operators.records import current_metrics
 from zonecast.sources.files import Folder
 from zonecast.sources.stores import DatedTable, Grain, History, Table
 

@@ -66,7 +66,12 @@ class ModelRegistry:
         held = [int(commit.batch) for commit in self._alias.commits()]
         return {version: CHAMPION if version == held[-1] else PREVIOUS_CHAMPION for version in held}
 
+    def batch_of(self, version: int) -> str:
+        """The batch name that a version was registered under."""
+        return self._commit(version).batch
+
     def version_of(self, batch: str) -> int | None:
+        """The version registered under a batch name, if any."""
         return next((commit.number for commit in reversed(self.versions.commits()) if commit.batch == batch), None)
 
     def _commit(self, version: int) -> Commit:

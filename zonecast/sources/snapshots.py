@@ -46,6 +46,10 @@ class SnapshotStore:
             self._write(profiles, zones, [row.snapshot_tag for row in tags])
             self.pointer.record(tag=max((row.frozen_at, row.snapshot_tag) for row in tags)[1], metadata={})
 
+    def make_current(self, tag: str) -> None:
+        """Put a stored snapshot back in force."""
+        self.pointer.record(tag=self.load(tag).tag, metadata=self.metadata(tag))
+
     def current_tag(self) -> str:
         latest = self.pointer.latest()
         if latest is None:

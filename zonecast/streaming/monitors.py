@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.config import DEFAULTS, MonitorConfig, RetrainConfig
-from zonecast.functions.clock import Period, hour_number
+from zonecast.functions.clock import EPOCH, Period, hour_number
 from zonecast.operators import quality
-from zonecast.operators.actuals import pair_up, plain_input_names
+from zonecast.operators.actuals import pair_up, per_zone_hour, plain_input_names
 from zonecast.operators.drift import psi_breached
 from zonecast.operators.gate import gate_decisions
 from zonecast.operators.ordering import BLOCK, latest_per_key, max_before, range_blocks
@@ -21,14 +22,16 @@ from zonecast.sources.stores import Table
 from zonecast.sources.workspace import Workspace
 from zonecast.streaming.runner import start_stream
 
+# Gives the current actuals of a period. Asked again for every micro-batch, so a long-running stream sees new ones.
+ActualsReader = Callable[[Period], DataFrame]
+
 _PREDICTION = ("zone_id", "target_ts", "logged_at", "predicted_demand")
 
 
-def _pairs_of(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+def _pairs_of(predictions: DataFrame, actuals: ActualsReader) -> DataFrame:
     """A micro-batch's pairs, reading only the actuals between its first and last hour."""
-    first, last = predictions.agg(F.min("target_ts"), F.max("target_ts")).first()
-    reached = Period(Period.trailing(first, 1).start, Period.trailing(last, 1).end) if first else None
-    return pair_up(predictions, actuals.where(reached.holds("hour_ts") if reached else F.lit(False)))
+    first, last = (time or EPOCH for time in predictions.agg(F.min("target_ts"), F.max("target_ts")).first())
+    return pair_up(predictions, actuals(Period(Period.trailing(first, 1).start, Period.trailing(last, 1).end)))
 
 
 class BiasStreakStream:
@@ -38,7 +41,7 @@ class BiasStreakStream:
     micro-batch can be reduced to zone-hours before anything is grouped by zone.
     """
 
-    def __init__(self, workspace: Workspace, actuals: DataFrame, config: MonitorConfig = DEFAULTS.monitor):
+    def __init__(self, workspace: Workspace, actuals: ActualsReader, config: MonitorConfig = DEFAULTS.monitor):
         self.folder = workspace.root.child("streams/bias")
         self.actuals, self.config = actuals, config
         self.streaks = Table(self.folder.child("streaks"), "zone_id bigint, hour bigint, streak_hours int")
@@ -54,7 +57,7 @@ class BiasStreakStream:
         if self.streaks.history.has(batch):
             return
         carried = self.streaks.read_or_empty()
-        zone_hours = quality.per_zone_hour(_pairs_of(predictions, self.actuals))
+        zone_hours = per_zone_hour(_pairs_of(predictions, self.actuals))
         breaches = checkpoint(quality.bias_streaks(zone_hours, self.config, carried).where("breached"))
         self.alerts.append(breaches.where("alert_fired").drop("breached", "alert_fired"), batch)
         running = breaches.select("zone_id", hour_number("hour_ts").alias("hour"), "streak_hours")
@@ -72,7 +75,7 @@ class RollingErrorStream:
     """
 
     def __init__(
-        self, workspace: Workspace, actuals: DataFrame, period: Period, config: MonitorConfig = DEFAULTS.monitor
+        self, workspace: Workspace, actuals: ActualsReader, period: Period, config: MonitorConfig = DEFAULTS.monitor
     ):
         self.folder = workspace.root.child("streams/rolling_error")
         self.actuals, self.period, self.config = actuals, period, config
@@ -133,9 +136,10 @@ class RetrainGateStream:
 
     Decisions are final: a record counts only if it is later than all its model's earlier records.
     Each model's newest hour, last attempt and number of attempts are kept in a stored table.
+    ``events`` gives the current retraining events, of which the promotions matter.
     """
 
-    def __init__(self, workspace: Workspace, events: DataFrame, config: RetrainConfig = DEFAULTS.retrain):
+    def __init__(self, workspace: Workspace, events: Callable[[], DataFrame], config: RetrainConfig = DEFAULTS.retrain):
         self.folder = workspace.root.child("streams/retrain_gate")
         self.events, self.config = events, config
         self.cooldowns = Table(
@@ -161,7 +165,7 @@ class RetrainGateStream:
         has_rested = as_of - F.col("last_attempt") >= timedelta(hours=self.config.attempt_cooldown_hours)
         triggers = seen.where(F.col("retrain_trigger_fired") & F.coalesce(is_news & has_rested, F.lit(True)))
 
-        allowed = gate_decisions(triggers.drop(BLOCK), self.events, self.config).where("should_attempt")
+        allowed = gate_decisions(triggers.drop(BLOCK), self.events(), self.config).where("should_attempt")
         number = F.zeroifnull("n_attempts") + F.row_number().over(Window.partitionBy("model_id").orderBy("as_of"))
         attempts = checkpoint(allowed.select("model_id", number.alias("attempt_no"), "as_of", "alert_id"))
         self.attempts.append(attempts, batch)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.session import concurrently
+from zonecast.operators.ordering import batch_number
 from zonecast.sources.files import Folder
 
 
@@ -21,15 +21,22 @@ class Inbox:
         self.schema = schema
 
     def stream(self) -> DataFrame:
+        """The rows of every file that has arrived or will arrive."""
         reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.path)
 
-    def stage(self, rows: DataFrame) -> Callable[[], None]:
-        """Write rows where the stream does not look yet; the function returned delivers all files at once."""
+    def stage(self, rows: DataFrame, arrival: Column, batches: int) -> list[Callable[[], None]]:
+        """Write rows where the stream does not look yet, cut into batches of ascending ``arrival``.
+
+        Each function returned delivers all files of one batch at once.
+        """
         name = uuid.uuid4().hex
         staged = self.folder.child(f"_{name}")
-        rows.write.parquet(staged.path)
-        return partial(staged.move_to, self.folder.child(name))
+        rows.withColumn("batch", batch_number(rows, arrival, batches)).write.partitionBy("batch").parquet(staged.path)
+        return [
+            partial(staged.child(f"batch={index}").create().move_to, self.folder.child(f"{name}-{index}"))
+            for index in range(batches)
+        ]
 
 
 def start_stream(
@@ -54,15 +61,12 @@ def start_stream(
     return writer.foreachBatch(handle_named).start()
 
 
-def replay(start: Callable[[], StreamingQuery], *feeds: tuple[Inbox, Iterable[DataFrame]]) -> None:
-    """Deliver the next batch of every feed, run the stream until it has caught up, and repeat.
+def replay(start: Callable[[], StreamingQuery], *feeds: Sequence[Callable[[], None]]) -> None:
+    """Deliver the next staged batch of every feed, run the stream until it has caught up, and repeat.
 
     The stream is started afresh from its checkpoint each time, as a scheduled job would start it.
     """
-    stagings = [[partial(inbox.stage, rows) for rows in batches] for inbox, batches in feeds]
-    steps = [staging for step in zip(*stagings, strict=True) for staging in step]
-    deliveries = concurrently(feeds[0][0].folder.spark, *steps)
-    for index, deliver in enumerate(deliveries, start=1):
-        deliver()
-        if index % len(feeds) == 0:
-            start().awaitTermination()
+    for deliveries in zip(*feeds, strict=True):
+        for deliver in deliveries:
+            deliver()
+        start().awaitTermination()
