@@ -23,7 +23,7 @@ SMALL_JOB_SETTINGS = {
 }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     """A zone with daylight saving time shows that no result depends on the session's time zone."""
     own = {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")), "spark.sql.session.timeZone": "America/St_Johns"}
@@ -33,6 +33,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep the partitions of a shuffle apart, as they are on large data."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

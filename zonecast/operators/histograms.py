@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from zonecast.errors import DataError
 from zonecast.functions.numeric import finite, is_finite, kl_term, psi_term
 from zonecast.functions.slots import by_slot, melt, with_position
 
@@ -30,6 +31,10 @@ class Histogram:
     edges: tuple[float, ...]
     counts: tuple[int, ...]
 
+    def __post_init__(self) -> None:
+        if len(self.edges) != len(self.counts) + 1:
+            raise DataError(f"the histogram of {self.feature} has {len(self.edges)} edges for {len(self.counts)} bins")
+
     @classmethod
     def from_profile(cls, profile: Row) -> Histogram | None:
         """The histogram of a profile row; none if it is missing or empty."""
