@@ -1,4 +1,4 @@
-"""Running totals and row numbers where one key spans several partitions."""
+"""Running totals and batches where one key spans several partitions."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, values
-from zonecast.operators.ordering import BLOCK, ascending_batches, max_before, numbered, range_blocks, sum_before
+from zonecast.operators.ordering import BLOCK, ascending_batches, max_before, range_blocks, sum_before
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -29,8 +29,9 @@ def test_a_hot_key_is_split_yet_sees_all_its_earlier_rows(scan, combine):
     ]
 
 
-def test_rows_are_numbered_through_all_partitions():
-    assert values(numbered(shuffled(), "number", "position"), "position", "number") == [(n, n + 1) for n in range(300)]
+def test_a_total_without_keys_runs_through_all_partitions():
+    counted = sum_before(range_blocks(shuffled(), "position"), [], ["position"], F.lit(1), "before")
+    assert values(counted, "position", "before") == [(position, position) for position in range(300)]
 
 
 def test_batches_ascend_keep_equal_positions_together_and_lose_no_row():

@@ -79,9 +79,8 @@ class Histograms:
         """Bin counts of the finite ``value`` per group and slot. Values beyond the ends go to the end bins."""
         inner_edges = by_slot([histogram.edges[1:-1] for histogram in self.items], "array<double>")
         binned = with_position(values.where(is_finite("value")), "bin", "value", inner_edges, self.width - 1)
-        return binned.groupBy(*by, "slot").agg(
-            *(F.expr(f"count_if(bin = {index}) AS {name}") for index, name in enumerate(self.bin_columns))
-        )
+        counts = (f"count(*) FILTER (WHERE bin = {index}) AS {name}" for index, name in enumerate(self.bin_columns))
+        return binned.groupBy(*by, "slot").agg(*map(F.expr, counts))
 
     def compare(self, counts: DataFrame) -> DataFrame:
         """Add ``feature``, ``n_values``, ``psi`` and ``kl`` to the rows of bin counts that hold any value."""

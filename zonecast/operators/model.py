@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,23 +45,18 @@ class InputEncoder:
         )
         total = " + ".join(f"zeroifnull({known[name]})" for name in self.history_inputs)
         count = " + ".join(f"int({known[name]} IS NOT NULL)" for name in self.history_inputs)
-        recent_demand = f"try_divide({total}, {count})"
-        filled = values.withColumns(
-            {
-                column: F.expr(
-                    f"coalesce({column}, {recent_demand}, {known[ZONE]}, double('{self.training_means[TARGET]}'))"
-                    if name == ZONE or name in self.history_inputs
-                    else f"coalesce({column}, double('{self.training_means[name]}'))"
-                )
-                for name, column in known.items()
-            }
-        )
-        assembler = VectorAssembler(inputCols=list(known.values()), outputCol="_features")
-        return assembler.transform(filled).select(*rows.columns, "_features")
+        mean = {name: f"double('{value}')" for name, value in self.training_means.items()}
+        typical = F.expr(f"coalesce(try_divide({total}, {count}), {known[ZONE]}, {mean[TARGET]})")
+        stand_ins = {**mean, **dict.fromkeys((ZONE, *self.history_inputs), "_typical")}
+        filled = ", ".join(f"coalesce({column}, {stand_ins[name]})" for name, column in known.items())
+        vector = array_to_vector(F.expr(f"array({filled})"))
+        return values.withColumn("_typical", typical).select(*rows.columns, vector.alias("_features"))
 
 
 @dataclass(frozen=True)
 class DemandModel:
+    """Trained trees together with the encoding of their inputs."""
+
     encoder: InputEncoder
     trees: GBTRegressionModel
     config: ModelConfig

@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.numeric import constant
 from zonecast.session import checkpoint
 
 BLOCK = "_block"
@@ -31,20 +30,6 @@ def range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return checkpoint(rows.orderBy(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Sort the rows and number them from 1, keeping the sorted partitions. One count per partition is collected."""
-    ordered = checkpoint(
-        rows.orderBy(*order).withColumns({BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    blocks = {block: rest for block, *rest in ordered.groupBy(BLOCK).agg(F.count("*"), F.min(name)).collect()}
-    shifts, next_number = [], 1
-    for block in range(max(blocks, default=0) + 1):
-        size, first_id = blocks.get(block, (0, 0))
-        shifts.append(next_number - first_id)
-        next_number += size
-    return ordered.withColumn(name, F.col(name) + F.get(constant(shifts, "array<bigint>"), BLOCK)).drop(BLOCK)
-
-
 def _over_earlier_rows(
     rows: DataFrame,
     keys: Sequence[str],

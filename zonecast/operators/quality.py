@@ -207,14 +207,14 @@ def with_calibration(zone_hours: DataFrame, config: MonitorConfig = DEFAULTS.mon
     """Add the zone's means over the calibration window, at every hour whose window holds a pair."""
     reach = config.calibration_hours - 1
     recent = zone_timeline().rangeBetween(-reach, 0)
-    n_pairs = F.sum("n_pairs").over(recent)
-    means = fill_following_hours(zone_hours, reach).withColumns(
+    sums = fill_following_hours(zone_hours, reach).withColumns(
         {
-            "window_pairs": n_pairs,
-            "mean_predicted": F.sum("sum_predicted").over(recent) / n_pairs,
-            "mean_actual": F.sum(F.col("n_pairs") * F.col("trip_count")).over(recent) / n_pairs,
+            "window_pairs": F.sum("n_pairs").over(recent),
+            "mean_predicted": F.sum("sum_predicted").over(recent),
+            "mean_actual": F.sum(F.col("n_pairs") * F.col("trip_count")).over(recent),
         }
     )
+    means = sums.withColumns({name: F.expr(f"{name} / window_pairs") for name in ("mean_predicted", "mean_actual")})
     gap = F.abs(F.col("mean_predicted") - F.col("mean_actual"))
     return means.withColumn("calibration_error", F.try_divide(gap, F.col("mean_actual")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,13 @@ def history_features(
     )
     shortest_reach = 1 if config.rolling_spans else min(config.lags)
     hours = fill_following_hours(history, shortest_reach if complete_only else max(config.lags))
+    hours = hours.withColumn("or_nan", F.coalesce("trip_count", F.lit(math.nan)))
 
     def mean_of_last(span: int) -> Column:
-        frame = zone_timeline().rangeBetween(-span, -1)
-        return F.when(F.count("trip_count").over(frame) == span, F.sum("trip_count").over(frame) / span)
+        """Null unless the rows before are the very hours before. An absent count turns their sum into NaN."""
+        total = F.sum("or_nan").over(zone_timeline().rowsBetween(-span, -1))
+        unbroken = F.lag("hour", span).over(zone_timeline()) == F.col("hour") - span
+        return F.when(unbroken, F.nanvl(total, F.lit(None)) / span)
 
     features = hours.select(
         "zone_id",

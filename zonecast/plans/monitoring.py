@@ -176,7 +176,8 @@ def require_snapshot(snapshot: Snapshot) -> None:
 
 def load_pairs(predictions: DataFrame, actuals: DataFrame, period: Period) -> DataFrame:
     """The materialized pairs of a period of whole hours; only that period of both inputs is read."""
-    return materialize(pair_up(predictions.where(period.holds("target_ts")), actuals.where(period.holds("hour_ts"))))
+    pairs = pair_up(predictions.where(period.holds("target_ts")), actuals.where(period.holds("hour_ts")))
+    return materialize(pairs.drop("target_ts", "model_name", "model_version"))
 
 
 def require_pairs(pairs: DataFrame, period: Period) -> None:

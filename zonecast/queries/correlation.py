@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS
-from zonecast.functions.clock import hour_start
+from zonecast.functions.clock import Period, hour_start
 from zonecast.operators import correlation
 from zonecast.plans.monitoring import baseline_span, seed_baseline
 from zonecast.queries import inputs
@@ -16,8 +16,9 @@ from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import Workspace
 
 
-def _watched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.pairs(spark, data_dir).select("hour_ts", "predicted_demand", *DEFAULTS.monitor.features))
+def _watched_pairs(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> DataFrame:
+    pairs = inputs.pairs(spark, data_dir, period)
+    return materialize(pairs.select("hour_ts", "predicted_demand", *DEFAULTS.monitor.features))
 
 
 def sql_spearman(spans: str) -> str:
@@ -41,7 +42,7 @@ _BASELINE = sql_spearman("SELECT TIMESTAMP '2024-06-30', TIMESTAMP '2024-07-31'"
 def seed_correlation_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's rank correlation with the prediction over the first 30 production days, as stored."""
     span = baseline_span(PRODUCTION)
-    return seed_baseline(Workspace.scratch(spark), inputs.pairs(spark, data_dir, span), span)
+    return seed_baseline(Workspace.scratch(spark), _watched_pairs(spark, data_dir, span), span)
 
 
 SEED_CORRELATION_BASELINE_SQL = f"WITH {PAIRS} SELECT feature, n_values, rho FROM {_BASELINE}"

@@ -11,6 +11,7 @@ from zonecast.functions.clock import Period
 from zonecast.operators.actuals import current_actuals, pair_up, paired_zone_hours, plain_input_names
 from zonecast.operators.profile import Snapshot
 from zonecast.operators.records import current_alerts, current_events, current_metrics
+from zonecast.plans.monitoring import load_pairs
 from zonecast.sources.tables import read_as_delivered, read_table
 
 PRODUCTION = Period.spanning(DEFAULTS.features.production_months)
@@ -65,6 +66,11 @@ def pairs(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> Da
     return pair_up(predictions(spark, data_dir, period), actuals(spark, data_dir, period))
 
 
+def stored_pairs(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> DataFrame:
+    """The period's pairs for jobs that read them several times."""
+    return load_pairs(predictions(spark, data_dir, period), actuals(spark, data_dir, period), period)
+
+
 def zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production pairs reduced to one row per zone and hour."""
     posts = read_table(spark, data_dir, "demand_posts").where(PRODUCTION.holds("ts"))

@@ -18,14 +18,15 @@ from zonecast.queries import inputs
 from zonecast.queries.inputs import ALERTS, EVENTS, METRICS, PAIRS, PRODUCTION
 from zonecast.queries.quality import HOURLY_ERRORS
 from zonecast.queries.training import sql_profile
-from zonecast.session import local_frame, materialize
+from zonecast.session import local_frame
 from zonecast.sources.workspace import Workspace
 
 RETRAIN_AT = datetime(2024, 10, 15)
+_LOOKBACK = Period.trailing(RETRAIN_AT, DEFAULTS.retrain.lookback_hours)
 
 
 def _recent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.pairs(spark, data_dir, Period.trailing(RETRAIN_AT, DEFAULTS.retrain.lookback_hours)))
+    return inputs.stored_pairs(spark, data_dir, _LOOKBACK)
 
 
 _RECENT = """
@@ -74,7 +75,7 @@ FROM sizes
 
 def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attempt on 15 October 2024: train a challenger, compare, and promote it if clearly better."""
-    pairs = materialize(inputs.pairs(spark, data_dir))
+    pairs = inputs.stored_pairs(spark, data_dir, Period(_LOOKBACK.start, PRODUCTION.end))
     attempt = retraining.run_retrain_cycle(Workspace.scratch(spark), pairs, RETRAIN_AT)
     columns = {
         "as_of": "timestamp_ntz",
@@ -106,7 +107,7 @@ def champion_challenger_by_zone(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rescore_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs, those after 15 October 2024 carrying the predictions of a model promoted then."""
-    pairs = materialize(inputs.pairs(spark, data_dir)).withColumn("logged_demand", F.col("predicted_demand"))
+    pairs = inputs.stored_pairs(spark, data_dir).withColumn("logged_demand", F.col("predicted_demand"))
     model = retraining.train_challenger(holdout_split(pairs, RETRAIN_AT))
     rescored = (F.col("hour_ts") > instant(RETRAIN_AT)).alias("rescored")
     return retraining.rescore(pairs, model, RETRAIN_AT).select(

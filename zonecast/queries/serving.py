@@ -77,7 +77,7 @@ def score_production_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a champion on the served data and answer the backlog of scoring requests with it."""
     workspace = Workspace.scratch(spark)
-    train_champion(workspace, time_split(materialize(inputs.pairs(spark, data_dir))))
+    train_champion(workspace, time_split(inputs.stored_pairs(spark, data_dir)))
     requests = read_table(spark, data_dir, "score_requests")
     return score_requests(workspace, requests, inputs.actuals(spark, data_dir), _weather(spark, data_dir))
 
