@@ -77,7 +77,8 @@ def _trips(dice: _Dice) -> list[tuple]:
             distance = dice.spoiled(dice.choice((0.0, -1.0, *[2.5] * 15)), 0.05)
             rows += [(month, time, zone, dice.choice((None, 0, 1, 2)), distance, "N") for _ in dice.copies()]
     rows += [(name, datetime(2024, 7, 2), 55, 1, 1.0, None) for name in ("", "2024-7", "2024-07 ", "a/b=é", "NULL")]
-    rows += [("2024-11", datetime(2024, 11, 3, 1, 30), 99, 1, 1.0, "Y"), ("2024-08", datetime(2020, 1, 1), 98, 1, 1.0, "Y")]
+    rows += [("2024-11", datetime(2024, 11, 3, 1, 30), 99, 1, 1.0, "Y")]
+    rows += [("2024-08", datetime(2020, 1, 1), 98, 1, 1.0, "Y")]
     return rows + [("2022-04", datetime(2022, 4, 20, 8, 15), HOT_ZONE, 1, 3.0, "N")] * (len(rows) // 2)
 
 
@@ -203,7 +204,8 @@ def _metric_rows(dice: _Dice) -> list[tuple]:
         "bigint": lambda: dice.choice((0, 0, 0, 4)),
         "boolean": lambda: dice.random() < 0.2,
     }
-    return dice.numbered([(*key, *(draw[kind]() for kind in measure_types().values())) for key in _evaluations(dice)], 9)
+    rows = [(*key, *(draw[kind]() for kind in measure_types().values())) for key in _evaluations(dice)]
+    return dice.numbered(rows, 9)
 
 
 def _alerts(dice: _Dice) -> list[tuple]:

@@ -32,7 +32,8 @@ def _kind(data_type: pa.DataType) -> str:
 
 def _in_order(table: pa.Table) -> pa.Table:
     """Exact columns decide the order first, so that tiny differences in doubles cannot change it."""
-    fields = sorted((f for f in table.schema if not pa.types.is_list(f.type)), key=lambda f: pa.types.is_floating(f.type))
+    fields = [field for field in table.schema if not pa.types.is_list(field.type)]
+    fields.sort(key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
 
 

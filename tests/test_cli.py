@@ -76,8 +76,8 @@ def test_any_query_can_be_run_as_a_report(zonecast):
 
 
 def test_monthly_trip_files_may_differ_in_types_and_spelling(spark, tmp_path):
-    july = pd.DataFrame({"tpep_pickup_datetime": [at(0)], "PULocationID": 4, "passenger_count": 1.0, "trip_distance": 2})
-    july = july.astype({"tpep_pickup_datetime": "datetime64[us]"})
+    trip = {"tpep_pickup_datetime": at(0), "PULocationID": 4, "passenger_count": 1.0, "trip_distance": 2}
+    july = pd.DataFrame([trip]).astype({"tpep_pickup_datetime": "datetime64[us]"})
     july.to_parquet(tmp_path / "2024-07.parquet")
     july.astype({"PULocationID": "int32"}).rename(columns=str.lower).to_parquet(tmp_path / "2024-08.parquet")
     july.drop(columns="trip_distance").to_parquet(tmp_path / "2024-09.parquet")

@@ -10,7 +10,7 @@ from tests import by_hand
 from tests.rows import at, hours
 from zonecast.config import DEFAULTS
 from zonecast.functions.clock import time_of
-from zonecast.operators.correlation import TASK_ROWS, trailing_spearman
+from zonecast.operators.spearman import TASK_ROWS, trailing_spearman
 from zonecast.queries.correlation import approx_hourly_correlation
 from zonecast.queries.inputs import PRODUCTION
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -105,7 +106,7 @@ def test_the_weather_cache_needs_at_least_one_source(workspace, caplog):
 
 
 def grid(n_hours, zones):
-    return frame("hour_ts timestamp_ntz, zone_id bigint", [(at(hour), zone) for hour in range(n_hours) for zone in zones])
+    return frame("hour_ts timestamp_ntz, zone_id bigint", product(map(at, range(n_hours)), zones))
 
 
 def test_dates_split_with_inclusive_bounds():

@@ -18,13 +18,19 @@ from zonecast.session import materialize
 
 
 @pytest.fixture(scope="module")
-def stale():
-    return materialize(pair_up(*served_days(60, stale_from=0)))
+def served():
+    return served_days(60, stale_from=0)
 
 
-def test_unfit_data_fails_the_attempt_but_not_the_job(workspace, stale):
-    retraining.run_retrain_cycle(workspace, stale.drop("lag_24h"), at(47), BRIEF)
-    retraining.run_retrain_cycle(workspace, stale, at(14), BRIEF)
+@pytest.fixture(scope="module")
+def stale(served):
+    return materialize(pair_up(*served))
+
+
+def test_unfit_data_fails_the_attempt_but_not_the_job(workspace, served):
+    predictions, actuals = served
+    retraining.run_retrain_cycle(workspace, predictions.drop("feat_lag_24h"), actuals, at(47), BRIEF)
+    retraining.run_retrain_cycle(workspace, predictions, actuals, at(14), BRIEF)
     assert values(workspace.retrain_events.read(), "as_of", "promoted", "reason") == [
         (at(14), False, "data_error: 24 training and 96 holdout rows; each needs 40"),
         (at(47), False, "data_error: required columns are missing from the served data: lag_24h"),
@@ -39,19 +45,19 @@ def test_a_challenger_must_win_by_more_than_the_bar(stale):
     assert retraining.challenge(stale, at(47), strict).reason == retraining.REJECTED
 
 
-def test_a_perfect_champion_is_kept(workspace, stale):
-    perfect = stale.withColumn("predicted_demand", stale.trip_count)
-    attempt = retraining.run_retrain_cycle(workspace, perfect, at(47), BRIEF)
+def test_a_perfect_champion_is_kept(workspace, served, stale):
+    as_predicted = stale.selectExpr("zone_id", "hour_ts", "predicted_demand AS trip_count", "1 AS is_actual")
+    attempt = retraining.run_retrain_cycle(workspace, served[0], as_predicted, at(47), BRIEF)
     assert (attempt.reason, attempt.improvement_pct, attempt.snapshot_tag) == (retraining.REJECTED, None, None)
     assert not workspace.registry.roles()
 
 
-def test_a_promotion_resets_monitoring_and_can_be_rolled_back(workspace, stale):
+def test_a_promotion_resets_monitoring_and_can_be_rolled_back(workspace, served, stale):
     freeze_snapshot(workspace, stale)
     monitoring.seed_baseline(workspace, stale, hours(0, 24))
     workspace.streaks.save(5, frame("zone_id bigint, hour bigint, streak_hours int", [(1, 5, 2)]))
 
-    attempt = retraining.run_retrain_cycle(workspace, stale, at(47), BRIEF)
+    attempt = retraining.run_retrain_cycle(workspace, *served, at(47), BRIEF)
     assert (attempt.n_train, attempt.n_holdout, attempt.version) == (36 * 8, 12 * 8, 2)
     assert workspace.registry.roles() == {1: "previous_champion", 2: "champion"}
     assert workspace.snapshots.current_tag() == "retrain_20240702_2300"
@@ -83,9 +89,10 @@ def test_the_cycle_measures_both_models_on_the_holdout(spark, awkward_dir, octob
 
 def test_zones_are_compared_on_identical_rows(spark, awkward_dir, october):
     (_, train, holdout), zones = october, queries.champion_challenger_by_zone(spark, awkward_dir).toPandas()
-    assert {(zone.zone_id, zone.n_holdout): zone.champion_rmse for zone in zones.itertuples()} == pytest.approx(
-        {(zone, len(rows)): by_hand.rmse(rows.predicted_demand, rows.trip_count) for zone, rows in holdout.groupby("zone_id")}
-    )
+    in_order = zones.sort_values("zone_id").itertuples()
+    for zone, (zone_id, rows) in zip(in_order, holdout.groupby("zone_id"), strict=True):
+        assert (zone.zone_id, zone.n_holdout) == (zone_id, len(rows))
+        assert zone.champion_rmse == pytest.approx(by_hand.rmse(rows.predicted_demand, rows.trip_count))
     overall = np.sqrt(np.average(zones.challenger_rmse**2, weights=zones.n_holdout))
     assert overall < by_hand.rmse(train.trip_count.mean(), holdout.trip_count) / 2
 
@@ -114,7 +121,8 @@ def test_the_closed_loop_equals_an_hourly_loop_over_the_models_it_saved(workspac
     def monitor_of(in_force, frozen, baseline_end, baseline_hours, since):
         rows = in_force.toPandas()
         baseline = by_hand.window(rows, baseline_end, baseline_hours)
-        return by_hand.Monitor(rows, frozen.profiles.toPandas(), frozen.zones.toPandas(), baseline, since, BRIEF.monitor)
+        profiles, zones = frozen.profiles.toPandas(), frozen.zones.toPandas()
+        return by_hand.Monitor(rows, profiles, zones, baseline, since, BRIEF.monitor)
 
     monitor, version, free_from = monitor_of(pairs, snapshot, at(36), 25, at(12)), 1, at(0)
     for row in timeline:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.rows import at, frame, hours, posts, predictions, stopped_before_publishing, table, trips, values
 from zonecast.errors import DataError, NotStoredError, SchemaError
+from zonecast.operators.actuals import current_actuals, pair_up
 from zonecast.plans import ingest
 from zonecast.plans.retraining import apply_promotions
 from zonecast.sources.tables import read_table
@@ -122,6 +123,20 @@ def test_events_are_one_json_object_per_line_and_a_missing_log_is_empty(workspac
     assert json.loads(line)["as_of"].startswith("2024-07-01T01:00:00")
 
 
+def test_compacting_keeps_the_rows_and_remembers_their_batches(workspace):
+    log = workspace.retrain_events
+    for number in (1, 2, 1):
+        log.append(table("retrain_events", [{"event_id": number}]), f"batch {number}")
+        log.compact()
+    assert (values(log.read(), "event_id"), len(log.paths())) == ([1, 2], 1)
+
+
+def test_zone_ids_of_different_widths_are_paired():
+    narrow = posts((1, 7, 0, 5.0, 1))
+    actuals = current_actuals(narrow.withColumn("zone_id", narrow.zone_id.cast("short")))
+    assert values(pair_up(predictions((7, 0.5, 4.0), (7 + 2**32, 0, 4.0)), actuals), "zone_id") == [7]
+
+
 def test_a_snapshot_must_be_stored_and_hold_the_target(workspace):
     with pytest.raises(NotStoredError):
         workspace.snapshots.load()

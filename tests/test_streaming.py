@@ -102,7 +102,7 @@ def test_late_rows_revise_their_days_drift_score(workspace, run):
 
 def test_cooldowns_survive_a_stop_and_late_records_change_no_decision(workspace, run):
     def alerts(*rows):
-        given = ({"alert_id": number, "as_of": at(hour), "retrain_trigger_fired": fired} for number, hour, fired in rows)
+        given = ({"alert_id": n, "as_of": at(hour), "retrain_trigger_fired": fired} for n, hour, fired in rows)
         return table("alert_log", given, model_id=1)
 
     job = monitors.RetrainGateStream(workspace, lambda: table("retrain_events", []))

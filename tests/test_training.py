@@ -123,7 +123,8 @@ def test_requests_are_answered_accurately_and_alike(spark, sample_dir):
     scorable = stated(sample_dir, "online_features")
     assert len(answers) == len(answers.merge(scorable)) == len(scorable)
     assert answers.groupby(["zone_id", "hour_ts"]).predicted_demand.nunique().max() == 1
-    rows, mean = answers.merge(by_hand.observed_counts(sample_dir)), by_hand.production_pairs(sample_dir).trip_count.mean()
+    rows = answers.merge(by_hand.observed_counts(sample_dir))
+    mean = by_hand.production_pairs(sample_dir).trip_count.mean()
     assert by_hand.rmse(rows.predicted_demand, rows.trip_count) < by_hand.rmse(mean, rows.trip_count) / 2
 
 

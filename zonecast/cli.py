@@ -92,7 +92,7 @@ class Jobs:
         return Period(given.start or production.start, given.end or production.end, getattr(given, "every", 1))
 
     def _served(self, period: Period) -> tuple[DataFrame, DataFrame]:
-        return self.workspace.predictions.read(period).drop("log_date"), self.workspace.demand.read_period(period)
+        return self.workspace.predictions.read(period), self.workspace.demand.read_period(period)
 
     @_command("--months")
     def land_trips(self) -> DataFrame:
@@ -194,9 +194,8 @@ class Jobs:
     def retrain(self) -> retraining.Attempt:
         """Train a challenger on the recent pairs and promote it if it clearly beats the champion."""
         recent = Period.trailing(self.arguments.as_of or datetime.now(), self.settings.retrain.lookback_hours)
-        onwards = Period(recent.start, datetime.max)
-        pairs = monitoring.load_pairs(*self._served(onwards), onwards)
-        return retraining.run_retrain_cycle(self.workspace, pairs, recent.end - HOUR, self.settings)
+        served = self._served(Period(recent.start, datetime.max))
+        return retraining.run_retrain_cycle(self.workspace, *served, recent.end - HOUR, self.settings)
 
     @_command("--start", "--end", "--every")
     def closed_loop(self) -> closed_loop.LoopReport:
@@ -222,6 +221,12 @@ class Jobs:
         """Give the current value of every metric series."""
         return latest_gauges(self.workspace.metrics.read(), self.workspace.alerts.read_or_empty())
 
+    @_command()
+    def compact(self) -> None:
+        """Merge the many small appends of the alert log and the event log."""
+        self.workspace.alerts.compact()
+        self.workspace.retrain_events.compact()
+
     @_command("stream", "inbox", "--interval")
     def stream(self) -> None:
         """Keep a stored table current from arriving files."""

@@ -30,18 +30,22 @@ class FeatureConfig:
 
     @property
     def lag_columns(self) -> dict[str, int]:
+        """The name of each lag with its distance in hours."""
         return {f"lag_{hours}h": hours for hours in self.lags}
 
     @property
     def rolling_columns(self) -> dict[str, int]:
+        """The name of each rolling mean with its span in hours."""
         return {f"rolling_mean_{hours}h": hours for hours in self.rolling_spans}
 
     @property
     def history_columns(self) -> tuple[str, ...]:
+        """The inputs that are made from past demand."""
         return (*self.lag_columns, *self.rolling_columns)
 
     @property
     def numeric_inputs(self) -> tuple[str, ...]:
+        """All inputs but the zone."""
         return (*CALENDAR_FEATURES, *self.history_columns, *WEATHER_FEATURES)
 
     @property
@@ -125,13 +129,16 @@ class MonitorConfig:
 
     @property
     def numeric_features(self) -> tuple[str, ...]:
+        """The watched features that have a histogram."""
         return tuple(name for name in self.features if name != ZONE)
 
     @property
     def longest_window(self) -> int:
+        """The most hours that any check looks back."""
         return max(self.drift_hours, *self.error_hours, self.calibration_hours, self.variance_history_hours)
 
     def psi_limit(self, feature: str) -> float:
+        """The PSI above which a feature breaches."""
         return self.psi_overrides.get(feature, self.psi_threshold)
 
 

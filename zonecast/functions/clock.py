@@ -58,10 +58,12 @@ def epoch_micros(time: str) -> Column:
 
 
 def number_of(time: datetime) -> int:
+    """The number of the hour that holds the time."""
     return (time - EPOCH) // HOUR
 
 
 def time_of(number: int) -> datetime:
+    """The time at which the hour of that number begins."""
     return EPOCH + number * HOUR
 
 
@@ -102,16 +104,20 @@ class Period:
 
     @property
     def first(self) -> int:
+        """The number of the first evaluated hour."""
         return self.hours.start
 
     @property
     def last(self) -> int:
+        """The number of the last evaluated hour."""
         return self.first + (len(self.hours) - 1) * self.step
 
     def every(self, hours: int) -> Period:
+        """The same time with another step."""
         return replace(self, step=hours)
 
     def with_lookback(self, hours: int) -> Period:
+        """Every hour of the period and that many before it."""
         return replace(self, start=self.start - hours * HOUR, step=1)
 
     def holds(self, time: str) -> Column:

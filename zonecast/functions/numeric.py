@@ -31,6 +31,7 @@ def exceeds(value: Column | str, threshold: Column | float) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

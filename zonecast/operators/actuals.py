@@ -73,6 +73,7 @@ def attach_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
 
 
 def is_usable_pair() -> Column:
+    """Whether a row of :func:`attach_actuals` has an observed count and two finite numbers."""
     return (F.col("is_actual") == 1) & is_finite("predicted_demand") & is_finite("trip_count")
 
 
@@ -81,6 +82,12 @@ def pair_up(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     return attach_actuals(predictions, actuals).where(is_usable_pair()).drop("is_actual")
 
 
+def pairs_during(predictions: DataFrame, actuals: DataFrame, period: Period) -> DataFrame:
+    """The pairs of a period of whole hours, without the log's bookkeeping. Both sides are cut before the join."""
+    pairs = pair_up(predictions.where(period.holds("target_ts")), actuals.where(period.holds("hour_ts")))
+    return pairs.drop("target_ts", "log_date", "model_name", "model_version")
+
+
 def _per_zone_hour(rows: DataFrame, *truth: Column) -> DataFrame:
     """The hour leads the key because this aggregate sorts, and logs are nearly in time order already."""
     logged = F.when(F.col("predicted_demand").isNotNull(), F.struct("logged_at", "predicted_demand"))

@@ -18,6 +18,7 @@ from zonecast.operators.alerts import has_degraded, has_drifted, trigger_fires
 from zonecast.operators.records import EVALUATION_KEY
 from zonecast.session import checkpoint
 
+FEATURE_CHECKS = ("psi", "null_rate", "correlation")
 ZONE_CHECKS = ("bias", "calibration")
 
 
@@ -40,6 +41,36 @@ def check_rates(metrics: DataFrame) -> DataFrame:
     )
 
 
+def false_alarms(metrics: DataFrame) -> DataFrame:
+    """Per model and month, how often drift was reported while performance was fine, and missed while it was not."""
+    drifted, degraded = F.col("drift_breached"), F.col("performance_degraded")
+    return metrics.groupBy("model_id", month_start("as_of").alias("month_start")).agg(
+        F.count_if(~degraded).alias("n_healthy"),
+        F.count_if(degraded).alias("n_degraded"),
+        F.avg(F.when(~degraded, drifted.cast("int"))).alias("false_alarm_rate"),
+        F.avg(F.when(degraded, (~drifted).cast("int"))).alias("miss_rate"),
+    )
+
+
+def feature_breaches(alerts: DataFrame) -> DataFrame:
+    """Per model, ``kind`` of check and feature: the records that list it, those that fired, and their span."""
+    lists = (F.col(f"breach_details.{check}_breaches").alias(check) for check in FEATURE_CHECKS)
+    kept = [*EVALUATION_KEY, "retrain_trigger_fired"]
+    return (
+        alerts.select(*kept, *lists)
+        .unpivot(kept, list(FEATURE_CHECKS), "kind", "features")
+        .withColumn("feature", F.explode(F.array_distinct("features")))
+        .where("feature IS NOT NULL")
+        .groupBy("model_id", "kind", "feature")
+        .agg(
+            F.count("*").alias("n_breaches"),
+            F.count_if("retrain_trigger_fired").alias("n_fired"),
+            F.min("as_of").alias("first_breach"),
+            F.max("as_of").alias("last_breach"),
+        )
+    )
+
+
 def rank_features_by_psi(metrics: DataFrame) -> DataFrame:
     """Each model's features by mean PSI. Means that agree to nine decimals tie and go by name."""
     summaries = [
@@ -86,9 +117,10 @@ def monthly_means(metrics: DataFrame, measures: Mapping[str, str]) -> DataFrame:
 
 def hours_flagged(alerts: DataFrame, checks: Sequence[str] = ZONE_CHECKS) -> DataFrame:
     """Per model, ``kind`` of check and zone, the number of records that list the zone."""
-    lists = alerts.select("model_id", *(F.col(f"breach_details.zone_{check}_breaches").alias(check) for check in checks))
+    lists = (F.col(f"breach_details.zone_{check}_breaches").alias(check) for check in checks)
     return (
-        lists.unpivot("model_id", list(checks), "kind", "zones")
+        alerts.select("model_id", *lists)
+        .unpivot("model_id", list(checks), "kind", "zones")
         .select("model_id", "kind", F.explode(F.array_distinct("zones")).alias("zone_id"))
         .where("zone_id IS NOT NULL")
         .groupBy("model_id", "kind", "zone_id")

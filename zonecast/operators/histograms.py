@@ -45,6 +45,7 @@ class Histogram:
 
     @property
     def shares(self) -> list[float]:
+        """Each bin's share of the values."""
         total = sum(self.counts)
         return [count / total for count in self.counts]
 
@@ -63,12 +64,15 @@ class Histograms:
 
     @property
     def features(self) -> list[str]:
+        """The feature of each slot."""
         return [histogram.feature for histogram in self.items]
 
     def feature(self) -> Column:
+        """The feature of the row's slot."""
         return by_slot(self.features, "string")
 
     def reference_shares(self) -> Column:
+        """The frozen bin shares of the row's slot."""
         return by_slot([histogram.shares for histogram in self.items], "array<double>")
 
     def count(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:

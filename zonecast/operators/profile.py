@@ -143,6 +143,12 @@ def category_frequencies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def null_shares(rows: DataFrame, by: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """Per group, ``n_rows`` and for each column the share of them in which it is null."""
+    shares = (F.avg(F.isnull(name).cast("int")).alias(f"{name}_null_share") for name in columns)
+    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), *shares)
+
+
 def approximate_profiles(rows: DataFrame, by: str, features: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per group and feature, exact count, mean and range with percentiles from mergeable sketches.
 
@@ -204,6 +210,7 @@ class Snapshot:
         return {profile.feature: profile for profile in self.profiles.collect()}
 
     def feature(self, name: str) -> Row:
+        """The profile of one feature. Fails, naming it, if the snapshot has none."""
         if name not in self.features:
             raise KeyError(f"snapshot {self.tag} has no feature {name}; it has {', '.join(sorted(self.features))}")
         return self.features[name]

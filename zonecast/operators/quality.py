@@ -21,6 +21,7 @@ def _error(predicted: str = "predicted_demand") -> Column:
 
 
 def rmse(predicted: str = "predicted_demand") -> Column:
+    """Aggregate for the root mean squared difference of a prediction column and ``trip_count``."""
     return F.sqrt(F.avg(_error(predicted) * _error(predicted)))
 
 
@@ -220,6 +221,7 @@ def with_calibration(zone_hours: DataFrame, config: MonitorConfig = DEFAULTS.mon
 
 
 def is_miscalibrated(config: MonitorConfig) -> Column:
+    """Whether a row of :func:`with_calibration` reaches the demand floor and breaches."""
     return (F.col("mean_actual") >= config.min_actual) & exceeds("calibration_error", config.calibration_threshold)
 
 

@@ -26,9 +26,8 @@ def time_split(rows: DataFrame, config: SplitConfig = DEFAULTS.split) -> DataFra
     per_hour = sorted(rows.groupBy("hour_ts").count().collect())
     total = sum(n for _, n in per_hour)
     n_train = sum(n for hour, n in per_hour if hour <= config.train_end)
-    n_validation = sum(
-        n for hour, n in per_hour if config.train_end < hour and config.validation_start <= hour <= config.validation_end
-    )
+    later = [(hour, n) for hour, n in per_hour if hour > config.train_end]
+    n_validation = sum(n for hour, n in later if config.validation_start <= hour <= config.validation_end)
     hour_ts = F.col("hour_ts")
     if n_validation >= Fraction(str(config.min_validation_share)) * total:
         split = (
@@ -37,7 +36,7 @@ def time_split(rows: DataFrame, config: SplitConfig = DEFAULTS.split) -> DataFra
             .otherwise(UNUSED)
         )
     else:
-        log.warning("validation dates hold only %d of %d rows; falling back to a split in time order", n_validation, total)
+        log.warning("validation dates hold only %d of %d rows; falling back to time order", n_validation, total)
         leading, n_train = _leading_rows(rows, per_hour, int(Fraction(str(config.fallback_train_share)) * total))
         split, n_validation = F.when(leading, TRAIN).otherwise(VALIDATION), total - n_train
     log.info("split into %d training and %d validation rows", n_train, n_validation)

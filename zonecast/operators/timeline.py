@@ -15,6 +15,7 @@ from zonecast.functions.clock import Period
 
 
 def zone_timeline() -> WindowSpec:
+    """One zone's hours in order."""
     return Window.partitionBy("zone_id").orderBy("hour")
 
 

@@ -84,6 +84,7 @@ def with_zone_total(counts: DataFrame) -> DataFrame:
 
 
 def in_months(time: str, months: Sequence[str]) -> Column:
+    """Whether the time lies in one of the months, each written ``yyyy-MM``."""
     return any_of(Period.of_month(month).holds(time) for month in months)
 
 

@@ -12,6 +12,7 @@ from zonecast.config import DEFAULTS, WEATHER_FEATURES, FeatureConfig
 from zonecast.errors import DataError
 from zonecast.functions.clock import Period
 from zonecast.operators.features import past_warm_up, with_calendar, with_history
+from zonecast.operators.profile import null_shares
 from zonecast.operators.trips import (
     PICKUP_TIME,
     REQUIRED_TRIP_COLUMNS,
@@ -73,10 +74,10 @@ def production_history(trips: DataFrame, config: FeatureConfig = DEFAULTS.featur
 
 
 def _report_table(name: str, table: DataFrame) -> int:
-    n_rows, *n_known = table.agg(F.count("*"), *map(F.count, WEATHER_FEATURES)).first()
+    n_rows, *shares = null_shares(table, [], WEATHER_FEATURES).first()
     log.info("wrote %d rows of %s", n_rows, name)
-    for column, n in zip(WEATHER_FEATURES, n_known, strict=True):
-        log.info("%s is null in %.2f%% of them", column, 100 * (n_rows - n) / max(n_rows, 1))
+    for column, share in zip(WEATHER_FEATURES, shares, strict=True):
+        log.info("%s is null in %.2f%% of them", column, 100 * (share or 0))
     return n_rows
 
 

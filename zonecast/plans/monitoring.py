@@ -18,7 +18,7 @@ from zonecast.config import DEFAULTS, TARGET, ZONE, MonitorConfig
 from zonecast.errors import DataError, NotStoredError
 from zonecast.functions.clock import Period, hour_number, hour_start, instant, time_of
 from zonecast.operators import drift, quality
-from zonecast.operators.actuals import pair_up, per_zone_hour
+from zonecast.operators.actuals import pairs_during, per_zone_hour
 from zonecast.operators.alerts import alert_records, with_verdicts
 from zonecast.operators.correlation import baseline_correlations, correlation_stability
 from zonecast.operators.profile import Snapshot
@@ -47,18 +47,23 @@ class Evaluation:
     zone_findings: DataFrame
 
     def until(self, as_of: datetime) -> Evaluation:
+        """The outcome up to and including an hour."""
         so_far = F.col("as_of") <= instant(as_of)
         return Evaluation(self.metrics.where(so_far), self.zone_findings.where(so_far))
 
     def streaks_at(self, hour: int) -> DataFrame:
+        """The bias streaks that were running at the hour of that number."""
         return self.zone_findings.where((F.col("hour") == hour) & (F.col("streak_hours") > 0))
 
     def triggered_hours(self) -> list[datetime]:
+        """The evaluations at which the retrain trigger fired, in order."""
         return sorted(row.as_of for row in self.metrics.where("retrain_trigger_fired").select("as_of").collect())
 
 
 @dataclass(frozen=True)
 class MonitoringReport:
+    """How many hours a run evaluated, and in how many the trigger fired."""
+
     n_hours: int
     n_triggers: int
 
@@ -175,12 +180,12 @@ def require_snapshot(snapshot: Snapshot) -> None:
 
 
 def load_pairs(predictions: DataFrame, actuals: DataFrame, period: Period) -> DataFrame:
-    """The materialized pairs of a period of whole hours; only that period of both inputs is read."""
-    pairs = pair_up(predictions.where(period.holds("target_ts")), actuals.where(period.holds("hour_ts")))
-    return materialize(pairs.drop("target_ts", "model_name", "model_version"))
+    """The materialized pairs of a period of whole hours."""
+    return materialize(pairs_during(predictions, actuals, period))
 
 
 def require_pairs(pairs: DataFrame, period: Period) -> None:
+    """Fail if there is nothing to evaluate, which usually means wrong dates or missing actuals."""
     if pairs.where(period.holds("hour_ts")).isEmpty():
         raise DataError(f"no prediction from {period.start} to {period.end} has an actual")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ _BUILD_SUMMARY = (
 
 
 def rows_of(split: DataFrame, name: str) -> DataFrame:
+    """One named set of a frame with a ``split`` column."""
     return split.where(F.col("split") == name).drop("split")
 
 
@@ -75,8 +77,8 @@ def freeze_snapshot(
         ).first()
         return {**extent.asDict(), "months": [f"{month:%Y-%m}" for month in extent.months], "n_zones": zones.count()}
 
-    zones = zone_frequencies(train)
-    metadata, profiles = concurrently(workspace.spark, describe, lambda: training_profiles(train, config.numeric_inputs))
+    zones, profile = zone_frequencies(train), partial(training_profiles, train, config.numeric_inputs)
+    metadata, profiles = concurrently(workspace.spark, describe, profile)
     profiles = profiles.withColumn("frozen_at", instant(frozen_at or metadata["last_hour"] or datetime.now()))
     workspace.snapshots.save(Snapshot(tag, profiles, zones), metadata, batch)
     return workspace.snapshots.load(tag)
@@ -104,20 +106,25 @@ def build_offline(
     if not workspace.training_features.history.is_current(features_id):
         write_training_features(workspace, landed_trips, landed_weather, settings.features, features_id)
 
-    split_id = fingerprint(features_id, settings.split)
+    _train_and_freeze(workspace, fingerprint(features_id, settings.split), settings)
+    return build_summary(workspace, settings)
+
+
+def _train_and_freeze(workspace: Workspace, split_id: str, settings: Settings) -> None:
+    """The two stages that read the split features, side by side, as far as they are not yet published."""
     model_id = fingerprint(split_id, settings.model)
-    version = workspace.registry.version_of(model_id)
-    stages = []
-    if version is None:
-        stages.append(lambda: train_champion(workspace, split, settings, model_id))
-    elif version not in workspace.registry.roles():
+    version, is_frozen = workspace.registry.version_of(model_id), workspace.snapshots.pointer.has(split_id)
+    if version and version not in workspace.registry.roles():
         workspace.registry.make_champion(version)
-    if not workspace.snapshots.pointer.has(split_id):
-        stages.append(lambda: freeze_snapshot(workspace, rows_of(split, TRAIN), config=settings.features, batch=split_id))
-    if stages:
-        split = time_split(workspace.training_features.read(), settings.split)
-        concurrently(workspace.spark, *stages)
-    return build_summary(workspace, settings)
+    if version and is_frozen:
+        return
+    split, stages = time_split(workspace.training_features.read(), settings.split), []
+    if not version:
+        stages.append(partial(train_champion, workspace, split, settings, model_id))
+    if not is_frozen:
+        train = rows_of(split, TRAIN)
+        stages.append(partial(freeze_snapshot, workspace, train, config=settings.features, batch=split_id))
+    concurrently(workspace.spark, *stages)
 
 
 def build_summary(workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULTS
 from zonecast.functions.clock import Period, hour_start
 from zonecast.operators import correlation
+from zonecast.operators.spearman import trailing_spearman
 from zonecast.plans.monitoring import baseline_span, seed_baseline
 from zonecast.queries import inputs
 from zonecast.queries.inputs import PAIRS, PRODUCTION, sql_long
@@ -26,8 +27,10 @@ def sql_spearman(spans: str) -> str:
     return f"""(
     WITH ranked AS (
         SELECT since, until, feature, x, y,
-               rank() OVER (PARTITION BY until, feature ORDER BY x) + count(*) OVER (PARTITION BY until, feature, x) / 2 AS rx,
-               rank() OVER (PARTITION BY until, feature ORDER BY y) + count(*) OVER (PARTITION BY until, feature, y) / 2 AS ry
+               rank() OVER (PARTITION BY until, feature ORDER BY x)
+                   + count(*) OVER (PARTITION BY until, feature, x) / 2 AS rx,
+               rank() OVER (PARTITION BY until, feature ORDER BY y)
+                   + count(*) OVER (PARTITION BY until, feature, y) / 2 AS ry
         FROM ({sql_long("pairs", "hour_ts, predicted_demand AS y", DEFAULTS.monitor.features)})
         JOIN ({spans}) spans(since, until) ON hour_ts > since AND hour_ts <= until WHERE x IS NOT NULL
     )
@@ -86,7 +89,7 @@ LEFT JOIN baselines p ON p.since = previous AND p.feature = b.feature
 def approx_hourly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's 30-day rank correlation with the prediction at every hour, to within 0.02."""
     config = DEFAULTS.monitor
-    estimates = correlation.trailing_spearman(
+    estimates = trailing_spearman(
         _watched_pairs(spark, data_dir), config.features, PRODUCTION.hours, config.drift_hours, tolerance=0.02
     )
     return estimates.select(hour_start("hour").alias("as_of"), "feature", "n_values", F.col("rho").alias("approx_rho"))

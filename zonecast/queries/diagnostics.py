@@ -32,6 +32,39 @@ FROM metrics GROUP BY model_id
 """
 
 
+def drift_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and month, how often the drift checks cry wolf and how often they miss a degraded forecast."""
+    return diagnostics.false_alarms(inputs.metrics(spark, data_dir))
+
+
+DRIFT_FALSE_ALARMS_SQL = f"""
+WITH {METRICS}
+SELECT model_id, date_trunc('month', as_of)::DATE AS month_start,
+       count(*) FILTER (NOT performance_degraded) AS n_healthy, count(*) FILTER (performance_degraded) AS n_degraded,
+       count(*) FILTER (drift_breached AND NOT performance_degraded) / nullif(n_healthy, 0) AS false_alarm_rate,
+       count(*) FILTER (performance_degraded AND NOT drift_breached) / nullif(n_degraded, 0) AS miss_rate
+FROM metrics GROUP BY 1, 2
+"""
+
+
+def breaching_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs are behind each model's drift alerts, by kind of check, and how often they led to a trigger."""
+    return diagnostics.feature_breaches(inputs.alerts(spark, data_dir))
+
+
+BREACHING_FEATURES_SQL = f"""
+WITH {ALERTS},
+listed AS (
+    SELECT alert_id, 'psi' AS kind, unnest(breach_details.psi_breaches) AS feature FROM alerts
+    UNION SELECT alert_id, 'null_rate', unnest(breach_details.null_rate_breaches) FROM alerts
+    UNION SELECT alert_id, 'correlation', unnest(breach_details.correlation_breaches) FROM alerts
+)
+SELECT model_id, kind, feature, count(*) AS n_breaches, count(*) FILTER (retrain_trigger_fired) AS n_fired,
+       min(as_of) AS first_breach, max(as_of) AS last_breach
+FROM listed JOIN alerts USING (alert_id) WHERE feature IS NOT NULL GROUP BY ALL
+"""
+
+
 def psi_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's watched features ranked by mean population stability index."""
     return diagnostics.rank_features_by_psi(inputs.metrics(spark, data_dir))
@@ -161,7 +194,8 @@ def trigger_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "override": replace(plain, psi_overrides=dict.fromkeys(_SEASONAL, 1.5)),
         "plain": plain,
     }
-    return diagnostics.compare_policies(inputs.metrics(spark, data_dir), rules).withColumnRenamed("rule", "weather_rule")
+    outcomes = diagnostics.compare_policies(inputs.metrics(spark, data_dir), rules)
+    return outcomes.withColumnRenamed("rule", "weather_rule")
 
 
 def _sql_any_above(columns: list[str], limit: str) -> str:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import DEFAULTS, WEATHER_FEATURES
+from zonecast.functions.clock import month_start
+from zonecast.operators.profile import null_shares
 from zonecast.operators.splits import time_split
 from zonecast.operators.trips import with_zone_total
 from zonecast.plans import feature_tables
@@ -38,7 +40,8 @@ def _sql_history(months: Sequence[str], series: str) -> str:
     ),
     grid AS (
         SELECT zone_id, hour_ts, coalesce(n, 0) AS trip_count
-        FROM (SELECT * FROM (SELECT DISTINCT zone_id FROM counts), month_hours) LEFT JOIN counts USING (zone_id, hour_ts)
+        FROM (SELECT * FROM (SELECT DISTINCT zone_id FROM counts), month_hours)
+        LEFT JOIN counts USING (zone_id, hour_ts)
     )
     SELECT *, (lag(trip_count, 1) OVER w)::DOUBLE AS lag_1h, (lag(trip_count, 24) OVER w)::DOUBLE AS lag_24h,
            (lag(trip_count, 168) OVER w)::DOUBLE AS lag_168h,
@@ -49,6 +52,7 @@ def _sql_history(months: Sequence[str], series: str) -> str:
 
 
 def sql_weather(*sources: str) -> str:
+    """SQL for the winning weather line of each hour among those sources."""
     return f"""(
     SELECT obs_time AS hour_ts, source_file, {sql_finite(WEATHER_FEATURES)} FROM weather_lines
     WHERE source_file IN ({sql_list(sources)})
@@ -75,6 +79,7 @@ FROM {VALID_TRIPS} GROUP BY zone_id, hour_ts
 
 
 def stored_training_features(workspace: Workspace, data_dir: str) -> DataFrame:
+    """Write the training features into the workspace and return them as stored."""
     trips, weather = inputs.trips(workspace.spark, data_dir), read_table(workspace.spark, data_dir, "weather_lines")
     return feature_tables.write_training_features(workspace, trips, weather)
 
@@ -91,6 +96,19 @@ FROM {TRAINING_HISTORY} LEFT JOIN {sql_weather("training")} USING (hour_ts)
 """
 
 
+def training_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training month, the share of feature rows that the model must learn from without each weather value."""
+    month = month_start("hour_ts").alias("month_start")
+    return null_shares(build_training_features(spark, data_dir), [month], WEATHER_FEATURES)
+
+
+TRAINING_WEATHER_GAPS_SQL = f"""
+SELECT date_trunc('month', hour_ts)::DATE AS month_start, count(*) AS n_rows,
+       {", ".join(f"avg(({name} IS NULL)::INT) AS {name}_null_share" for name in WEATHER_FEATURES)}
+FROM ({BUILD_TRAINING_FEATURES_SQL}) GROUP BY 1
+"""
+
+
 def build_production_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense hourly demand of the production months, with weather."""
     trips, weather = inputs.trips(spark, data_dir), read_table(spark, data_dir, "weather_lines")
@@ -125,6 +143,7 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_time_split(rows: str) -> str:
+    """SQL that adds the training and validation ``split`` to a query's rows."""
     return f"""
 WITH dated AS (
     SELECT *, CASE WHEN hour_ts <= '2023-05-31' THEN 'train'

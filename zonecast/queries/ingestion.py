@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import WEATHER_FEATURES
 from zonecast.operators.profile import category_frequencies, describe_columns
 from zonecast.operators.trips import trip_quality, zone_usage
 from zonecast.plans.ingest import land_trips, land_weather_payloads, land_zone_list
+from zonecast.queries import inputs
 from zonecast.sources.tables import read_as_delivered, read_table
 from zonecast.sources.workspace import Workspace
 
+_TRIP_CATEGORIES = ("pulocationid", "passenger_count")
+_LOGGED_CATEGORIES = ("zone_id", "hour_of_day", "day_of_week")
+
 
 def ingest_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every month of trips behind a column check and report the quality of what was landed."""
-    return trip_quality(land_trips(Workspace.scratch(spark), read_as_delivered(spark, data_dir, "trip_records")))
+    return trip_quality(land_trips(Workspace.scratch(spark), inputs.trips(spark, data_dir)))
 
 
 INGEST_TRIP_MONTHS_SQL = """
@@ -73,20 +79,32 @@ FROM positions WHERE strftime(hour_ts, '%Y-%m-%dT%H:%M') = written
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relative frequency of every pickup zone and passenger count in the raw trips, null included."""
-    return category_frequencies(read_table(spark, data_dir, "trip_records"), ["pulocationid", "passenger_count"])
+    return category_frequencies(read_table(spark, data_dir, "trip_records"), _TRIP_CATEGORIES)
 
 
-CATEGORICAL_PROFILE_SQL = """
-WITH counted AS (
-    SELECT 'pulocationid' AS feature, pulocationid AS value, count(*) AS n_rows FROM trip_records GROUP BY 2
-    UNION ALL SELECT 'passenger_count', passenger_count, count(*) FROM trip_records GROUP BY 2
-)
+def _sql_frequencies(table: str, features: Sequence[str], prefix: str = "") -> str:
+    counts = (
+        f"SELECT '{name}' AS feature, {prefix}{name} AS value, count(*) AS n_rows FROM {table} GROUP BY 2"
+        for name in features
+    )
+    return f"""
 SELECT feature, coalesce(value::VARCHAR, '__null__') AS category, n_rows, n_rows / sum(n_rows) OVER f AS frequency,
        count(value) OVER f AS n_unique, sum(if(value IS NULL, n_rows, 0)) OVER f / sum(n_rows) OVER f AS null_rate
-FROM counted WINDOW f AS (PARTITION BY feature)
+FROM ({" UNION ALL ".join(counts)}) WINDOW f AS (PARTITION BY feature)
 """
 
 
+CATEGORICAL_PROFILE_SQL = _sql_frequencies("trip_records", _TRIP_CATEGORIES)
+
+
+def logged_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones, hours and weekdays that the live model was asked about, to explain drift in those inputs."""
+    return category_frequencies(inputs.logged_inputs(spark, data_dir), _LOGGED_CATEGORIES)
+
+
+LOGGED_CATEGORY_PROFILE_SQL = _sql_frequencies("prediction_log", _LOGGED_CATEGORIES, "feat_")
+
+
 def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the prediction log: type, rows, missing values and roughly how many distinct ones."""
     return describe_columns(read_as_delivered(spark, data_dir, "prediction_log"))

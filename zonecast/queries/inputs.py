@@ -18,10 +18,12 @@ PRODUCTION = Period.spanning(DEFAULTS.features.production_months)
 
 
 def sql_list(values: Iterable[str]) -> str:
+    """The values as SQL text literals."""
     return ", ".join(f"'{value}'" for value in values)
 
 
 def sql_finite(columns: Iterable[str], prefix: str = "") -> str:
+    """SQL for the columns with null in place of NaN and infinite values."""
     return ", ".join(f"CASE WHEN isfinite({prefix}{name}) THEN {prefix}{name} END AS {name}" for name in columns)
 
 
@@ -61,14 +63,19 @@ actuals AS (
 )"""
 
 
+def served(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> tuple[DataFrame, DataFrame]:
+    """The predictions and the actuals of a period."""
+    return predictions(spark, data_dir, period), actuals(spark, data_dir, period)
+
+
 def pairs(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> DataFrame:
     """The period's finite predictions, each with the observed count of its zone and hour."""
-    return pair_up(predictions(spark, data_dir, period), actuals(spark, data_dir, period))
+    return pair_up(*served(spark, data_dir, period))
 
 
 def stored_pairs(spark: SparkSession, data_dir: str, period: Period = PRODUCTION) -> DataFrame:
     """The period's pairs for jobs that read them several times."""
-    return load_pairs(predictions(spark, data_dir, period), actuals(spark, data_dir, period), period)
+    return load_pairs(*served(spark, data_dir, period), period)
 
 
 def zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,9 +102,12 @@ def _sql_floor(floor: int) -> str:
 SELECT zone_id, {floor} AS min_actual, mean_actual, coalesce(alerts, 0) AS bias_alert_hours,
        coalesce(checks, 0) AS calibration_hours, coalesce(breaches, 0) AS calibration_breach_hours
 FROM (SELECT zone_id, avg(trip_count) AS mean_actual FROM pairs GROUP BY ALL)
-LEFT JOIN (SELECT zone_id, count(*) FILTER (alert_fired) AS alerts FROM {_sql_streaks(floor)} GROUP BY ALL) USING (zone_id)
 LEFT JOIN (
-    SELECT zone_id, count(*) AS checks, count(*) FILTER (breached) AS breaches FROM {_sql_calibration(floor)} GROUP BY ALL
+    SELECT zone_id, count(*) FILTER (alert_fired) AS alerts FROM {_sql_streaks(floor)} GROUP BY ALL
+) USING (zone_id)
+LEFT JOIN (
+    SELECT zone_id, count(*) AS checks, count(*) FILTER (breached) AS breaches
+    FROM {_sql_calibration(floor)} GROUP BY ALL
 ) USING (zone_id)
 """
 

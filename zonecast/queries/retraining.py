@@ -75,8 +75,7 @@ FROM sizes
 
 def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attempt on 15 October 2024: train a challenger, compare, and promote it if clearly better."""
-    pairs = inputs.stored_pairs(spark, data_dir, Period(_LOOKBACK.start, PRODUCTION.end))
-    attempt = retraining.run_retrain_cycle(Workspace.scratch(spark), pairs, RETRAIN_AT)
+    attempt = retraining.run_retrain_cycle(Workspace.scratch(spark), *inputs.served(spark, data_dir), RETRAIN_AT)
     columns = {
         "as_of": "timestamp_ntz",
         "n_train": "bigint",
@@ -95,8 +94,7 @@ def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed loop over the production months: monitor, retrain when allowed, promote, and go on."""
     workspace = Workspace.scratch(spark)
-    served = inputs.predictions(spark, data_dir), inputs.actuals(spark, data_dir, PRODUCTION)
-    run_closed_loop(workspace, *served, inputs.first_snapshot(spark, data_dir), PRODUCTION)
+    run_closed_loop(workspace, *inputs.served(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
     return loop_timeline(workspace, PRODUCTION)
 
 
@@ -107,8 +105,8 @@ def champion_challenger_by_zone(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rescore_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs, those after 15 October 2024 carrying the predictions of a model promoted then."""
-    pairs = inputs.stored_pairs(spark, data_dir).withColumn("logged_demand", F.col("predicted_demand"))
-    model = retraining.train_challenger(holdout_split(pairs, RETRAIN_AT))
+    pairs = inputs.pairs(spark, data_dir).withColumn("logged_demand", F.col("predicted_demand"))
+    model = retraining.train_challenger(holdout_split(_recent_pairs(spark, data_dir), RETRAIN_AT))
     rescored = (F.col("hour_ts") > instant(RETRAIN_AT)).alias("rescored")
     return retraining.rescore(pairs, model, RETRAIN_AT).select(
         "zone_id", "hour_ts", "logged_at", "trip_count", "logged_demand", rescored, "predicted_demand"
@@ -141,7 +139,8 @@ GATE = f"""{EVENTS},
 dated AS (
     SELECT a.*, epoch(a.as_of - p.as_of) / 86400 AS days_since_promotion,
            retrain_trigger_fired AND coalesce(days_since_promotion >= 7, true) AS eligible
-    FROM alerts a ASOF LEFT JOIN (SELECT * FROM attempts WHERE promoted) p ON a.model_id = p.model_id AND a.as_of > p.as_of
+    FROM alerts a
+    ASOF LEFT JOIN (SELECT * FROM attempts WHERE promoted) p ON a.model_id = p.model_id AND a.as_of > p.as_of
 ),
 allowed AS (
     SELECT model_id, min(as_of) AS as_of FROM dated WHERE eligible GROUP BY model_id
@@ -157,7 +156,8 @@ RETRAIN_GATE_SQL = f"""
 WITH RECURSIVE {ALERTS}, {GATE}
 SELECT model_id, as_of, should_attempt,
        CASE WHEN NOT retrain_trigger_fired THEN 'trigger_not_fired' WHEN NOT eligible THEN 'promotion_cooldown_active'
-            WHEN NOT should_attempt THEN 'failed_attempt_cooldown_active' ELSE 'trigger_fired_and_eligible' END AS reason,
+            WHEN NOT should_attempt THEN 'failed_attempt_cooldown_active'
+            ELSE 'trigger_fired_and_eligible' END AS reason,
        days_since_promotion,
        epoch(as_of - max(if(should_attempt, as_of, NULL)) OVER (
            PARTITION BY model_id ORDER BY as_of ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) / 86400
@@ -173,8 +173,8 @@ def cooldown_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COOLDOWN_SAVINGS_SQL = f"""
 WITH RECURSIVE {ALERTS}, {GATE}
-SELECT model_id, count(*) FILTER (retrain_trigger_fired) AS n_triggers, count(*) FILTER (eligible) AS n_without_cooldown,
-       count(*) FILTER (should_attempt) AS n_with_cooldown,
+SELECT model_id, count(*) FILTER (retrain_trigger_fired) AS n_triggers,
+       count(*) FILTER (eligible) AS n_without_cooldown, count(*) FILTER (should_attempt) AS n_with_cooldown,
        n_without_cooldown / nullif(n_with_cooldown, 0) AS saving_factor
 FROM decided GROUP BY model_id
 """
@@ -235,10 +235,13 @@ promotions AS (
     FROM attempts WHERE promoted
 ),
 placed AS (
-    SELECT *, (1 + (SELECT count(*) FROM promotions p WHERE p.model_id = m.model_id AND promoted_at < as_of))::INT AS epoch_no
+    SELECT *, (1 + (SELECT count(*) FROM promotions p WHERE p.model_id = m.model_id AND promoted_at < as_of))::INT
+           AS epoch_no
     FROM metrics m
 ),
-drifting AS (SELECT *, min(if({_INPUT_DRIFT}, as_of, NULL)) OVER (PARTITION BY model_id, epoch_no) AS first_drift FROM placed),
+drifting AS (
+    SELECT *, min(if({_INPUT_DRIFT}, as_of, NULL)) OVER (PARTITION BY model_id, epoch_no) AS first_drift FROM placed
+),
 epochs AS (
     SELECT model_id, epoch_no, first_drift,
            min(as_of) FILTER (retrain_trigger_fired AND as_of >= first_drift) AS first_trigger

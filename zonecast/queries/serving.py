@@ -96,7 +96,8 @@ looked_up AS (
            max(trip_count) FILTER (back = 24) AS lag_24h, max(trip_count) FILTER (back = 168) AS lag_168h,
            if(count(*) FILTER (back <= 3) = 3, avg(trip_count) FILTER (back <= 3), NULL) AS rolling_mean_3h,
            if(count(*) FILTER (back <= 24) = 24, avg(trip_count) FILTER (back <= 24), NULL) AS rolling_mean_24h
-    FROM (SELECT *, unnest(generate_series(1, 24) || [168]) AS back FROM (SELECT DISTINCT zone_id, hour_ts FROM {wanted})) w
+    FROM (SELECT *, unnest(generate_series(1, 24) || [168]) AS back
+          FROM (SELECT DISTINCT zone_id, hour_ts FROM {wanted})) w
     JOIN actuals a ON a.zone_id = w.zone_id AND a.hour_ts = w.hour_ts - to_hours(back) AND isfinite(trip_count)
     GROUP BY w.zone_id, w.hour_ts
 )"""

@@ -36,6 +36,7 @@ def build_reference_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_profile(rows: str) -> str:
+    """SQL for the snapshot profile of a query's rows."""
     numeric = (*DEFAULTS.features.numeric_inputs, TARGET)
     return f"""
 WITH profiled AS ({rows}),
@@ -96,4 +97,5 @@ FROM reference_zones JOIN newest USING (snapshot_tag) QUALIFY sum(row_count) OVE
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged inputs of each model version, with sketched percentiles that need no sort."""
-    return approximate_profiles(inputs.logged_inputs(spark, data_dir), "model_version", DEFAULTS.monitor.numeric_features)
+    logged = inputs.logged_inputs(spark, data_dir)
+    return approximate_profiles(logged, "model_version", DEFAULTS.monitor.numeric_features)

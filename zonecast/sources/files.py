@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(name: str):
+    return getattr(SparkContext._jvm, name)
+
+
 class Folder:
     """A path that can be listed and can hold small text files beside Spark's own output."""
 
@@ -14,25 +20,24 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    @cached_property
-    def _path_class(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-
     @cached_property
     def _location(self):
-        return self._path_class(self.path)
+        return _java_class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Folder:
+        """The path of an entry, whether or not it exists."""
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is at this path."""
         return self._system.exists(self._location)
 
     def create(self) -> Folder:
+        """Make the folder and its parents if they are missing."""
         self._system.mkdirs(self._location)
         return self
 
@@ -46,11 +51,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """Sorted names of the entries; none if the folder is missing."""
-        if not self.exists():
+        entries = self._system.listStatus(self._location) if self.exists() else []
+        if not entries:
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
+        # The paths cross over as one text, "{a,b}", so a listing costs the same few calls however long it is.
+        paths = _java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = _java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def move_to(self, target: Folder) -> None:
+        """Rename what is at this path, which file systems with real folders do in one step."""
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -60,7 +70,8 @@ class Folder:
         return status.getLen(), status.getModificationTime()
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._path_class(self._location, name))
+        """The content of a small UTF-8 file in this folder."""
+        stream = self._system.open(self.child(name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -68,11 +79,10 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a file that readers see whole or not at all."""
-        draft = self._path_class(self._location, f".{name}.draft")
-        stream = self._system.create(draft)
+        draft = self.child(f".{name}.draft")
+        stream = self._system.create(draft._location)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path_class(self._location, name)):
-            raise OSError(f"could not publish {name} in {self.path}")
+        draft.move_to(self.child(name))

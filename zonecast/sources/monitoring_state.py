@@ -31,9 +31,11 @@ class CorrelationBaseline(Table):
         super().__init__(folder, "feature string, n_values bigint, rho double")
 
     def exists(self) -> bool:
+        """Whether a baseline is in force."""
         return super().exists() and not self.history.is_current(self._ARCHIVED)
 
     def archive(self) -> None:
+        """Take the baseline out of force, noting where its files are."""
         if self.exists():
             self.history.record(self._ARCHIVED, folders=self.paths())
 
@@ -51,6 +53,7 @@ class StreakState:
         self.history = History(folder)
 
     def save(self, hour: int, streaks: DataFrame) -> None:
+        """Store the streaks that are running at the hour of that number."""
         with self.history.publish(str(hour)) as commit:
             streaks.select("zone_id", "hour", "streak_hours").write.parquet(self.history.data(commit).path)
 
@@ -63,5 +66,6 @@ class StreakState:
         return None
 
     def clear(self) -> None:
+        """Let the next run start without streaks."""
         if self.history.latest():
             self.history.record(self._CLEARED)

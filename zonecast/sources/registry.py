@@ -51,11 +51,13 @@ class ModelRegistry:
             self.make_champion(self.versions.record("served-elsewhere").number)
 
     def make_champion(self, version: int) -> None:
+        """Move the alias to a registered version."""
         self._commit(version)
         if not self._alias.is_current(str(version)):
             self._alias.record(str(version))
 
     def champion_version(self) -> int:
+        """The version that holds the alias."""
         latest = self._alias.latest()
         if latest is None:
             raise NotStoredError(f"no version at {self.versions.folder.path} has the {CHAMPION} alias")
@@ -87,9 +89,11 @@ class ModelRegistry:
         return folder
 
     def metrics(self, version: int) -> dict[str, Any]:
+        """The validation metrics saved with a version."""
         return json.loads(self._files(version).read_text("metrics.json"))
 
     def load(self, version: int) -> DemandModel:
+        """A saved version, ready to predict."""
         folder = self._files(version)
         description = json.loads(folder.read_text("model.json"))
         encoder = InputEncoder(
@@ -102,5 +106,6 @@ class ModelRegistry:
         return DemandModel(encoder, trees, ModelConfig(**description["parameters"]))
 
     def load_champion(self) -> tuple[int, DemandModel]:
+        """The champion's version and model."""
         version = self.champion_version()
         return version, self.load(version)

@@ -37,6 +37,7 @@ TRIP_RECORDS = (
 ZONE_LOOKUP = "locationid bigint, borough string, zone_name string"
 WEATHER_MEASURES = "temperature_2m double, precipitation double, windspeed_10m double"
 WEATHER_LINES = f"line_id bigint, source_file string, obs_time timestamp_ntz, {WEATHER_MEASURES}"
+WEATHER_ARCHIVE = f"payload_id bigint, pos int, hour_ts timestamp_ntz, {WEATHER_MEASURES}"
 DEMAND_POSTS = (
     "post_id bigint, zone_id bigint, ts timestamp_ntz, trip_count double, is_actual int, received_at timestamp_ntz"
 )

@@ -22,8 +22,8 @@ class SnapshotStore:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.profiles = PartitionedTable(folder.child("profiles"), TABLES["reference_profiles"], F.col("snapshot_tag"))
-        self.zones = PartitionedTable(folder.child("zones"), TABLES["reference_zones"], F.col("snapshot_tag"))
+        self.profiles = PartitionedTable(folder.child("profiles"), TABLES["reference_profiles"], "snapshot_tag")
+        self.zones = PartitionedTable(folder.child("zones"), TABLES["reference_zones"], "snapshot_tag")
         self.pointer = History(folder.child("current"))
 
     def _write(self, profiles: DataFrame, zones: DataFrame, tags: Collection[str]) -> None:
@@ -51,6 +51,7 @@ class SnapshotStore:
         self.pointer.record(tag=self.load(tag).tag, metadata=self.metadata(tag))
 
     def current_tag(self) -> str:
+        """The tag of the snapshot in force."""
         latest = self.pointer.latest()
         if latest is None:
             raise NotStoredError(f"no reference snapshot is stored at {self.folder.path}")

@@ -15,7 +15,8 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Any, Literal
 from urllib.parse import quote, unquote
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecast.errors import NotStoredError
-from zonecast.functions.clock import Period
+from zonecast.functions.clock import Period, time_of
 from zonecast.functions.numeric import constant
 from zonecast.session import local_frame
 from zonecast.sources.files import Folder
@@ -43,6 +44,7 @@ class Commit:
 
     @property
     def file_name(self) -> str:
+        """The name of its note. It carries the batch, so a listing shows what is published."""
         return f"{self.folder_name}.{quote(self.batch, safe='')}.json"
 
 
@@ -54,27 +56,34 @@ class History:
         self._notes = folder.child("_commits")
 
     def commits(self) -> list[Commit]:
+        """All published changes."""
         matches = (re.fullmatch(r"((\d+)-\w+)\.(.*)\.json", name) for name in self._notes.names())
         return [Commit(int(match[2]), unquote(match[3]), match[1]) for match in matches if match]
 
     def latest(self) -> Commit | None:
+        """The last published change, if any."""
         return next(reversed(self.commits()), None)
 
     def next_number(self) -> int:
+        """The number that the next change will get."""
         latest = self.latest()
         return latest.number + 1 if latest else 1
 
     def has(self, batch: str) -> bool:
+        """Whether a named batch was ever published."""
         return bool(batch) and any(commit.batch == batch for commit in self.commits())
 
     def is_current(self, batch: str) -> bool:
+        """Whether the last published change is that batch."""
         latest = self.latest()
         return latest is not None and latest.batch == batch
 
     def note(self, commit: Commit) -> dict[str, Any]:
+        """What was noted with a change."""
         return json.loads(self._notes.read_text(commit.file_name))
 
     def data(self, commit: Commit) -> Folder:
+        """The folder of a change's files."""
         return self.folder.child(commit.folder_name)
 
     @contextmanager
@@ -133,12 +142,15 @@ class Table:
         self.format = file_format
 
     def exists(self) -> bool:
+        """Whether anything has been published."""
         return self.history.latest() is not None
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
+        """Let ``rows`` take the place of all stored rows."""
         self._write(rows, batch, since=self.history.next_number())
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
+        """Add rows, unless the named batch is already published."""
         if not self.history.has(batch):
             latest = self.history.latest()
             self._write(rows, batch, since=self.history.note(latest)["since"] if latest else 1)
@@ -156,14 +168,21 @@ class Table:
         return [self.history.data(commit).path for commit in commits if commit.number >= since]
 
     def read(self) -> DataFrame:
+        """The current rows. Fails if nothing has been published."""
         paths = self.paths()
         schema = self.schema or StructType.fromJson(self.history.note(self.history.latest())["schema"])
         reader = self.spark.read.format(self.format.name).options(**self.format.options, **self.format.read_options)
         return reader.schema(schema).load(paths)
 
     def read_or_empty(self) -> DataFrame:
+        """The current rows of a table with a declared schema; none if nothing has been published."""
         return self.read() if self.exists() else local_frame(self.spark, [], self.schema)
 
+    def compact(self) -> None:
+        """Rewrite many small appends as one folder. Their batch names stay known."""
+        if self.exists() and len(self.paths()) > 1:
+            self.replace(self.read())
+
 
 def _folder_name(value: str) -> str:
     """The value itself where every file system can hold it, else a digest."""
@@ -173,16 +192,19 @@ def _folder_name(value: str) -> str:
 class PartitionedTable:
     """Parquet rows that are replaced one partition at a time.
 
-    ``partition`` is a text expression with few values, such as a month or a snapshot tag. A change
+    ``column`` is a text column with few values, such as a month or a snapshot tag. A change
     reads and rewrites only the partitions it touches. ``schema`` describes the table while it is
     empty; afterwards the schema published with the last change is used.
     """
 
-    def __init__(self, folder: Folder, schema: str, partition: Column):
+    def __init__(self, folder: Folder, schema: str, column: str):
         self.spark = folder.spark
         self.history = History(folder)
         self.schema = schema
-        self.partition = partition
+        self.column = column
+
+    def _partition(self) -> Column:
+        return F.col(self.column)
 
     def _current(self) -> dict[str, Any]:
         latest = self.history.latest()
@@ -193,12 +215,15 @@ class PartitionedTable:
         return {value: entry["batch"] for value, entry in self._current()["partitions"].items()}
 
     def path(self, partition: str) -> str:
+        """The folder that holds a partition's current rows."""
         return self.history.folder.child(self._current()["partitions"][partition]["folder"]).path
 
     def touched_by(self, rows: DataFrame) -> list[str]:
-        return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
+        """The partitions that ``rows`` belong to."""
+        return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of the listed partitions, by default of all."""
         current = self._current()
         paths = [
             self.history.folder.child(entry["folder"]).path
@@ -212,7 +237,7 @@ class PartitionedTable:
         """Let ``rows`` take the place of the listed partitions; one without rows becomes empty."""
         entries = {value: entry for value, entry in self._current()["partitions"].items() if value not in partitions}
         names = {value: _folder_name(value) for value in partitions}
-        name = F.try_element_at(constant(names, "map<string, string>"), self.partition)
+        name = F.try_element_at(constant(names, "map<string, string>"), self._partition())
         filed = rows.withColumn("part", F.coalesce(name, F.raise_error("a row lies outside the listed partitions")))
         with self.history.publish(batch, partitions=entries, schema=rows.schema.jsonValue()) as commit:
             folder = self.history.data(commit)
@@ -237,12 +262,25 @@ class DatedTable(PartitionedTable):
     """A table partitioned by the month or the day of a time column. One that has rows keeps its grain."""
 
     def __init__(self, folder: Folder, schema: str, time: str, grain: Grain = "month"):
-        date = F.col(time).cast("date").cast("string")
-        super().__init__(folder, schema, date)
-        self.time = time
-        self._length = max(map(len, self.partitions()), default=len("yyyy-MM-dd" if grain == "day" else "yyyy-MM"))
-        self.partition = date.substr(1, self._length)
+        super().__init__(folder, schema, time)
+        self._grain = grain
+
+    @cached_property
+    def _length(self) -> int:
+        return max(map(len, self.partitions()), default=len("yyyy-MM-dd" if self._grain == "day" else "yyyy-MM"))
+
+    def _partition(self) -> Column:
+        return F.col(self.column).cast("date").cast("string").substr(1, self._length)
+
+    def _partition_of(self, time: datetime) -> str:
+        return time.isoformat()[: self._length]
 
     def read_period(self, period: Period) -> DataFrame:
-        first, last = (time.isoformat()[: self._length] for time in (period.start, period.end - timedelta.resolution))
-        return self.read([value for value in self.partitions() if first <= value <= last]).where(period.holds(self.time))
+        """The rows of a period, from just the partitions that overlap it."""
+        first, last = self._partition_of(period.start), self._partition_of(period.end - timedelta.resolution)
+        overlapping = [value for value in self.partitions() if first <= value <= last]
+        return self.read(overlapping).where(period.holds(self.column))
+
+    def replace_period(self, rows: DataFrame, period: Period) -> None:
+        """Let ``rows`` take the place of all partitions that overlap the period."""
+        self.replace_partitions(rows, {self._partition_of(time_of(hour)) for hour in period.every(1).hours})

@@ -34,6 +34,7 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
+    """Fail, naming them, if columns are missing. As in Spark, case does not matter."""
     present = {name.lower() for name in rows.columns}
     missing = [name for name in names if name.lower() not in present]
     if missing:

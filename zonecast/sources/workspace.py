@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from zonecast.session import scratch_folder
 from zonecast.sources import schemas
@@ -19,10 +15,6 @@ from zonecast.sources.snapshots import SnapshotStore
 from zonecast.sources.stores import CSV, JSON_LINES, TEXT_CSV, Grain, PartitionedTable, Table
 
 
-def _at(path: str, store: Callable, *arguments) -> cached_property:
-    return cached_property(lambda workspace: store(workspace.root.child(path), *arguments))
-
-
 class Workspace:
     """A folder that all executors can reach.
 
@@ -34,45 +26,35 @@ class Workspace:
         self.spark = spark
         self.root = Folder(spark, path)
         self.grain = grain
+        at = self.root.child
+
+        self.trips = PartitionedTable(at("raw/trips"), schemas.TRIP_RECORDS, "file_month")
+        self.zone_list = Table(at("raw/zones"), schemas.ZONE_LOOKUP, TEXT_CSV)
+        self.weather_lines = Table(at("raw/weather"), schemas.WEATHER_LINES, CSV)
+        self.weather_archive = Table(at("raw/weather_archive"), schemas.WEATHER_ARCHIVE, CSV)
+        self.rejected_payloads = Table(at("raw/rejected_payloads"), "payload_id bigint, reason string", JSON_LINES)
+
+        self.training_features = Table(at("processed/training_features"))
+        self.production_demand = Table(at("processed/production_demand"))
+        self.weather_cache = Table(at("processed/weather_cache"))
+
+        self.registry = ModelRegistry(at("models"))
+        self.model_versions = Table(at("models/promotions"))
+        self.snapshots = SnapshotStore(at("reference/snapshots"))
+        self.correlation_baseline = CorrelationBaseline(at("reference/correlation_baseline"))
+
+        self.demand = DemandStore(at("serving/demand"), grain)
+        self.predictions = PredictionLog(at("serving/predictions"))
+        self.request_reports = Table(at("serving/request_reports"))
+        self.rescored = Table(at("serving/rescored"))
+
+        self.metrics = MetricsTable(at("monitoring/metrics"), grain)
+        self.alerts = Table(at("monitoring/alerts"), schemas.ALERT_LOG, JSON_LINES)
+        self.unlisted_breaches = Table(at("monitoring/unlisted_breaches"))
+        self.streaks = StreakState(at("monitoring/bias_streaks"))
+        self.retrain_events = Table(at("monitoring/retrain_events"), schemas.RETRAIN_EVENTS, JSON_LINES)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
         """An empty workspace in the shared checkpoint folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "workspace").path)
-
-    zone_list = _at("raw/zones", Table, schemas.ZONE_LOOKUP, TEXT_CSV)
-    weather_lines = _at("raw/weather", Table, schemas.WEATHER_LINES, CSV)
-    weather_archive = _at(
-        "raw/weather_archive", Table, f"payload_id bigint, pos int, hour_ts timestamp_ntz, {schemas.WEATHER_MEASURES}", CSV
-    )
-    rejected_payloads = _at("raw/rejected_payloads", Table, "payload_id bigint, reason string", JSON_LINES)
-
-    training_features = _at("processed/training_features", Table)
-    production_demand = _at("processed/production_demand", Table)
-    weather_cache = _at("processed/weather_cache", Table)
-
-    registry = _at("models", ModelRegistry)
-    model_versions = _at("models/promotions", Table)
-    snapshots = _at("reference/snapshots", SnapshotStore)
-    correlation_baseline = _at("reference/correlation_baseline", CorrelationBaseline)
-
-    predictions = _at("serving/predictions", PredictionLog)
-    request_reports = _at("serving/request_reports", Table)
-    rescored = _at("serving/rescored", Table)
-
-    alerts = _at("monitoring/alerts", Table, schemas.ALERT_LOG, JSON_LINES)
-    unlisted_breaches = _at("monitoring/unlisted_breaches", Table)
-    streaks = _at("monitoring/bias_streaks", StreakState)
-    retrain_events = _at("monitoring/retrain_events", Table, schemas.RETRAIN_EVENTS, JSON_LINES)
-
-    @cached_property
-    def trips(self) -> PartitionedTable:
-        return PartitionedTable(self.root.child("raw/trips"), schemas.TRIP_RECORDS, F.col("file_month"))
-
-    @cached_property
-    def demand(self) -> DemandStore:
-        return DemandStore(self.root.child("serving/demand"), self.grain)
-
-    @cached_property
-    def metrics(self) -> MetricsTable:
-        return MetricsTable(self.root.child("monitoring/metrics"), self.grain)

@@ -31,16 +31,19 @@ class HourlyDemandStream:
         self.counts = DatedTable(self.folder.child("counts"), schema, "hour_ts", workspace.grain)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream; without an ``interval`` it works off what has arrived and stops."""
         needed = trips.select(PICKUP_TIME, PICKUP_ZONE, "trip_distance")
         return start_stream(needed, self.folder.child("checkpoint"), self.apply, interval)
 
     def apply(self, trips: DataFrame, batch: str) -> None:
+        """Add one micro-batch's counts to the stored ones."""
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.union(new).groupBy("zone_id", "hour_ts").agg(F.sum("trip_count").alias("trip_count"))
 
         self.counts.merge(hourly_counts(trips), add, batch)
 
     def read(self) -> DataFrame:
+        """The counts so far."""
         return self.counts.read()
 
 
@@ -50,10 +53,10 @@ def start_actuals_stream(workspace: Workspace, posts: DataFrame, interval: str |
     return start_stream(posts.drop("received_at"), checkpoints, workspace.demand.apply_posts, interval)
 
 
-def start_prediction_stream(workspace: Workspace, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_prediction_stream(workspace: Workspace, scored: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append a stream of scored rows to the workspace's prediction log, each exactly once."""
     checkpoints = workspace.root.child("streams/predictions/checkpoint")
-    return start_stream(predictions, checkpoints, workspace.predictions.append, interval)
+    return start_stream(scored, checkpoints, workspace.predictions.append, interval)
 
 
 class PairStream:
@@ -76,6 +79,7 @@ class PairStream:
         self.pairs = DatedTable(self.folder.child("pairs"), schema, "hour_ts", workspace.grain)
 
     def start(self, predictions: DataFrame, posts: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream; without an ``interval`` it works off what has arrived and stops."""
         scored = predictions.where(is_finite("predicted_demand")).withColumn("hour_ts", floor_hour("target_ts"))
         both = scored.select(*self._PREDICTION).unionByName(posts_as_actuals(posts), allowMissingColumns=True)
         return start_stream(both, self.folder.child("checkpoint"), self.apply, interval)
@@ -97,4 +101,5 @@ class PairStream:
         concurrently(self.spark, lambda: publish(self.actuals, actuals), lambda: publish(self.pairs, pairs))
 
     def read(self) -> DataFrame:
+        """The predictions whose newest post is an observed, finite count."""
         return self.pairs.read().where(is_usable_pair()).drop("is_actual")

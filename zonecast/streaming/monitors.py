@@ -50,6 +50,7 @@ class BiasStreakStream:
         )
 
     def start(self, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream; without an ``interval`` it works off what has arrived and stops."""
         return start_stream(predictions.select(*_PREDICTION), self.folder.child("checkpoint"), self.apply, interval)
 
     def apply(self, predictions: DataFrame, batch: str) -> None:
@@ -64,6 +65,7 @@ class BiasStreakStream:
         self.streaks.replace(latest_per_key(carried.union(running), ["zone_id"], "hour"), batch)
 
     def read(self) -> DataFrame:
+        """The alerts so far."""
         return self.alerts.read_or_empty()
 
 
@@ -81,14 +83,17 @@ class RollingErrorStream:
         self.actuals, self.period, self.config = actuals, period, config
         self.sums = Table(self.folder.child("sums"), "hour_ts timestamp_ntz, n bigint, squared double, absolute double")
         self.errors = Table(
-            self.folder.child("errors"), "as_of timestamp_ntz, window_hours int, n_preds bigint, rmse double, mae double"
+            self.folder.child("errors"),
+            "as_of timestamp_ntz, window_hours int, n_preds bigint, rmse double, mae double",
         )
 
     def start(self, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream; without an ``interval`` it works off what has arrived and stops."""
         needed = predictions.select("zone_id", "target_ts", "predicted_demand")
         return start_stream(needed, self.folder.child("checkpoint"), self.apply, interval)
 
     def apply(self, predictions: DataFrame, batch: str) -> None:
+        """Add one micro-batch to the hourly sums and bring the windows up to date."""
         if not self.sums.history.has(batch):
             both = self.sums.read_or_empty().union(quality.error_sums(_pairs_of(predictions, self.actuals), "hour_ts"))
             totals = both.groupBy("hour_ts").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
@@ -98,6 +103,7 @@ class RollingErrorStream:
             self.errors.replace(errors.where("n_preds > 0"), batch)
 
     def read(self) -> DataFrame:
+        """The errors of every window that holds a pair so far."""
         return self.errors.read_or_empty()
 
 
@@ -116,6 +122,7 @@ class DailyPsiStream:
         )
 
     def start(self, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream; without an ``interval`` it works off what has arrived and stops."""
         dated = plain_input_names(predictions).withColumn("log_date", F.col("target_ts").cast("date"))
         scores = self.histograms.compare(self.histograms.count(dated, ["log_date"])).select(
             "log_date", "feature", "n_values", "psi", psi_breached(self.config).alias("breached")
@@ -128,6 +135,7 @@ class DailyPsiStream:
         self.scores.replace(latest_per_key(both, ["log_date", "feature"], "n_values"), batch)
 
     def read(self) -> DataFrame:
+        """The scores so far."""
         return self.scores.read_or_empty()
 
 
@@ -151,6 +159,7 @@ class RetrainGateStream:
         )
 
     def start(self, alerts: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream; without an ``interval`` it works off what has arrived and stops."""
         needed = alerts.select("model_id", "alert_id", "as_of", "retrain_trigger_fired")
         return start_stream(needed, self.folder.child("checkpoint"), self.apply, interval)
 
@@ -170,11 +179,11 @@ class RetrainGateStream:
         attempts = checkpoint(allowed.select("model_id", number.alias("attempt_no"), "as_of", "alert_id"))
         self.attempts.append(attempts, batch)
 
-        news = records.selectExpr("model_id", "as_of AS newest").unionByName(
-            attempts.selectExpr("model_id", "as_of AS last_attempt", "attempt_no AS n_attempts"), allowMissingColumns=True
-        )
+        started = attempts.selectExpr("model_id", "as_of AS last_attempt", "attempt_no AS n_attempts")
+        news = records.selectExpr("model_id", "as_of AS newest").unionByName(started, allowMissingColumns=True)
         latest = (F.max(name).alias(name) for name in state.columns[1:])
         self.cooldowns.replace(state.unionByName(news).groupBy("model_id").agg(*latest), batch)
 
     def read(self) -> DataFrame:
+        """The attempts ordered so far."""
         return self.attempts.read_or_empty()
