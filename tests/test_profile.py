@@ -47,6 +47,11 @@ def test_undefined_statistics_are_null(profiles):
     assert (profiles["single"].std_value, profiles["single"].percentiles) == (None, [4.0] * 7)
 
 
+def test_no_rows_still_give_a_profile_per_feature():
+    profile = numeric_profiles(frame("x double", []), ["x"]).first()
+    assert (profile.feature, profile.n_rows, profile.null_rate, profile.bin_edges) == ("x", 0, None, None)
+
+
 def test_an_unknown_feature_is_named():
     with pytest.raises(KeyError, match="lag_9h"):
         snapshot(lag_1h=([0.0, 1.0], [1])).feature("lag_9h")

@@ -131,6 +131,20 @@ def test_compacting_keeps_the_rows_and_remembers_their_batches(workspace):
     assert (values(log.read(), "event_id"), len(log.paths())) == ([1, 2], 1)
 
 
+def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_read(workspace):
+    workspace.demand.apply_posts(posts((1, 1, 0, 5.0, 1), (2, 1, AUGUST, 6.0, 1)))
+    workspace.demand.apply_posts(posts((3, 1, 0, 7.0, 1)))
+    for count in (1, 2):
+        workspace.production_demand.replace(frame("trip_count bigint", [(count,)]))
+
+    def files_in(*folders):
+        return {path.as_uri().replace("%3D", "=") for folder in folders for path in Path(folder).rglob("*.parquet")}
+
+    read = {*workspace.demand.read().inputFiles(), *workspace.production_demand.read().inputFiles()}
+    assert len(workspace.superseded()) == 2
+    assert files_in(*workspace.superseded()) == files_in(workspace.root.path) - read
+
+
 def test_zone_ids_of_different_widths_are_paired():
     narrow = posts((1, 7, 0, 5.0, 1))
     actuals = current_actuals(narrow.withColumn("zone_id", narrow.zone_id.cast("short")))

@@ -222,10 +222,11 @@ class Jobs:
         return latest_gauges(self.workspace.metrics.read(), self.workspace.alerts.read_or_empty())
 
     @_command()
-    def compact(self) -> None:
-        """Merge the many small appends of the alert log and the event log."""
+    def tidy(self) -> str:
+        """Merge the small appends of the alert and event logs, and list the folders that are no longer read."""
         self.workspace.alerts.compact()
         self.workspace.retrain_events.compact()
+        return "\n".join(self.workspace.superseded())
 
     @_command("stream", "inbox", "--interval")
     def stream(self) -> None:

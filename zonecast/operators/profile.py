@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonecast.config import TARGET, ZONE
+from zonecast.functions.clock import month_start
 from zonecast.functions.numeric import finite
 from zonecast.functions.slots import by_slot, melt, with_position
 from zonecast.operators.histograms import HISTOGRAM_BINS, Histogram, Histograms, equal_width_edges
 from zonecast.operators.ordering import range_blocks, sum_before
+from zonecast.session import checkpoint, local_frame
 
 PERCENTILES = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
 NULL_CATEGORY = "__null__"
@@ -42,49 +45,38 @@ def numeric_profiles(
     One scan reduces all features to distinct values with their counts. Those are ranked in sorted
     blocks, so the percentiles are exact although no task holds all the values of a feature.
     """
-    values = melt(rows, [], [finite(name) for name in features]).groupBy("slot", "value").agg(F.count("*").alias("n"))
-    values = range_blocks(values, "slot", "value")
     value, n = F.col("value"), F.col("n")
+    every_slot = rows.sparkSession.range(0, len(features), 1, 1).selectExpr("int(id)", "null", "0")
+    counted = melt(rows, [], [finite(name) for name in features]).groupBy("slot", "value").agg(F.count("*").alias("n"))
+    values = range_blocks(counted.union(every_slot), "slot", "value")
 
+    known, low, high = F.when(value.isNotNull(), n), F.min("value"), F.max("value")
     summary = values.groupBy("slot").agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(value.isNotNull(), n)).alias("n_values"),
-        F.sum(value * n).alias("total"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    low, high, n_values = F.col("min_value"), F.col("max_value"), F.col("n_values")
-    summary = summary.withColumns(
-        {
-            "mean_value": F.greatest(low, F.least(high, F.col("total") / n_values)),
-            "bin_edges": F.when(low.isNotNull(), equal_width_edges(low, high, bins)),
-        }
+        F.sum(known).alias("n_values"),
+        F.greatest(low, F.least(high, F.sum(value * n) / F.sum(known))).alias("mean_value"),
+        F.slice(equal_width_edges(low, high, bins), 2, bins - 1).alias("inner_edges"),
     )
 
-    ranked = sum_before(values.where(value.isNotNull()), ["slot"], ["value"], n, "before")
-    per_feature = summary.select("slot", "n_values", "mean_value", F.slice("bin_edges", 2, bins - 1).alias("cuts"))
-    binned = with_position(ranked.join(F.broadcast(per_feature), "slot"), "bin", "value", F.col("cuts"), bins - 1)
+    ranked = sum_before(values, ["slot"], ["value"], known, "before").join(F.broadcast(summary), "slot")
+    n_rows, null_count = F.sum("n"), F.sum(F.when(value.isNull(), n))
     squared_deviation = F.sum(n * F.pow(value - F.col("mean_value"), 2))
-    shape = binned.groupBy("slot").agg(
-        F.sqrt(F.try_divide(squared_deviation, F.sum("n") - 1)).alias("std_value"),
-        F.array(*map(_percentile, percentiles)).alias("percentiles"),
-        F.array(*(F.expr(f"sum(if(bin = {index}, n, 0))") for index in range(bins))).alias("bin_counts"),
-    )
-
-    slots = rows.sparkSession.range(0, len(features), 1, 1).select(F.col("id").cast("int").alias("slot"))
-    null_count = F.zeroifnull("n_rows") - F.zeroifnull("n_values")
+    bin_counts = (F.expr(f"sum(if(value IS NOT NULL AND bin = {index}, n, 0))") for index in range(bins))
     return (
-        slots.join(F.broadcast(summary), "slot", "left")
-        .join(F.broadcast(shape), "slot", "left")
-        .withColumns(
-            {
-                "feature": by_slot(features, "string"),
-                "dtype": F.lit("numeric"),
-                "n_rows": F.zeroifnull("n_rows"),
-                "null_count": null_count,
-                "null_rate": null_count / F.col("n_rows"),
-                "n_unique": F.lit(None).cast("long"),
-            }
+        with_position(ranked, "bin", "value", F.col("inner_edges"), bins - 1)
+        .groupBy("slot", "mean_value")
+        .agg(
+            by_slot(features, "string").alias("feature"),
+            F.lit("numeric").alias("dtype"),
+            n_rows.alias("n_rows"),
+            null_count.alias("null_count"),
+            F.try_divide(null_count, n_rows).alias("null_rate"),
+            F.lit(None).cast("long").alias("n_unique"),
+            F.sqrt(F.try_divide(squared_deviation, F.sum(known) - 1)).alias("std_value"),
+            low.alias("min_value"),
+            high.alias("max_value"),
+            F.when(low.isNotNull(), F.array(*map(_percentile, percentiles))).alias("percentiles"),
+            F.when(low.isNotNull(), equal_width_edges(low, high, bins)).alias("bin_edges"),
+            F.when(low.isNotNull(), F.array(*bin_counts)).alias("bin_counts"),
         )
         .select(*PROFILE_COLUMNS)
     )
@@ -97,26 +89,26 @@ def _percentile(share: float) -> Column:
     return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
 
 
-def zone_frequencies(rows: DataFrame) -> DataFrame:
-    """Each zone's rows and their share of all rows."""
-    counts = rows.groupBy(ZONE).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("frequency", F.col("row_count") / rows.agg(F.count("*")).scalar())
-
-
-def training_profiles(rows: DataFrame, numeric_inputs: Sequence[str]) -> DataFrame:
-    """The profile of every model input and of the target."""
-    zones = rows.groupBy(ZONE).count()
-    n_rows = F.zeroifnull(F.sum("count"))
-    null_count = F.zeroifnull(F.sum(F.when(F.col(ZONE).isNull(), F.col("count"))))
-    zone_profile = zones.agg(
-        F.lit(ZONE).alias("feature"),
-        F.lit("categorical").alias("dtype"),
-        n_rows.alias("n_rows"),
-        null_count.alias("null_count"),
-        F.try_divide(null_count, n_rows).alias("null_rate"),
-        F.count(ZONE).alias("n_unique"),
-    )
-    return numeric_profiles(rows, [*numeric_inputs, TARGET]).unionByName(zone_profile, allowMissingColumns=True)
+def zone_coverage(rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Each zone's rows and share of all rows, and the extent of the rows, from one scan of two columns."""
+    span = F.min("hour_ts").alias("first_hour"), F.max("hour_ts").alias("last_hour")
+    cells = checkpoint(rows.groupBy(ZONE, month_start("hour_ts").alias("month")).agg(F.count("*").alias("n"), *span))
+    extent = cells.agg(
+        F.zeroifnull(F.sum("n")).alias("n_rows"),
+        F.sort_array(F.collect_set(F.date_format("month", "yyyy-MM"))).alias("months"),
+        F.min("first_hour").alias("first_hour"),
+        F.max("last_hour").alias("last_hour"),
+        F.count_distinct(ZONE).alias("n_zones"),
+    ).first()
+    counts = cells.groupBy(ZONE).agg(F.sum("n").alias("row_count"))
+    return counts.withColumn("frequency", F.col("row_count") / extent.n_rows), extent.asDict()
+
+
+def with_zone_profile(profiles: DataFrame, n_rows: int, n_zones: int) -> DataFrame:
+    """Add to numeric profiles that of the zone, which as a key is never missing."""
+    schema = "feature string, dtype string, n_rows bigint, null_count bigint, null_rate double, n_unique bigint"
+    zone = (ZONE, "categorical", n_rows, 0, 0.0 if n_rows else None, n_zones)
+    return profiles.unionByName(local_frame(profiles.sparkSession, [zone], schema), allowMissingColumns=True)
 
 
 def category_frequencies(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Trailing time windows for all evaluation hours at once.
 
-Every function takes rows that are already reduced to one per series and hour, with the hour's
+The windows run over rows that are already reduced to one per series and hour, with the hour's
 number in ``hour``. A series is therefore no longer than the calendar, however hot its key was.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import Period
+from zonecast.functions.clock import Period, instant, time_of
 
 
 def zone_timeline() -> WindowSpec:
@@ -19,6 +19,17 @@ def zone_timeline() -> WindowSpec:
     return Window.partitionBy("zone_id").orderBy("hour")
 
 
+def merge_shared_hours(rows: DataFrame, period: Period, width: int) -> DataFrame:
+    """The rows that some window of ``width`` hours holds, those in all of them moved to one ``hour_ts``.
+
+    No window changes, but far fewer hours are left to aggregate: for a single evaluation, just one.
+    """
+    seen = Period(time_of(period.first - width + 1), time_of(period.last + 1))
+    shared = Period(time_of(period.last - width + 1), time_of(period.first + 1))
+    merged = F.when(shared.holds("hour_ts"), instant(time_of(period.first))).otherwise(F.col("hour_ts"))
+    return rows.where(seen.holds("hour_ts")).withColumn("hour_ts", merged)
+
+
 def _evaluations(period: Period, first: str, last: str) -> Column:
     """The period's evaluation hours between two SQL expressions; a null ``last`` means to its end."""
     first = f"greatest({first}, {period.first})"

@@ -18,10 +18,11 @@ from zonecast.config import DEFAULTS, TARGET, ZONE, MonitorConfig
 from zonecast.errors import DataError, NotStoredError
 from zonecast.functions.clock import Period, hour_number, hour_start, instant, time_of
 from zonecast.operators import drift, quality
-from zonecast.operators.actuals import pairs_during, per_zone_hour
+from zonecast.operators.actuals import pair_up, pairs_during, per_zone_hour
 from zonecast.operators.alerts import alert_records, with_verdicts
 from zonecast.operators.correlation import baseline_correlations, correlation_stability
 from zonecast.operators.profile import Snapshot
+from zonecast.operators.timeline import merge_shared_hours
 from zonecast.session import checkpoint, concurrently, materialize
 from zonecast.sources.schemas import VERDICTS, measure_types
 from zonecast.sources.workspace import Workspace
@@ -110,22 +111,23 @@ def evaluate(
     ``pairs`` must reach back by the longest window and should be materialized: the checks run side by
     side, each scanning only its own columns and reducing them to a few numbers per hour.
     """
+    drifting = merge_shared_hours(pairs, period, config.drift_hours)
 
     def zone_findings() -> DataFrame:
         return checkpoint(_zone_findings(pairs, period, config, carried_streaks))
 
     def zone_mix() -> DataFrame:
-        scores = drift.zone_psi(per_zone_hour(pairs), snapshot, period, config)
+        scores = drift.zone_psi(per_zone_hour(drifting), snapshot, period, config)
         return checkpoint(scores.selectExpr("as_of", f"psi AS psi__{ZONE}"))
 
     def distributions() -> DataFrame:
         histograms = snapshot.histograms([*config.numeric_features, TARGET])
-        scores = drift.trailing_divergence(pairs, histograms, period, [config.drift_hours])
+        scores = drift.trailing_divergence(drifting, histograms, period, [config.drift_hours])
         label_kl = f"if(feature = '{TARGET}', kl, null) AS label_kl"
         return checkpoint(_per_feature(scores, "psi", "psi", config.numeric_features, label_kl))
 
     def null_rates() -> DataFrame:
-        ratios = drift.null_rate_drift(pairs, snapshot, period, config)
+        ratios = drift.null_rate_drift(drifting, snapshot, period, config)
         return checkpoint(_per_feature(ratios, "ratio", "null_rate_ratio", config.features))
 
     def correlations() -> DataFrame:
@@ -184,6 +186,14 @@ def load_pairs(predictions: DataFrame, actuals: DataFrame, period: Period) -> Da
     return materialize(pairs_during(predictions, actuals, period))
 
 
+def pair_and_report(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+    """The materialized pairs of all ``predictions``, reporting how many of those had to be dropped."""
+    paired = partial(materialize, pair_up(predictions, actuals).drop("target_ts"))
+    pairs, n_logged = concurrently(predictions.sparkSession, paired, predictions.count)
+    log.info("dropped %d of %d predictions that have no usable actual", n_logged - pairs.count(), n_logged)
+    return pairs
+
+
 def require_pairs(pairs: DataFrame, period: Period) -> None:
     """Fail if there is nothing to evaluate, which usually means wrong dates or missing actuals."""
     if pairs.where(period.holds("hour_ts")).isEmpty():

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.config import DEFAULTS, FIRST_SNAPSHOT_TAG, FeatureConfig, Settings
-from zonecast.functions.clock import instant, month_start
+from zonecast.config import DEFAULTS, FIRST_SNAPSHOT_TAG, TARGET, FeatureConfig, Settings
+from zonecast.functions.clock import instant
 from zonecast.operators.model import fit_model
-from zonecast.operators.profile import Snapshot, training_profiles, zone_frequencies
+from zonecast.operators.profile import Snapshot, numeric_profiles, with_zone_profile, zone_coverage
 from zonecast.operators.quality import error_summary
 from zonecast.operators.splits import TRAIN, VALIDATION, time_split
 from zonecast.plans.feature_tables import write_training_features
@@ -67,18 +67,12 @@ def freeze_snapshot(
 
     It is in force after ``frozen_at``, by default the last hour it covers.
     """
-
-    def describe() -> dict:
-        extent = train.agg(
-            F.count("*").alias("n_rows"),
-            F.sort_array(F.collect_set(month_start("hour_ts"))).alias("months"),
-            F.min("hour_ts").alias("first_hour"),
-            F.max("hour_ts").alias("last_hour"),
-        ).first()
-        return {**extent.asDict(), "months": [f"{month:%Y-%m}" for month in extent.months], "n_zones": zones.count()}
-
-    zones, profile = zone_frequencies(train), partial(training_profiles, train, config.numeric_inputs)
-    metadata, profiles = concurrently(workspace.spark, describe, profile)
+    numeric, (zones, metadata) = concurrently(
+        workspace.spark,
+        partial(numeric_profiles, train, [*config.numeric_inputs, TARGET]),
+        partial(zone_coverage, train),
+    )
+    profiles = with_zone_profile(numeric, metadata["n_rows"], metadata["n_zones"])
     profiles = profiles.withColumn("frozen_at", instant(frozen_at or metadata["last_hour"] or datetime.now()))
     workspace.snapshots.save(Snapshot(tag, profiles, zones), metadata, batch)
     return workspace.snapshots.load(tag)

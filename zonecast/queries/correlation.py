@@ -43,7 +43,11 @@ _BASELINE = sql_spearman("SELECT TIMESTAMP '2024-06-30', TIMESTAMP '2024-07-31'"
 
 
 def seed_correlation_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each input's rank correlation with the prediction over the first 30 production days, as stored."""
+    """Each input's rank correlation with the prediction over the first 30 production days, as stored.
+
+    The correlation is Spearman's, with average ranks for ties. It needs ten pairs and variation on both
+    sides. It is computed once, because a baseline that moved with the data could show no decline.
+    """
     span = baseline_span(PRODUCTION)
     return seed_baseline(Workspace.scratch(spark), _watched_pairs(spark, data_dir, span), span)
 
@@ -52,7 +56,11 @@ SEED_CORRELATION_BASELINE_SQL = f"WITH {PAIRS} SELECT feature, n_values, rho FRO
 
 
 def daily_correlation_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each midnight, whether an input's rank correlation with the prediction has weakened."""
+    """Each midnight, whether an input's rank correlation with the prediction has weakened.
+
+    The last 30 days are ranked afresh and set against the baseline. Losing over 30% of the strength is a
+    breach; a change of sign is not.
+    """
     pairs = _watched_pairs(spark, data_dir)
     baseline = correlation.baseline_correlations(pairs, baseline_span(PRODUCTION))
     return correlation.correlation_stability(pairs, baseline, PRODUCTION.every(24))
@@ -68,7 +76,10 @@ FROM {sql_spearman(_MIDNIGHTS)} c JOIN {_BASELINE} b USING (feature) WHERE abs(b
 
 
 def epoch_correlation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation baseline reseeded after every promotion, beside the one it replaces."""
+    """The correlation baseline reseeded after every promotion, beside the one it replaces.
+
+    Each covers the 30 days after a snapshot was frozen, even if another promotion falls within them.
+    """
     profiles = read_table(spark, data_dir, "reference_profiles")
     return correlation.epoch_baselines(_watched_pairs(spark, data_dir), profiles, PRODUCTION)
 
@@ -87,7 +98,11 @@ LEFT JOIN baselines p ON p.since = previous AND p.feature = b.feature
 
 
 def approx_hourly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each input's 30-day rank correlation with the prediction at every hour, to within 0.02."""
+    """Each input's 30-day rank correlation with the prediction at every hour, to within 0.02.
+
+    Values are binned, which makes the work per window independent of its size. A window for which that
+    could exceed the allowance is ranked exactly, so the bound always holds.
+    """
     config = DEFAULTS.monitor
     estimates = trailing_spearman(
         _watched_pairs(spark, data_dir), config.features, PRODUCTION.hours, config.drift_hours, tolerance=0.02

@@ -17,7 +17,10 @@ _WATCHED, _SEASONAL = DEFAULTS.monitor.features, DEFAULTS.monitor.psi_exempt
 
 
 def breach_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model, how often each kind of check fires."""
+    """Per model, how often each kind of check fires.
+
+    A check that fires nearly always or nearly never carries no information and needs another threshold.
+    """
     return diagnostics.check_rates(inputs.metrics(spark, data_dir))
 
 
@@ -66,7 +69,11 @@ FROM listed JOIN alerts USING (alert_id) WHERE feature IS NOT NULL GROUP BY ALL
 
 
 def psi_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's watched features ranked by mean population stability index."""
+    """Each model's watched features ranked by mean population stability index.
+
+    Shows which inputs keep the drift flag up. Undefined values are skipped, and features without any rank
+    last.
+    """
     return diagnostics.rank_features_by_psi(inputs.metrics(spark, data_dir))
 
 
@@ -79,7 +86,10 @@ FROM ({sql_long("metrics", "model_id", _WATCHED, "psi__")}) GROUP BY model_id, f
 
 
 def weekly_trigger_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly trigger rate, and a model's first four weeks against its last four."""
+    """The weekly trigger rate, and a model's first four weeks against its last four.
+
+    A rate that climbs points to a model going stale, a flat one to noise. Weeks start on Monday.
+    """
     return diagnostics.trigger_trend(inputs.metrics(spark, data_dir))
 
 
@@ -114,7 +124,10 @@ FROM metrics GROUP BY ALL
 
 
 def top_flagged_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 zones that each model flags most often, for bias and for calibration."""
+    """The 15 zones that each model flags most often, for bias and for calibration.
+
+    Ties go to the lower zone. ``n_zones_flagged`` shows whether alerts come from a few zones or from many.
+    """
     return diagnostics.most_flagged_zones(inputs.alerts(spark, data_dir))
 
 
@@ -133,7 +146,10 @@ TOP_FLAGGED_ZONES_SQL = f"WITH {_RANKED_ZONES} SELECT * FROM ranked WHERE zone_r
 
 
 def flagged_zone_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the zones most often flagged for bias are merely zones of low demand."""
+    """Whether the zones most often flagged for bias are merely zones of low demand.
+
+    Each model's ten most flagged zones with their mean observed trips per hour, if they have any.
+    """
     return diagnostics.volume_of_flagged_zones(inputs.alerts(spark, data_dir), inputs.actuals(spark, data_dir))
 
 
@@ -146,7 +162,10 @@ WHERE kind = 'bias' AND zone_rank <= 10 AND is_actual = 1 AND isfinite(trip_coun
 
 
 def weather_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged temperature and wind of a July and a December week beside the frozen reference."""
+    """Logged temperature and wind of a July and a December week beside the frozen reference.
+
+    A week that covers only a sliver of the reference range explains a high stability index without drift.
+    """
     weeks = {
         "july": Period(datetime(2024, 7, 8), datetime(2024, 7, 15)),
         "december": Period(datetime(2024, 12, 8), datetime(2024, 12, 15)),
@@ -187,7 +206,11 @@ FULL JOIN (SELECT model_id, count(*) AS n, count(*) FILTER (promoted) AS hits,
 
 
 def trigger_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert rules replayed over stored metrics: how often each trigger policy would fire."""
+    """The alert rules replayed over stored metrics: how often each trigger policy would fire.
+
+    Twelve rows per model: temperature and wind exempt, at a threshold of 1.5 or at the usual one, each with
+    drift and degraded performance required or not.
+    """
     plain = replace(DEFAULTS.monitor, psi_exempt=())
     rules = {
         "exempt": DEFAULTS.monitor,

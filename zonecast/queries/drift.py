@@ -43,7 +43,11 @@ def _sql_divergence(names: Sequence[str], width: int = 720, bins: str = "bins")
 
 
 def hourly_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour, how far each numeric input of the last 30 days lies from its training distribution."""
+    """Every hour, how far each numeric input of the last 30 days lies from its training distribution.
+
+    The measure is the population stability index over the first snapshot's bins, which breaches above 0.25.
+    Values beyond the bins count in the outer ones. A window without values gives no row.
+    """
     return drift.feature_psi(inputs.pairs(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
 
 
@@ -54,7 +58,11 @@ SELECT as_of, feature, n_values, psi, psi > 0.25 AS breached FROM {_sql_divergen
 
 
 def hourly_zone_psi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour, how far the mix of zones lies from the training mix, vanished and new zones included."""
+    """Every hour, how far the mix of zones lies from the training mix, vanished and new zones included.
+
+    Every zone of the first snapshot is a bin. Pairs of other zones, counted in ``n_unseen``, only dilute
+    them.
+    """
     return drift.zone_psi(inputs.zone_hours(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
 
 
@@ -76,7 +84,10 @@ FROM shares WHERE c IS NOT NULL GROUP BY as_of HAVING count(r) > 0
 
 
 def hourly_label_kl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour, how far actual demand of the last 30 days lies from the training target."""
+    """Every hour, how far actual demand of the last 30 days lies from the training target.
+
+    The measure is the Kullback-Leibler divergence from the first snapshot, which breaches above 0.15.
+    """
     return drift.label_kl(inputs.pairs(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
 
 
@@ -87,7 +98,11 @@ SELECT as_of, n_values AS n_pairs, kl AS label_kl, kl > 0.15 AS breached FROM {_
 
 
 def hourly_null_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour, the inputs that are missing far more often than in training."""
+    """Every hour, the inputs that are missing far more often than in training.
+
+    NaN and infinite values count as missing. A rate over 30 days of more than twice that of training
+    usually means a broken upstream feed rather than a change in demand.
+    """
     return drift.null_rate_drift(inputs.pairs(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
 
 
@@ -106,7 +121,10 @@ WHERE snapshot_tag = 'v1' GROUP BY as_of, feature, null_rate
 
 
 def epoch_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly input drift against whichever snapshot was in force at that hour."""
+    """Hourly input drift against whichever snapshot was in force at that hour.
+
+    A snapshot takes over after its ``frozen_at``, and from then on the whole window is binned by its edges.
+    """
     return drift.epoch_psi(inputs.pairs(spark, data_dir), read_table(spark, data_dir, "reference_profiles"), PRODUCTION)
 
 
@@ -122,7 +140,11 @@ FROM {_sql_divergence(_NUMERIC, bins="reference_bins")} JOIN in_force USING (as_
 
 
 def psi_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each feature would raise an alarm with a drift window of a day, a week and 30 days."""
+    """How often each feature would raise an alarm with a drift window of a day, a week and 30 days.
+
+    One row per month, feature and width. Short windows see only part of a weekly or seasonal cycle and
+    alarm without any drift; this shows how wide a window must be.
+    """
     pairs, snapshot = inputs.pairs(spark, data_dir), inputs.first_snapshot(spark, data_dir)
     return drift.window_sensitivity(pairs, snapshot, PRODUCTION, (24, 168, 720))
 
@@ -137,7 +159,10 @@ GROUP BY ALL
 
 
 def psi_bin_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly input drift bin by bin: which value ranges gained or lost share."""
+    """Monthly input drift bin by bin: which value ranges gained or lost share.
+
+    Covers all logged rows, with or without an actual. A feature's ``psi_term`` values add up to its index.
+    """
     histograms = inputs.first_snapshot(spark, data_dir).histograms(_NUMERIC)
     logged = inputs.logged_inputs(spark, data_dir).withColumn("month_start", month_start("target_ts"))
     return histograms.contributions(histograms.count(logged, ["month_start"]), ["month_start"])
@@ -160,7 +185,10 @@ FROM {sql_bin_shares(sql_long("prediction_log", _LOGGED_MONTH, _NUMERIC, "feat_"
 
 
 def seasonal_weather_psi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather drift against the same calendar month of the training period, so that seasons raise no alarm."""
+    """Weather drift against the same calendar month of the training period, so that seasons raise no alarm.
+
+    The bins of each month are fitted to the training weather of that month in any year.
+    """
     weather = hourly_weather(read_table(spark, data_dir, "weather_lines"), ["training"])
     return drift.seasonal_psi(inputs.logged_inputs(spark, data_dir), weather)
 
@@ -189,7 +217,10 @@ GROUP BY month_start, feature, n_reference
 
 
 def production_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly drift of demand and its history features from raw trips alone, before any model is served."""
+    """Monthly drift of demand and its history features from raw trips alone, before any model is served.
+
+    The training rows set the bins. Inputs are judged by their stability index and demand by its divergence.
+    """
     trips, names = inputs.trips(spark, data_dir), (*DEFAULTS.features.history_columns, TARGET)
     histograms, production = concurrently(
         spark,

@@ -68,7 +68,11 @@ TRAINING_HISTORY = f"""(
 
 
 def hourly_demand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid trips counted per zone and pickup hour, with each zone's total."""
+    """All valid trips counted per zone and pickup hour, with each zone's total.
+
+    A trip is valid if it has a pickup time, a zone and a positive distance. Hours without a trip have no
+    row, and a trip counts in its own hour whichever file held it.
+    """
     return with_zone_total(feature_tables.count_trips(read_table(spark, data_dir, "trip_records")))
 
 
@@ -85,7 +89,11 @@ def stored_training_features(workspace: Workspace, data_dir: str) -> DataFrame:
 
 
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model-ready table: dense hourly demand of the training months with all 13 inputs."""
+    """The model-ready table: dense hourly demand of the training months with all 13 inputs.
+
+    Hours without trips count 0, so that a lag is always a true distance in time. The months are not
+    adjacent, so lags stay inside their month and each month loses its first week as warm-up.
+    """
     return stored_training_features(Workspace.scratch(spark), data_dir)
 
 
@@ -110,7 +118,11 @@ FROM ({BUILD_TRAINING_FEATURES_SQL}) GROUP BY 1
 
 
 def build_production_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense hourly demand of the production months, with weather."""
+    """Dense hourly demand of the production months, with weather.
+
+    The ground truth for scoring: a row for every hour and every zone that had a trip in those months,
+    stored apart from the training features so that it can never leak into them.
+    """
     trips, weather = inputs.trips(spark, data_dir), read_table(spark, data_dir, "weather_lines")
     return feature_tables.write_production_demand(Workspace.scratch(spark), trips, weather)
 
@@ -122,7 +134,10 @@ FROM {PRODUCTION_HISTORY} LEFT JOIN {sql_weather("production")} USING (hour_ts)
 
 
 def build_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weather line per hour from both sources, training lines winning over production lines."""
+    """One weather line per hour from both sources, training lines winning over production lines.
+
+    Within a source the first line wins, whole, even if it lacks values. Absent hours stay absent.
+    """
     return feature_tables.write_weather_cache(Workspace.scratch(spark), read_table(spark, data_dir, "weather_lines"))
 
 
@@ -130,7 +145,11 @@ BUILD_WEATHER_CACHE_SQL = f"SELECT * FROM {sql_weather('training', 'production')
 
 
 def contiguous_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags and rolling means over the production months, reaching across month ends."""
+    """Lags and rolling means over the production months, reaching across month ends.
+
+    Warm-up rows are kept: a lag is null until there is that much history, and a mean uses the hours there
+    are.
+    """
     return feature_tables.production_history(inputs.trips(spark, data_dir))
 
 
@@ -138,7 +157,11 @@ CONTIGUOUS_LAG_FEATURES_SQL = f"SELECT * FROM {PRODUCTION_HISTORY}"
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training rows split by date, so that validation lies wholly after training."""
+    """The training rows split by date, so that validation lies wholly after training.
+
+    Rows outside both ranges of dates are ``unused``. If the dates leave under 5% of the rows for
+    validation, the last fifth in time order is taken instead.
+    """
     return time_split(feature_tables.training_demand(inputs.trips(spark, data_dir)).select(*DEMAND_COLUMNS))
 
 
@@ -162,7 +185,10 @@ TRAIN_VALIDATION_SPLIT_SQL = sql_time_split(f"SELECT zone_id, hour_ts, trip_coun
 
 
 def chronological_fallback_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Production demand, which the validation dates miss, split 80 to 20 in time order."""
+    """Production demand, which the validation dates miss, split 80 to 20 in time order.
+
+    Rows of the same hour are ordered by zone, so the cut is exact and may fall inside an hour.
+    """
     grid = feature_tables.demand_grid(inputs.trips(spark, data_dir), DEFAULTS.features.production_months)
     return time_split(grid.select(*DEMAND_COLUMNS))
 

@@ -19,7 +19,11 @@ _LOGGED_CATEGORIES = ("zone_id", "hour_of_day", "day_of_week")
 
 
 def ingest_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every month of trips behind a column check and report the quality of what was landed."""
+    """Land every month of trips behind a column check and report the quality of what was landed.
+
+    One row per monthly file. A faulty trip is counted once, under the first of: no pickup time, no zone, no
+    positive distance. A jump in any count is the first sign that the publisher changed something.
+    """
     return trip_quality(land_trips(Workspace.scratch(spark), inputs.trips(spark, data_dir)))
 
 
@@ -38,7 +42,11 @@ FROM judged GROUP BY file_month
 
 
 def ingest_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the zone list as CSV and show which zones the trips use, listed or not."""
+    """Land the zone list as CSV and show which zones the trips use, listed or not.
+
+    One row per zone of either table. The names come from the CSV as read back, which shows that quoting
+    loses nothing, and ``n_trips`` includes invalid trips.
+    """
     zones = land_zone_list(Workspace.scratch(spark), read_as_delivered(spark, data_dir, "zone_lookup"))
     return zone_usage(zones, read_table(spark, data_dir, "trip_records"))
 
@@ -53,7 +61,11 @@ FULL JOIN (SELECT pulocationid, count(*) AS n FROM trip_records WHERE pulocation
 
 
 def ingest_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the weather archive's JSON answers into hourly rows by way of a CSV file."""
+    """Turn the weather archive's JSON answers into hourly rows by way of a CSV file.
+
+    An answer that is not well-formed is rejected whole and listed with its reason. Within a good one, only
+    positions with an unreadable time are left out. Overlapping answers are all kept.
+    """
     return land_weather_payloads(Workspace.scratch(spark), read_table(spark, data_dir, "weather_payloads"))
 
 
@@ -78,7 +90,10 @@ FROM positions WHERE strftime(hour_ts, '%Y-%m-%dT%H:%M') = written
 
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The relative frequency of every pickup zone and passenger count in the raw trips, null included."""
+    """The relative frequency of every pickup zone and passenger count in the raw trips, null included.
+
+    One row per column and value; null appears as the category ``__null__``.
+    """
     return category_frequencies(read_table(spark, data_dir, "trip_records"), _TRIP_CATEGORIES)
 
 
@@ -106,5 +121,9 @@ LOGGED_CATEGORY_PROFILE_SQL = _sql_frequencies("prediction_log", _LOGGED_CATEGOR
 
 
 def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column of the prediction log: type, rows, missing values and roughly how many distinct ones."""
+    """Each column of the prediction log: type, rows, missing values and roughly how many distinct ones.
+
+    A first look at a table that is too large to browse. It takes one scan, and only the distinct counts are
+    estimates.
+    """
     return describe_columns(read_as_delivered(spark, data_dir, "prediction_log"))

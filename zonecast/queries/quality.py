@@ -12,7 +12,10 @@ from zonecast.sources.tables import read_table
 
 
 def hourly_rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast error of the last day, week and 30 days at every hour."""
+    """The forecast error of the last day, week and 30 days at every hour.
+
+    One row per hour and width, with null errors where the window holds no pair.
+    """
     hourly = quality.error_sums(inputs.pairs(spark, data_dir), "hour_ts")
     return quality.rolling_error(hourly, PRODUCTION, DEFAULTS.monitor.error_hours)
 
@@ -33,7 +36,11 @@ LEFT JOIN errors ON hour_ts <= as_of AND hour_ts > as_of - to_hours(window_hours
 
 
 def zone_bias_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones whose forecast is more than 25% off, and for how many hours in a row."""
+    """Zones whose forecast is more than 25% off, and for how many hours in a row.
+
+    Only hours with at least 5 trips are judged, by the prediction that was logged first. Any other hour
+    ends a streak, and the third hour of one raises an alert.
+    """
     return quality.bias_streaks(inputs.zone_hours(spark, data_dir))
 
 
@@ -61,7 +68,10 @@ ZONE_BIAS_STREAKS_SQL = f"WITH {PAIRS} SELECT * EXCLUDE (epoch_start) FROM {_sql
 
 
 def epoch_bias_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's bias alerts per champion period, with streaks cleared at every promotion."""
+    """Each zone's bias alerts per champion period, with streaks cleared at every promotion.
+
+    A new model should not inherit its predecessor's streak. Hours before the first snapshot are left out.
+    """
     profiles = read_table(spark, data_dir, "reference_profiles")
     return quality.bias_by_epoch(inputs.zone_hours(spark, data_dir), profiles, PRODUCTION)
 
@@ -76,7 +86,11 @@ WHERE epoch_start IS NOT NULL GROUP BY ALL
 
 
 def zone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour and zone, whether mean predicted demand of the last day matches mean actual demand."""
+    """Every hour and zone, whether mean predicted demand of the last day matches mean actual demand.
+
+    Hourly errors may cancel here, so what remains above 10% is systematic. Zones averaging under 5 trips
+    have no row.
+    """
     return quality.calibration(inputs.zone_hours(spark, data_dir), PRODUCTION)
 
 
@@ -93,7 +107,11 @@ ZONE_CALIBRATION_SQL = f"WITH {PAIRS} SELECT * FROM {_sql_calibration(5)}"
 
 
 def volume_floor_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone, how many bias and calibration alarms go when the demand floor rises from 1 to 5."""
+    """Per zone, how many bias and calibration alarms go when the demand floor rises from 1 to 5.
+
+    In a quiet zone one trip is a large relative error. Two rows per zone show how much noise the floor
+    removes.
+    """
     return quality.floor_sensitivity(inputs.zone_hours(spark, data_dir), PRODUCTION, (1, 5))
 
 
@@ -116,7 +134,10 @@ VOLUME_FLOOR_SENSITIVITY_SQL = f"WITH {PAIRS} {_sql_floor(1)} UNION ALL {_sql_fl
 
 
 def hourly_prediction_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours in which the spread of the last day's predictions halved or doubled against the month before."""
+    """Hours in which the spread of the last day's predictions halved or doubled against the month before.
+
+    A collapse suggests that inputs have gone constant, a burst that they have gone wild.
+    """
     return quality.prediction_variance(inputs.pairs(spark, data_dir), PRODUCTION)
 
 
@@ -137,7 +158,10 @@ FROM spans
 
 
 def zone_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overall, worst-zone and median-zone error of every served model version."""
+    """The overall, worst-zone and median-zone error of every served model version.
+
+    Busy zones dominate the overall error, so the median gives every zone the same weight.
+    """
     return quality.error_summary(inputs.pairs(spark, data_dir), "model_version")
 
 

@@ -37,7 +37,11 @@ recent AS (
 
 
 def retrain_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 days of served data before 15 October 2024, cut into a training set and a five-day holdout."""
+    """The 30 days of served data before 15 October 2024, cut into a training set and a five-day holdout.
+
+    Inputs are those that were logged, so the challenger learns from what serving really saw. ``usable``
+    tells whether both sets reach 1,000 rows.
+    """
     split = retraining.split_for_retraining(_recent_pairs(spark, data_dir), RETRAIN_AT)
     usable = F.lit(split.usable).alias("usable")
     return split.rows.select("zone_id", "hour_ts", "split", usable, "trip_count", *DEFAULTS.features.numeric_inputs)
@@ -53,7 +57,10 @@ FROM recent
 
 
 def retrain_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour, whether there is enough data to retrain and which error a challenger would have to beat."""
+    """Every hour, whether there is enough data to retrain and which error a challenger would have to beat.
+
+    ``status`` is ``no_data``, ``too_small`` or ``ready``. No model is trained.
+    """
     return quality.retrain_readiness(inputs.pairs(spark, data_dir), PRODUCTION)
 
 
@@ -74,7 +81,11 @@ FROM sizes
 
 
 def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One attempt on 15 October 2024: train a challenger, compare, and promote it if clearly better."""
+    """One attempt on 15 October 2024: train a challenger, compare, and promote it if clearly better.
+
+    Both models are measured on the same five days, and the challenger must win by over 5%. Too few rows
+    give the reason ``data_error`` instead of a failure.
+    """
     attempt = retraining.run_retrain_cycle(Workspace.scratch(spark), *inputs.served(spark, data_dir), RETRAIN_AT)
     columns = {
         "as_of": "timestamp_ntz",
@@ -92,19 +103,30 @@ def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed loop over the production months: monitor, retrain when allowed, promote, and go on."""
+    """The closed loop over the production months: monitor, retrain when allowed, promote, and go on.
+
+    One row per hour with the verdicts, the model version in force and the outcome of any attempt. A
+    promotion replaces the later predictions, the snapshot and the correlation baseline, and restarts bias
+    streaks.
+    """
     workspace = Workspace.scratch(spark)
     run_closed_loop(workspace, *inputs.served(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
     return loop_timeline(workspace, PRODUCTION)
 
 
 def champion_challenger_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion against challenger zone by zone, so that an overall gain cannot hide local failures."""
+    """Champion against challenger zone by zone, so that an overall gain cannot hide local failures.
+
+    The challenger is that of an attempt on 15 October 2024, and the champion is the logged predictions.
+    """
     return retraining.compare_by_zone(_recent_pairs(spark, data_dir), RETRAIN_AT)
 
 
 def rescore_future(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs, those after 15 October 2024 carrying the predictions of a model promoted then."""
+    """All pairs, those after 15 October 2024 carrying the predictions of a model promoted then.
+
+    ``logged_demand`` keeps what was served. The log itself is not changed.
+    """
     pairs = inputs.pairs(spark, data_dir).withColumn("logged_demand", F.col("predicted_demand"))
     model = retraining.train_challenger(holdout_split(_recent_pairs(spark, data_dir), RETRAIN_AT))
     rescored = (F.col("hour_ts") > instant(RETRAIN_AT)).alias("rescored")
@@ -114,7 +136,11 @@ def rescore_future(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebaseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference snapshot rebuilt from the training pairs of a challenger promoted on 15 October 2024."""
+    """The reference snapshot rebuilt from the training pairs of a challenger promoted on 15 October 2024.
+
+    Against the old snapshot the new model would look drifted from its first hour. The bins are fitted
+    afresh, the correlation baseline is archived and bias streaks are cleared.
+    """
     snapshot = retraining.rebaseline(Workspace.scratch(spark), _recent_pairs(spark, data_dir), RETRAIN_AT)
     return snapshot.profiles.select("snapshot_tag", *PROFILE_COLUMNS)
 
@@ -131,7 +157,11 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every evaluation, whether a retrain may start under the promotion and attempt cooldowns."""
+    """For every evaluation, whether a retrain may start under the promotion and attempt cooldowns.
+
+    A trigger is refused within 7 days of a promotion and within a day of the last attempt that the gate
+    allowed.
+    """
     return _decisions(spark, data_dir).drop("retrain_trigger_fired")
 
 
@@ -167,7 +197,10 @@ FROM decided
 
 
 def cooldown_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many retraining runs the one-day cooldown after an attempt saves for each model."""
+    """How many retraining runs the one-day cooldown after an attempt saves for each model.
+
+    ``saving_factor`` is the attempts without that cooldown over the attempts with it.
+    """
     return gate.cooldown_effect(_decisions(spark, data_dir))
 
 
@@ -181,7 +214,11 @@ FROM decided GROUP BY model_id
 
 
 def promotion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and month, how challengers fared against the 5% promotion bar."""
+    """Per model and month, how challengers fared against the 5% promotion bar.
+
+    The gain is worked out again from the two stored errors; ``n_disputed`` counts the decisions that
+    disagree.
+    """
     return promotions.audit_promotions(inputs.events(spark, data_dir))
 
 
@@ -201,7 +238,10 @@ FROM compared GROUP BY ALL
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored versions of every model after all promotions: one champion each, no version lost."""
+    """The stored versions of every model after all promotions: one champion each, no version lost.
+
+    Every model starts at version 1, and each promotion adds the next with the tag of its snapshot.
+    """
     return retraining.apply_promotions(Workspace.scratch(spark), inputs.events(spark, data_dir))
 
 
@@ -219,7 +259,10 @@ FROM versions WINDOW w AS (PARTITION BY model_id ORDER BY promoted_at NULLS FIRS
 
 
 def detect_and_recover_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per champion period, the time from first input drift to the trigger and from there to a promotion."""
+    """Per champion period, the time from first input drift to the trigger and from there to a promotion.
+
+    Drift here is a stability index above 0.25 in any feature that may trigger a retrain.
+    """
     return promotions.response_times(inputs.metrics(spark, data_dir), inputs.events(spark, data_dir))
 
 

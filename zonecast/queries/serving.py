@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +10,30 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULTS
 from zonecast.functions.clock import Period, instant
 from zonecast.operators import serving
-from zonecast.operators.actuals import pair_up, plain_input_names, posts_as_actuals, unmatched_by_day
+from zonecast.operators.actuals import plain_input_names, posts_as_actuals, unmatched_by_day
 from zonecast.operators.splits import time_split
 from zonecast.operators.weather import hourly_weather
 from zonecast.plans import ingest
 from zonecast.plans.feature_tables import training_demand
+from zonecast.plans.monitoring import pair_and_report
 from zonecast.plans.scoring import score_hours, score_requests
 from zonecast.plans.training import train_champion
 from zonecast.queries import features, inputs
-from zonecast.session import concurrently, materialize
+from zonecast.session import concurrently
 from zonecast.sources.tables import read_as_delivered, read_table
 from zonecast.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_weather(read_table(spark, data_dir, "weather_lines"))
 
 
 def seed_demand_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand store after the training months' counts are laid over the posted ones."""
+    """The demand store after the training months' counts are laid over the posted ones.
+
+    Scoring needs a week of history, which a new store lacks. ``seeded`` marks the rows that came from
+    trips.
+    """
     workspace = Workspace.scratch(spark)
     _, demand = concurrently(
         spark,
@@ -51,7 +53,11 @@ SELECT zone_id, hour_ts, trip_count, is_actual, false FROM actuals ANTI JOIN see
 
 
 def upsert_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand store after merging all posts, late and corrected ones included, month by month."""
+    """The demand store after merging all posts, late and corrected ones included, month by month.
+
+    One row per zone and hour with the values of its highest ``post_id``, even if that post is a
+    placeholder.
+    """
     workspace = Workspace.scratch(spark)
     ingest.load_posts(workspace, read_as_delivered(spark, data_dir, "demand_posts"), "posts")
     return workspace.demand.read().drop("n_posts")
@@ -61,7 +67,11 @@ UPSERT_ACTUALS_SQL = f"WITH {inputs.ACTUALS} SELECT * EXCLUDE (n_posts) FROM act
 
 
 def score_production_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a champion, score every zone and production hour with it, and give the log it wrote."""
+    """Train a champion, score every zone and production hour with it, and give the log it wrote.
+
+    A zone-hour without a week of history or without a weather line is skipped rather than imputed. Zones
+    that training never saw are scored.
+    """
     workspace = Workspace.scratch(spark)
     train_champion(workspace, time_split(features.stored_training_features(workspace, data_dir)))
     score_hours(workspace, inputs.trips(spark, data_dir), _weather(spark, data_dir), inputs.PRODUCTION)
@@ -75,7 +85,10 @@ def score_production_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a champion on the served data and answer the backlog of scoring requests with it."""
+    """Train a champion on the served data and answer the backlog of scoring requests with it.
+
+    One row per request and zone that has full history and a weather line.
+    """
     workspace = Workspace.scratch(spark)
     train_champion(workspace, time_split(inputs.stored_pairs(spark, data_dir)))
     requests = read_table(spark, data_dir, "score_requests")
@@ -83,7 +96,11 @@ def score_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def online_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model inputs of every requested zone and hour, from counts before that hour only."""
+    """The model inputs of every requested zone and hour, from counts before that hour only.
+
+    A request without a zone list asks for all zones. A zone gets a row only if the store has every hour
+    that its lags and means need and the hour has a weather line.
+    """
     requests = read_table(spark, data_dir, "score_requests")
     scorable = serving.scorable_history(requests, inputs.actuals(spark, data_dir))
     return serving.request_features(requests, scorable, _weather(spark, data_dir))
@@ -122,7 +139,10 @@ FROM (SELECT DISTINCT * FROM requested) JOIN scorable USING (zone_id, hour_ts) J
 
 
 def request_scoring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each request, how many of its zones can be scored and why the others are skipped."""
+    """For each request, how many of its zones can be scored and why the others are skipped.
+
+    A zone listed twice counts twice. Lack of history is counted before lack of weather.
+    """
     requests, actuals = read_table(spark, data_dir, "score_requests"), inputs.actuals(spark, data_dir)
     scorable = serving.scorable_history(requests, actuals)
     known_zones = read_table(spark, data_dir, "demand_posts")
@@ -145,7 +165,11 @@ FROM score_requests LEFT JOIN entries USING (request_id) GROUP BY 1, 2
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, where the logged lags and means differ from those the corrected history gives now."""
+    """Per day, where the logged lags and means differ from those the corrected history gives now.
+
+    A difference means that the model was served counts that were corrected later, or that serving and
+    training compute a feature differently.
+    """
     return serving.serving_skew(read_table(spark, data_dir, "prediction_log"), inputs.actuals(spark, data_dir))
 
 
@@ -166,7 +190,10 @@ FROM differences GROUP BY ALL
 
 
 def resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production hours still to score after a run that stopped on 15 October 2024."""
+    """The production hours still to score after a run that stopped on 15 October 2024.
+
+    The run goes on after the latest hour that the store had received by then; earlier holes stay closed.
+    """
     posts = read_table(spark, data_dir, "demand_posts").where(F.col("received_at") < instant(datetime(2024, 10, 15)))
     return serving.remaining_hours(posts_as_actuals(posts), inputs.PRODUCTION)
 
@@ -181,7 +208,10 @@ WHERE last_done IS NULL OR range > last_done
 
 
 def demand_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each zone's demand history, which make scoring skip the zone."""
+    """The holes in each zone's demand history, which make scoring skip the zone.
+
+    One row per run of absent hours between two hours that the zone has a post for.
+    """
     return serving.history_gaps(inputs.actuals(spark, data_dir))
 
 
@@ -194,7 +224,11 @@ FROM actuals a ASOF JOIN actuals b ON a.zone_id = b.zone_id AND a.hour_ts < b.ho
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the weather and the demand store cover, above all in the warm-up before the first predictions."""
+    """What the weather and the demand store cover, above all in the warm-up before the first predictions.
+
+    One row for the weather, one for the whole store and one per zone, each with its hours in all, in the
+    two weeks before 8 July 2024, and whether the probe hour of 7 July 19:00 is among them.
+    """
     warm_up = Period(datetime(2024, 6, 25), datetime(2024, 7, 8))
     weather_lines = read_table(spark, data_dir, "weather_lines")
     return serving.coverage(weather_lines, inputs.actuals(spark, data_dir), datetime(2024, 7, 7, 19), warm_up)
@@ -212,7 +246,10 @@ UNION ALL SELECT 'weather', NULL, {_COVERED} FROM (SELECT DISTINCT obs_time AS h
 
 
 def append_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append all scored rows to a dated log month by month, and report what each date then holds."""
+    """Append all scored rows to a dated log month by month, and report what each date then holds.
+
+    A row is filed under the date it predicts, so a late row joins an older folder. Repeats are kept.
+    """
     workspace = Workspace.scratch(spark)
     ingest.load_predictions(workspace, read_table(spark, data_dir, "prediction_log"), "predictions")
     return serving.daily_log_volume(workspace.predictions.read())
@@ -226,7 +263,10 @@ FROM prediction_log GROUP BY 1
 
 
 def read_prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log by date and read the week from 8 December 2024, inputs under their plain names."""
+    """Store the log by date and read the week from 8 December 2024, inputs under their plain names.
+
+    Only the folders of those seven dates are opened. Values come back exactly as logged.
+    """
     stored = Workspace.scratch(spark).predictions
     stored.append(read_table(spark, data_dir, "prediction_log"))
     return plain_input_names(stored.read(Period(datetime(2024, 12, 8), datetime(2024, 12, 15)))).drop("log_date")
@@ -240,27 +280,23 @@ FROM prediction_log WHERE target_ts >= '2024-12-08' AND target_ts < '2024-12-15'
 
 
 def join_predictions_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each production prediction with its current ground truth: the pairs that monitoring and retraining use."""
-    logged = inputs.predictions(spark, data_dir)
-    pairs = pair_up(logged, inputs.actuals(spark, data_dir, inputs.PRODUCTION)).select(
-        "zone_id",
-        "hour_ts",
-        "logged_at",
-        "model_version",
-        "predicted_demand",
-        "trip_count",
-        *DEFAULTS.features.numeric_inputs,
-    )
-    pairs, n_logged = concurrently(spark, lambda: materialize(pairs), logged.count)
-    log.info("dropped %d of %d predictions that have no usable actual", n_logged - pairs.count(), n_logged)
-    return pairs
+    """Each production prediction with its current ground truth: the pairs that monitoring and retraining use.
+
+    A prediction is dropped if the newest post of its zone and hour is absent or a placeholder, or if either
+    number is not finite. Repeated predictions stay, and repeated posts multiply nothing.
+    """
+    outcome = ("zone_id", "hour_ts", "logged_at", "model_version", "predicted_demand", "trip_count")
+    return pair_and_report(*inputs.served(spark, data_dir)).select(*outcome, *DEFAULTS.features.numeric_inputs)
 
 
 JOIN_PREDICTIONS_ACTUALS_SQL = f"WITH {inputs.PAIRS} SELECT * FROM pairs"
 
 
 def unmatched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the predictions that monitoring cannot use, and why."""
+    """Per day, the predictions that monitoring cannot use, and why.
+
+    Each prediction is counted once: no post, a placeholder, a number that is not finite, or matched.
+    """
     return unmatched_by_day(read_table(spark, data_dir, "prediction_log"), inputs.actuals(spark, data_dir))
 
 

@@ -40,7 +40,10 @@ def _replay(workspace: Workspace, data_dir: str, start: Callable[..., StreamingQ
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly trip counts per zone, kept up to date as trip files arrive."""
+    """Hourly trip counts per zone, kept up to date as trip files arrive.
+
+    There is no watermark, so a trip counts however late it is and a mistyped future date shuts nothing out.
+    """
     workspace = Workspace.scratch(spark)
     job = HourlyDemandStream(workspace)
     _replay(workspace, data_dir, job.start, trip_records=hour_number("tpep_pickup_datetime"))
@@ -51,7 +54,10 @@ STREAM_HOURLY_DEMAND_SQL = f"SELECT zone_id, hour_ts, count(*) AS trip_count FRO
 
 
 def stream_upsert_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand store kept current from a stream of posts, in which a re-sent count replaces the old one."""
+    """The demand store kept current from a stream of posts, in which a re-sent count replaces the old one.
+
+    The highest ``post_id`` wins in whatever order posts arrive, and ``n_posts`` counts them all.
+    """
     workspace = Workspace.scratch(spark)
     _replay(workspace, data_dir, partial(start_actuals_stream, workspace), demand_posts=hour_number("received_at"))
     return workspace.demand.read()
@@ -76,7 +82,11 @@ FROM prediction_log
 
 
 def stream_join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming predictions paired with ground truth that arrives later and may be corrected."""
+    """Streaming predictions paired with ground truth that arrives later and may be corrected.
+
+    A prediction waits as long as it takes. A correction changes pairs already made, and a placeholder
+    withdraws them.
+    """
     workspace = Workspace.scratch(spark)
     job = PairStream(workspace)
     arrivals = {"prediction_log": hour_number("logged_at"), "demand_posts": hour_number("received_at")}
@@ -97,7 +107,10 @@ def _production_actuals(spark: SparkSession, data_dir: str) -> Callable[[Period]
 
 
 def stream_bias_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bias alerts from each zone's third bad hour in a row, the streaks carried from batch to batch."""
+    """Bias alerts from each zone's third bad hour in a row, the streaks carried from batch to batch.
+
+    Batches must bring whole hours, oldest first.
+    """
     workspace = Workspace.scratch(spark)
     job = BiasStreakStream(workspace, _production_actuals(spark, data_dir))
     _replay(workspace, data_dir, job.start, prediction_log=hour_number("target_ts"))
@@ -110,7 +123,10 @@ SELECT zone_id, hour_ts, bias_pct, streak_hours FROM ({ZONE_BIAS_STREAKS_SQL}) W
 
 
 def stream_rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of the last day, week and 30 days, kept current as predictions stream in."""
+    """The error of the last day, week and 30 days, kept current as predictions stream in.
+
+    Batches may come in any order: a late prediction revises every window that holds its hour.
+    """
     workspace = Workspace.scratch(spark)
     job = RollingErrorStream(workspace, _production_actuals(spark, data_dir), PRODUCTION)
     _replay(workspace, data_dir, job.start, prediction_log=hour_number("logged_at"))
@@ -137,7 +153,10 @@ FROM {sql_bin_shares(_DAILY_VALUES, "log_date")} GROUP BY log_date, feature
 
 
 def stream_retrain_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stream of alert records turned into retraining orders under each model's cooldowns."""
+    """A stream of alert records turned into retraining orders under each model's cooldowns.
+
+    An order cannot be taken back, so a record that is not later than all before it is ignored.
+    """
     workspace = Workspace.scratch(spark)
     job = RetrainGateStream(workspace, partial(inputs.events, spark, data_dir))
     _replay(workspace, data_dir, job.start, alert_log=F.col("alert_id"))

@@ -20,7 +20,11 @@ from zonecast.sources.workspace import Workspace
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and register the champion, then give the reloaded model's predictions for the validation rows."""
+    """Train and register the champion, then give the reloaded model's predictions for the validation rows.
+
+    The model is boosted regression trees that stop when validation stops improving. It is saved with its
+    errors overall, for the worst zone and for the median zone.
+    """
     workspace = Workspace.scratch(spark)
     split = time_split(stored_training_features(workspace, data_dir))
     train_champion(workspace, split)
@@ -29,7 +33,11 @@ def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_reference_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freeze the profile of every model input and of the target over the training rows."""
+    """Freeze the profile of every model input and of the target over the training rows.
+
+    One row per feature with counts, moments, exact percentiles and 20 equal-width bins. The zone is a
+    category and has frequencies instead, which are stored beside the profile.
+    """
     workspace = Workspace.scratch(spark)
     train = rows_of(time_split(stored_training_features(workspace, data_dir)), TRAIN)
     return freeze_snapshot(workspace, train).profiles.select(*PROFILE_COLUMNS)
@@ -71,13 +79,20 @@ BUILD_REFERENCE_SNAPSHOT_SQL = sql_profile(
 
 
 def offline_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, build features, train and freeze the snapshot as one restartable job; one summary row."""
+    """Land, build features, train and freeze the snapshot as one restartable job; one summary row.
+
+    The row is read from what the stages stored: table sizes, the training range and the champion's errors.
+    """
     tables = (read_as_delivered(spark, data_dir, name) for name in ("trip_records", "zone_lookup", "weather_lines"))
     return build_offline(Workspace.scratch(spark), *tables)
 
 
 def load_reference_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshots by tag and turn the current one into the probabilities that drift checks use."""
+    """Store the snapshots by tag and turn the current one into the probabilities that drift checks use.
+
+    One row per histogram bin of each numeric feature, and one per zone. The current snapshot is the one
+    frozen last.
+    """
     store = Workspace.scratch(spark).snapshots
     store.import_all(read_table(spark, data_dir, "reference_profiles"), read_table(spark, data_dir, "reference_zones"))
     return store.load().probabilities()
@@ -96,6 +111,9 @@ FROM reference_zones JOIN newest USING (snapshot_tag) QUALIFY sum(row_count) OVE
 
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged inputs of each model version, with sketched percentiles that need no sort."""
+    """The logged inputs of each model version, with sketched percentiles that need no sort.
+
+    Counts, means and ranges are exact. A percentile's rank is off by at most 0.1% of the values.
+    """
     logged = inputs.logged_inputs(spark, data_dir)
     return approximate_profiles(logged, "model_version", DEFAULTS.monitor.numeric_features)

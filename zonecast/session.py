@@ -43,14 +43,13 @@ def build_session(app_name: str = "zonecast", local_cores: int | None = None, **
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="zonecast-")
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        this_machine = Folder(spark, tempfile.gettempdir())
+        context.setCheckpointDir(named or this_machine.temporary_child(f"zonecast-{uuid.uuid4().hex}").path)
+    return named or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:

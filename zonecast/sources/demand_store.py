@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonecast.operators.actuals import newest_actuals, posts_as_actuals
 from zonecast.sources.files import Folder
@@ -36,8 +35,5 @@ class DemandStore(DatedTable):
 
 
 def _overwrite_hours(stored: DataFrame, observed: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(observed.withColumn("is_new", F.lit(True)))
-    return both.groupBy("zone_id", "hour_ts").agg(
-        *(F.max_by(name, "is_new").alias(name) for name in ("post_id", "trip_count", "is_actual")),
-        F.sum("n_posts").alias("n_posts"),
-    )
+    """The hint keeps Spark from broadcasting a dense grid, which is far larger than the counts it is made from."""
+    return stored.join(observed.hint("merge"), ["zone_id", "hour_ts"], "left_anti").unionByName(observed)

@@ -86,6 +86,10 @@ class History:
         """The folder of a change's files."""
         return self.folder.child(commit.folder_name)
 
+    def folders(self) -> list[str]:
+        """The folder of every change that was begun, published or not."""
+        return [self.folder.child(name).path for name in self.folder.names() if re.fullmatch(r"\d+-\w+", name)]
+
     @contextmanager
     def publish(self, batch: str = "", **note: Any) -> Iterator[Commit]:
         """Reserve a folder for the block to fill, and publish it only if the block succeeds."""
@@ -178,6 +182,10 @@ class Table:
         """The current rows of a table with a declared schema; none if nothing has been published."""
         return self.read() if self.exists() else local_frame(self.spark, [], self.schema)
 
+    def superseded(self) -> list[str]:
+        """Folders that were replaced or never published. They may be removed while no job is running."""
+        return sorted(set(self.history.folders()) - set(self.paths() if self.exists() else ()))
+
     def compact(self) -> None:
         """Rewrite many small appends as one folder. Their batch names stay known."""
         if self.exists() and len(self.paths()) > 1:
@@ -216,7 +224,20 @@ class PartitionedTable:
 
     def path(self, partition: str) -> str:
         """The folder that holds a partition's current rows."""
-        return self.history.folder.child(self._current()["partitions"][partition]["folder"]).path
+        return self._paths([partition])[0]
+
+    def superseded(self) -> list[str]:
+        """Folders that were replaced or never published. They may be removed while no job is running."""
+        changes = (Folder(self.spark, path) for path in self.history.folders())
+        written = {change.child(name).path for change in changes for name in change.names() if name.startswith("part=")}
+        return sorted(written - set(self._paths()))
+
+    def _paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            self.history.folder.child(entry["folder"]).path
+            for value, entry in self._current()["partitions"].items()
+            if partitions is None or value in partitions
+        ]
 
     def touched_by(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -224,12 +245,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the listed partitions, by default of all."""
-        current = self._current()
-        paths = [
-            self.history.folder.child(entry["folder"]).path
-            for value, entry in current["partitions"].items()
-            if partitions is None or value in partitions
-        ]
+        current, paths = self._current(), self._paths(partitions)
         schema = StructType.fromJson(current["schema"]).toNullable().toDDL() if "schema" in current else self.schema
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
 

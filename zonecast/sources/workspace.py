@@ -58,3 +58,9 @@ class Workspace:
     def scratch(cls, spark: SparkSession) -> Workspace:
         """An empty workspace in the shared checkpoint folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "workspace").path)
+
+    def superseded(self) -> list[str]:
+        """The folders that the frequently rewritten tables no longer read. No job removes them."""
+        tables = (self.trips, self.training_features, self.production_demand, self.demand, self.rescored)
+        histories = (self.metrics, self.alerts, self.retrain_events)
+        return [path for table in (*tables, *histories) for path in table.superseded()]
