@@ -9,10 +9,12 @@ import pytest
 
 from tests import by_hand
 from tests.rows import frame, snapshot
-from zonecast.operators.profile import PERCENTILES, numeric_profiles
+from zonecast.operators.profile import numeric_profiles
 from zonecast.queries.ingestion import table_report
 from zonecast.queries.training import approx_feature_profile
 
+PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
 
 @pytest.fixture(scope="module")
 def varied():

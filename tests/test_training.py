@@ -146,11 +146,19 @@ def test_new_zones_and_missing_inputs_still_get_sensible_predictions(served):
         assert all(55 < value < 100 for value in values(model.predict(altered), "predicted_demand"))
 
 
+def test_absurd_inputs_give_finite_predictions(served):
+    absurd = served.withColumns({name: served.zone_id * 2e307 for name in ("lag_1h", "lag_24h")})
+    model = fit_model(served.union(absurd.where("zone_id = 8")), served, config=BRIEF.model)
+    rows = absurd.union(absurd.withColumn("zone_id", -served.zone_id))
+    assert np.isfinite(values(model.predict(rows), "predicted_demand")).all()
+
+
 def test_training_stops_once_validation_stops_improving(served):
     config = replace(BRIEF.model, max_trees=8, max_depth=1)
-    contrary = served.withColumn("trip_count", 90 - served.trip_count)
-    assert fit_model(served, served, config=config).trees.getNumTrees == 8
-    assert fit_model(served, contrary, config=config).trees.getNumTrees == 1
+    warmth = 5 * (served.temperature_2m - 15)
+    fair_weather, contrary = (served.withColumn("trip_count", served.trip_count + sign * warmth) for sign in (1, -1))
+    assert fit_model(fair_weather, fair_weather, config=config).trees.getNumTrees == 8
+    assert fit_model(fair_weather, contrary, config=config).trees.getNumTrees == 1
 
 
 def test_training_needs_rows(served):

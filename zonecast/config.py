@@ -85,6 +85,14 @@ class ModelConfig:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class SnapshotConfig:
+    """How finely a snapshot describes each numeric feature of the training rows."""
+
+    percentiles: tuple[float, ...] = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
+    histogram_bins: int = 20
+
+
 @dataclass(frozen=True)
 class MonitorConfig:
     """Windows and thresholds of the hourly checks. A check breaches strictly above its threshold."""
@@ -161,6 +169,7 @@ class Settings:
     features: FeatureConfig = field(default_factory=FeatureConfig)
     split: SplitConfig = field(default_factory=SplitConfig)
     model: ModelConfig = field(default_factory=ModelConfig)
+    snapshot: SnapshotConfig = field(default_factory=SnapshotConfig)
     monitor: MonitorConfig = field(default_factory=MonitorConfig)
     retrain: RetrainConfig = field(default_factory=RetrainConfig)
 

@@ -20,9 +20,14 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def finite_sql(expression: str) -> str:
+    """SQL for an expression's value, with NaN and infinite values turned into null."""
+    return f"if(abs(double({expression})) < double('Infinity'), {expression}, null)"
+
+
 def finite(name: str) -> Column:
     """The column with NaN and infinite values turned into null."""
-    return F.expr(f"if(abs(double(`{name}`)) < double('Infinity'), `{name}`, null)")
+    return F.expr(finite_sql(f"`{name}`"))
 
 
 def exceeds(value: Column | str, threshold: Column | float) -> Column:

@@ -8,12 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from zonecast.config import DEFAULTS
 from zonecast.errors import DataError
 from zonecast.functions.numeric import finite, is_finite, kl_term, psi_term
 from zonecast.functions.slots import by_slot, melt, with_position
 
-HISTOGRAM_BINS = 20
-
 
 def equal_width_edges(low: Column, high: Column, bins: int) -> Column:
     """Edges of ``bins`` equal bins from ``low`` to ``high``; a single point is widened by a half each way."""
@@ -126,7 +125,9 @@ class Histograms:
         )
 
 
-def fit_histograms(rows: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_BINS) -> Histograms:
+def fit_histograms(
+    rows: DataFrame, features: Sequence[str], bins: int = DEFAULTS.snapshot.histogram_bins
+) -> Histograms:
     """Equal-width histograms over the finite values of those features that have any, in two scans."""
     ranges = melt(rows, [], [finite(name) for name in features]).dropna().groupBy("slot")
     edges = dict(ranges.agg(equal_width_edges(F.min("value"), F.max("value"), bins)).collect())

@@ -1,32 +1,50 @@
-"""The demand model: Spark ML boosted regression trees over the zone and the numeric inputs."""
+"""The demand model: Spark ML boosted regression trees over the zone and the numeric inputs.
+
+Every tree costs several passes over the training rows. Boosting therefore starts from each row's
+expected demand rather than from a constant, and reaches with a few trees what would take hundreds.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, TARGET, ZONE, FeatureConfig, ModelConfig
 from zonecast.errors import DataError
-from zonecast.functions.numeric import finite
+from zonecast.functions.numeric import finite, finite_sql
 from zonecast.session import concurrently, materialize, task_count
 
 # Training makes many short passes, so small sets use few tasks and large ones keep tasks in memory.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 2_000_000
+# However odd a row's history, its level is scaled by no more than this.
+MAX_GROWTH = 10
+
+ZONE_LEVELS = "zone_id bigint, hour_of_day int, is_weekend int, level double, usual_history double"
+_LEVEL_KEY = [ZONE, "hour_of_day", "is_weekend"]
+
+
+def _with_recent_demand(rows: DataFrame, history_inputs: Sequence[str]) -> DataFrame:
+    """Add ``_recent``, the mean of a row's finite lags and rolling means; null if it has none."""
+    total = " + ".join(f"zeroifnull({finite_sql(name)})" for name in history_inputs)
+    count = " + ".join(f"int({finite_sql(name)} IS NOT NULL)" for name in history_inputs)
+    return rows.withColumn("_recent", F.expr(f"try_divide({total}, {count})")).withColumn("_recent", finite("_recent"))
 
 
 @dataclass(frozen=True)
 class InputEncoder:
     """Turns named inputs into the vector that the trees were trained on.
 
-    The zone is a category. A regression tree splits a category best by ordering its values by mean
-    target, so each zone is represented by its mean training demand. That keeps the zones in a table
-    rather than in the trees, whose size would otherwise grow with their number. An unseen zone gets
-    its own recent demand instead.
+    The zone is a category, which a regression tree splits best when its values are ordered by their
+    targets. So a zone is represented by its *expected demand*: its mean training demand at that hour of
+    a working day or of a weekend, scaled by how the row's history compares with the usual one. A zone
+    that training did not see gets its recent demand. This keeps the zones in a table rather than in
+    the trees, whose size would otherwise grow with their number.
 
     Spark's trees cannot take missing values. A missing lag or rolling mean is replaced by the mean
     of the row's other ones, and any other input by its training mean.
@@ -38,19 +56,19 @@ class InputEncoder:
     zone_levels: DataFrame
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``_features``."""
-        known = {name: f"_known_{name}" for name in self.inputs}
-        values = rows.join(self.zone_levels.withColumnRenamed("level", known[ZONE]), ZONE, "left").withColumns(
-            {known[name]: finite(name).cast("double") for name in self.inputs if name != ZONE}
+        """Add the vector ``_features`` and the expected demand ``_expected``."""
+        mean = {name: f"{value!r}D" for name, value in self.training_means.items()}
+        growth = f"least(greatest(ifnull(try_divide(_recent + 1, usual_history + 1), 1), 0), {MAX_GROWTH})"
+        known = (
+            _with_recent_demand(rows.join(self.zone_levels, _LEVEL_KEY, "left"), self.history_inputs)
+            .withColumn("_recent", F.expr(f"coalesce(_recent, usual_history, {mean[TARGET]})"))
+            .withColumn("_expected", F.expr(f"coalesce(level * {growth}, _recent)"))
         )
-        total = " + ".join(f"zeroifnull({known[name]})" for name in self.history_inputs)
-        count = " + ".join(f"int({known[name]} IS NOT NULL)" for name in self.history_inputs)
-        mean = {name: f"double('{value}')" for name, value in self.training_means.items()}
-        typical = F.expr(f"coalesce(try_divide({total}, {count}), {known[ZONE]}, {mean[TARGET]})")
-        stand_ins = {**mean, **dict.fromkeys((ZONE, *self.history_inputs), "_typical")}
-        filled = ", ".join(f"coalesce({column}, {stand_ins[name]})" for name, column in known.items())
-        vector = array_to_vector(F.expr(f"array({filled})"))
-        return values.withColumn("_typical", typical).select(*rows.columns, vector.alias("_features"))
+        stand_ins = {**mean, **dict.fromkeys(self.history_inputs, "_recent")}
+        values = ", ".join(
+            "_expected" if name == ZONE else f"coalesce({finite_sql(name)}, {stand_ins[name]})" for name in self.inputs
+        )
+        return known.select(*rows.columns, "_expected", array_to_vector(F.expr(f"array({values})")).alias("_features"))
 
 
 @dataclass(frozen=True)
@@ -63,8 +81,13 @@ class DemandModel:
 
     def predict(self, rows: DataFrame, name: str = "predicted_demand") -> DataFrame:
         """Add the prediction for each row as ``name``, replacing a column of that name."""
-        predicted = self.trees.transform(self.encoder.encode(rows))
-        return predicted.withColumn(name, F.col("_prediction")).drop("_features", "_prediction")
+        boosted = self.trees.transform(self.encoder.encode(rows))
+        return boosted.withColumn(name, F.expr("_expected + _correction")).drop("_features", "_expected", "_correction")
+
+
+def _mean(name: str) -> Column:
+    """Single precision hides the last digits of a mean, which depend on the order of summation."""
+    return F.expr(finite_sql(f"double(float(avg({finite_sql(name)})))"))
 
 
 def training_tasks(spark: SparkSession, n_rows: int) -> int:
@@ -84,11 +107,11 @@ def fit_model(
     there, so a task that is lost and run again sees them in the same order.
     """
     spark, numeric = train.sparkSession, (*features.numeric_inputs, TARGET)
-    # Single precision hides the last digits of a mean, which depend on the order of summation.
+    by_level = _with_recent_demand(train, features.history_columns).groupBy(_LEVEL_KEY)
     (n_train, *means), zone_levels, lacks_validation = concurrently(
         spark,
-        train.agg(F.count("*"), *(F.avg(finite(name)).cast("float") for name in numeric)).first,
-        lambda: materialize(train.groupBy(ZONE).agg(F.avg(TARGET).cast("float").cast("double").alias("level"))),
+        train.agg(F.count("*"), *map(_mean, numeric)).first,
+        lambda: materialize(by_level.agg(_mean(TARGET).alias("level"), _mean("_recent").alias("usual_history"))),
         validation.isEmpty,
     )
     if not n_train:
@@ -101,7 +124,7 @@ def fit_model(
     rows = train.selectExpr(*columns, "false AS _validation").union(stopping.selectExpr(*columns, "true"))
     examples = (
         encoder.encode(rows.selectExpr("*", "xxhash64(*) AS _order"))
-        .select("_features", F.col(TARGET).cast("double"), "_validation", "_order")
+        .selectExpr("_features", f"{TARGET} - _expected AS _residual", "_validation", "_order")
         .repartition(training_tasks(spark, n_train))
         .sortWithinPartitions("_order")
         .drop("_order")
@@ -109,8 +132,8 @@ def fit_model(
     )
     learner = GBTRegressor(
         featuresCol="_features",
-        labelCol=TARGET,
-        predictionCol="_prediction",
+        labelCol="_residual",
+        predictionCol="_correction",
         validationIndicatorCol="_validation",
         lossType="squared",
         maxIter=config.max_trees,

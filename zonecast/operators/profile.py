@@ -10,15 +10,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonecast.config import TARGET, ZONE
+from zonecast.config import DEFAULTS, TARGET, ZONE, SnapshotConfig
 from zonecast.functions.clock import month_start
 from zonecast.functions.numeric import finite
 from zonecast.functions.slots import by_slot, melt, with_position
-from zonecast.operators.histograms import HISTOGRAM_BINS, Histogram, Histograms, equal_width_edges
+from zonecast.operators.histograms import Histogram, Histograms, equal_width_edges
 from zonecast.operators.ordering import range_blocks, sum_before
 from zonecast.session import checkpoint, local_frame
 
-PERCENTILES = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
 NULL_CATEGORY = "__null__"
 PROFILE_COLUMNS = (
     "feature",
@@ -37,15 +36,13 @@ PROFILE_COLUMNS = (
 )
 
 
-def numeric_profiles(
-    rows: DataFrame, features: Sequence[str], percentiles: Sequence[float] = PERCENTILES, bins: int = HISTOGRAM_BINS
-) -> DataFrame:
+def numeric_profiles(rows: DataFrame, features: Sequence[str], config: SnapshotConfig = DEFAULTS.snapshot) -> DataFrame:
     """Per feature: counts, moments, exact percentiles and an equal-width histogram of the finite values.
 
     One scan reduces all features to distinct values with their counts. Those are ranked in sorted
     blocks, so the percentiles are exact although no task holds all the values of a feature.
     """
-    value, n = F.col("value"), F.col("n")
+    value, n, bins = F.col("value"), F.col("n"), config.histogram_bins
     every_slot = rows.sparkSession.range(0, len(features), 1, 1).selectExpr("int(id)", "null", "0")
     counted = melt(rows, [], [finite(name) for name in features]).groupBy("slot", "value").agg(F.count("*").alias("n"))
     values = range_blocks(counted.union(every_slot), "slot", "value")
@@ -74,7 +71,7 @@ def numeric_profiles(
             F.sqrt(F.try_divide(squared_deviation, F.sum(known) - 1)).alias("std_value"),
             low.alias("min_value"),
             high.alias("max_value"),
-            F.when(low.isNotNull(), F.array(*map(_percentile, percentiles))).alias("percentiles"),
+            F.when(low.isNotNull(), F.array(*map(_percentile, config.percentiles))).alias("percentiles"),
             F.when(low.isNotNull(), equal_width_edges(low, high, bins)).alias("bin_edges"),
             F.when(low.isNotNull(), F.array(*bin_counts)).alias("bin_counts"),
         )
@@ -141,7 +138,13 @@ def null_shares(rows: DataFrame, by: Sequence[Column | str], columns: Sequence[s
     return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), *shares)
 
 
-def approximate_profiles(rows: DataFrame, by: str, features: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def approximate_profiles(
+    rows: DataFrame,
+    by: str,
+    features: Sequence[str],
+    percentiles: Sequence[float] = DEFAULTS.snapshot.percentiles,
+    rank_error: float = 0.001,
+) -> DataFrame:
     """Per group and feature, exact count, mean and range with percentiles from mergeable sketches.
 
     An estimate's rank is off by at most the fraction ``rank_error`` of the values.
@@ -154,7 +157,7 @@ def approximate_profiles(rows: DataFrame, by: str, features: Sequence[str], rank
             F.avg(name).alias("mean_value"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
-            F.percentile_approx(name, list(PERCENTILES), accuracy).alias("percentiles"),
+            F.percentile_approx(name, list(percentiles), accuracy).alias("percentiles"),
         )
         for name in features
     ]

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.config import DEFAULTS, FIRST_SNAPSHOT_TAG, TARGET, FeatureConfig, Settings
+from zonecast.config import DEFAULTS, FIRST_SNAPSHOT_TAG, TARGET, Settings
 from zonecast.functions.clock import instant
 from zonecast.operators.model import fit_model
 from zonecast.operators.profile import Snapshot, numeric_profiles, with_zone_profile, zone_coverage
@@ -59,7 +59,7 @@ def freeze_snapshot(
     workspace: Workspace,
     train: DataFrame,
     tag: str = FIRST_SNAPSHOT_TAG,
-    config: FeatureConfig = DEFAULTS.features,
+    settings: Settings = DEFAULTS,
     frozen_at: datetime | None = None,
     batch: str = "",
 ) -> Snapshot:
@@ -69,7 +69,7 @@ def freeze_snapshot(
     """
     numeric, (zones, metadata) = concurrently(
         workspace.spark,
-        partial(numeric_profiles, train, [*config.numeric_inputs, TARGET]),
+        partial(numeric_profiles, train, [*settings.features.numeric_inputs, TARGET], settings.snapshot),
         partial(zone_coverage, train),
     )
     profiles = with_zone_profile(numeric, metadata["n_rows"], metadata["n_zones"])
@@ -106,8 +106,8 @@ def build_offline(
 
 def _train_and_freeze(workspace: Workspace, split_id: str, settings: Settings) -> None:
     """The two stages that read the split features, side by side, as far as they are not yet published."""
-    model_id = fingerprint(split_id, settings.model)
-    version, is_frozen = workspace.registry.version_of(model_id), workspace.snapshots.pointer.has(split_id)
+    model_id, snapshot_id = fingerprint(split_id, settings.model), fingerprint(split_id, settings.snapshot)
+    version, is_frozen = workspace.registry.version_of(model_id), workspace.snapshots.pointer.has(snapshot_id)
     if version and version not in workspace.registry.roles():
         workspace.registry.make_champion(version)
     if version and is_frozen:
@@ -117,7 +117,7 @@ def _train_and_freeze(workspace: Workspace, split_id: str, settings: Settings) -
         stages.append(partial(train_champion, workspace, split, settings, model_id))
     if not is_frozen:
         train = rows_of(split, TRAIN)
-        stages.append(partial(freeze_snapshot, workspace, train, config=settings.features, batch=split_id))
+        stages.append(partial(freeze_snapshot, workspace, train, settings=settings, batch=snapshot_id))
     concurrently(workspace.spark, *stages)
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonecast.config import WEATHER_FEATURES, ZONE
+from zonecast.config import DEFAULTS, WEATHER_FEATURES, ZONE
 from zonecast.functions.clock import instant
-from zonecast.operators.profile import PERCENTILES
 from zonecast.operators.trips import REQUIRED_TRIP_COLUMNS
 from zonecast.sources.schemas import TRIP_RECORDS
 from zonecast.sources.tables import require_columns
@@ -78,7 +77,8 @@ def read_snapshot_json(spark: SparkSession, path: str, tag: str, frozen_at: date
     """``reference_profiles`` and ``reference_zones`` from a snapshot that was kept as a JSON document."""
     document = spark.read.schema(_SNAPSHOT_DOCUMENT).json(path, multiLine=True, mode="FAILFAST")
     features = document.select(F.lit(tag).alias("snapshot_tag"), F.explode("features").alias("feature", "profile"))
-    percentiles = F.array(*(F.col("profile.percentiles")[f"{100 * share:.0f}"] for share in PERCENTILES))
+    keys = (f"{100 * share:.0f}" for share in DEFAULTS.snapshot.percentiles)
+    percentiles = F.array(*(F.col("profile.percentiles")[key] for key in keys))
     profiles = features.select(
         "snapshot_tag",
         "feature",

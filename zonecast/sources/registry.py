@@ -10,7 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel
 
 from zonecast.config import ModelConfig
 from zonecast.errors import NotStoredError
-from zonecast.operators.model import DemandModel, InputEncoder
+from zonecast.operators.model import ZONE_LEVELS, DemandModel, InputEncoder
 from zonecast.operators.promotions import CHAMPION, PREVIOUS_CHAMPION
 from zonecast.session import concurrently
 from zonecast.sources.files import Folder
@@ -100,7 +100,7 @@ class ModelRegistry:
             tuple(description["inputs"]),
             tuple(description["history_inputs"]),
             description["training_means"],
-            self.spark.read.schema("zone_id bigint, level double").parquet(folder.child("zone_levels").path),
+            self.spark.read.schema(ZONE_LEVELS).parquet(folder.child("zone_levels").path),
         )
         trees = GBTRegressionModel.load(folder.child("trees").path)
         return DemandModel(encoder, trees, ModelConfig(**description["parameters"]))
