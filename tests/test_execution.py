@@ -26,21 +26,21 @@ def test_per_zone_checks_need_no_join_and_read_no_model_input(spark, sample_dir)
     assert len(re.findall(r"\bExchange hashpartitioning", plan)) == 2
 
 
-def test_a_hot_zone_hour_is_split_when_predictions_meet_their_actuals(spark):
-    """The sizes at which Spark calls a partition skewed are scaled down to those of the test."""
+@pytest.mark.parametrize("predicted", ["sqrt(id)", "1D"], ids=["distinct rows", "copies"])
+def test_a_hot_zone_hour_is_split_when_predictions_meet_their_actuals(spark, predicted):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 32)
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     hour, n_rows = "TIMESTAMP_NTZ '2024-07-01'", 600_000
-    posts = session.range(2000).selectExpr("id post_id", "id zone_id", f"{hour} ts", "1D trip_count", "1 is_actual")
-    log = session.range(0, n_rows, 1, 8).selectExpr(
-        "if(id % 3 = 0, 0, id % 2000) zone_id", f"{hour} target_ts", "sqrt(id) predicted_demand"
+    posts = session.range(2000).selectExpr("id post_id", "id zone_id", f"{hour} ts", "id*2D trip_count", "1 is_actual")
+    log = session.range(0, n_rows, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id % 2000) zone_id", f"{hour} target_ts", f"{predicted} predicted_demand"
     )
-    pairs = pair_up(log, current_actuals(posts))
-    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("predicted_demand")).collect()
-    assert sum(task.n for task in tasks) == n_rows
-    assert max(task.n for task in tasks) < n_rows / 3
+    is_matched = F.col("trip_count") == F.col("zone_id") * 2
+    per_task = pair_up(log, current_actuals(posts)).groupBy(F.spark_partition_id()).agg(F.count_if(is_matched))
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < n_rows / 6
 
 
 def test_lineage_is_cut_inside_the_shared_folder(spark):

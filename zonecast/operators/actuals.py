@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import Period, floor_hour, hour_number
 from zonecast.functions.numeric import finite, is_finite
+from zonecast.operators.lookup import look_up
 
 LOGGED_PREFIX = "feat_"
 
@@ -57,13 +58,13 @@ def predictions_by_hour(predictions: DataFrame) -> DataFrame:
 def look_up_zone_hours(rows: DataFrame, zone_hours: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``zone_id`` and ``hour_ts``.
 
-    That table grows with the data yet compresses so well that Spark would take it for small, hence
-    the hint against broadcasting. The join uses the hour's number rather than the timestamp that the
-    steps around it group by: with shuffles of its own, adaptive execution can split a hot zone-hour.
+    A hot zone is spread over its hours, and a hot zone-hour is salted. The join uses the hour's number
+    rather than the timestamp that the steps around it group by: with shuffles of its own, adaptive
+    execution can split whatever skew is left.
     """
     number = hour_number("hour_ts")
-    lookup = zone_hours.withColumn("_hour", number).drop("hour_ts").hint("shuffle_hash")
-    return rows.withColumn("_hour", number).join(lookup, ["zone_id", "_hour"], how).drop("_hour")
+    table = zone_hours.withColumn("_hour", number).drop("hour_ts")
+    return look_up(rows.withColumn("_hour", number), table, ["zone_id", "_hour"], how).drop("_hour")
 
 
 def attach_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:

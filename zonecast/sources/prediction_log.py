@@ -29,6 +29,11 @@ class PredictionLog:
         self.folder = folder
         self.history = History(folder)
 
+    def create(self) -> PredictionLog:
+        """Begin an empty log if there is none, so that it can be read before anything is appended."""
+        self.folder.create()
+        return self
+
     def append(self, predictions: DataFrame, batch: str = "", attempts: int = 3, repeat: bool = False) -> None:
         """Add the rows exactly once, however often the write fails or the named batch is sent again.
 

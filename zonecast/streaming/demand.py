@@ -56,7 +56,7 @@ def start_actuals_stream(workspace: Workspace, posts: DataFrame, interval: str |
 def start_prediction_stream(workspace: Workspace, scored: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append a stream of scored rows to the workspace's prediction log, each exactly once."""
     checkpoints = workspace.root.child("streams/predictions/checkpoint")
-    return start_stream(scored, checkpoints, workspace.predictions.append, interval)
+    return start_stream(scored, checkpoints, workspace.predictions.create().append, interval)
 
 
 class PairStream:
