@@ -106,7 +106,7 @@ def evaluate(
     config: MonitorConfig = DEFAULTS.monitor,
     carried_streaks: DataFrame | None = None,
 ) -> Evaluation:
-    """Judge every evaluation hour of the period.
+    """Run every check for each evaluation hour of the period.
 
     ``pairs`` must reach back by the longest window and should be materialized: the checks run side by
     side, each scanning only its own columns and reducing them to a few numbers per hour.

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from zonecast.errors import NotStoredError
 from zonecast.functions.clock import Period, time_of
 from zonecast.functions.numeric import constant
-from zonecast.session import local_frame
+from zonecast.session import local_frame, scratch_folder
 from zonecast.sources.files import Folder
 
 ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -281,6 +281,14 @@ class DatedTable(PartitionedTable):
         super().__init__(folder, schema, time)
         self._grain = grain
 
+    @classmethod
+    def scratch(cls, rows: DataFrame, time: str, period: Period) -> DatedTable:
+        """The rows of a period as a table in the shared checkpoint folder, for jobs that go through it in parts."""
+        table = cls(scratch_folder(rows.sparkSession, "months"), rows.schema.toNullable().toDDL(), time)
+        months = {table._partition_of(time_of(hour)) for hour in period.every(1).hours}
+        table.replace_partitions(rows.where(period.holds(time)), months)
+        return table
+
     @cached_property
     def _length(self) -> int:
         return max(map(len, self.partitions()), default=len("yyyy-MM-dd" if self._grain == "day" else "yyyy-MM"))
@@ -296,7 +304,3 @@ class DatedTable(PartitionedTable):
         first, last = self._partition_of(period.start), self._partition_of(period.end - timedelta.resolution)
         overlapping = [value for value in self.partitions() if first <= value <= last]
         return self.read(overlapping).where(period.holds(self.column))
-
-    def replace_period(self, rows: DataFrame, period: Period) -> None:
-        """Let ``rows`` take the place of all partitions that overlap the period."""
-        self.replace_partitions(rows, {self._partition_of(time_of(hour)) for hour in period.every(1).hours})
