@@ -144,7 +144,8 @@ def _predictions(dice: _Dice) -> list[tuple]:
         inputs = [dice.spoiled(number, chance) for number in (*history, dice.randint(-9, 40), 0.0, dice.random())]
         logged_at = time + dice.choices((1, 2, 5000), (90, 8, 2))[0] * timedelta(minutes=1)
         version = "1" if time.month < 10 else dice.choice(("2", "2 ", ""))
-        return (zone, dice.off_the_hour(time), value, "demo", version, logged_at, zone, *calendar, *inputs)
+        logged_zone = 404 if time.hour == 5 else zone
+        return (zone, dice.off_the_hour(time), value, "demo", version, logged_at, logged_zone, *calendar, *inputs)
 
     rows = [
         prediction(zone, time, dice.spoiled(dice.gauss(_demand(zone, time.replace(month=7)), 1), 0.01, nullable=False))

@@ -97,9 +97,9 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_frequencies(read_table(spark, data_dir, "trip_records"), _TRIP_CATEGORIES)
 
 
-def _sql_frequencies(table: str, features: Sequence[str], prefix: str = "") -> str:
+def _sql_frequencies(table: str, features: Sequence[str]) -> str:
     counts = (
-        f"SELECT '{name}' AS feature, {prefix}{name} AS value, count(*) AS n_rows FROM {table} GROUP BY 2"
+        f"SELECT '{name}' AS feature, {name} AS value, count(*) AS n_rows FROM {table} GROUP BY 2"
         for name in features
     )
     return f"""
@@ -117,7 +117,8 @@ def logged_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_frequencies(inputs.logged_inputs(spark, data_dir), _LOGGED_CATEGORIES)
 
 
-LOGGED_CATEGORY_PROFILE_SQL = _sql_frequencies("prediction_log", _LOGGED_CATEGORIES, "feat_")
+_LOGGED = "(SELECT zone_id, feat_hour_of_day AS hour_of_day, feat_day_of_week AS day_of_week FROM prediction_log)"
+LOGGED_CATEGORY_PROFILE_SQL = _sql_frequencies(_LOGGED, _LOGGED_CATEGORIES)
 
 
 def table_report(spark: SparkSession, data_dir: str) -> DataFrame:
