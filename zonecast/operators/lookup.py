@@ -1,40 +1,50 @@
-"""Joining many rows to a large table that has one row per key, when a few keys may hold much of the data."""
+"""Joining many rows to a large table that has one row per key, when some keys may hold much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.numeric import constant
-from zonecast.session import task_count
+from zonecast.session import local_frame, task_count
 
-# A key with about this many rows is hot. Beyond the hottest few, none can hold a large share.
-HOT_KEY_ROWS, MAX_HOT_KEYS = 50_000, 32
-_PROBED_SHARE = 0.001
+# A key is hot from this many rows and this share of all rows on. The share bounds the hot keys at 100,000.
+HOT_KEY_ROWS, HOT_KEY_SHARE = 50_000, 1e-5
+_PROBED_ROWS_PER_HOT_KEY = 50
 
+HotKeys = Sequence[tuple]
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], min_rows: float = HOT_KEY_ROWS) -> HotKeys:
+    """Every hot key of a table that has the number of rows per key in ``count``."""
+    large = counts.where(F.col("count") >= min_rows)
+    return large.where(F.col("count") >= large.agg(F.sum("count")).scalar() * HOT_KEY_SHARE).select(*keys).collect()
+
+
+def probed_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
     """A guess from a sample of the key columns. It affects only how the work is spread, never the result."""
-    counts = rows.select(*keys).sample(_PROBED_SHARE, seed=0).groupBy(*keys).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _PROBED_SHARE)
-    return hot.orderBy(F.desc("count")).drop("count").take(MAX_HOT_KEYS)
+    share = min(1.0, _PROBED_ROWS_PER_HOT_KEY / min_rows)
+    return counted_hot_keys(rows.select(*keys).sample(share, seed=0).groupBy(*keys).count(), keys, min_rows * share)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on whole-number ``keys``, which are unique in ``table``.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner or left join on ``keys``, which are unique in ``table``.
 
-    Adaptive execution finds skew by compressed size and so overlooks copies of one row. Hot keys are
-    therefore salted with the number of the task that read them, which is the same if that task is run
-    again. The table may likewise compress so well that it looks small, hence the hint against broadcasting.
+    Adaptive execution finds skew by compressed size and so overlooks copies of one row. The ``hot``
+    keys, which are probed for unless the caller knows them, are therefore salted with the number of
+    the task that read them, which is the same if that task is run again. The table may likewise
+    compress so well that it looks small, hence the hint for a merge join, which can spill.
     """
-    hot = [key.asDict() for key in _hot_keys(rows, keys)]
+    spark, keys = rows.sparkSession, list(keys)
+    hot = probed_hot_keys(rows, keys) if hot is None else hot
     if hot:
-        salts = task_count(rows.sparkSession)
-        key_type = rows.select(*keys).schema.simpleString()
-        is_hot = F.array_contains(constant(hot, f"array<{key_type}>"), F.struct(*keys))
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-        keys = [*keys, "_salt"]
-    return rows.join(table.hint("shuffle_hash"), list(keys), how).drop("_salt")
+        salts = local_frame(spark, hot, rows.select(*keys).schema.toDDL())
+        salts = F.broadcast(salts.withColumn("_salt", F.lit(task_count(spark))))
+        n_salts = F.coalesce("_salt", F.lit(1))
+        rows = rows.join(salts, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+        table = table.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        keys.append("_salt")
+    return rows.join(table.hint("merge"), keys, how).drop("_salt")

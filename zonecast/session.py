@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +21,8 @@ from zonecast.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_applications_with_package: set[str] = set()
+
 
 def build_session(app_name: str = "zonecast", local_cores: int | None = None, **settings: str) -> SparkSession:
     """A session on the cluster that launched the program, or on ``local_cores`` cores of this machine."""
@@ -70,6 +75,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, also on executors where it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context.applicationId in _applications_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    folder, name = scratch_folder(spark, "code"), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(folder.child(name).path)
+    _applications_with_package.add(context.applicationId)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work far exceeds its input, which adaptive execution would merge."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)

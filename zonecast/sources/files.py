@@ -78,11 +78,15 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Add a UTF-8 file that readers see whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a file that readers see whole or not at all."""
         draft = self.child(f".{name}.draft")
         stream = self._system.create(draft._location)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self.child(name))
