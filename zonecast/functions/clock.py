@@ -97,6 +97,11 @@ class Period:
         end = time_of(number_of(as_of) + 1)
         return cls(end - hours * HOUR, end)
 
+    @classmethod
+    def of_hours(cls, first: int, last: int) -> Period:
+        """The hours with the numbers ``first`` to ``last``, both included."""
+        return cls(time_of(first), time_of(last + 1))
+
     @property
     def hours(self) -> range:
         """Numbers of the evaluated hours."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from typing import Any
 
@@ -45,6 +45,13 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among(number: Column, numbers: Collection[int]) -> Column:
+    """Whether a whole number is one of ``numbers``, which lie close together, such as hours. Takes one lookup."""
+    listed, first = set(numbers), min(numbers, default=0)
+    flags = constant([value in listed for value in range(first, max(numbers, default=0) + 1)], "array<boolean>")
+    return F.coalesce(F.get(flags, (number - first).try_cast("int")), F.lit(False))
+
+
 def psi_term(current: Column, reference: Column) -> Column:
     """One bucket's part of the population stability index."""
     current, reference = F.greatest(current, F.lit(MIN_SHARE)), F.greatest(reference, F.lit(MIN_SHARE))

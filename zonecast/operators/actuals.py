@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import Period, floor_hour, hour_number
 from zonecast.functions.numeric import finite, is_finite
-from zonecast.operators.lookup import look_up
+from zonecast.operators.lookup import HotKeys, look_up, probed_hot_keys
 
 LOGGED_PREFIX = "feat_"
 
@@ -55,7 +55,14 @@ def predictions_by_hour(predictions: DataFrame) -> DataFrame:
     return plain_input_names(predictions.withColumns({**inputs, **keys}))
 
 
-def look_up_zone_hours(rows: DataFrame, zone_hours: DataFrame, how: str = "inner") -> DataFrame:
+def hot_zone_hours(rows: DataFrame) -> HotKeys:
+    """The hot keys of rows that a job looks up more than once, so that it need not probe them each time."""
+    return probed_hot_keys(rows.withColumn("_hour", hour_number("hour_ts")), ["zone_id", "_hour"])
+
+
+def look_up_zone_hours(
+    rows: DataFrame, zone_hours: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows`` to a table with one row per ``zone_id`` and ``hour_ts``.
 
     A hot zone is spread over its hours, and a hot zone-hour is salted. The join uses the hour's number
@@ -64,7 +71,7 @@ def look_up_zone_hours(rows: DataFrame, zone_hours: DataFrame, how: str = "inner
     """
     number = hour_number("hour_ts")
     table = zone_hours.withColumn("_hour", number).drop("hour_ts")
-    return look_up(rows.withColumn("_hour", number), table, ["zone_id", "_hour"], how).drop("_hour")
+    return look_up(rows.withColumn("_hour", number), table, ["zone_id", "_hour"], how, hot).drop("_hour")
 
 
 def attach_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:

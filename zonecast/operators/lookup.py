@@ -11,6 +11,7 @@ from zonecast.session import local_frame, task_count
 
 # A key is hot from this many rows and this share of all rows on. The share bounds the hot keys at 100,000.
 HOT_KEY_ROWS, HOT_KEY_SHARE = 50_000, 1e-5
+MAX_BROADCAST_ROWS = 500_000
 _PROBED_ROWS_PER_HOT_KEY = 50
 
 HotKeys = Sequence[tuple]
@@ -48,3 +49,10 @@ def look_up(
         table = table.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys.append("_salt")
     return rows.join(table.hint("merge"), keys, how).drop("_salt")
+
+
+def look_up_counted(rows: DataFrame, table: DataFrame, n_table_rows: int, keys: Sequence[str]) -> DataFrame:
+    """A left join to a narrow table of known length: broadcast up to ``MAX_BROADCAST_ROWS``, salted beyond."""
+    if n_table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return look_up(rows, table, keys, "left")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULTS, WEATHER_FEATURES, FeatureConfig
 from zonecast.functions.clock import Period, floor_hour, hour_number, hour_start, instant
 from zonecast.functions.numeric import is_finite
-from zonecast.operators.actuals import look_up_zone_hours, predictions_by_hour
+from zonecast.operators.actuals import hot_zone_hours, look_up_zone_hours, predictions_by_hour
 from zonecast.operators.features import with_calendar
+from zonecast.operators.lookup import HotKeys
 from zonecast.operators.timeline import fill_following_hours, zone_timeline
 from zonecast.session import materialize, task_count
 
@@ -67,8 +68,17 @@ def scorable_history(requests: DataFrame, actuals: DataFrame, config: FeatureCon
     return materialize(history_features(actuals.join(F.broadcast(needed), "hour_ts", "left_semi"), config))
 
 
+def hot_requested_hours(requests: DataFrame) -> HotKeys:
+    """The zone-hours that very many requests list."""
+    return hot_zone_hours(_by_hour(requests).withColumn("zone_id", F.explode("zone_ids")))
+
+
 def request_features(
-    requests: DataFrame, scorable: DataFrame, weather: DataFrame, config: FeatureConfig = DEFAULTS.features
+    requests: DataFrame,
+    scorable: DataFrame,
+    weather: DataFrame,
+    config: FeatureConfig = DEFAULTS.features,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """All model inputs per request and distinct zone that has full history and a weather hour.
 
@@ -85,16 +95,19 @@ def request_features(
         .join(scorable.withColumn("salt", F.pmod(F.hash("zone_id"), salts)), ["hour_ts", "salt"])
         .drop("zone_ids", "salt")
     )
-    rows = look_up_zone_hours(listed, scorable).unionByName(everywhere)
+    rows = look_up_zone_hours(listed, scorable, hot=hot).unionByName(everywhere)
     return with_calendar(rows).select("request_id", "zone_id", "hour_ts", *config.numeric_inputs)
 
 
-def request_counts(requests: DataFrame, scorable: DataFrame, actuals: DataFrame, weather: DataFrame) -> DataFrame:
+def request_counts(
+    requests: DataFrame, scorable: DataFrame, actuals: DataFrame, weather: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Per request, its entries counted under the first that applies: no history, no weather, scored."""
     requests = _by_hour(requests)
     scorable = scorable.select("zone_id", "hour_ts")
     entries = requests.select("request_id", "hour_ts", F.explode("zone_ids").alias("zone_id"))
-    per_request = look_up_zone_hours(entries, scorable).groupBy("request_id").agg(F.count("*").alias("n_listed_ready"))
+    ready = look_up_zone_hours(entries, scorable, hot=hot)
+    per_request = ready.groupBy("request_id").agg(F.count("*").alias("n_listed_ready"))
     per_hour = scorable.groupBy("hour_ts").agg(F.count("*").alias("n_all_ready"))
     n_zones = actuals.agg(F.count_distinct("zone_id")).scalar()
 

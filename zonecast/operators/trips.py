@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import Period, floor_hour, hour_number, hour_start
 from zonecast.functions.numeric import any_of, constant, exceeds
+from zonecast.operators.lookup import look_up_counted
 from zonecast.operators.timeline import zone_timeline
 from zonecast.session import task_count
 
@@ -55,6 +56,11 @@ def zone_usage(zones: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def with_borough(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the ``borough`` of each row's zone, null if the zone is not listed."""
+    return look_up_counted(rows, zones.selectExpr("locationid AS zone_id", "borough"), zones.count(), ["zone_id"])
+
+
 def hourly_counts(trips: DataFrame) -> DataFrame:
     """Valid trips per ``zone_id`` and ``hour_ts``; hours without a trip have no row."""
     pickups = trips.where(is_valid_trip()).select(
@@ -63,15 +69,18 @@ def hourly_counts(trips: DataFrame) -> DataFrame:
     return pickups.groupBy("zone_id", "hour_ts").agg(F.count("*").alias("trip_count"))
 
 
-def tally_trips(trips: DataFrame, wanted: Column) -> DataFrame:
+def tally_trips(trips: DataFrame, wanted: Column, within: Period | None = None) -> DataFrame:
     """:func:`hourly_counts` of the ``wanted`` trips that also accounts for all others, in the same scan.
 
-    Those are counted in rows without a zone, one for each value of ``is_valid``.
+    Those are counted in rows without a zone, one for each value of ``is_valid``. If only the hours
+    ``within`` a period matter, a zone's other trips are counted together in the hour before it.
     """
-    counted = is_valid_trip() & wanted
+    counted, hour = is_valid_trip() & wanted, hour_number(PICKUP_TIME)
+    if within:
+        hour = F.when(within.holds(PICKUP_TIME), hour).otherwise(within.first - 1)
     keyed = trips.select(
         F.when(counted, F.col(PICKUP_ZONE).cast("long")).alias("zone_id"),
-        F.when(counted, hour_number(PICKUP_TIME)).alias("hour"),
+        F.when(counted, hour).alias("hour"),
         is_valid_trip().alias("is_valid"),
     )
     tally = keyed.groupBy("zone_id", "hour", "is_valid").agg(F.count("*").alias("trip_count"))
@@ -88,12 +97,13 @@ def in_months(time: str, months: Sequence[str]) -> Column:
     return any_of(Period.of_month(month).holds(time) for month in months)
 
 
-def dense_demand(counts: DataFrame, months: Sequence[str]) -> DataFrame:
+def dense_demand(counts: DataFrame, months: Sequence[str], within: Period | None = None) -> DataFrame:
     """A row for every hour of ``months`` and every zone of ``counts``, with 0 where nothing was counted.
 
     Each count is stretched over the empty hours that follow it, and a zone's first one also over
     those before it. Only the sparse counts are shuffled; the much larger grid appears inside the
     tasks. ``hour`` is the hour's number and ``month_first`` that of the first hour of its month.
+    The grid can be confined to the hours ``within`` a period.
     """
     bounds = sorted({(period.first, period.last) for period in map(Period.of_month, months)})
     calendar = constant(
@@ -108,7 +118,9 @@ def dense_demand(counts: DataFrame, months: Sequence[str]) -> DataFrame:
         F.when(F.lag("hour").over(zone_timeline()).isNotNull(), F.col("hour")).alias("since"),
         (F.lead("hour").over(zone_timeline()) - 1).alias("until"),
     )
-    first, last = F.greatest("since", "month_first"), F.least("until", "month_last")
+    span = within or Period.spanning(months)
+    first = F.greatest("since", "month_first", F.lit(span.first))
+    last = F.least("until", "month_last", F.lit(span.last))
     return (
         stretches.select("*", F.inline(calendar))
         .where(first <= last)

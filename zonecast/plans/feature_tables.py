@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, WEATHER_FEATURES, FeatureConfig
 from zonecast.errors import DataError
-from zonecast.functions.clock import Period
+from zonecast.functions.clock import Period, month_start, time_of
 from zonecast.operators.features import past_warm_up, with_calendar, with_history
 from zonecast.operators.profile import null_shares
 from zonecast.operators.trips import (
@@ -22,14 +22,14 @@ from zonecast.operators.trips import (
     with_zone_total,
 )
 from zonecast.operators.weather import WEATHER_SOURCES, hourly_weather, join_weather
-from zonecast.session import materialize
+from zonecast.session import local_frame, materialize
 from zonecast.sources.tables import require_columns
 from zonecast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def count_trips(trips: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
+def count_trips(trips: DataFrame, months: Sequence[str] | None = None, within: Period | None = None) -> DataFrame:
     """Valid trips per zone and hour, of all time or of ``months`` and from those months' files.
 
     The trips are scanned once. Reports how many cleaning drops, and fails if that is all of them.
@@ -38,7 +38,7 @@ def count_trips(trips: DataFrame, months: Sequence[str] | None = None) -> DataFr
     wanted = F.lit(True)
     if months is not None:
         trips, wanted = trips.where(F.col("file_month").isin(*months)), in_months(PICKUP_TIME, months)
-    tally = materialize(tally_trips(trips.select(*REQUIRED_TRIP_COLUMNS), wanted))
+    tally = materialize(tally_trips(trips.select(*REQUIRED_TRIP_COLUMNS), wanted, within))
     n_trips, n_valid = tally.selectExpr("sum(trip_count)", "sum(trip_count) FILTER (WHERE is_valid)").first()
     if not n_valid:
         raise DataError("no trip is left after cleaning")
@@ -46,16 +46,18 @@ def count_trips(trips: DataFrame, months: Sequence[str] | None = None) -> DataFr
     return tally.where("zone_id IS NOT NULL").drop("is_valid")
 
 
-def demand_grid(trips: DataFrame, months: Sequence[str], min_zone_total: int = 1) -> DataFrame:
+def demand_grid(
+    trips: DataFrame, months: Sequence[str], min_zone_total: int = 1, within: Period | None = None
+) -> DataFrame:
     """Dense hourly demand over ``months`` from those months' files, for zones with enough trips in all."""
-    counts = count_trips(trips, months)
+    counts = count_trips(trips, months, within)
     n_quiet = 0
     if min_zone_total > 1:
         counts, busy = with_zone_total(counts), F.col("zone_total") >= min_zone_total
         n_quiet = counts.where(~busy).select("zone_id").distinct().count()
         counts = counts.where(busy)
     log.info("dropped %d zones with fewer than %d trips", n_quiet, min_zone_total)
-    return dense_demand(counts, months)
+    return dense_demand(counts, months, within)
 
 
 def training_demand(trips: DataFrame, config: FeatureConfig = DEFAULTS.features) -> DataFrame:
@@ -64,13 +66,20 @@ def training_demand(trips: DataFrame, config: FeatureConfig = DEFAULTS.features)
     return with_history(grid, config, per_month=True).where(past_warm_up(config)).drop("hour", "month_first")
 
 
-def production_history(trips: DataFrame, config: FeatureConfig = DEFAULTS.features) -> DataFrame:
-    """Demand of the production months, an unbroken run, with lags and rolling means across month ends."""
+def production_history(
+    trips: DataFrame, config: FeatureConfig = DEFAULTS.features, period: Period | None = None
+) -> DataFrame:
+    """Demand of the production months, an unbroken run, with lags and rolling means across month ends.
+
+    For a ``period``, only its hours and those that its features look back to are counted and laid out.
+    """
     months = set(config.production_months)
     if sum(len(Period.of_month(month).hours) for month in months) != len(Period.spanning(months).hours):
         raise ValueError("lags can cross month ends only if the production months follow one another")
-    grid = demand_grid(trips, config.production_months, config.min_zone_total)
-    return with_history(grid, config).drop("hour", "month_first")
+    period = period or Period.spanning(months)
+    needed = period.with_lookback(max(config.lags + config.rolling_spans))
+    grid = demand_grid(trips, config.production_months, config.min_zone_total, needed)
+    return with_history(grid, config).where(period.holds("hour_ts")).drop("hour", "month_first")
 
 
 def _report_table(name: str, table: DataFrame) -> int:
@@ -101,6 +110,21 @@ def write_training_features(
     return table
 
 
+def weather_gaps(trips: DataFrame, weather_lines: DataFrame, config: FeatureConfig = DEFAULTS.features) -> DataFrame:
+    """Per month, the rows of the training features and the share of them that lack each weather value.
+
+    Weather is city-wide, so the hours and the number of zones tell that without building the table.
+    """
+    months = config.training_months
+    totals = count_trips(trips, months).groupBy("zone_id").agg(F.sum("trip_count").alias("total"))
+    n_zones = totals.where(F.col("total") >= config.min_zone_total).count()
+    kept = [(time_of(hour),) for month in set(months) for hour in Period.of_month(month).hours[max(config.lags) :]]
+    hours = local_frame(trips.sparkSession, kept if n_zones else [], "hour_ts timestamp_ntz")
+    rows = join_weather(hours, hourly_weather(weather_lines, ["training"]), months)
+    shares = null_shares(rows, [month_start("hour_ts").alias("month_start")], WEATHER_FEATURES)
+    return shares.withColumn("n_rows", F.col("n_rows") * n_zones)
+
+
 def write_production_demand(
     workspace: Workspace, trips: DataFrame, weather_lines: DataFrame, config: FeatureConfig = DEFAULTS.features
 ) -> DataFrame:

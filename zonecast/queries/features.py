@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import DEFAULTS, WEATHER_FEATURES
-from zonecast.functions.clock import month_start
-from zonecast.operators.profile import null_shares
 from zonecast.operators.splits import time_split
 from zonecast.operators.trips import with_zone_total
 from zonecast.plans import feature_tables
@@ -106,8 +104,7 @@ FROM {TRAINING_HISTORY} LEFT JOIN {sql_weather("training")} USING (hour_ts)
 
 def training_weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training month, the share of feature rows that the model must learn from without each weather value."""
-    month = month_start("hour_ts").alias("month_start")
-    return null_shares(build_training_features(spark, data_dir), [month], WEATHER_FEATURES)
+    return feature_tables.weather_gaps(inputs.trips(spark, data_dir), read_table(spark, data_dir, "weather_lines"))
 
 
 TRAINING_WEATHER_GAPS_SQL = f"""
