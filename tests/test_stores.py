@@ -14,6 +14,8 @@ from zonecast.errors import DataError, NotStoredError, SchemaError
 from zonecast.operators.actuals import current_actuals, pair_up
 from zonecast.plans import ingest
 from zonecast.plans.retraining import apply_promotions
+from zonecast.sources.files import Folder
+from zonecast.sources.stores import History, MergedTable
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import Workspace
 
@@ -63,7 +65,7 @@ def test_a_stopped_merge_leaves_the_store_whole_and_is_resumed(workspace):
     assert values(workspace.demand.read(), "trip_count", "n_posts") == [(5.0, 1), (6.0, 1), (7.0, 1)]
 
 
-def test_the_highest_post_wins_and_only_touched_partitions_are_rewritten(spark, tmp_path):
+def test_the_highest_post_wins_and_other_partitions_are_left_alone(spark, tmp_path):
     store = Workspace(spark, str(tmp_path), grain="day").demand
     store.apply_posts(posts((9, 1, 0.5, 0.0, 0), (1, 1, 24, 3.0, 1)))
     second_day = store.read_period(hours(24, 48)).inputFiles()
@@ -72,6 +74,30 @@ def test_the_highest_post_wins_and_only_touched_partitions_are_rewritten(spark,
     assert store.read_period(hours(24, 48)).inputFiles() == second_day
 
 
+def test_small_batches_never_rewrite_their_month_and_are_merged_among_themselves(spark, workspace, monkeypatch):
+    monkeypatch.setattr(MergedTable, "MAX_RUNS", 3)
+    store = workspace.demand
+    store.apply_posts(posts(*((zone, zone, zone % 700, zone / 7, 1) for zone in range(5000))))
+    month = set(store.read().inputFiles())
+    for post_id in (6003, 6001, 6005, 6002, 6004):
+        store.apply_posts(posts((post_id, 0, 0, float(post_id), 1)))
+        added = set(store.read().inputFiles()) - month
+        assert month < set(store.read().inputFiles())
+        assert spark.read.parquet(*added).count() <= 2
+    assert values(store.read_period(hours(0, 1)).where("zone_id = 0"), "trip_count", "n_posts") == [(6005.0, 6)]
+
+
+def test_history_lookups_do_not_grow_with_the_history(workspace, monkeypatch):
+    monkeypatch.setattr(History, "NOTES_PER_SHELF", 10)
+    history, listed, names = History(workspace.root), [], Folder.names
+    for number in range(1, 62):
+        history.record(f"batch {number}")
+    assert [commit.number for commit in history.commits(since=8)] == list(range(8, 62))
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    assert (history.has("batch 3"), history.has("batch 62"), history.next_number()) == (True, False, 62)
+    assert len(listed) <= 10
+
+
 def test_seeding_replaces_only_its_own_hours_and_can_be_repeated(workspace):
     workspace.demand.apply_posts(posts((1, 1, 0, 5.0, 0), (2, 2, 0, 6.0, 0)))
     for _ in range(2):
@@ -134,6 +160,7 @@ def test_compacting_keeps_the_rows_and_remembers_their_batches(workspace):
 def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_read(workspace):
     workspace.demand.apply_posts(posts((1, 1, 0, 5.0, 1), (2, 1, AUGUST, 6.0, 1)))
     workspace.demand.apply_posts(posts((3, 1, 0, 7.0, 1)))
+    workspace.demand.compact()
     for count in (1, 2):
         workspace.production_demand.replace(frame("trip_count bigint", [(count,)]))
 
@@ -141,7 +168,7 @@ def test_superseded_folders_hold_exactly_the_files_that_are_no_longer_read(works
         return {path.as_uri().replace("%3D", "=") for folder in folders for path in Path(folder).rglob("*.parquet")}
 
     read = {*workspace.demand.read().inputFiles(), *workspace.production_demand.read().inputFiles()}
-    assert len(workspace.superseded()) == 2
+    assert len(workspace.superseded()) == 3
     assert files_in(*workspace.superseded()) == files_in(workspace.root.path) - read
 
 

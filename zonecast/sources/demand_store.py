@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 
 from zonecast.operators.actuals import newest_actuals, posts_as_actuals
 from zonecast.sources.files import Folder
-from zonecast.sources.stores import DatedTable, Grain
+from zonecast.sources.stores import Grain, MergedTable
 
 SCHEMA = "zone_id bigint, hour_ts timestamp_ntz, post_id bigint, trip_count double, is_actual int, n_posts bigint"
 
 
-class DemandStore(DatedTable):
+class DemandStore(MergedTable):
     """``post_id`` is that of the post a row's values come from, and null if they were counted from trips."""
 
     def __init__(self, folder: Folder, grain: Grain = "month"):
-        super().__init__(folder, SCHEMA, "hour_ts", grain)
+        super().__init__(folder, SCHEMA, "hour_ts", newest_actuals, grain)
 
     def apply_posts(self, posts: DataFrame, batch: str = "") -> None:
         """Merge posted counts. The highest ``post_id`` wins, in whatever order posts arrive."""
-        self.merge(posts_as_actuals(posts), lambda stored, new: newest_actuals(stored.unionByName(new)), batch)
+        self.add(posts_as_actuals(posts), batch)
 
     def put_counts(self, demand: DataFrame, batch: str = "") -> None:
         """Insert observed hourly counts, replacing whatever is stored for their zones and hours."""

@@ -64,10 +64,9 @@ class Folder:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def stamp(self) -> tuple[int, int]:
-        """Size and modification time of the file at this path."""
-        status = self._system.getFileStatus(self._location)
-        return status.getLen(), status.getModificationTime()
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._system.getContentSummary(self._location).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this folder."""

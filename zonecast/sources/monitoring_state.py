@@ -59,7 +59,7 @@ class StreakState:
 
     def after(self, hour: int) -> DataFrame | None:
         """The streaks that were running at that hour; none if it was not evaluated since the last clearing."""
-        for commit in takewhile(lambda commit: commit.batch != self._CLEARED, reversed(self.history.commits())):
+        for commit in takewhile(lambda commit: commit.batch != self._CLEARED, self.history.newest_first()):
             if commit.batch == str(hour):
                 reader = self.spark.read.schema("zone_id bigint, hour bigint, streak_hours int")
                 return reader.parquet(self.history.data(commit).path)

@@ -13,17 +13,20 @@ from pyspark.sql.types import StructType
 
 from zonecast.errors import NotStoredError
 from zonecast.functions.clock import Period
-from zonecast.functions.numeric import constant
 from zonecast.session import local_frame
 from zonecast.sources.files import Folder
 from zonecast.sources.schemas import PREDICTION_LOG
-from zonecast.sources.stores import History
+from zonecast.sources.stores import Commit, History
 
 log = logging.getLogger(__name__)
 
 
 class PredictionLog:
-    """Parquet under ``log_date=<date>/commit=<id>``. Rows of an append that was never published are not read."""
+    """Parquet under ``log_date=<date>/commit=<id>``.
+
+    Rows of an append that was never published are not read. The latest note names those few appends,
+    so a reader needs neither the log's history nor a list of all the others.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -46,6 +49,7 @@ class PredictionLog:
         for attempt in range(1, attempts + 1):
             try:
                 with self.history.publish(batch, schema=predictions.schema.toNullable().jsonValue()) as commit:
+                    commit.note["abandoned"] = self._begin(commit)
                     writer = dated.withColumn("commit", F.lit(commit.folder_name)).write.mode("append")
                     writer.partitionBy("log_date", "commit").parquet(self.folder.path)
                 return
@@ -54,19 +58,27 @@ class PredictionLog:
                     raise
                 log.warning("appending to the prediction log failed; trying again (%d of %d)", attempt + 1, attempts)
 
+    def _begin(self, commit: Commit) -> list[str]:
+        """Leave a mark for an append, and name all earlier ones that were begun but not published."""
+        marks, latest = self.folder.child(f"_appends/{commit.number}"), self.history.latest()
+        abandoned = (self.history.note(latest)["abandoned"] if latest else []) + marks.names()
+        marks.child(commit.folder_name).create()
+        return abandoned
+
     def read(self, period: Period | None = None) -> DataFrame:
         """The logged rows with their ``log_date``. For a period, other dates' folders are not even listed."""
         if not self.folder.exists():
             raise NotStoredError(f"there is no prediction log at {self.folder.path}")
-        commits = self.history.commits()
-        logged = StructType.fromJson(self.history.note(commits[-1])["schema"]).toDDL() if commits else PREDICTION_LOG
+        latest = self.history.latest()
+        note = self.history.note(latest) if latest else {}
+        logged = StructType.fromJson(note["schema"]).toDDL() if latest else PREDICTION_LOG
         schema = f"{logged}, log_date date"
         paths = [self.folder.path] if period is None else self._date_folders(period)
-        if not commits or not paths:
+        if not latest or not paths:
             return local_frame(self.folder.spark, [], schema)
         reader = self.folder.spark.read.schema(f"{schema}, commit string").option("basePath", self.folder.path)
-        published = constant([commit.folder_name for commit in commits], "array<string>")
-        rows = reader.parquet(*paths).where(F.array_contains(published, F.col("commit"))).drop("commit")
+        is_published = (F.col("commit") <= latest.folder_name) & ~F.col("commit").isin(note["abandoned"])
+        rows = reader.parquet(*paths).where(is_published).drop("commit")
         return rows if period is None else rows.where(period.holds("target_ts"))
 
     def _date_folders(self, period: Period) -> list[str]:

@@ -12,11 +12,12 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import takewhile
 from typing import Any, Literal
 from urllib.parse import quote, unquote
 
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecast.errors import NotStoredError
-from zonecast.functions.clock import Period, time_of
-from zonecast.functions.numeric import constant
+from zonecast.functions.clock import Period, hour_number, time_of
+from zonecast.functions.numeric import constant, is_among
 from zonecast.session import local_frame, scratch_folder
 from zonecast.sources.files import Folder
 
@@ -49,20 +50,38 @@ class Commit:
 
 
 class History:
-    """The published changes of one table, oldest first."""
+    """The published changes of one table.
+
+    Notes are shelved by the thousand, and a named batch leaves a marker that leads to its note. Finding
+    the latest change or a batch therefore costs the same however many micro-batches came before.
+    """
+
+    NOTES_PER_SHELF = 1000
 
     def __init__(self, folder: Folder):
         self.folder = folder
         self._notes = folder.child("_commits")
 
-    def commits(self) -> list[Commit]:
-        """All published changes."""
-        matches = (re.fullmatch(r"((\d+)-\w+)\.(.*)\.json", name) for name in self._notes.names())
-        return [Commit(int(match[2]), unquote(match[3]), match[1]) for match in matches if match]
+    def _shelf(self, commit: Commit) -> Folder:
+        return self._notes.child(f"{commit.number // self.NOTES_PER_SHELF:08d}")
+
+    def _attempts(self, batch: str) -> Folder:
+        return self.folder.child(f"_batches/{hashlib.sha256(batch.encode()).hexdigest()}")
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The published changes, listed only as far back as they are read."""
+        for shelf in reversed(self._notes.names()):
+            for name in reversed(self._notes.child(shelf).names()):
+                if match := re.fullmatch(r"((\d+)-\w+)\.(.*)\.json", name):
+                    yield Commit(int(match[2]), unquote(match[3]), match[1])
+
+    def commits(self, since: int = 1) -> list[Commit]:
+        """The published changes from that number on, oldest first."""
+        return list(takewhile(lambda commit: commit.number >= since, self.newest_first()))[::-1]
 
     def latest(self) -> Commit | None:
         """The last published change, if any."""
-        return next(reversed(self.commits()), None)
+        return next(self.newest_first(), None)
 
     def next_number(self) -> int:
         """The number that the next change will get."""
@@ -71,7 +90,9 @@ class History:
 
     def has(self, batch: str) -> bool:
         """Whether a named batch was ever published."""
-        return bool(batch) and any(commit.batch == batch for commit in self.commits())
+        names = self._attempts(batch).names() if batch else []
+        attempts = (Commit(int(name.partition("-")[0]), batch, name) for name in names)
+        return any(self._shelf(commit).child(commit.file_name).exists() for commit in attempts)
 
     def is_current(self, batch: str) -> bool:
         """Whether the last published change is that batch."""
@@ -80,7 +101,7 @@ class History:
 
     def note(self, commit: Commit) -> dict[str, Any]:
         """What was noted with a change."""
-        return json.loads(self._notes.read_text(commit.file_name))
+        return json.loads(self._shelf(commit).read_text(commit.file_name))
 
     def data(self, commit: Commit) -> Folder:
         """The folder of a change's files."""
@@ -96,7 +117,9 @@ class History:
         number = self.next_number()
         commit = Commit(number, batch, f"{number:08d}-{uuid.uuid4().hex[:12]}", note)
         yield commit
-        self._notes.write_text(commit.file_name, json.dumps(commit.note, default=str))
+        if batch:
+            self._attempts(batch).child(commit.folder_name).create()
+        self._shelf(commit).write_text(commit.file_name, json.dumps(commit.note, default=str))
 
     def record(self, batch: str = "", **note: Any) -> Commit:
         """Publish a note that has no data of its own."""
@@ -120,7 +143,6 @@ JSON_LINES = FileFormat(
 CSV = FileFormat(
     "csv", {"header": "true", "timestampNTZFormat": ISO_TIME}, {"mode": "FAILFAST", "enforceSchema": "false"}
 )
-TEXT_LINES = FileFormat("text", {"lineSep": "\n", "compression": "none"})
 # For free text. Null is an empty field and empty text a quoted one; Spark keeps the two apart only
 # if it is told to look for a null marker that no field can equal.
 TEXT_CSV = FileFormat(
@@ -167,9 +189,8 @@ class Table:
         """The folders that hold the current rows."""
         if not self.exists():
             raise NotStoredError(f"nothing is stored at {self.history.folder.path}")
-        commits = self.history.commits()
-        since = self.history.note(commits[-1])["since"]
-        return [self.history.data(commit).path for commit in commits if commit.number >= since]
+        since = self.history.note(self.history.latest())["since"]
+        return [self.history.data(commit).path for commit in self.history.commits(since)]
 
     def read(self) -> DataFrame:
         """The current rows. Fails if nothing has been published."""
@@ -234,9 +255,10 @@ class PartitionedTable:
 
     def _paths(self, partitions: Collection[str] | None = None) -> list[str]:
         return [
-            self.history.folder.child(entry["folder"]).path
+            self.history.folder.child(folder).path
             for value, entry in self._current()["partitions"].items()
             if partitions is None or value in partitions
+            for folder in entry["folders"]
         ]
 
     def touched_by(self, rows: DataFrame) -> list[str]:
@@ -261,7 +283,7 @@ class PartitionedTable:
             written = set(folder.names())
             for value in partitions:
                 if (subfolder := f"part={names[value]}") in written:
-                    entries[value] = {"folder": f"{commit.folder_name}/{subfolder}", "batch": batch}
+                    entries[value] = {"folders": [f"{commit.folder_name}/{subfolder}"], "batch": batch}
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str = "") -> None:
         """Store ``combine(stored, rows)`` for the partitions that ``rows`` touch."""
@@ -299,8 +321,80 @@ class DatedTable(PartitionedTable):
     def _partition_of(self, time: datetime) -> str:
         return time.isoformat()[: self._length]
 
+    def _overlapping(self, period: Period) -> list[str]:
+        first, last = self._partition_of(period.start), self._partition_of(period.end - timedelta.resolution)
+        return [value for value in self.partitions() if first <= value <= last]
+
     def read_period(self, period: Period) -> DataFrame:
         """The rows of a period, from just the partitions that overlap it."""
-        first, last = self._partition_of(period.start), self._partition_of(period.end - timedelta.resolution)
-        overlapping = [value for value in self.partitions() if first <= value <= last]
-        return self.read(overlapping).where(period.holds(self.column))
+        return self.read(self._overlapping(period)).where(period.holds(self.column))
+
+
+class MergedTable(DatedTable):
+    """A dated table to which a batch adds only its own rows, so that it costs what it holds.
+
+    ``resolve`` reduces rows to the current ones. It must work within an hour, and give the same whether
+    it sees rows all at once or results of its own. Readers apply it to partitions that have several
+    *runs*. Beyond ``MAX_RUNS``, the newest runs are rewritten as one; an older, larger run joins in only
+    once the newer ones rival it in size, so a row is rewritten a logarithmic number of times.
+    """
+
+    MAX_RUNS = 16
+
+    def __init__(
+        self, folder: Folder, schema: str, time: str, resolve: Callable[[DataFrame], DataFrame], grain: Grain = "month"
+    ):
+        super().__init__(folder, schema, time, grain)
+        self._resolve = resolve
+
+    def _runs(self) -> dict[str, list[str]]:
+        return {value: entry["folders"] for value, entry in self._current()["partitions"].items()}
+
+    def _scan(self, runs: Iterable[str]) -> DataFrame:
+        paths, reader = [self.history.folder.child(run).path for run in runs], self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else local_frame(self.spark, [], self.schema)
+
+    def read(self, partitions: Collection[str] | None = None, hours: Column | None = None) -> DataFrame:
+        """The current rows of the listed partitions, by default of all, that meet a condition on the time column."""
+        chosen = [runs for value, runs in self._runs().items() if partitions is None or value in partitions]
+        wanted = F.lit(True) if hours is None else hours
+        settled = self._scan(runs[0] for runs in chosen if len(runs) == 1).where(wanted)
+        unsettled = [run for runs in chosen if len(runs) > 1 for run in runs]
+        return settled.unionByName(self._resolve(self._scan(unsettled).where(wanted))) if unsettled else settled
+
+    def read_period(self, period: Period) -> DataFrame:
+        """The rows of a period, from just the partitions that overlap it."""
+        return self.read(self._overlapping(period), period.holds(self.column))
+
+    def read_hours(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of the hours with these numbers, from just the partitions that hold them."""
+        partitions = {self._partition_of(time_of(number)) for number in numbers}
+        return self.read(partitions, is_among(hour_number(self.column), numbers))
+
+    def add(self, rows: DataFrame, batch: str = "") -> None:
+        """Store the resolved rows as a new run of each partition they touch, unless the batch is already published."""
+        if not self.history.has(batch):
+            self._publish_runs(rows, set(), batch)
+            self.compact(self.MAX_RUNS)
+
+    def compact(self, max_runs: int = 1) -> None:
+        """Leave no partition more than ``max_runs`` runs."""
+        merged = set()
+        for runs in self._runs().values():
+            if len(runs) > max_runs:
+                sizes, first = [self.history.folder.child(run).size() for run in runs], max_runs - 1
+                while first and sizes[first - 1] <= sum(sizes[first:]):
+                    first -= 1
+                merged.update(runs[first:])
+        if merged:
+            self._publish_runs(self._scan(merged), merged, "")
+
+    def _publish_runs(self, rows: DataFrame, replaced: set[str], batch: str) -> None:
+        entries, resolved = self._current()["partitions"], self._resolve(rows)
+        with self.history.publish(batch, partitions=entries) as commit:
+            folder = self.history.data(commit)
+            resolved.withColumn("part", self._partition()).write.partitionBy("part").parquet(folder.path)
+            for subfolder in (name for name in folder.names() if name.startswith("part=")):
+                entry = entries.setdefault(unquote(subfolder.removeprefix("part=")), {"folders": []})
+                kept = [run for run in entry["folders"] if run not in replaced]
+                entry.update(folders=[*kept, f"{commit.folder_name}/{subfolder}"], batch=batch)

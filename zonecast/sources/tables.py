@@ -71,5 +71,7 @@ def fingerprint(*parts: object) -> str:
 
 def files_fingerprint(rows: DataFrame) -> str:
     """A digest that changes whenever a file behind the frame is added, removed or rewritten."""
-    paths = sorted(rows.inputFiles())
-    return fingerprint([(path, Folder(rows.sparkSession, unquote(path)).stamp()) for path in paths])
+    if not (paths := [unquote(path) for path in rows.inputFiles()]):
+        return fingerprint()
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    return fingerprint(*files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())

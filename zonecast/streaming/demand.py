@@ -1,8 +1,8 @@
 """Streams that keep counts, actuals, logged predictions and their pairs current.
 
 Trips and corrections may be any amount late, so no watermark could ever release streaming state.
-The stored tables are the state instead: a micro-batch is reduced first and then merged into just the
-partitions it touches.
+The stored tables are the state instead: a micro-batch is reduced and added to them as a run of its own,
+without reading or rewriting what is there.
 """
 
 from __future__ import annotations
@@ -15,20 +15,22 @@ from zonecast.functions.clock import floor_hour
 from zonecast.functions.numeric import is_finite
 from zonecast.operators.actuals import is_usable_pair, look_up_zone_hours, newest_actuals, posts_as_actuals
 from zonecast.operators.trips import PICKUP_TIME, PICKUP_ZONE, hourly_counts
-from zonecast.session import concurrently
-from zonecast.sources.demand_store import DemandStore
-from zonecast.sources.stores import DatedTable
+from zonecast.sources.stores import MergedTable
 from zonecast.sources.workspace import Workspace
 from zonecast.streaming.runner import start_stream
 
 
+def _total_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("zone_id", "hour_ts").agg(F.sum("trip_count").alias("trip_count"))
+
+
 class HourlyDemandStream:
     """Trip counts per zone and hour from a stream of trips."""
 
     def __init__(self, workspace: Workspace):
         self.folder = workspace.root.child("streams/hourly_demand")
         schema = "zone_id bigint, hour_ts timestamp_ntz, trip_count bigint"
-        self.counts = DatedTable(self.folder.child("counts"), schema, "hour_ts", workspace.grain)
+        self.counts = MergedTable(self.folder.child("counts"), schema, "hour_ts", _total_counts, workspace.grain)
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream; without an ``interval`` it works off what has arrived and stops."""
@@ -37,10 +39,7 @@ class HourlyDemandStream:
 
     def apply(self, trips: DataFrame, batch: str) -> None:
         """Add one micro-batch's counts to the stored ones."""
-        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.union(new).groupBy("zone_id", "hour_ts").agg(F.sum("trip_count").alias("trip_count"))
-
-        self.counts.merge(hourly_counts(trips), add, batch)
+        self.counts.add(hourly_counts(trips), batch)
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -62,21 +61,25 @@ def start_prediction_stream(workspace: Workspace, scored: DataFrame, interval: s
 class PairStream:
     """Pairs from a stream of predictions and a stream of posted counts, whichever comes first.
 
-    Every prediction is kept with the newest post of its zone and hour, if any. A correction then
-    reaches pairs made long ago, and a placeholder hides them until the next true count.
+    The table holds the newest post of each zone-hour, and every prediction joined to that post, if
+    there is one. Resolving its runs repeats the join, so a correction reaches pairs made long ago, and
+    a placeholder hides them until the next true count.
     """
 
     _PREDICTION = ("zone_id", "hour_ts", "logged_at", "predicted_demand")
 
-    def __init__(self, workspace: Workspace):
-        self.spark = workspace.spark
-        self.folder = workspace.root.child("streams/pairs")
-        self.actuals = DemandStore(self.folder.child("actuals"), workspace.grain)
+    def __init__(self, workspace: Workspace, name: str = "pairs"):
+        self.folder = workspace.root.child(f"streams/{name}")
         schema = (
             "zone_id bigint, hour_ts timestamp_ntz, logged_at timestamp_ntz, predicted_demand double, "
-            "post_id bigint, trip_count double, is_actual int"
+            "post_id bigint, trip_count double, is_actual int, n_posts bigint"
         )
-        self.pairs = DatedTable(self.folder.child("pairs"), schema, "hour_ts", workspace.grain)
+        self.pairs = MergedTable(self.folder.child("pairs"), schema, "hour_ts", self._paired, workspace.grain)
+
+    def _paired(self, rows: DataFrame) -> DataFrame:
+        posts = newest_actuals(rows.where("predicted_demand IS NULL"))
+        predictions = rows.where("predicted_demand IS NOT NULL").select(*self._PREDICTION)
+        return look_up_zone_hours(predictions, posts, "left").unionByName(posts, allowMissingColumns=True)
 
     def start(self, predictions: DataFrame, posts: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream; without an ``interval`` it works off what has arrived and stops."""
@@ -85,21 +88,9 @@ class PairStream:
         return start_stream(both, self.folder.child("checkpoint"), self.apply, interval)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        """The pairs use the stored actuals plus the batch's, so either table may be published first."""
-        touched = self.pairs.touched_by(rows)
-        stored = self.actuals.read(touched)
-        posts = rows.where("post_id IS NOT NULL").select(*stored.columns)
-        actuals = newest_actuals(stored.union(posts))
-        predictions = self.pairs.read(touched).select(*self._PREDICTION)
-        predictions = predictions.union(rows.where("post_id IS NULL").select(*self._PREDICTION))
-        pairs = look_up_zone_hours(predictions, actuals.drop("n_posts"), "left")
-
-        def publish(table: DatedTable, content: DataFrame) -> None:
-            if not table.history.has(batch):
-                table.replace_partitions(content, touched, batch)
-
-        concurrently(self.spark, lambda: publish(self.actuals, actuals), lambda: publish(self.pairs, pairs))
+        """Store one micro-batch of predictions and posts."""
+        self.pairs.add(rows, batch)
 
     def read(self) -> DataFrame:
         """The predictions whose newest post is an observed, finite count."""
-        return self.pairs.read().where(is_usable_pair()).drop("is_actual")
+        return self.pairs.read().where(is_usable_pair()).drop("is_actual", "n_posts")
