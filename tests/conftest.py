@@ -18,6 +18,7 @@ SMALL_JOB_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.retainedExecutions": "3000",
     "spark.sql.shuffle.partitions": "3",
     "spark.default.parallelism": "3",
 }
@@ -48,8 +49,15 @@ def workspace(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 
 from tests import by_hand
+from tests.plans import plans_run, rows_shuffled
 from tests.rows import at, hours
 from zonecast.config import DEFAULTS
 from zonecast.functions.clock import time_of
-from zonecast.operators.spearman import TASK_ROWS, trailing_spearman
+from zonecast.operators import spearman
+from zonecast.operators.spearman import STRIP_ROWS, trailing_spearman
 from zonecast.queries.correlation import approx_hourly_correlation
 from zonecast.queries.inputs import PRODUCTION
 
@@ -39,19 +41,23 @@ def pairs():
 
 
 @pytest.mark.parametrize(
-    ("task_rows", "tolerance", "step"),
+    ("joined_windows", "strip_rows", "tolerance", "step"),
     [
-        pytest.param(TASK_ROWS, 0.0, 1, id="whole blocks"),
-        pytest.param(TASK_ROWS, 0.05, 1, id="whole blocks, binned"),
-        pytest.param(400, 0.0, 1, id="tiles"),
-        pytest.param(400, 0.0, 5, id="tiles, every fifth hour"),
-        pytest.param(400, 0.05, 1, id="tiles, binned"),
+        pytest.param(WIDTH, STRIP_ROWS, 0.0, 1, id="joined"),
+        pytest.param(WIDTH, STRIP_ROWS, 0.0, 5, id="joined, every fifth hour"),
+        pytest.param(0, STRIP_ROWS, 0.0, 1, id="sliding"),
+        pytest.param(0, STRIP_ROWS, 0.05, 1, id="sliding, binned"),
+        pytest.param(0, 200, 0.0, 1, id="many strips"),
+        pytest.param(0, 200, 0.0, 5, id="many strips, every fifth hour"),
+        pytest.param(0, 200, 0.05, 1, id="many strips, binned"),
     ],
 )
-def test_every_window_equals_its_own_ranking(spark, pairs, task_rows, tolerance, step):
+@pytest.mark.usefixtures("many_partitions")
+def test_every_window_equals_its_own_ranking(spark, monkeypatch, pairs, joined_windows, strip_rows, tolerance, step):
+    monkeypatch.setattr(spearman, "MAX_JOINED_WINDOWS", joined_windows)
     schema = ", ".join(f"{name} {'timestamp_ntz' if name == 'hour_ts' else 'double'}" for name in pairs)
     ends = hours(0, 55, step).hours
-    found = trailing_spearman(spark.createDataFrame(pairs, schema), FEATURES, ends, WIDTH, tolerance, task_rows)
+    found = trailing_spearman(spark.createDataFrame(pairs, schema), FEATURES, ends, WIDTH, tolerance, strip_rows)
     expected = {
         (end, name, int(np.isfinite(rows[name]).sum())): rho
         for end in ends
@@ -62,6 +68,28 @@ def test_every_window_equals_its_own_ranking(spark, pairs, task_rows, tolerance,
     assert {tuple(key): rho for *key, rho in found.collect()} == pytest.approx(expected, abs=tolerance or 1e-12)
 
 
+def zones_by_hour(spark, n_zones: int):
+    """Pairs of sixty hours in which no two predictions are equal."""
+    hour = f"TIMESTAMP_NTZ '{at(0)}' + INTERVAL 1 HOUR * (id % 60) AS hour_ts"
+    return spark.range(60 * n_zones).selectExpr(hour, "id div 60 zone_id", "double(xxhash64(id)) predicted_demand")
+
+
+@pytest.mark.parametrize("step", [1, 24], ids=["hourly", "daily"])
+def test_four_times_the_zones_shuffle_four_times_the_rows(spark, step):
+    def shuffled(n_zones: int) -> int:
+        rows, ends = zones_by_hour(spark, n_zones), hours(0, 48, step).hours
+        return rows_shuffled(spark, lambda: trailing_spearman(rows, ["zone_id"], ends, 48, strip_rows=150).collect())
+
+    assert 3 < shuffled(2000) / shuffled(500) < 4.5
+
+
+def test_daily_windows_need_no_python(spark):
+    with plans_run(spark) as plans:
+        trailing_spearman(zones_by_hour(spark, 5), ["zone_id"], hours(0, 800, 24).hours, 720).collect()
+    assert len(plans) > 1
+    assert not [plan for plan in plans if "InArrow" in plan or "EvalPython" in plan]
+
+
 def test_hourly_estimates_are_within_the_promised_distance(spark, awkward_dir):
     found = {(row.as_of, row.feature): row for row in approx_hourly_correlation(spark, awkward_dir).collect()}
     served = by_hand.production_pairs(awkward_dir)

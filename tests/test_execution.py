@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame
 from zonecast.operators.actuals import current_actuals, pair_up
+from zonecast.operators.lookup import look_up, probed_hot_keys
 from zonecast.queries import quality
 from zonecast.session import CHECKPOINT_SETTING, materialize, scratch_folder
 
@@ -43,6 +44,21 @@ def test_a_hot_zone_hour_is_split_when_predictions_meet_their_actuals(spark, pre
     assert max(sizes) < n_rows / 6
 
 
+def test_hundreds_of_hot_keys_are_all_salted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(0, 600_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id % 997) zone_id", "id % 400 hour")
+    table = session.range(400_000).selectExpr("id div 400 zone_id", "id % 400 hour", "id number")
+    hot = probed_hot_keys(rows, ["zone_id", "hour"], min_rows=200)
+    assert sorted(hot) == [(0, hour) for hour in range(400)]
+    joined = look_up(rows, table, ["zone_id", "hour"], hot=hot).withColumn("task", F.spark_partition_id())
+    counts = "count_if(number = 400 * zone_id + hour)", "count(DISTINCT task) FILTER (WHERE zone_id = 0)"
+    tasks = joined.groupBy("hour").agg(*map(F.expr, counts))
+    assert all(n_matched == 1500 and n_tasks > 4 for _, n_matched, n_tasks in tasks.collect())
+    assert "SortMergeJoin" in executed_plan(tasks)
+
+
 def test_lineage_is_cut_inside_the_shared_folder(spark):
     stored = materialize(frame("x int", [(1,)]))
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())

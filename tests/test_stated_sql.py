@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same_rows, connect
+from tests.plans import plans_run
 from zonecast.queries.catalog import QUERIES, stated_sql
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -14,24 +15,27 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample_dir, awkward_dir):
-    """The rows and the plan of each selected query. They run side by side, since one alone leaves most cores idle."""
+    """The rows of each selected query, and all plans behind them. They run side by side, to keep the cores busy."""
     folders = {"sample_dir": sample_dir, "awkward_dir": awkward_dir}
 
     def run(name, tables):
-        result = QUERIES[name](spark, folders[tables])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    with plans_run(spark) as plans, ThreadPoolExecutor(6) as pool:
+        cases = (item.callspec.params for item in items)
+        rows = {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    return rows, plans
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", list(filter(stated_sql, QUERIES)))
 def test_query_gives_the_stated_rows(request, outcomes, name, tables):
     expected = connect(request.getfixturevalue(tables)).sql(stated_sql(name)).to_arrow_table()
-    rows, plan = outcomes[name, tables].result()
+    rows = outcomes[0][name, tables].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, expected)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def test_no_step_of_any_query_has_a_plan_that_cannot_scale(outcomes):
+    assert not {step for plan in outcomes[1] for step in UNSCALABLE_STEPS if step in plan}
