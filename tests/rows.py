@@ -24,7 +24,7 @@ from zonecast.sources.schemas import TABLES
 START = datetime(2024, 7, 1)
 # Windows of a day or two and shallow trees, so that a few days of data go through every step.
 BRIEF = Settings(
-    model=ModelConfig(max_trees=3, max_depth=3),
+    model=ModelConfig(max_trees=3, max_leaves=8),
     monitor=MonitorConfig(drift_hours=48, baseline_hours=24, error_hours=(6, 48), variance_history_hours=48),
     retrain=RetrainConfig(48, 12, min_rows=40, promotion_cooldown_hours=60, attempt_cooldown_hours=18),
 )

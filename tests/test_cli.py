@@ -47,7 +47,7 @@ def test_a_missing_prerequisite_ends_with_a_message(zonecast):
 
 
 def test_from_raw_trips_to_an_export(zonecast, workspace, tmp_path):
-    small = '--set model.max_trees=2 --set model.max_depth=2 --set features.training_months=["2023-01","2023-07"]'
+    small = '--set model.max_trees=2 --set model.max_leaves=4 --set features.training_months=["2023-01","2023-07"]'
     days = "--start 2024-07-08 --end 2024-07-10"
     assert "champion_version" in zonecast(f"{small} build")
     zonecast("build-production")

@@ -7,14 +7,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.compare import connect
 from tests.rows import BRIEF, at, hours, served_days, stopped_before_publishing, values
 from zonecast.config import DEFAULTS
 from zonecast.errors import DataError, SchemaError
+from zonecast.operators import lookup
 from zonecast.operators.actuals import pair_up
-from zonecast.operators.model import fit_model
+from zonecast.operators.model import fit_model, stopping_point
+from zonecast.operators.quality import rmse
 from zonecast.operators.weather import hourly_weather
 from zonecast.plans.scoring import ScoringReport, score_hours
 from zonecast.plans.training import build_offline
@@ -108,6 +111,22 @@ def test_stopped_scoring_resumes_and_logs_each_hour_once(built, raw_tables):
     assert score(hours(166, 170), restart=True) == ScoringReport(2 * len(zones), 2 * len(zones))
 
 
+def test_adjacent_and_overlapping_ranges_log_each_zone_hour_once(built, raw_tables, sample_dir):
+    (workspace, _), trips, weather = built, raw_tables[0], hourly_weather(raw_tables[2])
+    only_july = replace(DEFAULTS.features, production_months=("2024-07",))
+    with pytest.raises(DataError, match="production months"):
+        score_hours(workspace, trips, weather, hours(740, 760), only_july)
+    for first, end in ((742, 746), (746, 750), (740, 754)):
+        score_hours(workspace, trips, weather, hours(first, end))
+    assert score_hours(workspace, trips, weather, hours(741, 753)) == ScoringReport(0, 0)
+
+    history = stated(sample_dir, "contiguous_lag_features")[["hour_ts", "zone_id", "lag_168h", "rolling_mean_24h"]]
+    expected = history[history.hour_ts.between(at(740), at(753))]
+    logged = workspace.predictions.read(hours(700, 800))
+    found = values(logged, "target_ts", "zone_id", "feat_lag_168h", "feat_rolling_mean_24h")
+    assert found == sorted(expected.itertuples(index=False, name=None))
+
+
 def test_production_hours_are_scored_from_their_own_history(spark, sample_dir, split):
     logged = serving.score_production_hours(spark, sample_dir).toPandas()
     history = stated(sample_dir, "contiguous_lag_features").dropna()
@@ -154,11 +173,58 @@ def test_absurd_inputs_give_finite_predictions(served):
 
 
 def test_training_stops_once_validation_stops_improving(served):
-    config = replace(BRIEF.model, max_trees=8, max_depth=1)
+    config = replace(BRIEF.model, max_trees=8, max_leaves=2)
     warmth = 5 * (served.temperature_2m - 15)
     fair_weather, contrary = (served.withColumn("trip_count", served.trip_count + sign * warmth) for sign in (1, -1))
     assert fit_model(fair_weather, fair_weather, config=config).trees.getNumTrees == 8
-    assert fit_model(fair_weather, contrary, config=config).trees.getNumTrees == 1
+    stopped = fit_model(fair_weather, contrary, config=config)
+    longer = fit_model(fair_weather, fair_weather, config=replace(config, max_trees=stopped.trees.getNumTrees + 1))
+    assert stopped.trees.getNumTrees < 3
+    assert error_of(stopped, contrary) < error_of(longer, contrary)
+
+
+def error_of(model, rows) -> float:
+    return model.predict(rows).agg(rmse()).first()[0]
+
+
+def test_default_settings_boost_beyond_the_first_tree():
+    pairs = pair_up(*served_days(240, stale_from=240))
+    rows = materialize(pairs.withColumn("trip_count", F.expr("trip_count * (1 + sin(temperature_2m) / 2)")))
+    train, validation = rows.where(hours(0, 200).holds("hour_ts")), rows.where(hours(200, 240).holds("hour_ts"))
+    model, first = (fit_model(train, validation, config=replace(DEFAULTS.model, max_trees=n)) for n in (12, 1))
+    assert model.trees.getNumTrees > 5
+    assert error_of(model, validation) < error_of(first, validation)
+
+
+def test_the_search_ends_so_many_iterations_after_the_best():
+    assert stopping_point([3, 2, 2, 2.5, 1], patience=2) == (2, 4)
+    assert stopping_point([3, 2, 2, 1.999, 5], patience=2) == (4, 5)
+
+
+def test_a_patient_model_is_saved_cut_to_its_best_iteration(workspace, served):
+    noisy = served.withColumn("trip_count", F.expr("trip_count + temperature_2m + hash(lag_1h, lag_24h) % 9"))
+    train, validation = noisy.where(hours(0, 36).holds("hour_ts")), noisy.where(hours(36, 48).holds("hour_ts"))
+    config = replace(BRIEF.model, max_trees=54, learning_rate=0.4, patience=3, input_share=0.8)
+    model = workspace.registry.load(workspace.registry.register(fit_model(train, validation, config=config), {}))
+    best, errors = model.trees.getNumTrees, [error for _, error in model.curve]
+    assert (best, len(errors), model.config) == (errors.index(min(errors)) + 1, best + 3, config)
+    assert model.curve[best - 1] == pytest.approx((error_of(model, train), error_of(model, validation)))
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [10_000, 0], ids=["broadcast", "shuffled"])
+def test_a_text_column_can_be_a_categorical_input(served, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows = served.selectExpr("*", "explode(array('fair', 'none', null)) AS event")
+    rows = rows.withColumn("trip_count", F.expr("trip_count + if(event <=> 'fair', 90, 0)"))
+    model = fit_model(rows, rows, config=replace(BRIEF.model, categorical_inputs=("zone_id", "event", "day_of_week")))
+    assert model.encoder.inputs == (*DEFAULTS.features.inputs, "event")
+    assert error_of(model, rows) < 3
+
+
+def test_a_surge_is_followed_however_large(served):
+    model = fit_model(served, served, config=BRIEF.model)
+    surge = served.withColumns({name: served[name] * 50 for name in (*DEFAULTS.features.history_columns, "trip_count")})
+    assert error_of(model, surge) < 0.05 * surge.agg(F.avg("trip_count")).first()[0]
 
 
 def test_training_needs_rows(served):

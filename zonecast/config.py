@@ -69,28 +69,35 @@ class SplitConfig:
 class ModelConfig:
     """Boosted regression trees.
 
-    Training stops at the first tree that lowers the squared validation error by less than the
-    fraction ``stop_tolerance``.
+    Training stops once ``patience`` trees in a row have not lowered the validation error, and the model
+    is cut to its best iteration. ``categorical_inputs`` may name further columns, of any type.
     """
 
     name: str = "zone-demand"
     max_trees: int = 500
     learning_rate: float = 0.05
-    max_depth: int = 6
+    max_leaves: int = 63
     min_leaf_rows: int = 20
     max_bins: int = 128
     row_share: float = 1.0
     input_share: float = 1.0
-    stop_tolerance: float = 0.01
+    patience: int = 1
+    categorical_inputs: tuple[str, ...] = (ZONE,)
     seed: int = 42
 
+    @property
+    def max_depth(self) -> int:
+        """Spark grows trees level by level, so this is the depth at which they keep to ``max_leaves``."""
+        return self.max_leaves.bit_length() - 1
+
 
 @dataclass(frozen=True)
 class SnapshotConfig:
-    """How finely a snapshot describes each numeric feature of the training rows."""
+    """How finely a snapshot describes each numeric feature, and which columns it also counts by category."""
 
     percentiles: tuple[float, ...] = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
     histogram_bins: int = 20
+    categorical_inputs: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -176,7 +183,7 @@ class Settings:
     @property
     def lookback_hours(self) -> int:
         """How far back monitoring and retraining look from an evaluated hour."""
-        return max(self.monitor.longest_window, self.retrain.lookback_hours)
+        return max(self.monitor.longest_window, self.monitor.baseline_hours, self.retrain.lookback_hours)
 
     def overridden(self, toml: str) -> Settings:
         """These settings with the values of a TOML document that has one table per section."""

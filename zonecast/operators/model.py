@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULTS, TARGET, ZONE, FeatureConfig, ModelConfig
 from zonecast.errors import DataError
 from zonecast.functions.numeric import finite, finite_sql
-from zonecast.session import concurrently, materialize, task_count
+from zonecast.operators.lookup import look_up_counted
+from zonecast.session import concurrently, local_frame, materialize, task_count
 
 # Training makes many short passes, so small sets use few tasks and large ones keep tasks in memory.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 2_000_000
-# However odd a row's history, its level is scaled by no more than this.
-MAX_GROWTH = 10
+# Any real gain is larger than this share of the error. With 0, trees that change nothing would go on for ever.
+_ROUNDING_GAIN = 1e-12
 
 ZONE_LEVELS = "zone_id bigint, hour_of_day int, is_weekend int, level double, usual_history double"
+CATEGORY_LEVELS = "input string, category string, level double"
 _LEVEL_KEY = [ZONE, "hour_of_day", "is_weekend"]
 
 
@@ -44,7 +46,8 @@ class InputEncoder:
     targets. So a zone is represented by its *expected demand*: its mean training demand at that hour of
     a working day or of a weekend, scaled by how the row's history compares with the usual one. A zone
     that training did not see gets its recent demand. This keeps the zones in a table rather than in
-    the trees, whose size would otherwise grow with their number.
+    the trees, whose size would otherwise grow with their number. Any other category is represented by
+    its mean training demand, and a null or unseen one by the overall mean.
 
     Spark's trees cannot take missing values. A missing lag or rolling mean is replaced by the mean
     of the row's other ones, and any other input by its training mean.
@@ -52,32 +55,43 @@ class InputEncoder:
 
     inputs: tuple[str, ...]
     history_inputs: tuple[str, ...]
+    categories: tuple[str, ...]
     training_means: dict[str, float]
     zone_levels: DataFrame
+    category_levels: DataFrame
+    n_levels: int
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``_features`` and the expected demand ``_expected``."""
         mean = {name: f"{value!r}D" for name, value in self.training_means.items()}
-        growth = f"least(greatest(ifnull(try_divide(_recent + 1, usual_history + 1), 1), 0), {MAX_GROWTH})"
+        scaled = finite_sql("level * greatest(ifnull(try_divide(_recent + 1, usual_history + 1), 1), 0)")
         known = (
-            _with_recent_demand(rows.join(self.zone_levels, _LEVEL_KEY, "left"), self.history_inputs)
+            _with_recent_demand(look_up_counted(rows, self.zone_levels, self.n_levels, _LEVEL_KEY), self.history_inputs)
             .withColumn("_recent", F.expr(f"coalesce(_recent, usual_history, {mean[TARGET]})"))
-            .withColumn("_expected", F.expr(f"coalesce(level * {growth}, _recent)"))
+            .withColumn("_expected", F.expr(f"coalesce({scaled}, _recent)"))
         )
         stand_ins = {**mean, **dict.fromkeys(self.history_inputs, "_recent")}
-        values = ", ".join(
-            "_expected" if name == ZONE else f"coalesce({finite_sql(name)}, {stand_ins[name]})" for name in self.inputs
-        )
+        encoded = {name: f"coalesce({finite_sql(name)}, {value})" for name, value in stand_ins.items()}
+        for name in self.categories:
+            levels = self.category_levels.where(F.col("input") == name).drop("input")
+            known = known.withColumn("_category", F.col(name).cast("string"))
+            known = look_up_counted(known, levels.toDF("_category", f"_level_{name}"), self.n_levels, ["_category"])
+            encoded[name] = f"coalesce(_level_{name}, {mean[TARGET]})"
+        values = ", ".join("_expected" if name == ZONE else encoded[name] for name in self.inputs)
         return known.select(*rows.columns, "_expected", array_to_vector(F.expr(f"array({values})")).alias("_features"))
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Trained trees together with the encoding of their inputs."""
+    """Trained trees together with the encoding of their inputs.
+
+    After training with a patience above 1, ``curve`` has the training and validation RMSE of every iteration tried.
+    """
 
     encoder: InputEncoder
     trees: GBTRegressionModel
     config: ModelConfig
+    curve: tuple[tuple[float, float], ...] = ()
 
     def predict(self, rows: DataFrame, name: str = "predicted_demand") -> DataFrame:
         """Add the prediction for each row as ``name``, replacing a column of that name."""
@@ -95,32 +109,100 @@ def training_tasks(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(math.ceil(n_rows / MIN_TASK_ROWS), max(task_count(spark), n_rows // MAX_TASK_ROWS)))
 
 
+def _category_levels(train: DataFrame, categories: Sequence[str]) -> tuple[DataFrame, int]:
+    if not categories:
+        return local_frame(train.sparkSession, [], CATEGORY_LEVELS), 0
+    as_text = train.select(TARGET, *(F.col(name).cast("string") for name in categories))
+    by_category = as_text.unpivot(TARGET, list(categories), "input", "category").groupBy("input", "category")
+    levels = materialize(by_category.agg(_mean(TARGET).alias("level")))
+    return levels, levels.count()
+
+
+def _zone_levels(train: DataFrame, history_inputs: Sequence[str]) -> tuple[DataFrame, int]:
+    by_level = _with_recent_demand(train, history_inputs).groupBy(_LEVEL_KEY)
+    levels = materialize(by_level.agg(_mean(TARGET).alias("level"), _mean("_recent").alias("usual_history")))
+    return levels, levels.count()
+
+
+def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
+    """The best iteration, counted from 1 and the earliest on ties, and the one at which the search ends."""
+    best = 1
+    for iteration, error in enumerate(errors, start=1):
+        if error < errors[best - 1]:
+            best = iteration
+        if iteration - best == patience:
+            return best, iteration
+    return best, len(errors)
+
+
+def _first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """Only the JVM side of the API can build an ensemble from given trees."""
+    jvm, whole = SparkSession.active()._jvm, model._java_obj
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights)
+    return GBTRegressionModel(cut).setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+
+
+def _boost(examples: DataFrame, config: ModelConfig) -> tuple[GBTRegressionModel, tuple]:
+    """The best ensemble and its learning curve.
+
+    Spark itself stops at the first tree that does not help, and cannot go on from a finished model. For
+    more patience the ensemble is therefore grown again, three times as long, until the search has ended.
+    """
+    learner = GBTRegressor(
+        featuresCol="_features",
+        labelCol="_residual",
+        predictionCol="_correction",
+        lossType="squared",
+        maxIter=config.max_trees,
+        stepSize=config.learning_rate,
+        maxDepth=config.max_depth,
+        maxBins=config.max_bins,
+        minInstancesPerNode=config.min_leaf_rows,
+        subsamplingRate=config.row_share,
+        featureSubsetStrategy="all" if config.input_share == 1 else str(config.input_share),
+        validationTol=_ROUNDING_GAIN,
+        seed=config.seed,
+    )
+    if config.patience == 1:
+        return learner.setValidationIndicatorCol("_validation").fit(examples), ()
+    train, validation = examples.where("NOT _validation"), examples.where("_validation")
+    best = last = 0
+    while last - best < config.patience and last < config.max_trees:
+        trees = learner.setMaxIter(min(max(3 * last, 2 * config.patience), config.max_trees)).fit(train)
+        errors = list(map(math.sqrt, trees.evaluateEachIteration(validation, "squared")))
+        best, last = stopping_point(errors, config.patience)
+    curve = tuple(zip(map(math.sqrt, trees.evaluateEachIteration(train, "squared")), errors[:last]))
+    return _first_trees(trees, best), curve
+
+
 def fit_model(
     train: DataFrame,
     validation: DataFrame,
     features: FeatureConfig = DEFAULTS.features,
     config: ModelConfig = DEFAULTS.model,
 ) -> DemandModel:
-    """Learn ``trip_count`` from ``train``; ``validation`` only decides when to stop adding trees.
+    """Learn ``trip_count`` from ``train``; ``validation`` only decides how many trees to keep.
 
     Without validation rows the training error decides. Rows are dealt evenly to the tasks and sorted
     there, so a task that is lost and run again sees them in the same order.
     """
     spark, numeric = train.sparkSession, (*features.numeric_inputs, TARGET)
-    by_level = _with_recent_demand(train, features.history_columns).groupBy(_LEVEL_KEY)
-    (n_train, *means), zone_levels, lacks_validation = concurrently(
+    categories = tuple(name for name in config.categorical_inputs if name != ZONE)
+    (n_train, *means), (zone_levels, n_zone_levels), (levels, n_categories), lacks_validation = concurrently(
         spark,
         train.agg(F.count("*"), *map(_mean, numeric)).first,
-        lambda: materialize(by_level.agg(_mean(TARGET).alias("level"), _mean("_recent").alias("usual_history"))),
+        lambda: _zone_levels(train, features.history_columns),
+        lambda: _category_levels(train, categories),
         validation.isEmpty,
     )
     if not n_train:
         raise DataError("there are no rows to train on")
-    training_means = {name: mean or 0.0 for name, mean in zip(numeric, means, strict=True)}
-    encoder = InputEncoder(features.inputs, features.history_columns, training_means, zone_levels)
+    inputs, n_levels = tuple(dict.fromkeys((*features.inputs, *categories))), n_zone_levels + n_categories
+    means = {name: mean or 0.0 for name, mean in zip(numeric, means, strict=True)}
+    encoder = InputEncoder(inputs, features.history_columns, categories, means, zone_levels, levels, n_levels)
 
-    columns = [ZONE, *numeric]
-    stopping = train if lacks_validation else validation
+    columns, stopping = [*inputs, TARGET], train if lacks_validation else validation
     rows = train.selectExpr(*columns, "false AS _validation").union(stopping.selectExpr(*columns, "true"))
     examples = (
         encoder.encode(rows.selectExpr("*", "xxhash64(*) AS _order"))
@@ -130,23 +212,8 @@ def fit_model(
         .drop("_order")
         .persist()
     )
-    learner = GBTRegressor(
-        featuresCol="_features",
-        labelCol="_residual",
-        predictionCol="_correction",
-        validationIndicatorCol="_validation",
-        lossType="squared",
-        maxIter=config.max_trees,
-        stepSize=config.learning_rate,
-        maxDepth=config.max_depth,
-        maxBins=config.max_bins,
-        minInstancesPerNode=config.min_leaf_rows,
-        subsamplingRate=config.row_share,
-        featureSubsetStrategy="all" if config.input_share == 1 else str(config.input_share),
-        validationTol=config.stop_tolerance,
-        seed=config.seed,
-    )
     try:
-        return DemandModel(encoder, learner.fit(examples), config)
+        trees, curve = _boost(examples, config)
+        return DemandModel(encoder, trees, config, curve)
     finally:
         examples.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.config import DEFAULTS, TARGET
@@ -15,9 +17,13 @@ from zonecast.queries.features import (
     sql_time_split,
     stored_training_features,
 )
+from zonecast.session import local_frame
 from zonecast.sources.tables import read_as_delivered, read_table
 from zonecast.sources.workspace import Workspace
 
+# Slower than the default, but it is not stopped by one unlucky tree.
+PATIENT_MODEL = replace(DEFAULTS.model, patience=30, input_share=0.8)
+
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the champion, then give the reloaded model's predictions for the validation rows.
@@ -32,6 +38,21 @@ def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return champion.predict(rows_of(split, VALIDATION)).select(*DEMAND_COLUMNS, "predicted_demand")
 
 
+def train_to_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learning curve of a champion that is boosted until 30 trees in a row bring no better validation error.
+
+    The model is saved cut to its best iteration, with its errors overall and per zone.
+    """
+    workspace = Workspace.scratch(spark)
+    split = time_split(stored_training_features(workspace, data_dir))
+    version = train_champion(workspace, split, replace(DEFAULTS, model=PATIENT_MODEL))
+    model, metrics = workspace.registry.load(version), workspace.registry.metrics(version)
+    sizes, best = (rows_of(split, TRAIN).count(), metrics["n_validation"]), metrics["best_iteration"]
+    rows = [(iteration, *sizes, *errors, iteration == best) for iteration, errors in enumerate(model.curve, start=1)]
+    schema = "iteration int, n_train bigint, n_validation bigint, train_rmse double, val_rmse double, is_best boolean"
+    return local_frame(spark, rows, schema)
+
+
 def build_reference_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freeze the profile of every model input and of the target over the training rows.
 

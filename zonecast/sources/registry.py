@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict
+from datetime import datetime
+from itertools import pairwise
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
 
 from zonecast.config import ModelConfig
 from zonecast.errors import NotStoredError
-from zonecast.operators.model import ZONE_LEVELS, DemandModel, InputEncoder
+from zonecast.functions.clock import Period
+from zonecast.operators.model import CATEGORY_LEVELS, ZONE_LEVELS, DemandModel, InputEncoder
 from zonecast.operators.promotions import CHAMPION, PREVIOUS_CHAMPION
 from zonecast.session import concurrently
 from zonecast.sources.files import Folder
@@ -32,7 +35,10 @@ class ModelRegistry:
             "parameters": asdict(model.config),
             "inputs": encoder.inputs,
             "history_inputs": encoder.history_inputs,
+            "categories": encoder.categories,
             "training_means": encoder.training_means,
+            "n_levels": encoder.n_levels,
+            "curve": model.curve,
         }
         with self.versions.publish(batch) as commit:
             folder = self.versions.data(commit)
@@ -40,6 +46,7 @@ class ModelRegistry:
                 self.spark,
                 lambda: model.trees.save(folder.child("trees").path),
                 lambda: encoder.zone_levels.write.parquet(folder.child("zone_levels").path),
+                lambda: encoder.category_levels.write.parquet(folder.child("category_levels").path),
             )
             folder.write_text("model.json", json.dumps(description, indent=2))
             folder.write_text("metrics.json", json.dumps(metrics, indent=2))
@@ -50,11 +57,24 @@ class ModelRegistry:
         if self._alias.latest() is None:
             self.make_champion(self.versions.record("served-elsewhere").number)
 
-    def make_champion(self, version: int) -> None:
-        """Move the alias to a registered version."""
+    def make_champion(self, version: int, since: datetime | None = None) -> None:
+        """Move the alias to a registered version, which governs the hours after ``since``, by default after now."""
         self._commit(version)
         if not self._alias.is_current(str(version)):
-            self._alias.record(str(version))
+            self._alias.record(str(version), since=(since or datetime.now()).isoformat())
+
+    def reigns(self, period: Period) -> list[tuple[int, Period]]:
+        """Who governs which hours of the period, in order. A later move of the alias overrules earlier ones."""
+        takeovers: list[tuple[datetime, int]] = []
+        for commit in self._alias.commits():
+            since = datetime.fromisoformat(self._alias.note(commit)["since"])
+            start = Period.trailing(since, 1).end if takeovers else datetime.min
+            takeovers = [*(earlier for earlier in takeovers if earlier[0] < start), (start, int(commit.batch))]
+        spans = [
+            (version, Period(max(start, period.start), min(end, period.end)))
+            for (start, version), (end, _) in pairwise([*takeovers, (datetime.max, 0)])
+        ]
+        return [(version, hours) for version, hours in spans if hours.start < hours.end]
 
     def champion_version(self) -> int:
         """The version that holds the alias."""
@@ -74,7 +94,7 @@ class ModelRegistry:
 
     def version_of(self, batch: str) -> int | None:
         """The version registered under a batch name, if any."""
-        return next((commit.number for commit in reversed(self.versions.commits()) if commit.batch == batch), None)
+        return next((commit.number for commit in self.versions.newest_first() if commit.batch == batch), None)
 
     def _commit(self, version: int) -> Commit:
         for commit in self.versions.commits():
@@ -97,15 +117,25 @@ class ModelRegistry:
         folder = self._files(version)
         description = json.loads(folder.read_text("model.json"))
         encoder = InputEncoder(
-            tuple(description["inputs"]),
-            tuple(description["history_inputs"]),
+            *(tuple(description[names]) for names in ("inputs", "history_inputs", "categories")),
             description["training_means"],
             self.spark.read.schema(ZONE_LEVELS).parquet(folder.child("zone_levels").path),
+            self.spark.read.schema(CATEGORY_LEVELS).parquet(folder.child("category_levels").path),
+            description["n_levels"],
         )
+        parameters = description["parameters"]
+        config = ModelConfig(**parameters | {"categorical_inputs": tuple(parameters["categorical_inputs"])})
         trees = GBTRegressionModel.load(folder.child("trees").path)
-        return DemandModel(encoder, trees, ModelConfig(**description["parameters"]))
+        return DemandModel(encoder, trees, config, tuple(map(tuple, description["curve"])))
 
     def load_champion(self) -> tuple[int, DemandModel]:
         """The champion's version and model."""
         version = self.champion_version()
         return version, self.load(version)
+
+    def saved_champion(self) -> DemandModel | None:
+        """The champion's model, unless there is none or it is served elsewhere."""
+        try:
+            return self.load_champion()[1]
+        except NotStoredError:
+            return None
