@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from tests import by_hand
-from tests.rows import BRIEF, START, at, hours, served_days, snapshot, table, values
+from tests.rows import BRIEF, START, at, hours, served_days, snapshot, stopped_before_publishing, table, values
+from zonecast.config import FeatureConfig
 from zonecast.errors import DataError, NotStoredError
+from zonecast.functions.clock import instant
+from zonecast.operators.actuals import pair_up
+from zonecast.operators.alerts import alert_records
 from zonecast.operators.profile import Snapshot
 from zonecast.plans import monitoring
+from zonecast.plans.end_to_end import run_end_to_end
 from zonecast.queries.monitoring import monitoring_backtest, scheduled_monitoring_run
 from zonecast.sources.schemas import VERDICTS, measure_types
+from zonecast.sources.tables import read_table
 
 CONFIG = BRIEF.monitor
 
@@ -36,6 +44,24 @@ def test_the_backtest_equals_the_hourly_evaluation(request, spark, tables):
         monitor.assert_agrees_with(row)
 
 
+def test_one_run_from_raw_trips_monitors_its_own_predictions_and_resumes(spark, workspace, sample_dir):
+    features = FeatureConfig(training_months=("2023-01", "2023-07"), production_months=("2024-07",))
+    tables = [read_table(spark, sample_dir, name) for name in ("trip_records", "zone_lookup", "weather_lines")]
+    run = partial(run_end_to_end, workspace, *tables, replace(BRIEF, features=features))
+    with stopped_before_publishing("correlation_baseline"):
+        run()
+    rows = run().orderBy("as_of").collect()
+    assert run().orderBy("as_of").collect() == rows
+    assert (len(rows), workspace.alerts.read().count(), workspace.registry.roles()) == (744, 744, {1: "champion"})
+
+    pairs = pair_up(workspace.predictions.read(), workspace.demand.read()).toPandas()
+    frozen = workspace.snapshots.load()
+    assert not pairs.duplicated(["zone_id", "hour_ts"]).any()
+    reference = frozen.profiles.toPandas(), frozen.zones.toPandas(), by_hand.window(pairs, at(24), 25)
+    for row in rows[::61]:
+        by_hand.Monitor(pairs, *reference, START, CONFIG).assert_agrees_with(row)
+
+
 def test_scheduled_runs_judge_alike_with_streaks_from_the_first_run(spark, awkward_dir):
     records = sorted(scheduled_monitoring_run(spark, awkward_dir).collect())
     assert [(record.as_of.hour, record.n_records) for record in records] == [(15, 1), (16, 1), (17, 1), (18, 2)]
@@ -70,14 +96,20 @@ def test_a_scheduled_run_writes_nothing_without_a_baseline_or_recent_pairs(works
     assert not workspace.alerts.exists()
 
 
-def test_a_rerun_replaces_metrics_appends_alerts_and_spills_long_zone_lists(workspace):
+def test_a_rerun_replaces_metrics_and_appends_alerts(workspace):
     pairs = monitoring.load_pairs(*served_days(30, stale_from=22), hours(0, 30))
     baseline = monitoring.seed_baseline(workspace, pairs, hours(0, 9), CONFIG)
     evaluation = monitoring.evaluate(pairs, snapshot(), baseline, hours(0, 30, step=12), CONFIG)
-    assert monitoring.record(workspace, evaluation, CONFIG).n_hours == 3
-    monitoring.record(workspace, evaluation, CONFIG, max_listed_zones=7)
+    for _ in range(2):
+        assert monitoring.record(workspace, evaluation, CONFIG).n_hours == 3
 
     assert values(workspace.metrics.read(), "as_of", "zones_with_bias_alert") == [(at(0), 0), (at(12), 0), (at(24), 8)]
     lists = [zones for _, zones in values(workspace.alerts.read(), "alert_id", "breach_details.zone_bias_breaches")]
-    assert lists == [[], [], list(range(1, 9)), [], [], None]
-    assert values(workspace.unlisted_breaches.read().where("biased"), "zone_id") == list(range(1, 9))
+    assert lists == [[], [], list(range(1, 9))] * 2
+
+
+def test_an_alert_lists_all_its_zones_however_many(spark):
+    flagged = spark.range(1_100_000).selectExpr("id zone_id", "true biased", "id = 7 miscalibrated")
+    record = alert_records(table("metric_rows", [{"as_of": START}]), flagged.withColumn("as_of", instant(START)))
+    lists = record.selectExpr("size(breach_details.zone_bias_breaches)", "breach_details.zone_calibration_breaches")
+    assert lists.collect() == [(1_100_000, [7])]

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
+from itertools import accumulate
 
 import numpy as np
 import pytest
 
 from tests import by_hand
 from tests.rows import BRIEF, at, frame, hours, served_days, values
-from zonecast.functions.clock import HOUR
+from zonecast.errors import NotStoredError
+from zonecast.functions.clock import HOUR, Period
 from zonecast.operators.actuals import pair_up
-from zonecast.plans import closed_loop, monitoring, retraining
+from zonecast.plans import closed_loop, monitoring, retraining, tuning
+from zonecast.plans.champion import predictions_in_force
 from zonecast.plans.training import freeze_snapshot
+from zonecast.queries import monitoring as monitoring_queries
 from zonecast.queries import retraining as queries
 from zonecast.session import materialize
+from zonecast.sources.schemas import VERDICTS
+from zonecast.sources.workspace import Workspace
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +71,63 @@ def test_a_promotion_resets_monitoring_and_can_be_rolled_back(workspace, served,
     assert workspace.snapshots.metadata(attempt.snapshot_tag)["n_rows"] == attempt.n_train
     assert not workspace.correlation_baseline.exists()
     assert workspace.streaks.after(5) is None
-    assert set(values(workspace.rescored.read(), "hour_ts")) == {at(hour) for hour in range(48, 60)}
+    assert set(values(workspace.rescored.read(), "target_ts")) == {at(hour) for hour in range(48, 60)}
 
     retraining.roll_back(workspace, 1)
     assert workspace.registry.roles() == {1: "champion", 2: "previous_champion"}
     assert workspace.snapshots.load().feature("trip_count").n_rows == 60 * 8
 
 
+def test_a_promotion_is_in_force_for_later_jobs_until_it_is_rolled_back(spark, workspace, served, stale):
+    (log, actuals), logged = served, stale.toPandas()
+    freeze_snapshot(workspace, stale)
+    first = retraining.run_retrain_cycle(workspace, log.where(hours(0, 54).holds("target_ts")), actuals, at(47), BRIEF)
+    workspace, rescored = Workspace(spark, workspace.root.path), first.challenger.predict(stale).toPandas()
+
+    def error(rows, hour, n_hours=1):
+        recent = by_hand.window(rows, at(hour), n_hours)
+        return pytest.approx(by_hand.rmse(recent.predicted_demand, recent.trip_count))
+
+    again = retraining.run_retrain_cycle(workspace, *served, at(47), BRIEF)
+    assert (again.champion_rmse, again.promoted) == (pytest.approx(first.challenger_rmse), False)
+    review = monitoring.review_champion(workspace, *served, at(59), BRIEF)
+    assert (review.version, review.snapshot_tag) == (2, first.snapshot_tag)
+    assert (review.logged_rmse, review.monitored_rmse) == (error(logged, 59, 12), error(rescored, 59, 12))
+    monitoring.seed_baseline(workspace, stale, hours(0, 24))
+    monitoring.run_scheduled(workspace, *served, workspace.snapshots.load(), at(55), BRIEF.monitor)
+    assert values(workspace.metrics.read(), "rmse_6h") == [error(rescored, 55, 6)]
+
+    with pytest.raises(NotStoredError):
+        retraining.roll_back(workspace, 7, at(55))
+    assert workspace.correlation_baseline.exists()
+    for hour in (55, 57):
+        retraining.roll_back(workspace, 1, at(hour))
+    assert predictions_in_force(workspace, log, hours(0, 60)).count() == log.count()
+    timeline = monitoring.version_timeline(workspace, *served, hours(0, 60), BRIEF.monitor)
+    columns = "as_of", "model_version", "snapshot_tag", "rmse", "zones_with_bias_alert"
+    by_hour = [row[1:] for row in values(timeline, *columns)]
+    assert [by_hour[hour] for hour in (47, 48, 55, 57, 58)] == [
+        (1, "v1", error(logged, 47), 8),
+        (2, first.snapshot_tag, error(rescored, 48), 0),
+        (2, first.snapshot_tag, error(rescored, 55), 0),
+        (1, "v1", error(logged, 57), 0),
+        (1, "v1", error(logged, 58), 8),
+    ]
+
+
+def test_tuning_chooses_before_the_holdout_and_promotes_nothing(workspace, stale):
+    candidates = [replace(BRIEF.model, max_leaves=leaves, min_leaf_rows=rows) for leaves in (8, 4) for rows in (5, 500)]
+    results = tuning.tune(workspace, stale, at(47), candidates, BRIEF).collect()
+    assert {(row.n_fit, row.n_tuning, row.n_holdout) for row in results} == {(24 * 8, 12 * 8, 12 * 8)}
+    (chosen,) = [row for row in results if row.chosen]
+    assert chosen == min(results, key=lambda row: (row.tuning_rmse, row.max_leaves, -row.min_leaf_rows))
+    holdout = by_hand.window(workspace.tuned_models.load(1).predict(stale, "tuned").toPandas(), at(47), 12)
+    errors = [by_hand.rmse(holdout[name], holdout.trip_count) for name in ("tuned", "predicted_demand")]
+    assert [chosen.holdout_rmse, chosen.champion_rmse] == pytest.approx(errors)
+    assert (workspace.tuning_results.read().count(), workspace.registry.roles()) == (4, {})
+    assert tuning.tune(workspace, stale, at(20), candidates, BRIEF).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def october(awkward_dir):
     """All production pairs, and the training set and the holdout of the ready-made retraining queries."""
@@ -107,12 +164,13 @@ def test_rescoring_changes_only_later_hours(spark, awkward_dir, october):
     assert by_hand.rmse(later.predicted_demand, later.trip_count) < naive / 2
 
 
-def test_the_closed_loop_equals_an_hourly_loop_over_the_models_it_saved(workspace):
+@pytest.mark.parametrize("causal", [False, True], ids=["looking ahead", "causal"])
+def test_the_closed_loop_equals_an_hourly_loop_over_the_models_it_saved(workspace, causal):
     served, period = served_days(150, stale_from=58), hours(12, 150)
     pairs = materialize(pair_up(*served))
     snapshot = freeze_snapshot(workspace, pairs.withColumn("lag_1h", pairs.lag_1h * 3))
-    report = closed_loop.run_closed_loop(workspace, *served, snapshot, period, BRIEF, stretch_hours=47)
-    timeline = sorted(closed_loop.loop_timeline(workspace, period).collect())
+    report = closed_loop.run_closed_loop(workspace, *served, snapshot, period, BRIEF, stretch_hours=47, causal=causal)
+    timeline = sorted(closed_loop.loop_timeline(workspace, period, BRIEF.monitor).collect())
     metrics = {row.as_of: row for row in workspace.metrics.read().collect()}
     assert (report.n_hours, len(timeline)) == (138, 138)
     assert report.n_attempts == sum(row.attempted for row in timeline)
@@ -125,7 +183,10 @@ def test_the_closed_loop_equals_an_hourly_loop_over_the_models_it_saved(workspac
         return by_hand.Monitor(rows, profiles, zones, baseline, since, BRIEF.monitor)
 
     monitor, version, free_from = monitor_of(pairs, snapshot, at(36), 25, at(12)), 1, at(0)
+    baseline, ready_from = monitor.baseline, at(36)
     for row in timeline:
+        assert row.baseline_ready == (row.as_of >= ready_from)
+        monitor.baseline = dict.fromkeys(baseline, np.nan) if causal and row.as_of < ready_from else baseline
         monitor.assert_agrees_with(metrics[row.as_of])
         assert (row.model_version, row.attempted) == (version, row.retrain_trigger_fired and row.as_of >= free_from)
         if row.attempted:
@@ -138,3 +199,17 @@ def test_the_closed_loop_equals_an_hourly_loop_over_the_models_it_saved(workspac
             pairs = retraining.rescore(pairs, workspace.registry.load(version), row.as_of)
             frozen = workspace.snapshots.load(retraining.snapshot_tag(row.as_of))
             monitor = monitor_of(pairs, frozen, row.as_of + 24 * HOUR, 24, row.as_of + HOUR)
+            baseline, ready_from = monitor.baseline, row.as_of + 24 * HOUR
+    assert workspace.correlation_baseline.exists() == (not causal or ready_from < period.end)
+
+
+def test_until_its_first_promotion_the_closed_loop_flags_what_the_backtest_flags(spark, data_root, monkeypatch):
+    """Twelve days stand in for the six months, which would take minutes."""
+    data_dir, days = str(data_root / "sf0.01"), Period(datetime(2024, 10, 1), datetime(2024, 10, 13))
+    for module in (queries, monitoring_queries):
+        monkeypatch.setattr(module, "PRODUCTION", days)
+    loop = values(queries.backtest_with_retraining(spark, data_dir), "as_of", *VERDICTS, "promoted", "model_version")
+    plain = values(monitoring_queries.monitoring_backtest(spark, data_dir), "as_of", *VERDICTS)
+    until = [row[-2] for row in loop].index(True) + 1
+    assert [row[:-2] for row in loop[:until]] == plain[:until]
+    assert [row[-1] for row in loop] == list(accumulate((row[-2] for row in loop[:-1]), initial=1))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULTS, MonitorConfig, RetrainConfig
 from zonecast.functions.clock import Period, hour_number, hour_start
 from zonecast.functions.numeric import exceeds, relative_drop
+from zonecast.operators.actuals import per_zone_hour
 from zonecast.operators.epochs import with_epoch
 from zonecast.operators.ordering import range_blocks, sum_before
 from zonecast.operators.timeline import fill_following_hours, spread, zone_timeline
@@ -132,10 +133,14 @@ def prediction_variance(pairs: DataFrame, period: Period, config: MonitorConfig
     return judged.select("as_of", "current_variance", "historical_variance", "breached")
 
 
-def overall_quality(pairs: DataFrame, period: Period, config: MonitorConfig = DEFAULTS.monitor) -> DataFrame:
-    """:func:`rolling_error` and :func:`prediction_variance` from one pass, as the columns of a metrics row."""
+def hourly_quality(pairs: DataFrame) -> DataFrame:
+    """Per ``hour_ts``, the error sums and the moments of the predictions, from which any window follows."""
+    return pairs.groupBy("hour_ts").agg(*_error_terms(), *_moments())
+
+
+def overall_quality(hourly: DataFrame, period: Period, config: MonitorConfig = DEFAULTS.monitor) -> DataFrame:
+    """:func:`rolling_error` and :func:`prediction_variance` from :func:`hourly_quality`, as metrics columns."""
     errors = [measure for hours in config.error_hours for measure in _window_errors(hours, f"_{hours}h")]
-    hourly = pairs.groupBy("hour_ts").agg(*_error_terms(), *_moments())
     windows = _windows_of(hourly, period, config.longest_window).agg(*errors, *_span_variances(config))
     names = {"current_variance": "prediction_variance_current", "breached": "prediction_variance_breached"}
     return _with_variance_verdict(windows, config).drop("historical_variance").withColumnsRenamed(names)
@@ -242,6 +247,23 @@ def calibration(zone_hours: DataFrame, period: Period, config: MonitorConfig = D
     )
 
 
+def zone_findings(
+    pairs: DataFrame, period: Period, config: MonitorConfig, carried: DataFrame | None = None
+) -> DataFrame:
+    """Bias and calibration in one pass over each zone. Streaks count from the period's start or ``carried``."""
+    recent = pairs.where(period.with_lookback(config.calibration_hours).holds("hour_ts"))
+    calibrated = with_calibration(per_zone_hour(recent), config)
+    checked = with_bias(calibrated.where(period.every(1).evaluates("hour")), config, carried)
+    return checked.select(
+        "zone_id",
+        "hour",
+        hour_start("hour").alias("as_of"),
+        "streak_hours",
+        (period.evaluates("hour") & F.col("alert_fired")).alias("biased"),
+        (period.evaluates("hour") & is_miscalibrated(config)).alias("miscalibrated"),
+    ).where("streak_hours > 0 OR miscalibrated")
+
+
 def floor_sensitivity(
     zone_hours: DataFrame, period: Period, floors: Sequence[int], config: MonitorConfig = DEFAULTS.monitor
 ) -> DataFrame:

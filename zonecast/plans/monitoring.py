@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.config import DEFAULTS, TARGET, ZONE, MonitorConfig
+from zonecast.config import DEFAULTS, TARGET, ZONE, MonitorConfig, Settings
 from zonecast.errors import DataError, NotStoredError
 from zonecast.functions.clock import Period, hour_number, hour_start, instant, time_of
 from zonecast.operators import drift, quality
@@ -23,15 +23,13 @@ from zonecast.operators.alerts import alert_records, with_verdicts
 from zonecast.operators.correlation import baseline_correlations, correlation_stability
 from zonecast.operators.profile import Snapshot
 from zonecast.operators.timeline import merge_shared_hours
+from zonecast.plans.champion import predictions_in_force, snapshot_tag_of
 from zonecast.session import checkpoint, concurrently, materialize
 from zonecast.sources.schemas import VERDICTS, measure_types
 from zonecast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# An alert record is one line of JSON. If an hour flags more zones than this, its lists are null and
-# the zones are stored as rows in the workspace's ``unlisted_breaches`` instead.
-MAX_LISTED_ZONES = 1_000_000
 # A scheduled run looks this much further back than its longest window before deciding there is no data.
 GRACE_HOURS = 24
 
@@ -75,21 +73,6 @@ def _per_feature(rows: DataFrame, value: str, prefix: str, features: Iterable[st
     return rows.selectExpr("as_of", *columns, *others)
 
 
-def _zone_findings(pairs: DataFrame, period: Period, config: MonitorConfig, carried: DataFrame | None) -> DataFrame:
-    """Bias and calibration in one pass over each zone. Streaks count from the period's start or ``carried``."""
-    recent = pairs.where(period.with_lookback(config.calibration_hours).holds("hour_ts"))
-    calibrated = quality.with_calibration(per_zone_hour(recent), config)
-    checked = quality.with_bias(calibrated.where(period.every(1).evaluates("hour")), config, carried)
-    return checked.select(
-        "zone_id",
-        "hour",
-        hour_start("hour").alias("as_of"),
-        "streak_hours",
-        (period.evaluates("hour") & F.col("alert_fired")).alias("biased"),
-        (period.evaluates("hour") & quality.is_miscalibrated(config)).alias("miscalibrated"),
-    ).where("streak_hours > 0 OR miscalibrated")
-
-
 def _metric_rows(parts: Sequence[DataFrame], config: MonitorConfig) -> DataFrame:
     """One row per ``as_of`` from parts that each hold some of its measures. Counts add up."""
     kinds = {name: kind for name, kind in measure_types(config).items() if name not in VERDICTS}
@@ -105,16 +88,18 @@ def evaluate(
     period: Period,
     config: MonitorConfig = DEFAULTS.monitor,
     carried_streaks: DataFrame | None = None,
+    baseline_from: datetime = datetime.min,
 ) -> Evaluation:
     """Run every check for each evaluation hour of the period.
 
     ``pairs`` must reach back by the longest window and should be materialized: the checks run side by
-    side, each scanning only its own columns and reducing them to a few numbers per hour.
+    side, each scanning only its own columns and reducing them to a few numbers per hour. Correlations
+    are not judged before ``baseline_from``.
     """
     drifting = merge_shared_hours(pairs, period, config.drift_hours)
 
     def zone_findings() -> DataFrame:
-        return checkpoint(_zone_findings(pairs, period, config, carried_streaks))
+        return checkpoint(quality.zone_findings(pairs, period, config, carried_streaks))
 
     def zone_mix() -> DataFrame:
         scores = drift.zone_psi(per_zone_hour(drifting), snapshot, period, config)
@@ -131,11 +116,11 @@ def evaluate(
         return checkpoint(_per_feature(ratios, "ratio", "null_rate_ratio", config.features))
 
     def correlations() -> DataFrame:
-        drops = correlation_stability(pairs, baseline, period, config)
+        drops = correlation_stability(pairs, baseline, period, config, baseline_from)
         return checkpoint(_per_feature(drops, "relative_drop", "corr_drop_pct", config.features))
 
     def overall_quality() -> DataFrame:
-        return checkpoint(quality.overall_quality(pairs, period, config))
+        return checkpoint(quality.overall_quality(quality.hourly_quality(pairs), period, config))
 
     checks = (zone_mix, correlations, distributions, null_rates, overall_quality, zone_findings)
     *parts, findings = concurrently(pairs.sparkSession, *checks)
@@ -146,31 +131,19 @@ def evaluate(
     return Evaluation(materialize(with_verdicts(_metric_rows([*parts, zone_flags], config), config)), findings)
 
 
-def record(
-    workspace: Workspace,
-    evaluation: Evaluation,
-    config: MonitorConfig = DEFAULTS.monitor,
-    max_listed_zones: int = MAX_LISTED_ZONES,
-) -> MonitoringReport:
+def record(workspace: Workspace, evaluation: Evaluation, config: MonitorConfig = DEFAULTS.monitor) -> MonitoringReport:
     """Upsert the metric rows by hour and append one alert record for each."""
     metrics, model_id = evaluation.metrics, F.lit(config.model_id).cast("long").alias("model_id")
-    too_many = F.greatest("zones_with_bias_alert", "zones_with_calibration_alert") > max_listed_zones
 
     def upsert_metrics() -> None:
         write_id = F.lit(workspace.metrics.history.next_number()).cast("long").alias("write_id")
         workspace.metrics.upsert(metrics.select(model_id, write_id, "*"))
 
     def append_alerts() -> MonitoringReport:
-        tally = metrics.agg(F.count("*"), F.count_if("retrain_trigger_fired"), F.count_if(too_many)).first()
-        n_hours, n_triggers, n_crowded = tally
-        flagged = evaluation.zone_findings.where("biased OR miscalibrated").drop("hour", "streak_hours")
+        flagged = evaluation.zone_findings.where("biased OR miscalibrated")
         alert_id = (hour_number("as_of") + (workspace.alerts.history.next_number() << 32)).alias("alert_id")
-        if n_crowded:
-            crowded = F.broadcast(metrics.where(too_many).select("as_of"))
-            workspace.unlisted_breaches.append(flagged.join(crowded, "as_of").select(alert_id, model_id, "*"))
-            flagged = flagged.join(crowded, "as_of", "left_anti")
         workspace.alerts.append(alert_records(metrics, flagged, config).select(alert_id, model_id, "*"))
-        return MonitoringReport(n_hours, n_triggers)
+        return MonitoringReport(*metrics.agg(F.count("*"), F.count_if("retrain_trigger_fired")).first())
 
     return concurrently(workspace.spark, append_alerts, upsert_metrics)[0]
 
@@ -186,6 +159,11 @@ def load_pairs(predictions: DataFrame, actuals: DataFrame, period: Period) -> Da
     return materialize(pairs_during(predictions, actuals, period))
 
 
+def pairs_in_force(workspace: Workspace, logged: DataFrame, actuals: DataFrame, period: Period) -> DataFrame:
+    """:func:`load_pairs` with each hour's predictions from the model that was champion then."""
+    return load_pairs(predictions_in_force(workspace, logged, period), actuals, period)
+
+
 def pair_and_report(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
     """The materialized pairs of all ``predictions``, reporting how many of those had to be dropped."""
     paired = partial(materialize, pair_up(predictions, actuals).drop("target_ts"))
@@ -224,7 +202,7 @@ def run_backtest(
 ) -> MonitoringReport:
     """Evaluate and record every hour of a past period, at the period's step, in one set of Spark jobs."""
     require_snapshot(snapshot)
-    pairs = load_pairs(predictions, actuals, period.with_lookback(config.longest_window))
+    pairs = pairs_in_force(workspace, predictions, actuals, period.with_lookback(config.longest_window))
     require_pairs(pairs, period)
     baseline = seed_baseline(workspace, pairs, baseline_span(period, config), config)
     report = record(workspace, evaluate(pairs, snapshot, baseline, period, config), config)
@@ -254,7 +232,7 @@ def run_scheduled(
     if not workspace.correlation_baseline.exists():
         log.error("skipping %s: no correlation baseline is stored; seed one or run a backtest first", hour.start)
         return None
-    pairs = load_pairs(predictions, actuals, scheduled_lookback(hour.start, config))
+    pairs = pairs_in_force(workspace, predictions, actuals, scheduled_lookback(hour.start, config))
     if pairs.isEmpty():
         log.error("skipping %s: no recent prediction has an actual", hour.start)
         return None
@@ -267,3 +245,76 @@ def run_scheduled(
     )
     log.info("evaluated %s; the trigger %s", hour.start, "fired" if report.n_triggers else "did not fire")
     return report
+
+
+@dataclass(frozen=True)
+class ChampionReview:
+    """The champion, its label drift, and the recent error of what was logged and of what is in force."""
+
+    version: int
+    snapshot_tag: str
+    label_kl: float | None
+    logged_rmse: float | None
+    monitored_rmse: float | None
+
+
+def review_champion(
+    workspace: Workspace, predictions: DataFrame, actuals: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
+) -> ChampionReview:
+    """How the stored champion stands at ``as_of``. The errors cover the hours that a challenger's holdout would."""
+    holdout, snapshot = Period.trailing(as_of, settings.retrain.holdout_hours), workspace.snapshots.load()
+    pairs = pairs_in_force(workspace, predictions, actuals, Period.trailing(as_of, settings.lookback_hours))
+    (label_kl,), (logged_rmse,), (monitored_rmse,) = concurrently(
+        workspace.spark,
+        drift.label_kl(pairs, snapshot, Period.trailing(as_of, 1), settings.monitor).agg(F.max("label_kl")).first,
+        pairs_during(predictions, actuals, holdout).agg(quality.rmse()).first,
+        pairs.where(holdout.holds("hour_ts")).agg(quality.rmse()).first,
+    )
+    return ChampionReview(workspace.registry.champion_version(), snapshot.tag, label_kl, logged_rmse, monitored_rmse)
+
+
+def _judge_reign(
+    workspace: Workspace, pairs: DataFrame, version: int, hours: Period, config: MonitorConfig
+) -> DataFrame:
+    snapshot = workspace.snapshots.load(snapshot_tag_of(workspace, version))
+    drifting, own = merge_shared_hours(pairs, hours, config.drift_hours), pairs.where(hours.holds("hour_ts"))
+    watched = [name for name in config.numeric_features if name not in config.psi_exempt]
+    histograms = snapshot.histograms([*watched, TARGET])
+    parts = [
+        hours.spine(workspace.spark).select(hour_start("hour").alias("as_of")),
+        own.groupBy(F.col("hour_ts").alias("as_of")).agg(F.count("*").alias("n_pairs"), quality.rmse().alias("rmse")),
+        quality.bias_streaks(per_zone_hour(own), config).selectExpr("hour_ts AS as_of", "alert_fired"),
+        drift.trailing_divergence(drifting, histograms, hours, [config.drift_hours]).selectExpr(
+            "as_of", f"if(feature = '{TARGET}', kl, null) AS kl", f"if(feature = '{TARGET}', null, psi) AS psi"
+        ),
+        drift.zone_psi(per_zone_hour(drifting), snapshot, hours, config).select("as_of", "psi"),
+    ]
+    judged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("as_of").agg(
+        F.lit(version).alias("model_version"),
+        F.lit(snapshot.tag).alias("snapshot_tag"),
+        F.zeroifnull(F.sum("n_pairs")).alias("n_pairs"),
+        F.max("rmse").alias("rmse"),
+        F.count_if("alert_fired").alias("zones_with_bias_alert"),
+        F.max("kl").alias("label_kl"),
+        F.max("psi").alias("max_psi"),
+    )
+    return checkpoint(judged)
+
+
+def version_timeline(
+    workspace: Workspace,
+    predictions: DataFrame,
+    actuals: DataFrame,
+    period: Period,
+    config: MonitorConfig = DEFAULTS.monitor,
+) -> DataFrame:
+    """Per hour, the stored version and snapshot then in force, with that hour's error, bias alerts and drift.
+
+    Every promotion and rollback restarts the bias streaks.
+    """
+    reigns = workspace.registry.reigns(period)
+    if not reigns:
+        raise NotStoredError("no model version has been champion yet")
+    pairs = pairs_in_force(workspace, predictions, actuals, period.with_lookback(config.drift_hours))
+    judges = (partial(_judge_reign, workspace, pairs, *reign, config) for reign in reigns)
+    return reduce(DataFrame.unionByName, concurrently(workspace.spark, *judges))

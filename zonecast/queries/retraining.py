@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonecast.config import DEFAULTS
 from zonecast.functions.clock import Period, instant
 from zonecast.operators import gate, promotions, quality
 from zonecast.operators.profile import PROFILE_COLUMNS
 from zonecast.operators.splits import holdout_split
-from zonecast.plans import retraining
+from zonecast.plans import monitoring, retraining, tuning
 from zonecast.plans.closed_loop import loop_timeline, run_closed_loop
 from zonecast.queries import inputs
 from zonecast.queries.inputs import ALERTS, EVENTS, METRICS, PAIRS, PRODUCTION
 from zonecast.queries.quality import HOURLY_ERRORS
-from zonecast.queries.training import sql_profile
+from zonecast.queries.training import PATIENT_MODEL, sql_profile
 from zonecast.session import local_frame
 from zonecast.sources.workspace import Workspace
 
@@ -80,6 +82,17 @@ FROM sizes
 """
 
 
+_REVIEW = "champion_version int, champion_snapshot string, label_kl double, logged_rmse double, monitored_rmse double"
+_OUTCOME = (
+    "n_train bigint, n_holdout bigint, champion_rmse double, challenger_rmse double, improvement_pct double, "
+    "promoted boolean, reason string"
+)
+
+
+def _outcome(attempt: retraining.Attempt) -> list:
+    return [getattr(attempt, name) for name in StructType.fromDDL(_OUTCOME).names]
+
+
 def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attempt on 15 October 2024: train a challenger, compare, and promote it if clearly better.
 
@@ -87,19 +100,8 @@ def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     give the reason ``data_error`` instead of a failure.
     """
     attempt = retraining.run_retrain_cycle(Workspace.scratch(spark), *inputs.served(spark, data_dir), RETRAIN_AT)
-    columns = {
-        "as_of": "timestamp_ntz",
-        "n_train": "bigint",
-        "n_holdout": "bigint",
-        "champion_rmse": "double",
-        "challenger_rmse": "double",
-        "improvement_pct": "double",
-        "promoted": "boolean",
-        "reason": "string",
-        "snapshot_tag": "string",
-    }
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return local_frame(spark, [[getattr(attempt, name) for name in columns]], schema)
+    row = attempt.as_of, *_outcome(attempt), attempt.snapshot_tag
+    return local_frame(spark, [row], f"as_of timestamp_ntz, {_OUTCOME}, snapshot_tag string")
 
 
 def backtest_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +113,66 @@ def backtest_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace.scratch(spark)
     run_closed_loop(workspace, *inputs.served(spark, data_dir), inputs.first_snapshot(spark, data_dir), PRODUCTION)
+    return loop_timeline(workspace, PRODUCTION).drop("baseline_ready", "max_corr_drop")
+
+
+def causal_backtest_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed loop as a live system would run it, with no verdict that depends on a later hour.
+
+    A correlation baseline counts only once its 30 days have passed, so after a promotion that check is
+    silent for as long while all others go on.
+    """
+    workspace, snapshot = Workspace.scratch(spark), inputs.first_snapshot(spark, data_dir)
+    run_closed_loop(workspace, *inputs.served(spark, data_dir), snapshot, PRODUCTION, causal=True)
     return loop_timeline(workspace, PRODUCTION)
 
 
+def _live_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """A workspace whose champion is the model behind the log, with the first snapshot."""
+    workspace, snapshot = Workspace.scratch(spark), inputs.first_snapshot(spark, data_dir)
+    workspace.snapshots.import_all(snapshot.profiles, snapshot.zones)
+    workspace.registry.adopt_live_model()
+    return workspace
+
+
+def champion_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four separate runs in autumn 2024 that share only stored state: each reviews the champion and challenges it.
+
+    A promotion in one run is what the next one monitors and has to beat. The second run repeats the first
+    one's hour, and so shows that a model is not promoted over itself.
+    """
+    path, served, rows = _live_workspace(spark, data_dir).root.path, inputs.served(spark, data_dir), []
+    for number, as_of in enumerate((RETRAIN_AT, RETRAIN_AT, datetime(2024, 10, 22), datetime(2024, 11, 19)), start=1):
+        workspace = Workspace(spark, path)
+        review = monitoring.review_champion(workspace, *served, as_of)
+        attempt = retraining.run_retrain_cycle(workspace, *served, as_of)
+        rows.append((number, as_of, *astuple(review), *_outcome(attempt)))
+    return local_frame(spark, rows, f"run_no int, as_of timestamp_ntz, {_REVIEW}, {_OUTCOME}")
+
+
+def roll_back_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every production hour judged by the version then in force, around a promotion that is taken back.
+
+    A model is promoted on 15 October 2024, and four days later the first version and its snapshot return.
+    """
+    workspace, pairs = _live_workspace(spark, data_dir), _recent_pairs(spark, data_dir)
+    predictions, actuals = inputs.served(spark, data_dir)
+    model = retraining.train_challenger(holdout_split(pairs, RETRAIN_AT))
+    attempt = retraining.Attempt(RETRAIN_AT, retraining.PROMOTED, challenger=model)
+    retraining.promote(workspace, pairs, attempt, logged=predictions)
+    retraining.roll_back(workspace, 1, datetime(2024, 10, 19))
+    return monitoring.version_timeline(workspace, predictions, actuals, PRODUCTION)
+
+
+def tune_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small and large trees with small and large leaves, compared on the 30 days before 15 October 2024.
+
+    The choice is made on five days before the holdout, so ``holdout_rmse`` is an honest estimate.
+    """
+    candidates = [replace(PATIENT_MODEL, max_leaves=n, min_leaf_rows=rows) for n in (15, 63) for rows in (20, 100)]
+    return tuning.tune(Workspace.scratch(spark), _recent_pairs(spark, data_dir), RETRAIN_AT, candidates).drop("as_of")
+
+
 def champion_challenger_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion against challenger zone by zone, so that an overall gain cannot hide local failures.
 

@@ -14,18 +14,25 @@ BREACH_DETAILS = (
 )
 
 
-def measure_types(config: MonitorConfig = DEFAULTS.monitor) -> dict[str, str]:
-    """Names and types of the measures in a wide metrics row, in column order."""
-    per_feature = ("psi", "null_rate_ratio", "corr_drop_pct")
+def performance_types(config: MonitorConfig = DEFAULTS.monitor) -> dict[str, str]:
+    """Names and types of the measures of forecast quality, in column order."""
     per_window = {"rmse": "double", "mae": "double", "n_preds": "bigint"}
     return {
-        **{f"{measure}__{feature}": "double" for measure in per_feature for feature in config.features},
-        "label_kl": "double",
         **{f"{measure}_{hours}h": kind for hours in config.error_hours for measure, kind in per_window.items()},
         "zones_with_bias_alert": "bigint",
         "zones_with_calibration_alert": "bigint",
         "prediction_variance_current": "double",
         "prediction_variance_breached": "boolean",
+    }
+
+
+def measure_types(config: MonitorConfig = DEFAULTS.monitor) -> dict[str, str]:
+    """Names and types of the measures in a wide metrics row, in column order."""
+    per_feature = ("psi", "null_rate_ratio", "corr_drop_pct")
+    return {
+        **{f"{measure}__{feature}": "double" for measure in per_feature for feature in config.features},
+        "label_kl": "double",
+        **performance_types(config),
         **dict.fromkeys(VERDICTS, "boolean"),
     }
 
@@ -34,6 +41,12 @@ TRIP_RECORDS = (
     "file_month string, tpep_pickup_datetime timestamp_ntz, pulocationid bigint, passenger_count int, "
     "trip_distance double, store_and_fwd_flag string"
 )
+DELIVERY = (
+    "record_id bigint, tpep_pickup_datetime timestamp_ntz, pulocationid bigint, passenger_count int, "
+    "trip_distance double"
+)
+LANDED_DELIVERY = f"file_month string, {DELIVERY}"
+DELIVERY_REPORTS = "file_month string, path string, refusal string, unread_values map<string, bigint>"
 ZONE_LOOKUP = "locationid bigint, borough string, zone_name string"
 WEATHER_MEASURES = "temperature_2m double, precipitation double, windspeed_10m double"
 WEATHER_LINES = f"line_id bigint, source_file string, obs_time timestamp_ntz, {WEATHER_MEASURES}"
@@ -53,6 +66,10 @@ REFERENCE_PROFILES = (
     "mean_value double, std_value double, min_value double, max_value double, percentiles array<double>, "
     "bin_edges array<double>, bin_counts array<bigint>"
 )
+REFERENCE_CATEGORIES = (
+    "snapshot_tag string, feature string, category string, n_rows bigint, frequency double, n_unique bigint, "
+    "null_rate double"
+)
 METRIC_ROWS = "write_id bigint, model_id bigint, as_of timestamp_ntz, " + ", ".join(
     f"{name} {kind}" for name, kind in measure_types().items()
 )
@@ -65,6 +82,10 @@ RETRAIN_EVENTS = (
     "champion_rmse double, challenger_rmse double, improvement_pct double, new_model_version string, "
     "new_reference_snapshot_path string"
 )
+TUNING_RESULTS = (
+    "as_of timestamp_ntz, max_leaves int, min_leaf_rows int, n_fit bigint, n_tuning bigint, n_holdout bigint, "
+    "best_iteration int, tuning_rmse double, holdout_rmse double, champion_rmse double, chosen boolean"
+)
 
 TABLES = {
     "trip_records": TRIP_RECORDS,

@@ -18,8 +18,8 @@ from zonecast.sources.stores import CSV, JSON_LINES, TEXT_CSV, Grain, Partitione
 class Workspace:
     """A folder that all executors can reach.
 
-    ``grain`` is how finely new merged tables are partitioned. A merge rewrites the partitions it
-    touches, so choose ``day`` where batches are frequent and the tables large.
+    ``grain`` is how finely new dated tables are partitioned. Reading some hours scans the partitions
+    that hold them, so choose ``day`` where the tables are large.
     """
 
     def __init__(self, spark: SparkSession, path: str, grain: Grain = "month"):
@@ -29,6 +29,8 @@ class Workspace:
         at = self.root.child
 
         self.trips = PartitionedTable(at("raw/trips"), schemas.TRIP_RECORDS, "file_month")
+        self.delivered_trips = PartitionedTable(at("raw/delivered_trips"), schemas.LANDED_DELIVERY, "file_month")
+        self.delivery_reports = Table(at("raw/delivery_reports"), schemas.DELIVERY_REPORTS, JSON_LINES)
         self.zone_list = Table(at("raw/zones"), schemas.ZONE_LOOKUP, TEXT_CSV)
         self.weather_lines = Table(at("raw/weather"), schemas.WEATHER_LINES, CSV)
         self.weather_archive = Table(at("raw/weather_archive"), schemas.WEATHER_ARCHIVE, CSV)
@@ -40,17 +42,18 @@ class Workspace:
 
         self.registry = ModelRegistry(at("models"))
         self.model_versions = Table(at("models/promotions"))
+        self.tuned_models = ModelRegistry(at("tuning/models"))
+        self.tuning_results = Table(at("tuning/results"), schemas.TUNING_RESULTS, JSON_LINES)
         self.snapshots = SnapshotStore(at("reference/snapshots"))
         self.correlation_baseline = CorrelationBaseline(at("reference/correlation_baseline"))
 
         self.demand = DemandStore(at("serving/demand"), grain)
         self.predictions = PredictionLog(at("serving/predictions"))
         self.request_reports = Table(at("serving/request_reports"))
-        self.rescored = Table(at("serving/rescored"))
+        self.rescored = PartitionedTable(at("serving/rescored"), schemas.PREDICTION_LOG, "model_version")
 
         self.metrics = MetricsTable(at("monitoring/metrics"), grain)
         self.alerts = Table(at("monitoring/alerts"), schemas.ALERT_LOG, JSON_LINES)
-        self.unlisted_breaches = Table(at("monitoring/unlisted_breaches"))
         self.streaks = StreakState(at("monitoring/bias_streaks"))
         self.retrain_events = Table(at("monitoring/retrain_events"), schemas.RETRAIN_EVENTS, JSON_LINES)
 
