@@ -88,6 +88,35 @@ def test_a_late_prediction_revises_every_window_that_holds_it(workspace, run, te
     assert values(job.read(), "as_of", "n_preds", "mae") == [(at(0), 1, 4.0), (at(1), 2, 3.0), (at(2), 1, 2.0)]
 
 
+def test_a_prediction_counts_once_its_actual_has_come(workspace):
+    bias = monitors.BiasStreakStream(workspace, workspace.demand.read_period)
+    error = monitors.RollingErrorStream(workspace, workspace.demand.read_period, hours(0, 9))
+
+    def deliver(batch, *rows):
+        for job in (bias, error):
+            job.apply(predictions(*rows).select("zone_id", "target_ts", "logged_at", "predicted_demand"), batch)
+
+    workspace.demand.apply_posts(posts((1, 1, 0, 10.0, 1), (2, 1, 1, 0.0, 0), (3, 1, 2, 10.0, 1)))
+    deliver("first", *((1, hour, 20.0) for hour in range(4)))
+    assert bias.read().isEmpty()
+    workspace.demand.apply_posts(posts((4, 1, 1, 10.0, 1), (5, 1, 3, 10.0, 1)))
+    deliver("second", (2, 4, 1.0))
+    assert values(bias.read(), "hour_ts", "streak_hours") == [(at(2), 3), (at(3), 4)]
+    assert values(error.read().where("window_hours = 24"), "n_preds") == [1, 2, 3, 4, 4, 4, 4, 4, 4]
+
+
+def test_late_and_corrected_counts_raise_and_withdraw_alerts(workspace, run):
+    job = monitors.PerformanceStream(workspace, hours(0, 5), MonitorConfig(calibration_threshold=9))
+    logged = predictions(*((1, hour, 20.0) for hour in range(4)))
+    run(job.start, prediction_log=logged, demand_posts=posts(*((hour, 1, hour, 10.0, 1) for hour in range(3))))
+    verdict = "as_of", "n_preds_24h", "zones_with_bias_alert", "performance_degraded"
+    assert [row[1:] for row in values(job.read(), *verdict)] == [(1, 0, 0), (2, 0, 0), (3, 1, 1), (3, 0, 0), (3, 0, 0)]
+    with stopped_before_publishing("performance/verdicts"):
+        run(job.start, prediction_log=None, demand_posts=posts((7, 1, 0, 0.0, 0), (8, 1, 3, 10.0, 1)))
+    run(job.start, prediction_log=None, demand_posts=None)
+    assert [row[1:] for row in values(job.read(), *verdict)] == [(0, 0, 0), (1, 0, 0), (2, 0, 0), (3, 1, 1), (3, 0, 0)]
+
+
 def test_late_rows_revise_their_days_drift_score(workspace, run):
     def logged(hour, lag):
         return table("prediction_log", [{"target_ts": at(hour), "feat_lag_1h": lag}])

@@ -15,14 +15,25 @@ from zonecast.queries import inputs
 from zonecast.queries.drift import sql_bin_shares
 from zonecast.queries.features import VALID_TRIPS
 from zonecast.queries.inputs import ACTUALS, PRODUCTION, PSI_TERM, REFERENCE_BINS, sql_long
-from zonecast.queries.quality import HOURLY_ROLLING_ERROR_SQL, ZONE_BIAS_STREAKS_SQL
+from zonecast.queries.quality import (
+    HOURLY_PREDICTION_VARIANCE_SQL,
+    HOURLY_ROLLING_ERROR_SQL,
+    ZONE_BIAS_STREAKS_SQL,
+    ZONE_CALIBRATION_SQL,
+)
 from zonecast.queries.retraining import GATE
 from zonecast.session import concurrently
 from zonecast.sources.schemas import TABLES
 from zonecast.sources.tables import read_table
 from zonecast.sources.workspace import Workspace
 from zonecast.streaming.demand import HourlyDemandStream, PairStream, start_actuals_stream, start_prediction_stream
-from zonecast.streaming.monitors import BiasStreakStream, DailyPsiStream, RetrainGateStream, RollingErrorStream
+from zonecast.streaming.monitors import (
+    BiasStreakStream,
+    DailyPsiStream,
+    PerformanceStream,
+    RetrainGateStream,
+    RollingErrorStream,
+)
 from zonecast.streaming.runner import Inbox, replay
 
 BATCHES = 3
@@ -109,7 +120,7 @@ def _production_actuals(spark: SparkSession, data_dir: str) -> Callable[[Period]
 def stream_bias_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias alerts from each zone's third bad hour in a row, the streaks carried from batch to batch.
 
-    Batches must bring whole hours, oldest first.
+    Batches must bring whole hours.
     """
     workspace = Workspace.scratch(spark)
     job = BiasStreakStream(workspace, _production_actuals(spark, data_dir))
@@ -136,6 +147,36 @@ def stream_rolling_error(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ROLLING_ERROR_SQL = f"SELECT * FROM ({HOURLY_ROLLING_ERROR_SQL}) WHERE n_preds > 0"
 
 
+def stream_performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly verdict on forecast quality, kept current from live predictions and posted counts.
+
+    A prediction counts once its actual arrives. A correction, a placeholder or a late prediction revises
+    every hour that it bears on, and so can raise an alert or withdraw one.
+    """
+    workspace = Workspace.scratch(spark)
+    job = PerformanceStream(workspace, PRODUCTION)
+    arrivals = {"prediction_log": hour_number("logged_at"), "demand_posts": hour_number("received_at")}
+    _replay(workspace, data_dir, job.start, **arrivals)
+    alerts = "zones_with_bias_alert", "zones_with_calibration_alert", "prediction_variance_breached"
+    return job.read().select("as_of", "n_preds_24h", "rmse_24h", "mae_24h", *alerts, "performance_degraded")
+
+
+STREAM_PERFORMANCE_ALERTS_SQL = f"""
+SELECT as_of, n_preds AS n_preds_24h, rmse AS rmse_24h, mae AS mae_24h,
+       coalesce(biased, 0) AS zones_with_bias_alert, coalesce(miscalibrated, 0) AS zones_with_calibration_alert,
+       breached AS prediction_variance_breached,
+       breached OR coalesce(biased, miscalibrated, 0) > 0 AS performance_degraded
+FROM ({HOURLY_ROLLING_ERROR_SQL}) JOIN ({HOURLY_PREDICTION_VARIANCE_SQL}) USING (as_of)
+LEFT JOIN (
+    SELECT hour_ts AS as_of, count(*) AS biased FROM ({ZONE_BIAS_STREAKS_SQL}) WHERE alert_fired GROUP BY 1
+) USING (as_of)
+LEFT JOIN (
+    SELECT as_of, count(*) AS miscalibrated FROM ({ZONE_CALIBRATION_SQL}) WHERE breached GROUP BY 1
+) USING (as_of)
+WHERE window_hours = 24
+"""
+
+
 def stream_daily_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily drift score for each numeric input from the prediction stream, without waiting for actuals."""
     workspace = Workspace.scratch(spark)

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.config import DEFAULTS, MonitorConfig, RetrainConfig
-from zonecast.functions.clock import EPOCH, Period, hour_number
+from zonecast.functions.clock import Period, hour_number, hour_start, time_of
+from zonecast.functions.numeric import is_among, is_finite
 from zonecast.operators import quality
-from zonecast.operators.actuals import pair_up, per_zone_hour, plain_input_names
+from zonecast.operators.actuals import attach_actuals, is_usable_pair, per_zone_hour, plain_input_names
+from zonecast.operators.alerts import has_degraded
 from zonecast.operators.drift import psi_breached
 from zonecast.operators.gate import gate_decisions
 from zonecast.operators.ordering import BLOCK, latest_per_key, max_before, range_blocks
 from zonecast.operators.profile import Snapshot
-from zonecast.session import checkpoint
-from zonecast.sources.stores import Table
+from zonecast.session import checkpoint, materialize
+from zonecast.sources.files import Folder
+from zonecast.sources.schemas import performance_types
+from zonecast.sources.stores import MergedTable, Table
 from zonecast.sources.workspace import Workspace
+from zonecast.streaming.demand import PairStream
 from zonecast.streaming.runner import start_stream
 
 # Gives the current actuals of a period. Asked again for every micro-batch, so a long-running stream sees new ones.
@@ -28,83 +33,188 @@ ActualsReader = Callable[[Period], DataFrame]
 _PREDICTION = ("zone_id", "target_ts", "logged_at", "predicted_demand")
 
 
-def _pairs_of(predictions: DataFrame, actuals: ActualsReader) -> DataFrame:
-    """A micro-batch's pairs, reading only the actuals between its first and last hour."""
-    first, last = (time or EPOCH for time in predictions.agg(F.min("target_ts"), F.max("target_ts")).first())
-    return pair_up(predictions, actuals(Period(Period.trailing(first, 1).start, Period.trailing(last, 1).end)))
+def _hours_of(rows: DataFrame, time: str) -> set[int]:
+    """The numbers of the hours that hold rows. The calendar bounds them."""
+    return {hour for (hour,) in rows.select(hour_number(time)).distinct().collect()}
+
+
+def _reached(hours: Iterable[int], distances: range, period: Period) -> set[int]:
+    """The hours of the period that lie one of the ``distances`` after one of ``hours``."""
+    reached, done = set(), period.first
+    for hour in sorted(hours):
+        stop = min(hour + distances.stop, period.last + 1)
+        reached.update(range(max(hour + distances.start, done), stop))
+        done = max(done, stop)
+    return reached
+
+
+def _latest(*keys: str, by: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: latest_per_key(rows, keys, by)
+
+
+class WaitingPredictions:
+    """Pairs micro-batches with stored actuals. A prediction that has none yet is tried again with every batch.
+
+    A batch's pairs are stored together with what still waits, so a replay gets the same pairs even if
+    further actuals have arrived since.
+    """
+
+    def __init__(self, folder: Folder, actuals: ActualsReader):
+        self.actuals = actuals
+        self.table = Table(
+            folder,
+            "zone_id bigint, target_ts timestamp_ntz, logged_at timestamp_ntz, predicted_demand double, "
+            "hour_ts timestamp_ntz, trip_count double, is_actual int",
+        )
+
+    def pairs(self, predictions: DataFrame, batch: str) -> DataFrame:
+        """The pairs that no earlier batch has given."""
+        if not self.table.history.has(batch):
+            waiting = self.table.read_or_empty().where(~is_usable_pair().eqNullSafe(True))
+            rows = predictions.where(is_finite("predicted_demand")).unionByName(waiting.select(*_PREDICTION))
+            hours = _hours_of(rows, "target_ts") or {0}
+            self.table.replace(attach_actuals(rows, self.actuals(Period.of_hours(min(hours), max(hours)))), batch)
+        return self.table.read().where(is_usable_pair())
 
 
 class BiasStreakStream:
-    """Bias alerts from predictions that arrive in whole hours, oldest first.
+    """Bias alerts from predictions that arrive in whole hours.
 
-    Each zone's running streak is a row of a stored table rather than keyed streaming state, so a
-    micro-batch can be reduced to zone-hours before anything is grouped by zone.
+    Every breaching zone-hour is a row of a stored table, with its streak, rather than keyed streaming
+    state. A micro-batch can thus be reduced before anything is grouped by zone, and an hour whose actual
+    comes late lengthens the streaks of the hours after it.
     """
 
     def __init__(self, workspace: Workspace, actuals: ActualsReader, config: MonitorConfig = DEFAULTS.monitor):
-        self.folder = workspace.root.child("streams/bias")
-        self.actuals, self.config = actuals, config
-        self.streaks = Table(self.folder.child("streaks"), "zone_id bigint, hour bigint, streak_hours int")
-        self.alerts = Table(
-            self.folder.child("alerts"), "zone_id bigint, hour_ts timestamp_ntz, bias_pct double, streak_hours int"
+        self.folder, self.config = workspace.root.child("streams/bias"), config
+        self.waiting = WaitingPredictions(self.folder.child("waiting"), actuals)
+        schema = (
+            "zone_id bigint, hour_ts timestamp_ntz, hour bigint, trip_count double, first_predicted double, "
+            "bias_pct double, streak_hours int"
         )
+        longest = _latest("zone_id", "hour_ts", by="streak_hours")
+        self.streaks = MergedTable(self.folder.child("streaks"), schema, "hour_ts", longest, workspace.grain)
 
     def start(self, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream; without an ``interval`` it works off what has arrived and stops."""
         return start_stream(predictions.select(*_PREDICTION), self.folder.child("checkpoint"), self.apply, interval)
 
     def apply(self, predictions: DataFrame, batch: str) -> None:
-        """The streaks are published last, so a replay starts from the same ones."""
-        if self.streaks.history.has(batch):
+        """Judge the hours from the first new one on, and add the rows whose streak is new or longer."""
+        pairs = self.waiting.pairs(predictions, batch)
+        if self.streaks.history.has(batch) or not (hours := _hours_of(pairs, "hour_ts")):
             return
-        carried = self.streaks.read_or_empty()
-        zone_hours = per_zone_hour(_pairs_of(predictions, self.actuals))
-        breaches = checkpoint(quality.bias_streaks(zone_hours, self.config, carried).where("breached"))
-        self.alerts.append(breaches.where("alert_fired").drop("breached", "alert_fired"), batch)
-        running = breaches.select("zone_id", hour_number("hour_ts").alias("hour"), "streak_hours")
-        self.streaks.replace(latest_per_key(carried.union(running), ["zone_id"], "hour"), batch)
+        stored = self.streaks.read_period(Period(time_of(min(hours) - 1), datetime.max))
+        is_earlier = F.col("hour") < min(hours)
+        new = per_zone_hour(pairs).join(stored, ["zone_id", "hour"], "left_anti")
+        later = stored.where(~is_earlier).withColumnRenamed("streak_hours", "known")
+        zone_hours = new.unionByName(later, allowMissingColumns=True)
+        judged = quality.with_bias(zone_hours, self.config, carried=stored.where(is_earlier))
+        changed = judged.where("streak_hours > zeroifnull(known)").withColumn("hour_ts", hour_start("hour"))
+        self.streaks.add(changed.select(*stored.columns), batch)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        return self.alerts.read_or_empty()
+        alerts = self.streaks.read().where(F.col("streak_hours") >= self.config.bias_streak_hours)
+        return alerts.select("zone_id", "hour_ts", "bias_pct", "streak_hours")
 
 
 class RollingErrorStream:
     """Rolling errors over a period from predictions that arrive in any order.
 
-    The state is three sums per hour, so a late prediction revises every window that holds its hour
-    at a cost that depends on the period's length and not on how much was predicted.
+    The state is three sums per hour. A batch revises just the windows that hold one of its hours, at a
+    cost that does not depend on how much was predicted before.
     """
 
     def __init__(
         self, workspace: Workspace, actuals: ActualsReader, period: Period, config: MonitorConfig = DEFAULTS.monitor
     ):
-        self.folder = workspace.root.child("streams/rolling_error")
-        self.actuals, self.period, self.config = actuals, period, config
-        self.sums = Table(self.folder.child("sums"), "hour_ts timestamp_ntz, n bigint, squared double, absolute double")
-        self.errors = Table(
-            self.folder.child("errors"),
-            "as_of timestamp_ntz, window_hours int, n_preds bigint, rmse double, mae double",
-        )
+        self.folder, self.period, self.config = workspace.root.child("streams/rolling_error"), period, config
+        self.waiting = WaitingPredictions(self.folder.child("waiting"), actuals)
+        sums = "hour_ts timestamp_ntz, n bigint, squared double, absolute double"
+        self.sums = MergedTable(self.folder.child("sums"), sums, "hour_ts", self._totals)
+        errors = "as_of timestamp_ntz, window_hours int, n_preds bigint, rmse double, mae double"
+        fullest = _latest("as_of", "window_hours", by="n_preds")
+        self.errors = MergedTable(self.folder.child("errors"), errors, "as_of", fullest)
+
+    @staticmethod
+    def _totals(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("hour_ts").agg(*(F.sum(name).alias(name) for name in ("n", "squared", "absolute")))
 
     def start(self, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream; without an ``interval`` it works off what has arrived and stops."""
-        needed = predictions.select("zone_id", "target_ts", "predicted_demand")
-        return start_stream(needed, self.folder.child("checkpoint"), self.apply, interval)
+        return start_stream(predictions.select(*_PREDICTION), self.folder.child("checkpoint"), self.apply, interval)
 
     def apply(self, predictions: DataFrame, batch: str) -> None:
-        """Add one micro-batch to the hourly sums and bring the windows up to date."""
-        if not self.sums.history.has(batch):
-            both = self.sums.read_or_empty().union(quality.error_sums(_pairs_of(predictions, self.actuals), "hour_ts"))
-            totals = both.groupBy("hour_ts").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
-            self.sums.replace(totals, batch)
-        if not self.errors.history.has(batch):
-            errors = quality.rolling_error(self.sums.read(), self.period, self.config.error_hours)
-            self.errors.replace(errors.where("n_preds > 0"), batch)
+        """Add one micro-batch to the hourly sums and upsert the windows that it changes."""
+        pairs, width = self.waiting.pairs(predictions, batch), max(self.config.error_hours)
+        self.sums.add(quality.error_sums(pairs, "hour_ts"), batch)
+        if revised := _reached(_hours_of(pairs, "hour_ts"), range(width), self.period).intersection(self.period.hours):
+            span = Period.of_hours(min(revised), max(revised))
+            sums = self.sums.read_period(span.with_lookback(width))
+            errors = quality.rolling_error(sums, span, self.config.error_hours)
+            self.errors.add(errors.where("n_preds > 0").where(is_among(hour_number("as_of"), revised)), batch)
 
     def read(self) -> DataFrame:
         """The errors of every window that holds a pair so far."""
-        return self.errors.read_or_empty()
+        return self.errors.read()
+
+
+class PerformanceStream(PairStream):
+    """The verdict on forecast quality for every hour of a period, from live predictions and posted counts.
+
+    Either may come late, and a count may be corrected or withdrawn. A batch therefore reads the pairs
+    within a day of its own hours again. The longer windows are made from one stored summary per hour.
+    """
+
+    def __init__(self, workspace: Workspace, period: Period, config: MonitorConfig = DEFAULTS.monitor):
+        super().__init__(workspace, "performance")
+        self.period, self.config = period, config
+        self.summaries = Table(self.folder.child("summaries"))
+        measures = ", ".join(f"{name} {kind}" for name, kind in performance_types(config).items())
+        schema = f"as_of timestamp_ntz, {measures}, performance_degraded boolean, revision bigint"
+        self.verdicts = MergedTable(self.folder.child("verdicts"), schema, "as_of", _latest("as_of", by="revision"))
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """Store a micro-batch and upsert the verdicts that it bears on. Each step can be repeated."""
+        super().apply(rows, batch)
+        hours = _hours_of(rows.where(self.period.holds("hour_ts")), "hour_ts")
+        if hours and not self.verdicts.history.has(batch):
+            self._summarise(hours)
+            self._judge(_reached(hours, range(self.config.longest_window), self.period), batch)
+
+    def _summarise(self, hours: set[int]) -> None:
+        reach = max(self.config.calibration_hours, self.config.bias_streak_hours)
+        revised = _reached(hours, range(reach), self.period)
+        needed = _reached(hours, range(1 - reach, reach), self.period)
+        pairs = materialize(self.pairs.read_hours(needed).where(is_usable_pair()))
+        findings = quality.zone_findings(pairs, Period.of_hours(min(needed), max(needed)), self.config)
+        zones = findings.groupBy(F.col("as_of").alias("hour_ts")).agg(
+            F.count_if("biased").alias("zones_with_bias_alert"),
+            F.count_if("miscalibrated").alias("zones_with_calibration_alert"),
+        )
+        is_revised = is_among(hour_number("hour_ts"), revised)
+        summaries = quality.hourly_quality(pairs).join(zones, "hour_ts", "full").where(is_revised)
+        if self.summaries.exists():
+            summaries = summaries.unionByName(self.summaries.read().where(~is_revised))
+        self.summaries.replace(summaries)
+
+    def _judge(self, hours: set[int], batch: str) -> None:
+        summaries, counts = self.summaries.read(), ["zones_with_bias_alert", "zones_with_calibration_alert"]
+        verdicts = (
+            quality.overall_quality(summaries.where("n > 0"), Period.of_hours(min(hours), max(hours)), self.config)
+            .where(is_among(hour_number("as_of"), hours))
+            .join(summaries.select(F.col("hour_ts").alias("as_of"), *counts), "as_of", "left")
+            .fillna(0, counts)
+        )
+        revision = F.lit(self.verdicts.history.next_number()).cast("long")
+        self.verdicts.add(verdicts.withColumns({"performance_degraded": has_degraded(), "revision": revision}), batch)
+
+    def read(self) -> DataFrame:
+        """One verdict per hour of the period. An hour that nothing bears on has no errors and no alert."""
+        hours = self.period.spine(self.folder.spark).select(hour_start("hour").alias("as_of"))
+        counts = [name for name, kind in performance_types(self.config).items() if kind == "bigint"]
+        return hours.join(self.verdicts.read().drop("revision"), "as_of", "left").fillna(0, counts).fillna(False)
 
 
 class DailyPsiStream:
