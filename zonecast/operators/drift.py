@@ -66,40 +66,62 @@ def label_kl(
     )
 
 
-def zone_psi(
-    zone_hours: DataFrame, snapshot: Snapshot, period: Period, config: MonitorConfig = DEFAULTS.monitor
+def _mix_psi(
+    counts: DataFrame, shares: DataFrame, mix: Sequence[str], value: str, period: Period, width: int
 ) -> DataFrame:
-    """The population stability index of the zone mix, from pairs reduced to zone-hours.
+    """``n_values``, ``n_unseen`` and ``psi`` per ``mix`` and evaluation, from the hourly ``n`` of each ``value``.
 
-    Every snapshot zone gets an empty row at the first evaluation, so zones that vanished still
-    count. Zones the snapshot does not know only enlarge the total. The snapshot's zones grow with the
-    data and are shuffled; only the totals, one row per evaluation, are broadcast.
+    Every reference value gets an empty row at the first evaluation, so those that vanished still count.
+    Values without a reference ``share`` only enlarge the total. The shares grow with the data and are
+    shuffled; only the totals, one row per mix and evaluation, are broadcast.
     """
-    known = snapshot.zone_shares().withColumns({"hour": F.lit(period.first).cast("long"), "n_pairs": F.lit(0)})
+    known = shares.withColumns({"hour": F.lit(period.first).cast("long"), "n": F.lit(0)})
     series = (
-        zone_hours.select(ZONE, "hour", "n_pairs")
-        .unionByName(known, allowMissingColumns=True)
-        .withColumn("share", F.max("share").over(Window.partitionBy(ZONE)))
+        counts.unionByName(known, allowMissingColumns=True)
+        .withColumn("share", F.max("share").over(Window.partitionBy(*mix, value)))
         .where("share IS NOT NULL")
     )
-    windows = trailing_counts(series, [ZONE, "share"], ["n_pairs"], period, config.drift_hours)
-    hourly = zone_hours.groupBy("hour").agg(F.sum("n_pairs").alias("total"))
-    totals = spread(hourly, period, config.drift_hours).groupBy("hour").agg(F.sum("total").alias("total"))
+    windows = trailing_counts(series, [*mix, value, "share"], ["n"], period, width)
+    hourly = counts.groupBy(*mix, "hour").agg(F.sum("n").alias("n_values"))
+    totals = spread(hourly, period, width).groupBy(*mix, "hour").agg(F.sum("n_values").alias("n_values"))
     scores = (
-        windows.join(F.broadcast(totals), "hour")
-        .groupBy("hour", "total")
+        windows.join(F.broadcast(totals), [*mix, "hour"])
+        .groupBy(*mix, "hour", "n_values")
         .agg(
-            F.sum("n_pairs").alias("n_known"),
-            F.sum(psi_term(F.col("n_pairs") / F.col("total"), F.col("share"))).alias("psi"),
+            (F.col("n_values") - F.sum("n")).alias("n_unseen"),
+            F.sum(psi_term(F.col("n") / F.col("n_values"), F.col("share"))).alias("psi"),
         )
     )
-    return scores.select(
-        hour_start("hour").alias("as_of"),
-        F.col("total").alias("n_pairs"),
-        (F.col("total") - F.col("n_known")).alias("n_unseen"),
-        "psi",
-        exceeds("psi", config.psi_limit(ZONE)).alias("breached"),
-    )
+    return scores.select(hour_start("hour").alias("as_of"), *mix, "n_values", "n_unseen", "psi")
+
+
+def zone_psi(
+    zone_hours: DataFrame, snapshot: Snapshot, period: Period, config: MonitorConfig = DEFAULTS.monitor
+) -> DataFrame:
+    """The population stability index of the zone mix, from pairs reduced to zone-hours."""
+    counts = zone_hours.selectExpr(ZONE, "hour", "n_pairs AS n")
+    scores = _mix_psi(counts, snapshot.zone_shares(), [], ZONE, period, config.drift_hours)
+    breached = exceeds("psi", config.psi_limit(ZONE))
+    return scores.withColumnRenamed("n_values", "n_pairs").withColumn("breached", breached)
+
+
+def category_psi(
+    pairs: DataFrame,
+    snapshot: Snapshot,
+    features: Sequence[str],
+    period: Period,
+    config: MonitorConfig = DEFAULTS.monitor,
+) -> DataFrame:
+    """The population stability index of categorical inputs of any type, against the snapshot's categories.
+
+    Null is a category of the snapshot, but current nulls are not counted: the null rate watches those.
+    """
+    as_text = pairs.select(hour_number("hour_ts").alias("hour"), *(F.col(name).cast("string") for name in features))
+    values = as_text.unpivot("hour", list(features), "feature", "category").where("category IS NOT NULL")
+    counts = values.groupBy("feature", "category", "hour").agg(F.count("*").alias("n"))
+    shares = snapshot.categories.selectExpr("feature", "category", "frequency AS share")
+    scores = _mix_psi(counts, shares, ["feature"], "category", period, config.drift_hours)
+    return scores.withColumn("breached", psi_breached(config))
 
 
 def null_rate_drift(

@@ -108,7 +108,7 @@ def with_zone_profile(profiles: DataFrame, n_rows: int, n_zones: int) -> DataFra
     return profiles.unionByName(local_frame(profiles.sparkSession, [zone], schema), allowMissingColumns=True)
 
 
-def category_frequencies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def category_frequencies(rows: DataFrame, features: Sequence[str], null_as: str | None = NULL_CATEGORY) -> DataFrame:
     """The share of every value of each feature, null included, with the feature's variety and null rate."""
     grouped = rows.groupingSets([[name] for name in features], *features).agg(
         F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in features)).alias("feature"),
@@ -124,7 +124,7 @@ def category_frequencies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     return counts.join(F.broadcast(per_feature), "feature").select(
         "feature",
-        F.coalesce("category", F.lit(NULL_CATEGORY)).alias("category"),
+        F.coalesce("category", F.lit(null_as)).alias("category"),
         "n_rows",
         (F.col("n_rows") / F.col("total")).alias("frequency"),
         "n_unique",
@@ -187,11 +187,15 @@ def describe_columns(rows: DataFrame, sketch_bits: int = 15) -> DataFrame:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """What a model's training rows looked like: one profile row per feature, and the rows per zone."""
+    """What a model's training rows looked like: one profile row per feature, and the rows per zone.
+
+    ``categories`` holds the :func:`category_frequencies` of any further categorical inputs.
+    """
 
     tag: str
     profiles: DataFrame
     zones: DataFrame
+    categories: DataFrame | None = None
 
     @classmethod
     def tagged(cls, profiles: DataFrame, zones: DataFrame, tag: str) -> Snapshot:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from zonecast.config import DEFAULTS, FIRST_SNAPSHOT_TAG, TARGET, Settings
 from zonecast.functions.clock import instant
 from zonecast.operators.model import fit_model
-from zonecast.operators.profile import Snapshot, numeric_profiles, with_zone_profile, zone_coverage
+from zonecast.operators.profile import (
+    Snapshot,
+    category_frequencies,
+    numeric_profiles,
+    with_zone_profile,
+    zone_coverage,
+)
 from zonecast.operators.quality import error_summary
 from zonecast.operators.splits import TRAIN, VALIDATION, time_split
 from zonecast.plans.feature_tables import write_training_features
@@ -74,7 +80,9 @@ def freeze_snapshot(
     )
     profiles = with_zone_profile(numeric, metadata["n_rows"], metadata["n_zones"])
     profiles = profiles.withColumn("frozen_at", instant(frozen_at or metadata["last_hour"] or datetime.now()))
-    workspace.snapshots.save(Snapshot(tag, profiles, zones), metadata, batch)
+    categorical = settings.snapshot.categorical_inputs
+    categories = category_frequencies(train, categorical, null_as=None) if categorical else None
+    workspace.snapshots.save(Snapshot(tag, profiles, zones, categories), metadata, batch)
     return workspace.snapshots.load(tag)
 
 

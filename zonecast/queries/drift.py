@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.config import DEFAULTS, TARGET, WEATHER_FEATURES
+from zonecast.config import CALENDAR_FEATURES, DEFAULTS, TARGET, WEATHER_FEATURES, SnapshotConfig
 from zonecast.functions.clock import month_start
 from zonecast.operators import drift
 from zonecast.operators.histograms import fit_histograms
 from zonecast.operators.splits import TRAIN, time_split
+from zonecast.operators.trips import with_borough
 from zonecast.operators.weather import hourly_weather
 from zonecast.plans.feature_tables import production_history, training_demand
-from zonecast.plans.training import rows_of
+from zonecast.plans.training import freeze_snapshot, rows_of
 from zonecast.queries import features, inputs
 from zonecast.queries.inputs import KL_TERM, PAIRS, PRODUCTION, PSI_TERM, REFERENCE_BINS, sql_list, sql_long
 from zonecast.queries.training import BUILD_REFERENCE_SNAPSHOT_SQL
 from zonecast.session import concurrently
 from zonecast.sources.tables import read_table
+from zonecast.sources.workspace import Workspace
 
 _NUMERIC = DEFAULTS.monitor.numeric_features
 
@@ -240,3 +243,50 @@ SELECT month_start, feature, sum(n)::BIGINT AS n_values, sum({PSI_TERM}) AS psi,
        if(feature = 'trip_count', kl > 0.15, psi > 0.25) AS breached
 FROM {sql_bin_shares(_PRODUCTION_VALUES, "month_start")} GROUP BY month_start, feature
 """
+
+
+_CATEGORIES = (*CALENDAR_FEATURES, "borough")
+
+
+def categorical_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour, how far the mix of calendar values and boroughs has moved from that of the training rows.
+
+    The frequencies are frozen with the snapshot and read back. ``n_unseen`` counts current values that
+    training never saw, such as a month that was not among its own.
+    """
+    workspace, zones = Workspace.scratch(spark), read_table(spark, data_dir, "zone_lookup")
+    train = rows_of(time_split(features.stored_training_features(workspace, data_dir)), TRAIN)
+    settings = replace(DEFAULTS, snapshot=SnapshotConfig(categorical_inputs=_CATEGORIES))
+    snapshot = freeze_snapshot(workspace, with_borough(train, zones), settings=settings)
+    return drift.category_psi(with_borough(inputs.pairs(spark, data_dir), zones), snapshot, _CATEGORIES, PRODUCTION)
+
+
+def _sql_categories(rows: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT hour_ts, '{name}' AS feature, {name}::VARCHAR AS category "
+        f"FROM {rows} LEFT JOIN zone_lookup ON locationid = zone_id"
+        for name in _CATEGORIES
+    )
+
+
+CATEGORICAL_INPUT_DRIFT_SQL = f"""
+WITH {PAIRS},
+train AS (SELECT * FROM ({features.sql_time_split(features.BUILD_TRAINING_FEATURES_SQL)}) WHERE split = 'train'),
+frozen AS (
+    SELECT feature, category, count(*) / (SELECT count(*) FROM train) AS r
+    FROM ({_sql_categories("train")}) GROUP BY feature, category
+),
+counted AS (
+    SELECT as_of, feature, category, sum(n) AS n
+    FROM (SELECT *, count(*) AS n FROM ({_sql_categories("pairs")}) WHERE category IS NOT NULL GROUP BY ALL)
+    JOIN hours ON hour_ts <= as_of AND hour_ts > as_of - INTERVAL 720 HOUR GROUP BY ALL
+),
+shares AS (
+    SELECT as_of, feature, n_values, coalesce(n, 0) AS n_seen, n_seen / n_values AS c, r
+    FROM (SELECT as_of, feature, sum(n)::BIGINT AS n_values FROM counted GROUP BY ALL)
+    JOIN frozen USING (feature) LEFT JOIN counted USING (as_of, feature, category)
+)
+SELECT as_of, feature, n_values, (n_values - sum(n_seen))::BIGINT AS n_unseen, sum({PSI_TERM}) AS psi,
+       psi > 0.25 AS breached
+FROM shares GROUP BY as_of, feature, n_values
+"""

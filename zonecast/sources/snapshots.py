@@ -13,7 +13,7 @@ from zonecast.errors import DataError, NotStoredError
 from zonecast.operators.profile import Snapshot
 from zonecast.session import concurrently
 from zonecast.sources.files import Folder
-from zonecast.sources.schemas import TABLES
+from zonecast.sources.schemas import REFERENCE_CATEGORIES, TABLES
 from zonecast.sources.stores import History, PartitionedTable
 
 
@@ -24,6 +24,7 @@ class SnapshotStore:
         self.folder = folder
         self.profiles = PartitionedTable(folder.child("profiles"), TABLES["reference_profiles"], "snapshot_tag")
         self.zones = PartitionedTable(folder.child("zones"), TABLES["reference_zones"], "snapshot_tag")
+        self.categories = PartitionedTable(folder.child("categories"), REFERENCE_CATEGORIES, "snapshot_tag")
         self.pointer = History(folder.child("current"))
 
     def _write(self, profiles: DataFrame, zones: DataFrame, tags: Collection[str]) -> None:
@@ -37,6 +38,8 @@ class SnapshotStore:
         """Store a new snapshot and make it the current one."""
         tag = F.lit(snapshot.tag).alias("snapshot_tag")
         self._write(snapshot.profiles.select(tag, "*"), snapshot.zones.select(tag, "*"), [snapshot.tag])
+        if snapshot.categories is not None:
+            self.categories.replace_partitions(snapshot.categories.select(tag, "*"), [snapshot.tag])
         self.pointer.record(batch, tag=snapshot.tag, metadata=metadata)
 
     def import_all(self, profiles: DataFrame, zones: DataFrame) -> None:
@@ -59,13 +62,13 @@ class SnapshotStore:
 
     def metadata(self, tag: str) -> dict[str, Any]:
         """Rows, months, first and last hour and zones of the data that the snapshot was made from."""
-        notes = map(self.pointer.note, reversed(self.pointer.commits()))
+        notes = map(self.pointer.note, self.pointer.newest_first())
         return next((note["metadata"] for note in notes if note["tag"] == tag), {})
 
     def load(self, tag: str | None = None) -> Snapshot:
         """The snapshot of that tag, by default the current one."""
         tag = self.current_tag() if tag is None else tag
-        snapshot = Snapshot(tag, self.profiles.read([tag]), self.zones.read([tag]))
+        snapshot = Snapshot(tag, self.profiles.read([tag]), self.zones.read([tag]), self.categories.read([tag]))
         if not snapshot.features:
             raise NotStoredError(f"reference snapshot {tag} is not stored at {self.folder.path}")
         if TARGET not in snapshot.features:
