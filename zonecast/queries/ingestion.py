@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.config import WEATHER_FEATURES
 from zonecast.operators.profile import category_frequencies, describe_columns
 from zonecast.operators.trips import trip_quality, zone_usage
-from zonecast.plans.ingest import land_trips, land_weather_payloads, land_zone_list
+from zonecast.plans.ingest import land_deliveries, land_trips, land_weather_payloads, land_zone_list
 from zonecast.queries import inputs
 from zonecast.sources.tables import read_as_delivered, read_table
 from zonecast.sources.workspace import Workspace
 
+_DELIVERED_MONTHS = ("2025-01", "2025-02", "2025-03", "2025-04")
 _TRIP_CATEGORIES = ("pulocationid", "passenger_count")
 _LOGGED_CATEGORIES = ("zone_id", "hour_of_day", "day_of_week")
 
@@ -41,6 +42,16 @@ FROM judged GROUP BY file_month
 """
 
 
+def ingest_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the monthly trip files of 2025, whose columns differ in spelling and type, under one schema.
+
+    A value that is not plainly a time or a number of the right kind becomes null rather than being
+    guessed at. A file that lacks a column gives no rows.
+    """
+    files = {month: f"{data_dir}/delivery_{month.replace('-', '_')}.parquet" for month in _DELIVERED_MONTHS}
+    return land_deliveries(Workspace.scratch(spark), files)
+
+
 def ingest_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the zone list as CSV and show which zones the trips use, listed or not.
 
