@@ -6,8 +6,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property, partial, reduce
+from itertools import product
 from pathlib import Path
 from typing import Any
 
@@ -19,7 +21,18 @@ from zonecast.functions.clock import HOUR, Period
 from zonecast.operators.records import current_events
 from zonecast.operators.samples import latest_gauges
 from zonecast.operators.trips import trip_quality
-from zonecast.plans import closed_loop, export, feature_tables, ingest, monitoring, retraining, scoring, training
+from zonecast.plans import (
+    closed_loop,
+    export,
+    feature_tables,
+    ingest,
+    monitoring,
+    retraining,
+    scoring,
+    training,
+    tuning,
+)
+from zonecast.plans.end_to_end import run_end_to_end
 from zonecast.queries.catalog import QUERIES
 from zonecast.session import build_session
 from zonecast.sources import deliveries
@@ -39,13 +52,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--every": {"type": int, "default": 1, "metavar": "HOURS", "help": "hours between evaluations"},
     "--as-of": {"type": datetime.fromisoformat, "help": "default: the current hour"},
     "--restart": {"action": "store_true", "help": "start from the first hour instead of resuming"},
+    "--causal": {"action": "store_true", "help": "use a correlation baseline only once its hours have passed"},
+    "--max-leaves": {"type": int, "nargs": "+", "default": [15, 63], "metavar": "N"},
+    "--min-leaf-rows": {"type": int, "nargs": "+", "default": [20, 100], "metavar": "N"},
+    "--file": {"nargs": 2, "action": "append", "required": True, "metavar": ("YYYY-MM", "PATH")},
     "--json": {"metavar": "PATH", "help": "read one snapshot from a JSON document instead"},
     "--output": {"metavar": "PATH", "help": "write the result as Parquet instead of showing it"},
     "--interval": {"help": "keep running with this trigger, such as '30 seconds'; default: catch up and stop"},
     "version": {"type": int},
     "path": {},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": ", ".join(QUERIES)},
-    "stream": {"choices": ("demand", "actuals", "predictions", "pairs", "bias", "error", "psi", "gate")},
+    "stream": {"choices": ("demand", "actuals", "predictions", "pairs", "bias", "error", "performance", "psi", "gate")},
     "inbox": {"help": "folder with a subfolder of arriving Parquet files per input table"},
 }
 _COMMANDS: dict[Callable[[Jobs], Any], tuple[str, ...]] = {}
@@ -100,6 +117,12 @@ class Jobs:
         trips = self._input("trip_records", self.arguments.months)
         return trip_quality(ingest.land_trips(self.workspace, trips, self.arguments.months))
 
+    @_command("--file")
+    def land_files(self) -> DataFrame:
+        """Land monthly trip files of differing spelling and types under one schema, and report on each."""
+        ingest.land_deliveries(self.workspace, dict(self.arguments.file))
+        return self.workspace.delivery_reports.read_or_empty()
+
     @_command()
     def land_zones(self) -> DataFrame:
         """Land the zone list as CSV."""
@@ -173,7 +196,7 @@ class Jobs:
     def seed_baseline(self) -> DataFrame:
         """Store the correlation baseline of a range's first days, unless one is stored."""
         span = monitoring.baseline_span(self._period(), self.settings.monitor)
-        pairs = monitoring.load_pairs(*self._served(span), span)
+        pairs = monitoring.pairs_in_force(self.workspace, *self._served(span), span)
         return monitoring.seed_baseline(self.workspace, pairs, span, self.settings.monitor)
 
     @_command("--start", "--end", "--every")
@@ -197,17 +220,41 @@ class Jobs:
         served = self._served(Period(recent.start, datetime.max))
         return retraining.run_retrain_cycle(self.workspace, *served, recent.end - HOUR, self.settings)
 
-    @_command("--start", "--end", "--every")
+    @_command("--as-of", "--max-leaves", "--min-leaf-rows", "--output")
+    def tune(self) -> DataFrame:
+        """Compare tree settings on the recent pairs and save the best model, without promoting it."""
+        given, model = self.arguments, self.settings.model
+        recent = Period.trailing(given.as_of or datetime.now(), self.settings.retrain.lookback_hours)
+        pairs = monitoring.pairs_in_force(self.workspace, *self._served(recent), recent)
+        shapes = product(given.max_leaves, given.min_leaf_rows)
+        candidates = [replace(model, max_leaves=leaves, min_leaf_rows=rows) for leaves, rows in shapes]
+        return tuning.tune(self.workspace, pairs, recent.end - HOUR, candidates, self.settings)
+
+    @_command("--start", "--end", "--every", "--causal")
     def closed_loop(self) -> closed_loop.LoopReport:
         """Backtest a range with retraining: monitor, retrain when triggered and allowed, promote, go on."""
         period, snapshot = self._period(), self.workspace.snapshots.load()
         served = self._served(period.with_lookback(self.settings.lookback_hours))
-        return closed_loop.run_closed_loop(self.workspace, *served, snapshot, period, self.settings)
+        causal = self.arguments.causal
+        return closed_loop.run_closed_loop(self.workspace, *served, snapshot, period, self.settings, causal=causal)
 
-    @_command("version")
+    @_command("version", "--as-of")
     def roll_back(self) -> None:
         """Make an earlier model version and its snapshot current again."""
-        retraining.roll_back(self.workspace, self.arguments.version)
+        retraining.roll_back(self.workspace, self.arguments.version, self.arguments.as_of)
+
+    @_command("--start", "--end", "--output")
+    def versions(self) -> DataFrame:
+        """Give for each hour the model version in force, with its error, bias alerts and drift."""
+        period, config = self._period(), self.settings.monitor
+        served = self._served(period.with_lookback(config.drift_hours))
+        return monitoring.version_timeline(self.workspace, *served, period, config)
+
+    @_command("--output")
+    def run_all(self) -> DataFrame:
+        """Build the champion, score the production months and monitor them, skipping what is already done."""
+        tables = map(self._input, ("trip_records", "zone_lookup", "weather_lines"))
+        return run_end_to_end(self.workspace, *tables, self.settings)
 
     @_command("path")
     def export(self) -> str:
@@ -223,7 +270,8 @@ class Jobs:
 
     @_command()
     def tidy(self) -> str:
-        """Merge the small appends of the alert and event logs, and list the folders that are no longer read."""
+        """Merge the small appends of the demand store and the logs, and list the folders that are no longer read."""
+        self.workspace.demand.compact()
         self.workspace.alerts.compact()
         self.workspace.retrain_events.compact()
         return "\n".join(self.workspace.superseded())
@@ -238,6 +286,7 @@ class Jobs:
     def _stream_job(self, name: str) -> tuple:
         """The function that starts a stream, followed by the input tables it reads."""
         stored, config = self.workspace, self.settings.monitor
+        period = Period.spanning(self.settings.features.production_months)
         match name:
             case "demand":
                 return demand.HourlyDemandStream(stored).start, "trip_records"
@@ -250,9 +299,10 @@ class Jobs:
             case "bias":
                 return monitors.BiasStreakStream(stored, stored.demand.read_period, config).start, "prediction_log"
             case "error":
-                period = Period.spanning(self.settings.features.production_months)
                 job = monitors.RollingErrorStream(stored, stored.demand.read_period, period, config)
                 return job.start, "prediction_log"
+            case "performance":
+                return monitors.PerformanceStream(stored, period, config).start, "prediction_log", "demand_posts"
             case "psi":
                 return monitors.DailyPsiStream(stored, stored.snapshots.load(), config).start, "prediction_log"
         gate = monitors.RetrainGateStream(
