@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def corpus_dir(data_root):
+    return str(data_root / "sf0.01")
