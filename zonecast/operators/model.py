@@ -184,8 +184,8 @@ def fit_model(
 ) -> DemandModel:
     """Learn ``trip_count`` from ``train``; ``validation`` only decides how many trees to keep.
 
-    Without validation rows the training error decides. Rows are dealt evenly to the tasks and sorted
-    there, so a task that is lost and run again sees them in the same order.
+    Without validation rows the training error decides. Rows are dealt evenly to the tasks, sorted there
+    and checkpointed, so that equal data give equal trees, also after a task is lost.
     """
     spark, numeric = train.sparkSession, (*features.numeric_inputs, TARGET)
     categories = tuple(name for name in config.categorical_inputs if name != ZONE)
@@ -204,16 +204,12 @@ def fit_model(
 
     columns, stopping = [*inputs, TARGET], train if lacks_validation else validation
     rows = train.selectExpr(*columns, "false AS _validation").union(stopping.selectExpr(*columns, "true"))
-    examples = (
+    examples = checkpoint(
         encoder.encode(rows.selectExpr("*", "xxhash64(*) AS _order"))
         .selectExpr("_features", f"{TARGET} - _expected AS _residual", "_validation", "_order")
         .repartition(training_tasks(spark, n_train))
         .sortWithinPartitions("_order")
         .drop("_order")
-        .persist()
     )
-    try:
-        trees, curve = _boost(examples, config)
-        return DemandModel(encoder, trees, config, curve)
-    finally:
-        examples.unpersist()
+    trees, curve = _boost(examples, config)
+    return DemandModel(encoder, trees, config, curve)
