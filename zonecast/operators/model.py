@@ -19,7 +19,7 @@ from zonecast.config import DEFAULTS, TARGET, ZONE, FeatureConfig, ModelConfig
 from zonecast.errors import DataError
 from zonecast.functions.numeric import finite, finite_sql
 from zonecast.operators.lookup import look_up_counted
-from zonecast.session import concurrently, local_frame, materialize, task_count
+from zonecast.session import checkpoint, concurrently, local_frame, materialize, task_count
 
 # Training makes many short passes, so small sets use few tasks and large ones keep tasks in memory.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 50_000, 2_000_000
