@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 from zonecast.session import materialize, ship_package
 
 SLICE_BYTES = 1 << 19
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -25,15 +28,17 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and free the shuffle files behind it.
 
     A lost executor then costs only the step in progress, and a job needs the local disk of its
-    largest step rather than that of all steps together.
+    largest step rather than that of all steps together. Texts reach Python in small batches.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, True)
+    before = {name: settings.get(name) for name in _STAGE_SETTINGS}
     try:
+        for name, value in _STAGE_SETTINGS.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def or_empty(name: str) -> Column:
