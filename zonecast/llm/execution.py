@@ -20,6 +20,7 @@ _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_SIEVE_WORDS = 1 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -41,6 +42,17 @@ def stage(rows: DataFrame) -> DataFrame:
             settings.set(name, value)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, drop most rows whose ``key`` is not in ``wanted``. An exact join has to follow.
+
+    What is broadcast is a bitmap of at most 2^26 bits. Tens of millions of keys fill it, and it then drops nothing.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
 def or_empty(name: str) -> Column:
     """A text column under its own name, with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit("")).alias(name)

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
-from zonecast.llm.execution import Columns, map_groups, map_texts, stage, texts_of
+from zonecast.llm.execution import Columns, map_groups, map_texts, sieve, stage, texts_of
+from zonecast.llm.tiles import deal_into_tiles
 from zonecast.llm.words import Words, chain, offsets_of
 from zonecast.operators.lookup import HotKeys, counted_hot_keys, look_up
 from zonecast.operators.ordering import latest_per_key
@@ -97,7 +98,8 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> D
     def shingle(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], _as_lists(_shingle_sets(batch, similarity))
 
-    return map_texts(texts.join(wanted, "doc_id", "semi").distinct(), shingle, "doc_id long, shingles array<long>")
+    texts = sieve(texts, wanted, "doc_id").join(wanted, "doc_id", "semi").distinct()
+    return map_texts(texts, shingle, "doc_id long, shingles array<long>")
 
 
 def _by_bucket(rows: DataFrame) -> DataFrame:
@@ -144,7 +146,7 @@ def _able_to_link(contested: DataFrame, similarity: Similarity) -> DataFrame:
     held = contested.select("group", F.explode("shingles").alias("shingle")).distinct()
     private = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n")).where("n = 1")
     terms = held.selectExpr("group", "1 AS term").unionByName(private.selectExpr("group", "-1 AS term"))
-    bounded = look_up(contested, terms.groupBy("group").agg(F.sum("term").alias("shared")), ["group"])
+    bounded = look_up(contested, stage(terms.groupBy("group").agg(F.sum("term").alias("shared"))), ["group"])
     return bounded.where(100 * F.col("shared") >= similarity.min_percent * F.size("shingles").cast("long"))
 
 
@@ -176,18 +178,11 @@ def _remaining_links(contested: DataFrame, similarity: Similarity) -> DataFrame:
     rows = stage(_able_to_link(contested, similarity))
     rows = rows.select("doc_id", "group", "shingles", F.explode("leaders").alias("leader"))
     is_outsider, share = F.col("group") != F.col("leader"), F.size("shingles") / similarity.block_shingles
-    outer, inner = F.col("outer"), F.col("inner")
     n_blocks = rows.groupBy("leader").agg(
         F.ceil(F.sum(F.when(is_outsider, share).otherwise(0))).alias("outer"),
         F.ceil(F.sum(F.when(is_outsider, 0).otherwise(share))).alias("inner"),
     )
-    spread = F.xxhash64("doc_id")
-    tiles = (
-        look_up(rows, n_blocks.where(outer > 0), ["leader"])
-        .withColumn("block", F.when(is_outsider, F.pmod(spread, outer)).otherwise(outer + F.pmod(spread, inner)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), outer - 1 + F.when(is_outsider, inner).otherwise(0))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
+    tiles = deal_into_tiles(look_up(rows, stage(n_blocks), ["leader"]), "doc_id", is_outsider)
     compare = partial(_tile_links, min_percent=similarity.min_percent)
     return map_groups(tiles, ["leader", "low", "high"], compare, "node long, root long")
 
