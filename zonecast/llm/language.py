@@ -29,7 +29,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class FilterSettings:
-    """Each language is learned from about ``documents_per_language`` whole texts at most.
+    """Each language is learned from about ``documents_per_language`` distinct whole texts at most.
 
     An n-gram enters a language's filter if it is at least ``min_rate_ratio`` times as frequent there
     as where it is most frequent. Foreign quotations in the training texts thus stay out.
@@ -154,7 +154,7 @@ def fit_language_filters(labelled: DataFrame, settings: FilterSettings = FilterS
     number = F.array_position(constant(languages, "array<string>"), F.col("lang")).cast("int") - 1
     n_documents = F.get(constant([size for _, size in sizes], "array<long>"), number)
     sample = labelled.where(F.pmod(F.xxhash64("text"), n_documents) < settings.documents_per_language)
-    counts = stage(_ngram_counts(sample.select("text", number.alias("language")), settings.orders))
+    counts = stage(_ngram_counts(sample.select("text", number.alias("language")).distinct(), settings.orders))
     masks = _masks(counts, len(languages), settings)
     filled = np.array([np.count_nonzero(masks[index // 8] & (1 << index % 8)) for index in range(len(languages))])
     return LanguageFilters(languages, masks, (filled / (masks.shape[1] + 1)) ** len(settings.slot_shifts), settings)
@@ -173,7 +173,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_identified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, that reach ``min_score`` in one of ``languages``, by default any learned."""
+    """The rows, with all their columns, that reach ``min_score`` in one of ``languages``, by default any learned.
+
+    Filters that have learned no language therefore reject every row.
+    """
     wanted = list(filters.languages if languages is None else languages)
     judged = docs.select(F.struct("*").alias("row"), filters.predict(F.col("text")).alias("found"))
     return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
