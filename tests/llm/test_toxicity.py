@@ -74,8 +74,7 @@ def test_lookalikes_and_empty_texts_are_clean(model):
 def test_the_end_of_a_very_long_text_counts(model):
     clean = text_of(prose(100_000, "long"))
     harmless, insulting = scores_of([clean, f"{clean} you nitwit"], model)
-    assert harmless < 0.5
-    assert insulting > 5 * harmless
+    assert harmless < 0.5 < insulting
 
 
 def test_every_row_is_answered(model):

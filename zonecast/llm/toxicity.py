@@ -2,7 +2,7 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their words, so a sentence's margin
 is a sum over its words, and each distinct word is evaluated once. Labels belong to documents: all
-sentences of a clean one are clean, while a toxic one is represented by its most suspect sentence.
+sentences of a clean one are clean, while a toxic one is represented by its most suspect sentences.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from zonecast.llm.words import WordCache, offsets_of, owners, ranges
 
 # A longer run of words without a full stop is read as several sentences.
 _SENTENCE_WORDS = 32
-_WORDS_NOMINATED, _HARD_SENTENCES, _SLICE_BYTES, _SENTENCES_PER_STEP = 5, 2, 2 << 20, 128
+# What one training document gives: candidates for landmarks, and sentences if it is toxic or clean.
+_WORDS_NOMINATED, _TOXIC_SENTENCES, _CLEAN_SENTENCES = 5, 6, 2
+_SLICE_BYTES, _SENTENCES_PER_STEP = 2 << 20, 128
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class ToxicityTraining:
     toxic_landmarks: int = 192
     clean_landmarks: int = 128
     disguise_weight: float = 0.25
-    ridge: float = 0.05
+    ridge: float = 1.0
     passes: int = 2
 
 
@@ -75,7 +77,10 @@ def _disguised(text: Column) -> Column:
 
 
 class _Sentences:
-    """The sentences of normalised texts with their margins. Text ``i`` owns ``bounds[i]`` up to ``bounds[i + 1]``."""
+    """The sentences of normalised texts. Text ``i`` owns ``bounds[i]`` up to ``bounds[i + 1]``.
+
+    A sentence's margin is its ``suspicion``, which its words add up to, plus the model's ``bias``.
+    """
 
     def __init__(self, texts: pa.Array, model: ToxicityModel):
         lines = pc.split_pattern(texts, "\n")
@@ -87,18 +92,20 @@ class _Sentences:
         self.bounds, self.n_words = offsets_of(per_line)[line_bounds], np.diff(line_starts[line_bounds])
         numbered = words.flatten().dictionary_encode()
         scores = np.array(_word_scorer(model.landmarks, model.weights)(numbered.dictionary))
-        self.margins = np.add.reduceat(scores[numbered.indices.to_numpy()], starts) + model.bias
+        self.suspicion, self.bias = np.add.reduceat(scores[numbered.indices.to_numpy()], starts), model.bias
 
     def evidence(self) -> np.ndarray:
         """Per text, the inputs of the calibration."""
-        highest = np.maximum.reduceat(self.margins, self.bounds[:-1])
-        n_toxic = np.add.reduceat(np.clip(self.margins + 0.5, 0, 1), self.bounds[:-1])
+        highest = np.maximum.reduceat(self.suspicion, self.bounds[:-1]) + self.bias
+        n_toxic = np.add.reduceat(np.clip(self.suspicion / max(1 - self.bias, 1), 0, 1), self.bounds[:-1])
         return with_intercept(np.column_stack([np.tanh(highest), np.log1p(100 * n_toxic / self.n_words)]))
 
-    def most_suspect(self, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """Text numbers and words of the ``counts[i]`` sentences of each text that have the highest margins."""
+    def most_suspect(self, is_toxic: np.ndarray, n_toxic: int) -> tuple[np.ndarray, pa.Array]:
+        """Text numbers and words of the sentences to train on. A toxic one needs a third of the top suspicion."""
         owner, rank = owners(np.diff(self.bounds)), ranges(0, np.diff(self.bounds))
-        chosen = np.lexsort([-self.margins, owner])[rank < counts[owner]]
+        order = np.lexsort([-self.suspicion, owner])
+        is_telling = (rank == 0) | (3 * self.suspicion[order] > self.suspicion[order][self.bounds[owner]])
+        chosen = order[np.where(is_toxic[owner], is_telling & (rank < n_toxic), rank < _CLEAN_SENTENCES)]
         return owner[chosen], self.words.take(chosen)
 
 
@@ -142,10 +149,9 @@ def _first_model(sample: DataFrame, training: ToxicityTraining) -> ToxicityModel
     return ToxicityModel(tuple(row["word"] for row in chosen), tuple(row["lean"] for row in chosen))
 
 
-def _labelled_sentences(sample: DataFrame, model: ToxicityModel) -> pa.Table:
+def _labelled_sentences(sample: DataFrame, model: ToxicityModel, n_toxic: int) -> pa.Table:
     def choose(batch: pa.RecordBatch) -> Columns:
-        counts = np.where(batch["is_toxic"], 1, _HARD_SENTENCES)
-        owner, words = _Sentences(batch["text"], model).most_suspect(counts)
+        owner, words = _Sentences(batch["text"], model).most_suspect(np.asarray(batch["is_toxic"]), n_toxic)
         return pc.binary_join(words, " "), batch["is_toxic"].take(owner), batch["weight"].take(owner)
 
     return map_texts(sample, choose, "sentence string, is_toxic boolean, weight double", _SLICE_BYTES).toArrow()
@@ -198,7 +204,8 @@ def fit_toxicity_model(
     sample = sample.withColumn("weight", F.lit(1.0)).unionByName(disguised)
     earlier_clean = []
     for _ in range(training.passes):
-        sentences = _labelled_sentences(sample, model)
+        # The first model is too rough to be trusted with more than its best guess.
+        sentences = _labelled_sentences(sample, model, 1 if model is first else _TOXIC_SENTENCES)
         model = _fit_machine(pa.concat_tables([sentences, *earlier_clean]), first, training)
         earlier_clean.append(sentences.filter(pc.invert(sentences["is_toxic"])))
     return _calibrated(sample, model)
