@@ -39,7 +39,7 @@ def filters(training):
 
 
 def test_more_languages_than_fit_one_byte_are_told_apart(filters):
-    docs = documents((number, written_in(name, 12, "new").upper().replace("SS", "ß")) for number, name in enumerate(LANGUAGES))
+    docs = documents(enumerate(written_in(name, 12, "new").upper().replace("SS", "ß") for name in LANGUAGES))
     found = sorted(identify_languages(docs, filters).collect())
     assert [row.lang_pred for row in found] == LANGUAGES
     assert min(row.score for row in found) > 0.8

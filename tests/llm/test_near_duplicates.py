@@ -46,7 +46,7 @@ def test_families_chains_and_templates_near_the_threshold():
     texts = [text_of(edited(base, 1 + seed % 5, seed)) for seed in range(120)]
     texts += [text_of(long[start : start + 100]) for start in range(0, 150, 10)]
     texts += [text_of(template, prose(8 + seed % 25, seed)) for seed in range(90)]
-    texts += [text_of(prose(44, "edge")), text_of(prose(54, "edge")), text_of(prose(44, "far")), text_of(prose(55, "far"))]
+    texts += [text_of(prose(n, seed)) for n, seed in ((44, "at 80%"), (54, "at 80%"), (44, "below"), (55, "below"))]
     random.Random(0).shuffle(texts := texts + [texts[0]] * 100)
     found = near_duplicate_groups(documents(enumerate(texts)), Similarity(block_shingles=3000)).collect()
     assert sorted(found) == by_all_pairs(dict(enumerate(texts)))
@@ -60,8 +60,8 @@ def test_documents_that_only_quote_the_same_passage_are_never_compared():
 
 def test_odd_rows():
     long = prose(100_000, "long")
-    texts = {1: None, 2: None, 3: "", 4: " \t\n", 5: "A b", 6: "a\x0bB ", 7: "É b", 8: "é b", 9: "a\xa0b", -3: "x " * 99}
-    texts |= {10: "x x x x x", 11: "x x x x", 2**62: text_of(long), 12: text_of(edited(long, 50, 1))}
+    texts = {1: None, 2: None, 3: "", 4: " \t\n", 5: "A b", 6: "a\x0bB ", 7: "É b", 8: "é b", 9: "a\xa0b"}
+    texts |= {-3: "x " * 99, 10: "x x x x x", 11: "x x x x", 2**62: text_of(long), 12: text_of(edited(long, 50, 1))}
     rows = [*texts.items(), (5, "A b"), (None, "A b")]
     expected = by_all_pairs(texts)
     assert sorted(near_duplicate_groups(documents(rows)).collect()) == sorted([*expected, (5, 1, 5, True)])

@@ -44,10 +44,12 @@ def base_spans(text: str | None) -> list[tuple]:
 
 
 def test_base_spans_equal_those_of_the_plain_patterns_on_scrambled_and_odd_texts():
-    parts = [*"@.. -+()_\n", "a", "b.c", "x@y.z", "😀", "é", "1", "25", "007", "256", "1.2.3.4", "4111 1111 1111 1111", "+49 30"]
+    parts = [*"@.. -+()_\n", "a", "b.c", "x@y.z", "😀", "é"]
+    parts += ["1", "25", "007", "256", "1.2.3.4", "4111 1111 1111 1111", "+49 30"]
     dice = random.Random(0)
     texts = ["".join(dice.choices(parts, k=40)) for _ in range(400)]
-    texts += [None, "", "a@b.c_d@e.f", "1 " * 100_000, "a" * 300_000 + " @", "a@b" + ".c" * 50_000, "😀 x@y.z " * 20_000]
+    texts += [None, "", "a@b.c_d@e.f", "1 " * 100_000, "a" * 300_000 + " @"]
+    texts += ["a@b" + ".c" * 50_000, "😀 x@y.z " * 20_000]
     rows = [*enumerate(texts), (None, texts[0]), (0, texts[0])]
     found = find_personal_data(documents(rows)).collect()
     expected = {text: base_spans(text) for text in texts if text != "a" * 300_000 + " @"}

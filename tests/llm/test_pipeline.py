@@ -29,7 +29,8 @@ PLANTED = {
 
 
 def write_tables(spark, folder, rows):
-    docs = frame("doc_id long, text string, lang string", rows).selectExpr("*", "'web' source", "bigint(len(text)) n_chars")
+    docs = frame("doc_id long, text string, lang string", rows)
+    docs = docs.selectExpr("*", "'web' source", "bigint(len(text)) n_chars")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     frame("item_id long, text string", [(1, text_of(ITEM))]).write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")

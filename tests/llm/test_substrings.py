@@ -18,7 +18,8 @@ def by_all_windows(texts: dict[int, str | None], window: int) -> list[tuple]:
         words = words_of(texts[doc_id])
         windows = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
         removed = {at + step for at, own in enumerate(windows) if own in seen for step in range(window)}
-        result.append((doc_id, len(words), len(removed), " ".join(w for at, w in enumerate(words) if at not in removed)))
+        kept = text_of(word for at, word in enumerate(words) if at not in removed)
+        result.append((doc_id, len(words), len(removed), kept))
         seen.update(windows)
     return result
 
@@ -28,8 +29,8 @@ def test_a_graph_full_of_branches_and_cycles(edge_bits):
     dice, passages = random.Random(0), [prose(size, size) for size in (7, 8, 9, 20, 40)] + [["x"] * 30, ["p", "q"] * 15]
     texts = {number: text_of(dice.choices("abc", k=dice.randrange(60))) for number in range(-20, 40)}
     for number in range(40, 100):
-        parts = (part[dice.randrange(3) :] + prose(dice.randrange(3), dice.random()) for part in dice.sample(passages, 3))
-        texts[number] = text_of(*parts)
+        parts = [part[dice.randrange(3) :] for part in dice.sample(passages, 3)]
+        texts[number] = text_of(*(part + prose(dice.randrange(3), dice.random()) for part in parts))
     found = remove_repeated_spans(documents(texts.items()), Repeats(8, edge_bits)).collect()
     assert sorted(found) == by_all_windows(texts, 8)
 
@@ -42,8 +43,9 @@ def test_a_shared_passage_is_one_span_that_names_its_source():
 
 def test_odd_rows():
     long, passage = prose(60_000, "long"), prose(50, "passage")
-    texts = {1: None, 2: "", 3: " \n", 4: text_of(passage, passage), 5: "\t\r\n".join(passage), 6: text_of(passage[:49])}
-    texts |= {7: text_of(passage).upper(), 8: text_of(long), 2**62: text_of(long[:30_000], ["é\xa0😀"], long[30_000:])}
+    texts = {1: None, 2: "", 3: " \n", 4: text_of(passage, passage), 5: "\t\r\n".join(passage)}
+    texts |= {6: text_of(passage[:49]), 7: text_of(passage).upper(), 8: text_of(long)}
+    texts |= {2**62: text_of(long[:30_000], ["é\xa0😀"], long[30_000:])}
     rows = [*texts.items(), (5, texts[5]), (7, ""), (None, text_of(passage))]
     assert sorted(remove_repeated_spans(documents(rows)).collect()) == by_all_windows(texts, 50)
 

@@ -84,7 +84,8 @@ def test_resolving_revisits_gives_every_payload_back(spark, folder):
 def test_archives_from_elsewhere_are_deduplicated(spark, tmp_path):
     def record(kind: str, name: str, block: bytes) -> bytes:
         head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <{name}>\r\nWARC-Target-URI: {name}\r\n"
-        return f"{head}WARC-Date: 2020-01-01T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+        head += f"WARC-Date: 2020-01-01T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
 
     payload = bytes(range(256)) * 4
     response = b"HTTP/1.1 200 OK\r\n\r\n" + payload
