@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from zonecast.session import local_frame, task_count
 
-# A key is hot from this many rows and this share of all rows on. The share bounds the hot keys at 100,000.
-HOT_KEY_ROWS, HOT_KEY_SHARE = 50_000, 1e-5
+# A key is hot from HOT_KEY_ROWS on, or from FEWEST_HOT_ROWS on if it alone would fill a task.
+HOT_KEY_ROWS, FEWEST_HOT_ROWS = 50_000, 256
+# A hot key also needs this share of all rows, which bounds their number at 100,000.
+HOT_KEY_SHARE = 1e-5
 MAX_BROADCAST_ROWS = 500_000
 _PROBED_ROWS_PER_HOT_KEY = 50
 
@@ -19,8 +21,10 @@ HotKeys = Sequence[tuple]
 
 def counted_hot_keys(counts: DataFrame, keys: Sequence[str], min_rows: float = HOT_KEY_ROWS) -> HotKeys:
     """Every hot key of a table that has the number of rows per key in ``count``."""
-    large = counts.where(F.col("count") >= min_rows)
-    return large.where(F.col("count") >= large.agg(F.sum("count")).scalar() * HOT_KEY_SHARE).select(*keys).collect()
+    total = F.sum("count")
+    fills_a_task = F.greatest(total / task_count(counts.sparkSession), F.lit(FEWEST_HOT_ROWS))
+    threshold = counts.agg(F.greatest(F.least(fills_a_task, F.lit(min_rows)), total * HOT_KEY_SHARE))
+    return counts.where(F.col("count") >= threshold.scalar()).select(*keys).collect()
 
 
 def probed_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
