@@ -7,6 +7,7 @@ import math
 import numpy as np
 
 from tests.llm.corpus import smallest_reachable, stored, with_clashing_columns
+from tests.plans import rows_shuffled
 from tests.rows import frame, values
 from zonecast.llm.embedding_duplicates import CellIndex, embedding_duplicate_groups
 from zonecast.llm.queries import near_duplicate_embeddings
@@ -31,11 +32,21 @@ def test_copies_a_hot_cloud_and_a_chain_across_blocks():
     centres, angles = unit(dice.normal(size=(4, 32))), np.arange(8)[:, None] * 0.3
     clouds = [centres[0] + 0.06 * dice.normal(size=(150, 32)), centres[1] + 0.01 * dice.normal(size=(200, 32))]
     chain = np.cos(angles) * centres[2] + np.sin(angles) * centres[3]
-    rows = dice.permutation(np.vstack([*clouds, chain, dice.normal(size=(200, 32)), *[clouds[0][:2]] * 40, 3 * chain[:1]]))
+    copies = [*[clouds[0][:2]] * 40, 3 * chain[:1]]
+    rows = dice.permutation(np.vstack([*clouds, chain, dice.normal(size=(200, 32)), *copies]))
     found = embedding_duplicate_groups(vectors_frame(enumerate(rows.tolist())), index=CellIndex(block_rows=64))
     assert sorted(found.collect()) == by_all_pairs(rows)
 
 
+def test_a_crowd_of_near_copies_keeps_all_its_links_at_linear_cost(spark):
+    dice, found = np.random.default_rng(3), []
+    rows = np.vstack([dice.normal(size=64) + 0.15 * dice.normal(size=(3000, 64)), dice.normal(size=(6000, 64))])
+    vectors, index = vectors_frame(enumerate(rows.tolist())), CellIndex(block_rows=512)
+    shuffled = rows_shuffled(spark, lambda: found.extend(embedding_duplicate_groups(vectors, index=index).collect()))
+    assert sorted(found) == [(row, 2999, 0, row == 0) if row < 3000 else (row, 0, row, True) for row in range(9000)]
+    assert shuffled < 30 * len(rows)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below():
     dice = np.random.default_rng(2)
     first, noise = unit(dice.normal(size=(4000, 64))), dice.normal(size=(4000, 64))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.numeric import is_finite
 from zonecast.llm.components import connected_components, local_roots
 from zonecast.llm.execution import Columns, map_groups, stage
+from zonecast.llm.tiles import deal_into_tiles
 from zonecast.llm.words import owners, ranges
 from zonecast.operators.lookup import counted_hot_keys, look_up
 from zonecast.session import ship_package
@@ -58,7 +59,14 @@ def _nearest_cells(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return np.concatenate(nearest)
 
 
-def fit_centroids(vectors: DataFrame, index: CellIndex) -> np.ndarray:
+def _without_twins(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Drop centroids that duplicate an earlier one. They would scatter a crowd of near copies over many cells."""
+    parts = np.array_split(centroids, len(centroids) ** 2 // _SCORES_PER_STEP + 1)
+    is_twin = (part @ centroids.T >= min(min_cosine, 0.999) for part in parts)
+    return centroids[np.concatenate([twins.argmax(axis=1) for twins in is_twin]) == np.arange(len(centroids))]
+
+
+def fit_centroids(vectors: DataFrame, min_cosine: float, index: CellIndex) -> np.ndarray:
     """Spherical k-means on a sample chosen by the vectors' hashes, which no partitioning can change."""
     n_rows, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
     if not n_rows:
@@ -74,40 +82,62 @@ def fit_centroids(vectors: DataFrame, index: CellIndex) -> np.ndarray:
         np.add.at(sums, _nearest_cells(rows, centroids, 1)[:, 0], rows)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, norms, out=centroids, where=norms > 0)
+        centroids = _without_twins(centroids, min_cosine)
     return centroids
 
 
-def _tiles(vectors: DataFrame, index: CellIndex) -> DataFrame:
-    """Each vector once for every pair of blocks that it is part of, in each of its cells."""
+def _assigned(vectors: DataFrame, min_cosine: float, index: CellIndex) -> DataFrame:
+    """Add each vector's ``cells``, and its ``ball``: the cell, if any, whose centroid is within half the linking angle.
+
+    By the triangle inequality, all vectors of a ball are linked with each other.
+    """
     ship_package(vectors.sparkSession)
-    centroids = vectors.sparkSession.sparkContext.broadcast(fit_centroids(vectors, index))
+    shared = vectors.sparkSession.sparkContext.broadcast(fit_centroids(vectors, min_cosine, index))
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroids, width = shared.value, shared.value.shape[1]
+        norms = np.linalg.norm(centroids.astype(float), axis=1)
         for batch in batches:
-            rows = _unit_rows(batch["embedding"], centroids.value.shape[1])
-            cells = _nearest_cells(rows, centroids.value, index.probes)
-            yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
-
-    assigned = stage(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>"))
-    members = assigned.withColumn("cell", F.explode("cells"))
-    # At most ``max_cells`` rows, hence the broadcast.
-    blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / index.block_rows).alias("n_blocks"))
-    return (
-        members.join(F.broadcast(blocks), "cell")
-        .withColumns({"block": F.pmod(F.xxhash64("vec_id"), "n_blocks"), "width": F.size("embedding")})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            rows = _unit_rows(batch["embedding"], width)
+            cells = _nearest_cells(rows, centroids, index.probes)
+            cosines = np.column_stack([(rows * centroids[cell]).sum(axis=1) / norms[cell] for cell in cells.T])
+            is_whole = batch["embedding"].value_lengths().to_numpy() == width
+            is_inside = is_whole & (cosines.max(axis=1) >= half_angle_cosine)
+            ball = pa.array(cells[np.arange(len(cells)), cosines.argmax(axis=1)], mask=~is_inside)
+            yield batch.append_column("cells", pa.array(list(cells), pa.list_(pa.int32()))).append_column("ball", ball)
+
+    return stage(vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>, ball int"))
+
+
+def _ball_links(assigned: DataFrame) -> DataFrame:
+    """What :func:`_compare_tile` reports, for the links within balls. At most ``max_cells`` rows are broadcast."""
+    balls = assigned.groupBy("ball").agg(F.sum("count").alias("total"), F.min("vec_id").alias("root"))
+    return assigned.join(F.broadcast(balls), "ball").selectExpr("vec_id", "total - count AS n", "root")
+
+
+def _tiles(assigned: DataFrame, index: CellIndex) -> DataFrame:
+    """The tiles of each cell, whose largest ball is not compared with itself. One row per cell is broadcast."""
+    members = assigned.withColumn("width", F.size("embedding")).withColumn("cell", F.explode("cells"))
+    in_ball = F.when(F.col("ball").isNotNull(), F.col("count")).otherwise(0)
+    blocks = members.groupBy("cell", "ball").count().groupBy("cell").agg(
+        F.max(F.struct(in_ball, "ball"))["ball"].alias("largest"),
+        F.ceil((F.sum("count") - F.max(in_ball)) / index.block_rows).alias("outer"),
+        F.ceil(F.max(in_ball) / index.block_rows).alias("inner"),
     )
+    is_outsider = F.coalesce(F.col("ball") != F.col("largest"), F.lit(True))
+    return deal_into_tiles(members.join(F.broadcast(blocks), "cell"), "vec_id", is_outsider)
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> Columns:
     """Per linked vector of a tile, how many vectors it is linked with here and one vector of its group."""
     cell, width, low, high = (tile[name][0].as_py() for name in _TILE)
     tile = tile.sort_by("vec_id")
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "count", "block"))
+    ids, copies, blocks, balls = (tile[name].to_numpy() for name in ("vec_id", "count", "block", "ball"))
     rows = _unit_rows(tile["embedding"], width)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    is_link = rows[left] @ rows[right].T >= min_cosine
+    # No ball is NaN, which differs from everything.
+    is_link = (rows[left] @ rows[right].T >= min_cosine) & (balls[left, None] != balls[right])
     if low == high:
         is_link = np.triu(is_link, 1)
     has_left, has_right = is_link.any(axis=1), is_link.any(axis=0)
@@ -130,9 +160,10 @@ def embedding_duplicate_groups(
 ) -> DataFrame:
     """Per row ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches by links) and ``kept``.
 
-    Equal vectors are compared as one. A large cell is cut into blocks whose pairs go to different
-    tasks, and a task reports counts and a spanning forest instead of pairs. No link lies below
-    ``min_cosine`` in double precision; a pair is missed only if it shares no cell.
+    Equal vectors are compared as one, and a crowd of near copies is counted without comparing it. A
+    large cell is cut into blocks whose pairs go to different tasks, and a task reports counts and a
+    spanning forest instead of pairs. No link lies below ``min_cosine`` in double precision; a pair is
+    missed only if it shares no cell.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and
     vectors of different lengths not with each other. Rows without ``vec_id`` are left out, and a
@@ -145,8 +176,10 @@ def embedding_duplicate_groups(
     per_vector = F.min("vec_id").alias("vec_id"), F.count("*").alias("count"), F.first("embedding").alias("embedding")
     distinct = stage(usable.groupBy(_FINGERPRINT).agg(*per_vector))
 
-    tiles, compare = _tiles(distinct.drop(*_FINGERPRINT), index), partial(_compare_tile, min_cosine=min_cosine)
-    found = stage(map_groups(tiles, _TILE, compare, "vec_id long, n long, root long"))
+    assigned = _assigned(distinct.drop(*_FINGERPRINT), min_cosine, index)
+    compare = partial(_compare_tile, min_cosine=min_cosine)
+    compared = map_groups(_tiles(assigned, index), _TILE, compare, "vec_id long, n long, root long")
+    found = stage(compared.unionByName(_ball_links(assigned)))
     groups = connected_components(found.select("vec_id", "root")).toDF("vec_id", "root")
     answers = (
         distinct.join(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left")
