@@ -57,6 +57,9 @@ def test_from_raw_trips_to_an_export(zonecast, workspace, tmp_path):
     assert "n_hours=8" in zonecast(f"backtest {days} --every 6")
     assert "n_hours=1" in zonecast("monitor --as-of 2024-07-09T23:30")
     assert "data_error" in zonecast("retrain --as-of 2024-07-09T23:30")
+    assert "tuning_rmse" in zonecast("tune --as-of 2024-07-09T23:30")
+    zonecast("roll-back 1 --as-of 2024-07-09")
+    assert zonecast(f"versions {days}").count(" v1|") == 48
 
     zonecast(f"gauges --output {tmp_path}/gauges")
     assert set(pd.read_parquet(tmp_path / "gauges").as_of) == {pd.Timestamp("2024-07-09 23:00")}
@@ -71,6 +74,10 @@ def test_a_stream_catches_up_and_stops(zonecast, workspace, sample_dir, tmp_path
     assert sum(values(workspace.demand.read(), "n_posts")) == len(pd.read_parquet(f"{sample_dir}/demand_posts.parquet"))
 
 
+def test_a_refused_file_is_reported(zonecast, sample_dir):
+    assert "trip_distance is missing" in zonecast(f"land-files --file 2025-04 {sample_dir}/delivery_2025_04.parquet")
+
+
 def test_any_query_can_be_run_as_a_report(zonecast):
     assert "n_promotions" in zonecast("report run_summary")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 
@@ -11,6 +12,7 @@ from zonecast.config import MonitorConfig
 from zonecast.operators import drift
 from zonecast.operators.actuals import per_zone_hour
 from zonecast.operators.histograms import Histogram
+from zonecast.operators.profile import category_frequencies
 
 EVEN = ([0.0, 10.0, 20.0], [50, 50])
 
@@ -69,3 +71,14 @@ def test_a_null_rate_breaches_above_twice_that_of_training(trained, ratio):
 def test_without_reference_histograms_or_zones_there_is_no_score():
     assert drift.feature_psi(logged((0, 1.0)), snapshot(), hours(0, 1), MonitorConfig(features=("x",))).isEmpty()
     assert drift.zone_psi(per_zone_hour(pairs((1, 0, 1.0, 1.0))), snapshot(), hours(0, 1)).isEmpty()
+
+
+def test_text_categories_are_compared_exactly_and_null_counts_only_in_the_snapshot():
+    def boroughs(*names):
+        return frame("hour_ts timestamp_ntz, borough string", [(at(0), name) for name in names])
+
+    frozen = replace(snapshot(), categories=category_frequencies(boroughs("A", "A", "", None), ["borough"], None))
+    current, config = boroughs("A", "", "", "a", None), MonitorConfig(psi_overrides={"borough": 4})
+    psi = -0.25 * math.log(0.25 / 0.5) + 0.25 * math.log(0.5 / 0.25) + (1e-6 - 0.25) * math.log(1e-6 / 0.25)
+    scores = drift.category_psi(current, frozen, ["borough"], hours(0, 1), config)
+    assert scores.collect() == [(at(0), "borough", 4, 1, pytest.approx(psi), False)]
