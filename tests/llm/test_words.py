@@ -14,7 +14,7 @@ from zonecast.llm.execution import slices
 from zonecast.llm.tokens import DEFAULT_VOCABULARY, Encoder
 from zonecast.llm.words import WordCache, Words
 
-PARTS = ["a", "B", "é", "漢", "7", "'s", "'", ".", "!", " ", "  ", "\n", "\t", "\xa0", "\0", "😀", "<|endoftext|>", "x" * 8]
+PARTS = [*"aBé漢7'.! \n\t\xa0\0😀", "'s", "  ", "<|endoftext|>", "x" * 8]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=6)
 
 
@@ -28,7 +28,7 @@ def encoder(name: str) -> Encoder:
 def test_shingle_sets_overlap_as_the_words_themselves_do(texts, width):
     found = [set(shingles.tolist()) for shingles in Words(pa.array(texts, pa.string())).shingle_sets(width)]
     split = map(words_of, texts)
-    expected = [{tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()} for words in split]
+    expected = [{tuple(own[at : at + width]) for at in range(max(len(own) - width, 0) + 1)} - {()} for own in split]
     assert [len(one & other) for one in found for other in found] == [len(a & b) for a in expected for b in expected]
 
 
@@ -40,11 +40,11 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
     assert [ids.tolist() for ids in found] == [token_ids(text, name) for text in texts]
 
 
-def test_a_full_cache_starts_afresh_and_still_answers():
+def test_a_full_cache_forgets_its_newest_words_and_still_answers():
     asked = []
     lengths = WordCache(lambda words: asked.extend(words) or list(map(len, words)), max_bytes=300)
-    assert [lengths(pa.array(words)) for words in (["a", "bb"], ["bb", "ccc"], ["a"])] == [[1, 2], [2, 3], [1]]
-    assert asked == ["a", "bb", "ccc", "a"]
+    assert [lengths(pa.array(words)) for words in (["a", "bb"], ["ccc"], ["a", "ccc"])] == [[1, 2], [3], [1, 3]]
+    assert asked == ["a", "bb", "ccc", "ccc"]
 
 
 def test_slices_hold_every_text_whole():

@@ -123,22 +123,29 @@ class Words:
 
 
 class WordCache(Generic[Value]):
-    """Remembers a costly function of words within a fixed amount of memory, starting afresh when that is full."""
+    """Remembers a costly function of words within a fixed amount of memory.
 
-    _ENTRY_BYTES, _WORDS_PER_CALL = 130, 1024
+    Frequent words tend to come first, so a full cache forgets its newest quarter.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Value]], max_bytes: int = 120 << 20):
+    _WORDS_PER_CALL = 1024
+
+    def __init__(self, compute: Callable[[list[str]], Sequence[Value]], max_bytes: int = 68 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._known: dict[str, Value] = {}
         self._bytes = 0
 
+    @staticmethod
+    def _bytes_of(words: list[str]) -> int:
+        return 130 * len(words) + 3 * sum(map(len, words))
+
     def __call__(self, words: pa.Array) -> list[Value]:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
+        while self._bytes > self._max_bytes:
+            self._bytes -= self._bytes_of([self._known.popitem()[0] for _ in range(len(self._known) // 4 + 1)])
         words = words.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in words if word not in self._known]
         for start in range(0, len(new), self._WORDS_PER_CALL):
             part = new[start : start + self._WORDS_PER_CALL]
             self._known.update(zip(part, self._compute(part), strict=True))
-        self._bytes += self._ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
+        self._bytes += self._bytes_of(new)
         return list(map(self._known.__getitem__, words))
