@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from itertools import accumulate, count, islice
 from operator import attrgetter
 from typing import NamedTuple
@@ -25,7 +26,10 @@ SEQUENCES = (
 )
 # A sequence id holds the number of its partition above this many bits that count within the partition.
 _COUNTER_BITS = 32
-_PARTITIONS_PER_MERGE, _SEQUENCES_PER_BATCH = 32, 512
+# Leftovers are merged within so many partitions, which leaves one open window each, and then within so many.
+_PARTITIONS_PER_MERGE = 8, 4096
+_SEQUENCES_PER_BATCH = 512
+_FLAGGED = f"{SEQUENCES}, is_open boolean"
 
 
 @dataclass(frozen=True)
@@ -96,14 +100,15 @@ class BestFit:
                     yield window
 
 
-def _sequence_columns(windows: list[Window], sequence_ids: Iterator[int]) -> Columns:
+def _sequence_columns(closed: list[Window], still_open: list[Window], sequence_ids: Iterator[int]) -> Columns:
     def layout(window: Window) -> list[tuple]:
         offsets = accumulate((len(piece.ids) for piece in window.pieces), initial=0)
         return [(p.doc_id, p.start, len(p.ids), p.doc_tokens, offset) for p, offset in zip(window.pieces, offsets)]
 
+    windows, is_open = closed + still_open, [False] * len(closed) + [True] * len(still_open)
     ids = [b"".join(piece.ids for piece in window.pieces) for window in windows]
     sizes = [len(packed) // TOKEN.itemsize for packed in ids]
-    return [list(islice(sequence_ids, len(windows))), sizes, ids, [layout(window) for window in windows]]
+    return [list(islice(sequence_ids, len(windows))), sizes, ids, list(map(layout, windows)), is_open]
 
 
 def _merge_leftovers(leftovers: pa.Table, packing: Packing) -> Columns:
@@ -117,7 +122,7 @@ def _merge_leftovers(leftovers: pa.Table, packing: Packing) -> Columns:
     windows = list(sorted_fit.place(sorted(pieces, key=lambda piece: -len(piece.ids))))
     windows += end_to_end.place(piece for window in sorted_fit.open for piece in window.pieces)
     # Leftovers are the last sequences of their partitions, so the ids after the highest one are free.
-    return _sequence_columns(windows + end_to_end.open, count(max(leftovers["sequence_id"].to_pylist()) + 1))
+    return _sequence_columns(windows, end_to_end.open, count(max(leftovers["sequence_id"].to_pylist()) + 1))
 
 
 def pack_documents(docs: DataFrame, packing: Packing = Packing(), vocabulary_path: str | None = None) -> DataFrame:
@@ -132,8 +137,7 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), vocabulary_pat
     """
     ship_package(docs.sparkSession)
     vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
-    flagged = f"{SEQUENCES}, is_open boolean"
-    schema, end = arrow_schema(flagged), np.array([packing.end_id], TOKEN)
+    schema, end = arrow_schema(_FLAGGED), np.array([packing.end_id], TOKEN)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
@@ -144,20 +148,18 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), vocabulary_pat
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, sequence_ids = BestFit(packing), count(TaskContext.get().partitionId() << _COUNTER_BITS)
-
-        def as_batch(windows: list[Window], is_open: bool) -> pa.RecordBatch:
-            return pa.record_batch([*_sequence_columns(windows, sequence_ids), [is_open] * len(windows)], schema=schema)
-
         closed = packer.place(documents(batches))
         while windows := list(islice(closed, _SEQUENCES_PER_BATCH)):
-            yield as_batch(windows, False)
-        yield as_batch(packer.open, True)
-
-    packed = stage(texts_of(docs).mapInArrow(pack_partition, flagged))
-    merge = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / _PARTITIONS_PER_MERGE)
-    leftovers = packed.where("is_open").withColumn("merge", merge)
-    merged = map_groups(leftovers, ["merge"], lambda group: _merge_leftovers(group, packing), SEQUENCES)
-    return packed.where("NOT is_open").drop("is_open").unionByName(merged)
+            yield pa.record_batch(_sequence_columns(windows, [], sequence_ids), schema=schema)
+        yield pa.record_batch(_sequence_columns([], packer.open, sequence_ids), schema=schema)
+
+    latest, finished = stage(texts_of(docs).mapInArrow(pack_partition, _FLAGGED)), []
+    for partitions in _PARTITIONS_PER_MERGE:
+        finished.append(latest.where("NOT is_open"))
+        merge = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / partitions)
+        leftovers = latest.where("is_open").withColumn("merge", merge)
+        latest = stage(map_groups(leftovers, ["merge"], partial(_merge_leftovers, packing=packing), _FLAGGED))
+    return reduce(DataFrame.unionByName, finished, latest).drop("is_open")
 
 
 def pad_sequences(sequences: DataFrame, packing: Packing = Packing()) -> DataFrame:
