@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm import chat_template
-from zonecast.llm.execution import arrow_schema, or_empty, slices, stage
-from zonecast.llm.tokens import ENCODING_SLICE_BYTES, Encoder, broadcast_vocabulary, encoder_of
+from zonecast.llm.execution import arrow_schema, or_empty, resident, slices, stage
+from zonecast.llm.tokens import ENCODING_SLICE_BYTES, Encoder, broadcast_vocabulary
 from zonecast.operators.lookup import counted_hot_keys, look_up
 from zonecast.operators.ordering import range_blocks, sum_before
 from zonecast.session import ship_package
@@ -147,7 +147,7 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
     vocabulary, schema = broadcast_vocabulary(turns.sparkSession, vocabulary_path), arrow_schema(WINDOWS)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = encoder_of(vocabulary.value)
+        encoder = resident(Encoder, vocabulary.value)
         (begin,) = encoder.encode(pa.array([chat_template.BEGIN]))
         for key, section in groupby(_encoded_turns(batches, encoder), itemgetter(0)):
             yield from _section_windows(*key, [turn for _, turn in section], begin, budget)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.execution import stage
-from zonecast.operators.lookup import HOT_KEY_ROWS, look_up, probed_hot_keys
+from zonecast.operators.lookup import FEWEST_HOT_ROWS, HOT_KEY_ROWS, look_up, probed_hot_keys
+from zonecast.session import task_count
 
 
 def _edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
@@ -27,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not is_moving:
             return edges.drop("moved")
         ends = edges.select(F.explode(F.array("node", "root")).alias("node"))
-        hot = probed_hot_keys(ends, ["node"]) if n_edges >= HOT_KEY_ROWS else []
+        hot_from = min(HOT_KEY_ROWS, max(FEWEST_HOT_ROWS, n_edges // task_count(edges.sparkSession)))
+        hot = probed_hot_keys(ends, ["node"], hot_from) if n_edges >= hot_from else []
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         hooked = look_up(edges, parents, ["node"], hot=hot)
         hooked = look_up(hooked, parents.toDF("root", "above"), ["root"], "left", hot)

@@ -30,7 +30,7 @@ _SCORES_PER_STEP = 1 << 21
 class CellIndex:
     """Every vector enters its ``probes`` nearest cells, so that a cell border seldom parts two neighbours.
 
-    The cells are fitted on a sample of at most ``sample_values`` vector components. Their number
+    The cells are fitted on a sample of about ``sample_values`` vector components at most. Their number
     grows with the root of the row count, which balances assigning against comparing, up to ``max_cells``.
     """
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import gc
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from itertools import pairwise
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +21,45 @@ SLICE_BYTES = 1 << 19
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "parquet.block.size": str(8 << 20),
 }
 _SIEVE_WORDS = 1 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
+Built = TypeVar("Built")
+
+_resident: dict[tuple, Any] = {}
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and free the shuffle files behind it.
 
     A lost executor then costs only the step in progress, and a job needs the local disk of its
-    largest step rather than that of all steps together. Texts reach Python in small batches.
+    largest step rather than that of all steps together. Batches and row groups are small, as rows are large.
     """
     settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STAGE_SETTINGS}
+    before = {name: settings.get(name, None) for name in _STAGE_SETTINGS}
     try:
         for name, value in _STAGE_SETTINGS.items():
             settings.set(name, value)
         return materialize(rows)
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
+
+
+def resident(build: Callable[..., Built], *arguments: Hashable) -> Built:
+    """``build(*arguments)``, kept in a Python worker from task to task until another operator needs the memory."""
+    built = _resident.get((build, arguments))
+    if built is None:
+        _resident.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        built = _resident[build, arguments] = build(*arguments)
+    return built
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -112,4 +132,5 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     def each_group(group: pa.Table) -> pa.Table:
         return pa.table(list(work(group)), schema=result)
 
-    return rows.groupBy(*keys).applyInArrow(each_group, schema)
+    # Rows that are partitioned by just some of the keys would otherwise stay so, with many groups in one task.
+    return rows.repartition(*keys).groupBy(*keys).applyInArrow(each_group, schema)

@@ -8,7 +8,7 @@ most documents out, and the rest are compared across groups in blocks of bounded
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
-from zonecast.llm.execution import Columns, map_groups, map_texts, sieve, stage, texts_of
+from zonecast.llm.execution import Columns, map_groups, map_texts, resident, sieve, stage, texts_of
 from zonecast.llm.tiles import deal_into_tiles
 from zonecast.llm.words import Words, chain, offsets_of
 from zonecast.operators.lookup import HotKeys, counted_hot_keys, look_up
@@ -72,11 +72,6 @@ class CirculantMinHash:
         return reduce(chain, bands.transpose(2, 0, 1), np.arange(self._shape[0], dtype=np.uint64))
 
 
-@lru_cache(maxsize=1)
-def _minhash_of(similarity: Similarity) -> CirculantMinHash:
-    return CirculantMinHash(similarity)
-
-
 def _shingle_sets(batch: pa.RecordBatch, similarity: Similarity) -> list[np.ndarray]:
     return Words(pc.ascii_lower(batch["text"])).shingle_sets(similarity.shingle_words)
 
@@ -89,7 +84,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> Columns:
         sets = _shingle_sets(batch, similarity)
         digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-        return batch["doc_id"], list(map(len, sets)), digests, _as_lists(_minhash_of(similarity).buckets(sets))
+        buckets = resident(CirculantMinHash, similarity).buckets(sets)
+        return batch["doc_id"], list(map(len, sets)), digests, _as_lists(buckets)
 
     return map_texts(texts, sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.execution import Columns, arrow_schema, map_groups, slices, stage, texts_of
-from zonecast.llm.tokens import ENCODING_SLICE_BYTES, TOKEN, broadcast_vocabulary, encoder_of
+from zonecast.llm.execution import Columns, arrow_schema, map_groups, resident, slices, stage, texts_of
+from zonecast.llm.tokens import ENCODING_SLICE_BYTES, TOKEN, Encoder, broadcast_vocabulary
 from zonecast.session import ship_package
 
 SEQUENCES = (
@@ -142,7 +142,7 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), vocabulary_pat
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
             for part in slices(batch["text"], ENCODING_SLICE_BYTES):
-                encoded = encoder_of(vocabulary.value).encode(batch["text"][part])
+                encoded = resident(Encoder, vocabulary.value).encode(batch["text"][part])
                 for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded, strict=True):
                     yield Piece(doc_id, 0, len(ids) + 1, np.concatenate([ids, end]))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.llm.execution import Columns, map_texts, stage, texts_of
+from zonecast.llm.execution import Columns, map_texts, sieve, stage, texts_of
 from zonecast.llm.words import WORD_PATTERN, Words, owners, ranges, slide
 from zonecast.operators.lookup import counted_hot_keys, look_up
 from zonecast.operators.ordering import latest_per_key
@@ -62,9 +62,9 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
     runs = stage(_minimizer_runs(texts, window))
     shared = runs.groupBy("minimizer").agg(F.count("*").alias("count"), _is_in_several_documents())
     shared = stage(shared.where("is_repeated").drop("is_repeated"))
-    runs = look_up(runs, shared, ["minimizer"], hot=counted_hot_keys(shared, ["minimizer"]))
-    per_document = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
-    return stage(_one_text_per_id(texts, per_document, "inner"))
+    runs = look_up(sieve(runs, shared, "minimizer"), shared, ["minimizer"], hot=counted_hot_keys(shared, ["minimizer"]))
+    per_document = stage(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs")))
+    return stage(_one_text_per_id(sieve(texts, per_document, "doc_id"), per_document, "inner"))
 
 
 def _edge_occurrences(suspects: DataFrame, repeats: Repeats) -> DataFrame:
@@ -134,7 +134,7 @@ def _repeated_spans(texts: DataFrame, repeats: Repeats) -> DataFrame:
     occurrences = _edge_occurrences(suspects, repeats)
     paths = _paths(occurrences)
     hot = counted_hot_keys(paths, ["edge"])
-    spans = look_up(occurrences.drop("previous"), paths, ["edge"], hot=hot)
+    spans = look_up(sieve(occurrences.drop("previous"), paths, "edge"), paths, ["edge"], hot=hot)
     spans = _spelled(spans.withColumn("end", F.col("start") + F.col("n_edges") + repeats.window - 1), suspects)
     sources = _sources(spans, "edge")
     spans = look_up(spans, sources, ["edge"], hot=hot)

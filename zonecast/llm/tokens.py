@@ -6,7 +6,6 @@ import json
 import os
 import string
 from array import array
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,7 +20,7 @@ from zonecast.llm.words import WordCache, offsets_of, ranges, utf8_bytes
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 # Slices this large repeat most of their words, which are then looked up once.
-ENCODING_SLICE_BYTES = 2 << 20
+ENCODING_SLICE_BYTES = 1 << 20
 
 _OTHER, _SPACE, _ALPHANUMERIC, _PUNCTUATION = range(4)
 _CLASS_MEMBERS = {_SPACE: " ", _ALPHANUMERIC: string.ascii_letters + string.digits, _PUNCTUATION: string.punctuation}
@@ -94,9 +93,3 @@ class Encoder:
         ids = known_ids[ranges(offsets_of(counts)[which], counts[which])]
         bounds = offsets_of(counts[which])[np.searchsorted(cuts, offsets)].tolist()
         return [ids[start:end] for start, end in pairwise(bounds)]
-
-
-@lru_cache(maxsize=1)
-def encoder_of(vocabulary: str) -> Encoder:
-    """One encoder per Python worker, so that its words are remembered from task to task."""
-    return Encoder(vocabulary)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.llm.execution import Columns, map_texts, or_empty, stage
+from zonecast.llm.execution import Columns, map_texts, or_empty, resident, stage
 from zonecast.llm.linear import fit_logistic, fit_svm, sigmoid, with_intercept
 from zonecast.llm.string_kernel import Landmarks
 from zonecast.llm.words import WordCache, offsets_of, owners, ranges
@@ -58,7 +57,6 @@ class ToxicityModel:
     calibration: tuple[float, float, float] = (2.0, 0.0, 0.0)
 
 
-@lru_cache(maxsize=1)
 def _word_scorer(landmark_words: tuple[str, ...], weights: tuple[float, ...]) -> WordCache[float]:
     landmarks = Landmarks(landmark_words)
     return WordCache(lambda words: (landmarks.kernel(words) @ np.array(weights)).tolist())
@@ -91,7 +89,7 @@ class _Sentences:
         self.words = pa.ListArray.from_arrays(np.append(starts, line_starts[-1]), words.flatten())
         self.bounds, self.n_words = offsets_of(per_line)[line_bounds], np.diff(line_starts[line_bounds])
         numbered = words.flatten().dictionary_encode()
-        scores = np.array(_word_scorer(model.landmarks, model.weights)(numbered.dictionary))
+        scores = np.array(resident(_word_scorer, model.landmarks, model.weights)(numbered.dictionary))
         self.suspicion, self.bias = np.add.reduceat(scores[numbered.indices.to_numpy()], starts), model.bias
 
     def evidence(self) -> np.ndarray:
