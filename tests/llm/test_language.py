@@ -73,6 +73,13 @@ def test_empty_tables(filters):
     assert identify_languages(documents([(1, "text")]), fit_language_filters(labelled([]))).collect() == [(1, "und", 0)]
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters():
+    unlearned = fit_language_filters(labelled([("some text", None)]))
+    docs = documents([(1, "some text"), (2, "漢字"), (3, "12 + 3"), (4, None)])
+    assert values(keep_identified(docs, unlearned), "doc_id") == [1, 2]
+    assert keep_identified(docs, unlearned, languages=["l0"]).isEmpty()
+
+
 def test_held_out_documents_are_identified(spark, corpus_dir):
     truth = {row["doc_id"]: row["lang"] for row in stored(corpus_dir, "documents")}
     found = document_languages(spark, corpus_dir).collect()

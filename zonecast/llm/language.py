@@ -175,8 +175,10 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, with all their columns, that reach ``min_score`` in one of ``languages``, by default any learned.
 
-    Filters that have learned no language therefore reject every row.
+    Filters that have learned no language cannot call a text foreign, and reject only those without a letter.
     """
+    if languages is None and not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = list(filters.languages if languages is None else languages)
     judged = docs.select(F.struct("*").alias("row"), filters.predict(F.col("text")).alias("found"))
     return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
