@@ -65,12 +65,14 @@ REDACTIONS = {
     "Dear Alice Example, you live at 12 Madeup Street.": "Dear [PERSON], you live at [ADDRESS].",
     "SSN 123-45-6789, IBAN DE89 3704 0044 0532 0130 00": "SSN [NATIONAL_ID], IBAN [IBAN]",
     'token = "0a1b2c3d4e5f6a7b8c9d0e1f" on host 192.0.2.1': 'token = "[SECRET]" on host [IP]',
+    'password=made4test and DB_PASSWD: "n0t-real"': 'password=[SECRET] and DB_PASSWD: "[SECRET]"',
     "my visa card 4111 1111 1111 1112 has a typo": "my visa card [CARD] has a typo",
     "4111111111111111@example.org\N{ZERO WIDTH NO-BREAK SPACE}!": "[EMAIL]\N{ZERO WIDTH NO-BREAK SPACE}!",
 }
 HARMLESS = (
     None,
     "",
+    "Password: required, as in password=${PASSWORD_2} or password=********",
     "The Grand Canyon had 4 733 705 visitors in 2023.",
     "Order number 9000 0000 0000 0002, version 10.300.1.2",
     "commit 0a1b2c3d4e5f6a7b8c9d0e1f, look at example.com dot dot",

@@ -204,6 +204,14 @@ FINDERS = (
         gazetteer=f"^{_one_of(_KEY_PREFIXES)}",
         needs_digit=True,
     ),
+    Finder(
+        "secret",
+        r"""(?<=(?i:passw(?:or)?d)["']? ?[=:] ?["']?)[^\s"']{6,}+""",
+        cues="account login user username",
+        shape=r"[0-9]",
+        lookalike=r"^[*<$%{\[]",
+        hints=("assw", "ASSW"),
+    ),
     Finder(
         "person",
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++ (?=\p{{Lu}})(?<!\b{_one_of(_FORMS_OF_ADDRESS)} ).\p{{Ll}}++"
