@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -81,12 +82,24 @@ def test_resolving_revisits_gives_every_payload_back(spark, folder):
     assert Counter((row.page_id, bytes(row.payload), row.refers_to) for row in records.collect()) == expected
 
 
-def test_archives_from_elsewhere_are_deduplicated(spark, tmp_path):
-    def record(kind: str, name: str, block: bytes) -> bytes:
-        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <{name}>\r\nWARC-Target-URI: {name}\r\n"
-        head += f"WARC-Date: 2020-01-01T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n"
-        return head.encode() + block + b"\r\n\r\n"
+def record(kind: str, name: str, block: bytes, digest: str = "") -> bytes:
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <{name}>\r\nWARC-Target-URI: {name}\r\n"
+    head += f"WARC-Payload-Digest: sha1:{digest}\r\n" if digest else ""
+    head += f"WARC-Date: 2020-01-01T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_revisits_that_name_no_record_are_resolved_by_their_digest(spark, tmp_path):
+    head, digest = b"HTTP/1.1 200 OK\r\n\r\n", hashlib.sha1(b"page").digest()
+    declared = {"base32": base64.b32encode(digest).decode(), "hex": digest.hex(), "none": "", "unknown": "0" * 40}
+    revisits = [record("revisit", name, head, value) for name, value in declared.items()]
+    (tmp_path / "a.warc").write_bytes(b"".join([*revisits, record("response", "a", head + b"page")]))
+    records = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path)))
+    found = {row.url: row.payload for row in records.collect()}
+    assert found == {"a": b"page", "base32": b"page", "hex": b"page", "none": None, "unknown": None}
 
+
+def test_archives_from_elsewhere_are_deduplicated(spark, tmp_path):
     payload = bytes(range(256)) * 4
     response = b"HTTP/1.1 200 OK\r\n\r\n" + payload
     (source := tmp_path / "source").mkdir()

@@ -6,9 +6,11 @@ what an archive holds for it. Only header fields are ever shuffled by payload di
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
@@ -146,6 +148,12 @@ def _blocks(archive: BinaryIO, path: str) -> Iterator[tuple[dict[str, str], byte
         yield fields, block
 
 
+def _declared_digest(fields: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in hex, if the header has one. Crawlers spell it in hex or in base 32."""
+    found = re.fullmatch("sha1:(?:([0-9a-f]{40})|([a-z2-7]{32}))", fields.get("warc-payload-digest", "").lower())
+    return found and (found[1] or base64.b32decode(found[2], casefold=True).hex())
+
+
 def _records(content: bytes, path: str) -> Iterator[dict]:
     archive = io.BytesIO(content)
     for fields, block in _blocks(gzip.open(archive) if content.startswith(_GZIP_MAGIC) else archive, path):
@@ -159,7 +167,7 @@ def _records(content: bytes, path: str) -> Iterator[dict]:
                 "url": fields.get("warc-target-uri"),
                 "captured_at": fields.get("warc-date"),
                 "refers_to_record": fields.get("warc-refers-to"),
-                "payload_digest": hashlib.sha1(payload).hexdigest() if kind == "response" else None,
+                "payload_digest": hashlib.sha1(payload).hexdigest() if kind == "response" else _declared_digest(fields),
                 "http_headers": status_and_headers + blank_line,
                 "payload": payload,
             }
@@ -168,8 +176,8 @@ def _records(content: bytes, path: str) -> Iterator[dict]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit ``RECORDS`` of the ``*.warc`` and ``*.warc.gz`` files in a folder.
 
-    Digests are computed from the bytes read, so a revisit has none until it is resolved. A task holds
-    one file as it is stored. A damaged file fails the job.
+    A response's digest is computed from the bytes read, and a revisit's is the one it declares. A task
+    holds one file as it is stored. A damaged file fails the job.
     """
     ship_package(spark)
     schema = arrow_schema(RECORDS)
@@ -190,8 +198,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, RECORDS)
 
 
+def _with_referred_record(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """A revisit that names no record refers to the response with its digest and the largest page id."""
+    original = F.max(F.struct("page_id", "record_id"))["record_id"].alias("refers_to_record")
+    unnamed = revisits.where("refers_to_record IS NULL").drop("refers_to_record")
+    by_digest = look_up(unnamed, responses.groupBy("payload_digest").agg(original), ["payload_digest"], "left")
+    return revisits.where("refers_to_record IS NOT NULL").unionByName(stage(by_digest))
+
+
 def resolve_revisits(records: DataFrame, with_payload: bool = True) -> DataFrame:
-    """Join each revisit to the response that it refers to.
+    """Join each revisit to the response that it refers to, by record id or, lacking one, by payload digest.
 
     It takes over that response's ``payload_digest``, ``payload_bytes`` and, if wanted, ``payload``, and
     names its page in ``refers_to``. All of them are null if the response is not among the records.
@@ -202,7 +218,8 @@ def resolve_revisits(records: DataFrame, with_payload: bool = True) -> DataFrame
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
     originals = originals.dropDuplicates(["refers_to_record"])
-    resolved = look_up(revisits.drop(*inherited), originals, ["refers_to_record"], "left")
+    revisits = _with_referred_record(revisits, responses).drop(*inherited)
+    resolved = look_up(revisits, originals, ["refers_to_record"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
