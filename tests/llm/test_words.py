@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import token_ids, vocabulary_file, words_of
-from zonecast.llm.execution import slices
+from zonecast.llm.execution import resident, slices
 from zonecast.llm.tokens import DEFAULT_VOCABULARY, Encoder
 from zonecast.llm.words import WordCache, Words
 
@@ -47,6 +47,17 @@ def test_a_full_cache_forgets_its_newest_words_and_still_answers():
     assert asked == ["a", "bb", "ccc", "ccc"]
 
 
+def test_a_worker_keeps_only_what_was_built_last():
+    built = []
+
+    def build(name: str) -> str:
+        built.append(name)
+        return name.upper()
+
+    assert [resident(build, name) for name in "aaba"] == list("AABA")
+    assert built == list("aba")
+
+
 def test_slices_hold_every_text_whole():
     assert list(slices(pa.array(["aaa", None, "b" * 20, "c", "d"]), 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
     assert not list(slices(pa.array([], pa.string())))
