@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import token_ids, vocabulary_file, words_of
 from zonecast.llm.execution import resident, slices
@@ -35,9 +38,28 @@ def test_shingle_sets_overlap_as_the_words_themselves_do(texts, width):
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 @given(texts=TEXTS)
 @settings(deadline=None, database=None, max_examples=300)
-def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
-    found = encoder(name).encode(pa.array(["skipped", *texts], pa.string())[1:])
-    assert [ids.tolist() for ids in found] == [token_ids(text, name) for text in texts]
+def test_the_encoder_gives_the_ids_of_the_tokenizer(name, texts):
+    assert [encoder(name).encode(text or "").tolist() for text in texts] == [token_ids(text, name) for text in texts]
+
+
+def test_both_ways_of_encoding_class_every_character_alike():
+    assert encoder(DEFAULT_VOCABULARY).ranked is not None
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    text = "".join(f"{chr(code)}'s\n\n{chr(code)}" for code in codes)
+    assert np.array_equal(encoder(DEFAULT_VOCABULARY).encode(text), token_ids(text))
+
+
+@pytest.mark.parametrize("unit", ["ab", " \xa0", "!\x1c"])
+def test_a_very_long_run_is_encoded(unit):
+    text = f"one {unit * 100_000} two"
+    assert np.array_equal(encoder(DEFAULT_VOCABULARY).encode(text), token_ids(text))
+
+
+def test_a_vocabulary_whose_ids_do_not_follow_its_merges_keeps_its_own_order():
+    declared = json.loads(vocabulary_file().read_text(encoding="utf-8"))
+    declared["model"]["merges"].reverse()
+    vocabulary, text = json.dumps(declared), "another thing altogether"
+    assert Encoder(vocabulary).encode(text).tolist() == Tokenizer.from_str(vocabulary).encode(text).ids
 
 
 def test_a_full_cache_forgets_its_newest_words_and_still_answers():

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm import chat_template
-from zonecast.llm.execution import arrow_schema, or_empty, resident, slices, stage
-from zonecast.llm.tokens import ENCODING_SLICE_BYTES, Encoder, broadcast_vocabulary
+from zonecast.llm.execution import arrow_schema, or_empty, resident, rows_of, stage
+from zonecast.llm.tokens import Encoder, broadcast_vocabulary
 from zonecast.operators.lookup import counted_hot_keys, look_up
 from zonecast.operators.ordering import range_blocks, sum_before
 from zonecast.session import ship_package
@@ -96,14 +96,10 @@ def _section_windows(conv_id: int, section: int, turns: list[_Turn], begin: np.n
 
 
 def _encoded_turns(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[tuple, _Turn]]:
-    for batch in batches:
-        for part in slices(batch["text"], ENCODING_SLICE_BYTES):
-            rows = batch[part].to_pylist()
-            rendered = [chat_template.render(row["role"], row["text"]) for row in rows]
-            ids = iter(encoder.encode(pa.array([text for parts in rendered for text in parts])))
-            for row, parts in zip(rows, rendered, strict=True):
-                turn = _Turn(row["role"], row["is_copy"], row["is_first"], parts, list(islice(ids, len(parts))))
-                yield (row["conv_id"], row["section"]), turn
+    for row in rows_of(batches):
+        parts = chat_template.render(row["role"], row["text"])
+        turn = _Turn(row["role"], row["is_copy"], row["is_first"], parts, list(map(encoder.encode, parts)))
+        yield (row["conv_id"], row["section"]), turn
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -148,7 +144,7 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = resident(Encoder, vocabulary.value)
-        (begin,) = encoder.encode(pa.array([chat_template.BEGIN]))
+        begin = encoder.encode(chat_template.BEGIN)
         for key, section in groupby(_encoded_turns(batches, encoder), itemgetter(0)):
             yield from _section_windows(*key, [turn for _, turn in section], begin, budget)
 
@@ -184,8 +180,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     schema = arrow_schema(DIGESTS)
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in slices(batch["text"]) for row in batch[part].to_pylist())
-        return _batches((_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id"))), schema)
+        conversations = groupby(rows_of(batches), itemgetter("conv_id"))
+        return _batches((_digest(*conversation) for conversation in conversations), schema)
 
     texts = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
     return texts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(digests, DIGESTS)

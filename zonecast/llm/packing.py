@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.execution import Columns, arrow_schema, map_groups, resident, slices, stage, texts_of
-from zonecast.llm.tokens import ENCODING_SLICE_BYTES, TOKEN, Encoder, broadcast_vocabulary
+from zonecast.llm.execution import Columns, arrow_schema, map_groups, resident, rows_of, stage, texts_of
+from zonecast.llm.tokens import TOKEN, Encoder, broadcast_vocabulary
 from zonecast.session import ship_package
 
 SEQUENCES = (
@@ -140,11 +140,10 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), vocabulary_pat
     schema, end = arrow_schema(_FLAGGED), np.array([packing.end_id], TOKEN)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            for part in slices(batch["text"], ENCODING_SLICE_BYTES):
-                encoded = resident(Encoder, vocabulary.value).encode(batch["text"][part])
-                for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoded, strict=True):
-                    yield Piece(doc_id, 0, len(ids) + 1, np.concatenate([ids, end]))
+        encoder = resident(Encoder, vocabulary.value)
+        for row in rows_of(batches):
+            ids = np.concatenate([encoder.encode(row["text"]), end])
+            yield Piece(row["doc_id"], 0, len(ids), ids)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, sequence_ids = BestFit(packing), count(TaskContext.get().partitionId() << _COUNTER_BITS)

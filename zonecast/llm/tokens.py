@@ -4,29 +4,25 @@ from __future__ import annotations
 
 import json
 import os
-import string
-from array import array
+import re
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-
-from zonecast.llm.words import WordCache, offsets_of, ranges, utf8_bytes
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
-# Slices this large repeat most of their words, which are then looked up once.
-ENCODING_SLICE_BYTES = 1 << 20
 
-_OTHER, _SPACE, _ALPHANUMERIC, _PUNCTUATION = range(4)
-_CLASS_MEMBERS = {_SPACE: " ", _ALPHANUMERIC: string.ascii_letters + string.digits, _PUNCTUATION: string.punctuation}
-_BYTE_CLASSES = bytes(
-    next((name for name, members in _CLASS_MEMBERS.items() if chr(byte) in members), _OTHER) for byte in range(256)
-)
+# The pattern by which byte-level BPE splits a text before merging.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A very long run of what that pattern takes for white space, or of anything else.
+_LONG_RUN = re.compile("|".join(f"(?<!{kind}){kind}{{4096}}" for kind in (r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]")))
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -35,21 +31,37 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadc
     return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
 
-def _word_starts(data: bytes) -> np.ndarray:
-    """Per byte, whether byte-level BPE surely starts a token there, whatever else surrounds it."""
-    kind = np.frombuffer(data.translate(_BYTE_CLASSES), np.uint8)
-    is_space, is_alphanumeric, is_punctuation = kind == _SPACE, kind == _ALPHANUMERIC, kind == _PUNCTUATION
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = is_space[1:] & (is_alphanumeric | is_punctuation)[:-1] | is_punctuation[1:] & is_alphanumeric[:-1]
-    starts[:-2] |= is_space[:-1] & is_alphanumeric[1:]
-    return starts
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel) or not isinstance(model, BPE):
+        return False
+    extras = splitter.add_prefix_space, model.dropout, model.continuing_subword_prefix, model.end_of_word_suffix
+    return splitter.use_regex and not any(extras)
+
+
+def _ranked_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same vocabulary for ``tiktoken``, which merges by id instead of by a list of pairs.
+
+    Both ways give the same ids if those rise with the merges and every token is its own encoding.
+    """
+    if not _is_plain_byte_level(tokenizer):
+        return None
+    model, declared = tokenizer.model, json.loads(tokenizer.to_str())["model"]
+    ids, merged, alphabet = declared["vocab"], list(map("".join, declared["merges"])), sorted(ByteLevel.alphabet())
+    is_ranked = ids.keys() >= set(alphabet) and all(ids[one] < ids[other] for one, other in pairwise(merged))
+    if not is_ranked or model.ignore_merges or any(len(model.tokenize(token)) > 1 for token in merged):
+        return None
+    # Printable bytes stand for themselves, and the others, in order, for the characters from 256 on.
+    hidden = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), start=256))
+    ranks = {token.translate(hidden).encode("latin-1"): ids[token] for token in (*alphabet, *merged)}
+    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens added.
 
-    Byte-level BPE never merges across words, so each distinct word goes through the tokenizer only
-    once. Other kinds of vocabulary, and texts that spell out an added token, are encoded whole.
+    For byte-level BPE, ``tiktoken`` finds them several times faster. The tokenizer itself takes other
+    vocabularies, texts that spell out an added token, and runs so long that ``tiktoken`` would stall.
     """
 
     def __init__(self, vocabulary: str):
@@ -57,39 +69,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cached_ids = WordCache(self._packed_ids)
-        declared = json.loads(vocabulary)
-        splitter = declared["pre_tokenizer"] or {}
-        self._added = [token["content"].encode() for token in declared["added_tokens"]]
-        self._by_word = (
-            declared["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-        )
-
-    def _packed_ids(self, parts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
-        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
-        if spelled := [token for token in self._added if token in data]:
-            for start, end in pairwise(offsets):
-                if any(token in data[start:end] for token in spelled):
-                    is_cut[start:end] = False
-        is_cut[offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text; none for null."""
-        data, offsets = utf8_bytes(texts)
-        cuts = self._cuts(data.tobytes(), offsets)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        parts = parts.dictionary_encode()
-        packed, which = self._cached_ids(parts.dictionary), parts.indices.to_numpy()
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN.itemsize
-        known_ids = np.frombuffer(b"".join(packed), np.uint32).astype(TOKEN)
-        ids = known_ids[ranges(offsets_of(counts)[which], counts[which])]
-        bounds = offsets_of(counts[which])[np.searchsorted(cuts, offsets)].tolist()
-        return [ids[start:end] for start, end in pairwise(bounds)]
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.ranked = _ranked_encoding(self._tokenizer)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        if self.ranked is None or any(token in text for token in self._added) or _LONG_RUN.search(text):
+            return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
+        return np.array(self.ranked.encode_ordinary(text), TOKEN)
