@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,10 +20,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
-# The pattern by which byte-level BPE splits a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A very long run of what that pattern takes for white space, or of anything else.
-_LONG_RUN = re.compile("|".join(f"(?<!{kind}){kind}{{4096}}" for kind in (r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]")))
+# The pattern by which byte-level BPE splits a text before merging. The group is matched without backtracking.
+_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
+# A block that holds nothing but what that pattern takes for white space, or none of it.
+_BLOCK_CHARACTERS = 2048
+_UNBROKEN_BLOCK = re.compile(rf"[^\S\x1c-\x1f]{{{_BLOCK_CHARACTERS}}}|[\S\x1c-\x1f]{{{_BLOCK_CHARACTERS}}}")
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -57,6 +59,11 @@ def _ranked_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _has_long_run(text: str) -> bool:
+    """A run of twice the length of a block covers one, so only the starts of blocks need a look."""
+    return any(_UNBROKEN_BLOCK.match(text, start) for start in range(0, len(text), _BLOCK_CHARACTERS))
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens added.
 
@@ -74,6 +81,8 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if self.ranked is None or any(token in text for token in self._added) or _LONG_RUN.search(text):
-            return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
-        return np.array(self.ranked.encode_ordinary(text), TOKEN)
+        if self.ranked is None or any(token in text for token in self._added) or _has_long_run(text):
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        else:
+            ids = self.ranked.encode_ordinary(text)
+        return np.asarray(array("I", ids), TOKEN)
