@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import decoded, prose, text_of, with_clashing_columns
+from tests.plans import rows_shuffled
 from tests.rows import frame
 from zonecast.llm import chat_template
 from zonecast.llm.chat import Budget, choose_spans, conversation_digests, format_conversations
+from zonecast.llm.execution import stage
 
 HOSTILE = st.lists(st.sampled_from([*chat_template.CONTROL_STRINGS, *"\\[]<>/s\n", "INST"]), max_size=8).map("".join)
 
@@ -76,5 +78,17 @@ def test_odd_turns_read_back_in_a_defined_order():
     assert sorted(windows.select("conv_id", "over_budget").collect()) == [(1, False), (2, True)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_only_scattered_windows_are_shuffled_to_read_them_back(spark):
+    turns = [(("user", "assistant")[at % 2], text_of(prose(5, at))) for at in range(12)]
+    rows = [(conv, at, *turn) for conv in range(1, 13) for at, turn in enumerate(turns[:conv])]
+    windows, found = stage(format_conversations(turns_frame(rows), Budget(48, 1))), []
+    assert rows_shuffled(spark, lambda: found.extend(conversation_digests(windows).collect())) == 0
+    assert {row.conv_id: row[1:5] for row in found} == {conv: digest_of(turns[:conv]) for conv in range(1, 13)}
+    assert max(row.n_windows for row in found) > 3
+    for moved in (windows.repartition(5), windows.orderBy("conv_id", "first_turn", ascending=False)):
+        assert sorted(conversation_digests(moved).collect()) == sorted(found)
+
+
 def test_an_empty_table_gives_no_window():
     assert conversation_digests(format_conversations(turns_frame([]))).isEmpty()

@@ -6,7 +6,7 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from zonecast.session import ship_package
 
 WINDOWS = (
     "conv_id long, first_turn long, n_repeated int, text string, loss_spans array<struct<start: long, end: long>>,"
-    " input_ids array<int>, loss_mask array<boolean>, over_budget boolean"
+    " input_ids array<int>, loss_mask array<boolean>, over_budget boolean, n_windows int"
 )
 DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
@@ -54,6 +54,7 @@ class Budget:
 class _Turn(NamedTuple):
     role: str
     is_copy: bool
+    # None throughout a conversation that fits in one section.
     is_first: bool | None
     parts: tuple[str, str, str]
     ids: list[np.ndarray]
@@ -80,7 +81,9 @@ def _section_windows(conv_id: int, section: int, turns: list[_Turn], begin: np.n
     sizes = [sum(map(len, turn.ids)) for turn in turns]
     first_new = sum(turn.is_copy for turn in turns)
     has_system = turns[0].role == "system" and (section == 0 or turns[0].is_first)
-    for history, start, end in choose_spans(sizes, first_new, has_system, budget.max_tokens - len(begin), budget):
+    spans = list(choose_spans(sizes, first_new, has_system, budget.max_tokens - len(begin), budget))
+    n_windows = len(spans) if turns[0].is_first is None else None
+    for history, start, end in spans:
         repeated = (turns[:1] if has_system and start else []) + turns[history:start]
         parts, ids, is_target = [chat_template.BEGIN], [begin], [False]
         for index, turn in enumerate(repeated + turns[start:end]):
@@ -92,7 +95,8 @@ def _section_windows(conv_id: int, section: int, turns: list[_Turn], begin: np.n
         loss_mask = np.repeat(is_target, list(map(len, ids)))
         first_turn = section * budget.section_turns + start - first_new
         input_ids, over_budget = np.concatenate(ids).astype(np.int32), len(loss_mask) > budget.max_tokens
-        yield conv_id, first_turn, len(repeated), "".join(parts), loss_spans, input_ids, loss_mask, over_budget
+        text = "".join(parts)
+        yield conv_id, first_turn, len(repeated), text, loss_spans, input_ids, loss_mask, over_budget, n_windows
 
 
 def _encoded_turns(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[tuple, _Turn]]:
@@ -134,6 +138,7 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
     Its new turns start with number ``first_turn``, counted from 0. ``loss_spans`` (code points of
     ``text``) and ``loss_mask`` (per token) cover the new assistant texts, so each is learned once.
     A turn too long for any window is kept whole, and its window is marked ``over_budget``.
+    ``n_windows`` counts the conversation's windows, and is null if it has several sections.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and a
     repeated row is a turn of its own. Rows without ``conv_id`` belong to no conversation and are left
@@ -171,17 +176,35 @@ def _digest(conv_id: int, windows: Iterable[dict]) -> tuple:
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
 
 
+def _digested_if_whole(windows: Iterable[dict]) -> Iterator[tuple]:
+    """A digest for each conversation whose windows all lie side by side here, and every other window as it is."""
+    for (conv_id, n_windows), run in groupby(windows, itemgetter("conv_id", "n_windows")):
+        held = list(islice(run, (n_windows or 0) + 1))
+        if len(held) == n_windows:
+            yield _digest(conv_id, sorted(held, key=itemgetter("first_turn"))), None
+        else:
+            yield from ((None, window) for window in chain(held, run))
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Parse formatted windows back into ``DIGESTS``, to show that no turn or target was lost, changed or doubled.
 
-    SHA-256 cannot be computed in parts, so one task reads a conversation, holding a window at a time.
+    The windows may come in any order, but only those of conversations that lie apart are shuffled.
+    SHA-256 cannot be computed in parts, so one task then reads such a conversation, a window at a time.
     """
     ship_package(windows.sparkSession)
-    schema = arrow_schema(DIGESTS)
+    texts = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans", "n_windows")
+    either = f"digest struct<{DIGESTS}>, window {texts.schema.simpleString()}"
+    schema, either_schema = arrow_schema(DIGESTS), arrow_schema(either)
+
+    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(_digested_if_whole(rows_of(batches)), either_schema)
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(rows_of(batches), itemgetter("conv_id"))
         return _batches((_digest(*conversation) for conversation in conversations), schema)
 
-    texts = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
-    return texts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(digests, DIGESTS)
+    read = stage(texts.mapInArrow(in_place, either))
+    apart = read.where("digest IS NULL").select("window.*").repartition("conv_id")
+    late = apart.sortWithinPartitions("conv_id", "first_turn").mapInArrow(gathered, DIGESTS)
+    return read.where("digest IS NOT NULL").select("digest.*").unionByName(late)
