@@ -19,6 +19,7 @@ SMALL_JOB_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.retainedExecutions": "3000",
+    "spark.ui.retainedStages": "100000",
     "spark.sql.shuffle.partitions": "3",
     "spark.default.parallelism": "3",
 }
