@@ -16,7 +16,8 @@ from zonecast.config import DEFAULTS
 from zonecast.errors import DataError, SchemaError
 from zonecast.operators import lookup
 from zonecast.operators.actuals import pair_up
-from zonecast.operators.model import fit_model, stopping_point
+from zonecast.operators.boosting import stopping_point
+from zonecast.operators.model import fit_model
 from zonecast.operators.quality import rmse
 from zonecast.operators.weather import hourly_weather
 from zonecast.plans.scoring import ScoringReport, score_hours
