@@ -9,7 +9,9 @@ import pytest
 from tests.plans import plans_run
 from tests.rows import at, values
 from zonecast import session
+from zonecast.operators.actuals import posts_as_actuals
 from zonecast.plans import ingest
+from zonecast.streaming.demand import PairStream
 
 
 def tasks_dealt(plans) -> set[int]:
@@ -36,3 +38,15 @@ def test_posts_are_staged_unsorted_and_merged_by_tasks_of_bounded_size(workspace
         assert values(workspace.demand.read(), "post_id") == list(range(50, 100))
     assert sorts_of_write(plans, "/backlog-") == [False]
     assert tasks_dealt(plans) == {5}
+
+
+def test_stored_posts_of_a_pair_stream_are_merged_by_tasks_of_bounded_size(workspace, monkeypatch, corrected_posts):
+    monkeypatch.setattr(session, "MAX_DEALT_ROWS", 20)
+    job, actuals = PairStream(workspace), posts_as_actuals(corrected_posts)
+    scored = actuals.where("post_id < 50").selectExpr("zone_id", "hour_ts", "hour_ts logged_at", "1D predicted_demand")
+    both = scored.unionByName(actuals, allowMissingColumns=True)
+    job.apply(both.where("ifnull(post_id < 50, true)"), "first")
+    job.apply(both.where("post_id >= 50"), "second")
+    with plans_run(workspace.spark) as plans:
+        assert values(job.read(), "post_id") == list(range(50, 100))
+    assert tasks_dealt(plans) == {5}

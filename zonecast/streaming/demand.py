@@ -7,13 +7,22 @@ without reading or rewriting what is there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.clock import floor_hour
 from zonecast.functions.numeric import is_finite
-from zonecast.operators.actuals import is_usable_pair, look_up_zone_hours, newest_actuals, posts_as_actuals
+from zonecast.operators.actuals import (
+    is_usable_pair,
+    look_up_zone_hours,
+    merged_actuals,
+    newest_actuals,
+    posts_as_actuals,
+)
 from zonecast.operators.trips import PICKUP_TIME, PICKUP_ZONE, hourly_counts
 from zonecast.sources.stores import MergedTable
 from zonecast.sources.workspace import Workspace
@@ -74,10 +83,11 @@ class PairStream:
             "zone_id bigint, hour_ts timestamp_ntz, logged_at timestamp_ntz, predicted_demand double, "
             "post_id bigint, trip_count double, is_actual int, n_posts bigint"
         )
-        self.pairs = MergedTable(self.folder.child("pairs"), schema, "hour_ts", self._paired, workspace.grain)
+        of_runs = partial(self._paired, newest=merged_actuals)
+        self.pairs = MergedTable(self.folder.child("pairs"), schema, "hour_ts", self._paired, workspace.grain, of_runs)
 
-    def _paired(self, rows: DataFrame) -> DataFrame:
-        posts = newest_actuals(rows.where("predicted_demand IS NULL"))
+    def _paired(self, rows: DataFrame, newest: Callable[[DataFrame], DataFrame] = newest_actuals) -> DataFrame:
+        posts = newest(rows.where("predicted_demand IS NULL"))
         predictions = rows.where("predicted_demand IS NOT NULL").select(*self._PREDICTION)
         return look_up_zone_hours(predictions, posts, "left").unionByName(posts, allowMissingColumns=True)
 
