@@ -50,3 +50,10 @@ def test_stored_posts_of_a_pair_stream_are_merged_by_tasks_of_bounded_size(works
     with plans_run(workspace.spark) as plans:
         assert values(job.read(), "post_id") == list(range(50, 100))
     assert tasks_dealt(plans) == {5}
+
+
+def test_a_backlog_of_predictions_is_staged_unsorted(workspace, corrected_posts):
+    with plans_run(workspace.spark) as plans:
+        ingest.load_predictions(workspace, corrected_posts.selectExpr("ts target_ts", "received_at logged_at"), "log")
+    assert sorts_of_write(plans, "/backlog-") == [False]
+    assert workspace.predictions.read().count() == 100
