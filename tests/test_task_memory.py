@@ -12,6 +12,7 @@ from zonecast import session
 from zonecast.operators.actuals import posts_as_actuals
 from zonecast.plans import ingest
 from zonecast.streaming.demand import PairStream
+from zonecast.streaming.runner import Inbox
 
 
 def tasks_dealt(plans) -> set[int]:
@@ -57,3 +58,13 @@ def test_a_backlog_of_predictions_is_staged_unsorted(workspace, corrected_posts)
         ingest.load_predictions(workspace, corrected_posts.selectExpr("ts target_ts", "received_at logged_at"), "log")
     assert sorts_of_write(plans, "/backlog-") == [False]
     assert workspace.predictions.read().count() == 100
+
+
+def test_the_batches_of_a_stream_are_staged_unsorted(spark, workspace):
+    inbox, rows = Inbox(workspace.root.child("inbox"), "id bigint"), spark.range(90)
+    with plans_run(spark) as plans:
+        deliveries = inbox.stage(rows, rows.id % 30, 3)
+    assert sorts_of_write(plans, "/inbox/") == [False]
+    for deliver in deliveries:
+        deliver()
+    assert values(spark.read.parquet(inbox.folder.path, recursiveFileLookup=True), "id") == list(range(90))

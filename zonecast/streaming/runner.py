@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.operators.ordering import batch_number
+from zonecast.session import write_by
 from zonecast.sources.files import Folder
 
 
@@ -32,7 +33,7 @@ class Inbox:
         """
         name = uuid.uuid4().hex
         staged = self.folder.child(f"_{name}")
-        rows.withColumn("batch", batch_number(rows, arrival, batches)).write.partitionBy("batch").parquet(staged.path)
+        write_by(rows.withColumn("batch", batch_number(rows, arrival, batches)), "batch", staged.path)
         return [
             partial(staged.child(f"batch={index}").create().move_to, self.folder.child(f"{name}-{index}"))
             for index in range(batches)
