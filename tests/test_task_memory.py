@@ -7,8 +7,9 @@ import re
 import pytest
 
 from tests.plans import plans_run
-from tests.rows import at, values
+from tests.rows import at, hours, values
 from zonecast import session
+from zonecast.operators import drift
 from zonecast.operators.actuals import posts_as_actuals
 from zonecast.plans import ingest
 from zonecast.streaming.demand import PairStream
@@ -68,3 +69,15 @@ def test_the_batches_of_a_stream_are_staged_unsorted(spark, workspace):
     for deliver in deliveries:
         deliver()
     assert values(spark.read.parquet(inbox.folder.path, recursiveFileLookup=True), "id") == list(range(90))
+
+
+def test_more_zones_get_more_tasks_for_their_windows(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_DEALT_ROWS", 100)
+    period = hours(0, 6)
+    with plans_run(spark) as plans:
+        for n_zones in (20, 40):
+            zones = spark.range(n_zones).toDF("zone_id")
+            counts = zones.selectExpr("*", f"{period.first}L hour", "1L n")
+            shares = zones.selectExpr("*", f"1 / {n_zones} share")
+            assert values(drift._mix_psi(counts, shares, [], "zone_id", period, 5), "psi") == [0] * 5
+    assert tasks_dealt(plans) == {4, 8}

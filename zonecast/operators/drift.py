@@ -16,7 +16,7 @@ from zonecast.operators.epochs import in_force
 from zonecast.operators.histograms import Histogram, Histograms, fit_histograms
 from zonecast.operators.profile import Snapshot
 from zonecast.operators.timeline import spread, trailing_counts
-from zonecast.session import task_count
+from zonecast.session import dealt, task_count
 
 # A training null rate below this counts as this, so that a feature never null in training has a ratio.
 MIN_NULL_RATE = 1e-4
@@ -76,8 +76,9 @@ def _mix_psi(
     shuffled; only the totals, one row per mix and evaluation, are broadcast.
     """
     known = shares.withColumns({"hour": F.lit(period.first).cast("long"), "n": F.lit(0)})
+    n_changes = 2 * shares.count() * (period.last - period.first + width)
     series = (
-        counts.unionByName(known, allowMissingColumns=True)
+        dealt(counts.unionByName(known, allowMissingColumns=True), n_changes, *mix, value)
         .withColumn("share", F.max("share").over(Window.partitionBy(*mix, value)))
         .where("share IS NOT NULL")
     )
