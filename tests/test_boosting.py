@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from tests.plans import rows_shuffled
 from tests.rows import BRIEF, served_days
 from zonecast.config import ModelConfig
-from zonecast.operators import boosting
+from zonecast.operators import boosting, model
 from zonecast.operators.actuals import pair_up
 from zonecast.operators.ensembles import spark_ensemble
 from zonecast.operators.model import fit_model
+from zonecast.operators.quality import rmse
 from zonecast.session import checkpoint, materialize
 
 INPUTS = ["a", "b", "c", "d", "e"]
@@ -60,3 +62,42 @@ def test_more_trees_shuffle_no_more_rows(spark, fair_weather):
 
     # Only the finished nodes pass through a shuffle, when Spark loads them as a model.
     assert shuffled(5) - shuffled(2) <= 3 * (2 * BRIEF.model.max_leaves + 2)
+
+
+def test_equal_rows_are_cached_once_and_give_the_same_trees(spark, monkeypatch):
+    values = (f"double(pmod(hash(id, {number}), 3)) {name}" for number, name in enumerate(INPUTS))
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("id", *values)
+    examples = checkpoint(rows.selectExpr(*INPUTS, "a * b + c * e - d + randn(7) label", "id % 5 = 0 held_out"))
+    config = ModelConfig(max_trees=5, max_leaves=8, patience=5)
+    single_trees, single_curve, thresholds = learn(examples, 40_000, config)
+
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 10_000)
+    monkeypatch.setattr(boosting, "_MERGED_ROWS", 5_000)
+    blocks = boosting._blocks(examples, thresholds, 40_000, config).collect()
+    assert sum(len(block.sizes) for block in blocks) == 2 * 3 ** len(INPUTS)
+    assert sum(int(block.sizes.sum()) for block in blocks) == 50_000
+    trees, curve, _ = learn(examples, 40_000, config)
+    assert [tree.splits for tree in trees] == [tree.splits for tree in single_trees]
+    assert np.allclose(curve, single_curve, rtol=1e-12, atol=0)
+
+
+@pytest.mark.parametrize("n_cuts", [0, 1, 2, 7, 8, 127, 300])
+def test_a_value_on_a_cut_falls_into_the_lower_bin(n_cuts):
+    cuts, values = np.arange(n_cuts, dtype=float), np.r_[-np.inf, np.arange(-1, n_cuts + 1, 0.5), np.inf]
+    assert boosting._bins_of(cuts, values).tolist() == np.searchsorted(cuts, values).tolist()
+
+
+def test_a_large_set_is_not_shuffled_row_by_row_yet_all_of_it_is_learned(spark, monkeypatch, fair_weather):
+    monkeypatch.setattr(model, "POOL_ROWS", 2_000, raising=False)
+    varied = fair_weather.crossJoin(spark.range(100)).withColumn("lag_1h", F.expr("lag_1h + id / 100"))
+    rows, config, fitted = materialize(varied), replace(BRIEF.model, max_trees=2, max_bins=16, patience=2), []
+    assert rows_shuffled(spark, lambda: fitted.append(fit_model(rows, rows, config=config))) < rows.count() / 4
+    error = fitted[0].predict(rows).agg(rmse()).first()[0]
+    assert fitted[0].curve[-1] == pytest.approx((error, error), rel=1e-9)
+
+
+def test_a_large_set_of_copies_is_learned(spark, monkeypatch, fair_weather):
+    monkeypatch.setattr(model, "POOL_ROWS", 500, raising=False)
+    rows = materialize(fair_weather.limit(1).crossJoin(spark.range(20_000)))
+    fitted = fit_model(rows, rows, config=replace(BRIEF.model, max_bins=8))
+    assert fitted.predict(rows).agg(rmse()).first()[0] < 1e-6
