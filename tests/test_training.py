@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.compare import connect
+from tests.plans import rows_shuffled
 from tests.rows import BRIEF, at, hours, served_days, stopped_before_publishing, values
 from zonecast.config import DEFAULTS
 from zonecast.errors import DataError, SchemaError
@@ -222,6 +223,18 @@ def test_a_text_column_can_be_a_categorical_input(served, monkeypatch, max_broad
     assert error_of(model, rows) < 3
 
 
+@pytest.mark.parametrize("last_hour", [23, 24], ids=["on the clock", "off the clock"])
+def test_many_zone_levels_give_the_same_predictions_without_a_shuffle(spark, served, monkeypatch, last_hour):
+    rows = served.withColumn("hour_of_day", F.expr(f"if(hour_of_day = 23, {last_hour}, hour_of_day)"))
+    model = fit_model(rows.where("zone_id < 8 AND hour_of_day != 5"), rows, config=BRIEF.model)
+    rows = rows.union(rows.withColumn("is_weekend", F.expr("if(zone_id % 2 = 0, null, zone_id)")))
+    expected = values(model.predict(rows), "zone_id", "hour_ts", "predicted_demand")
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", model.encoder.n_levels - 1)
+    scored = replace(model, encoder=replace(model.encoder)).predict(rows)
+    assert values(scored, "zone_id", "hour_ts", "predicted_demand") == expected
+    assert (rows_shuffled(spark, scored.collect) == 0) == (last_hour == 23)
+
+
 def test_a_surge_is_followed_however_large(served):
     model = fit_model(served, served, config=BRIEF.model)
     surge = served.withColumns({name: served[name] * 50 for name in (*DEFAULTS.features.history_columns, "trip_count")})

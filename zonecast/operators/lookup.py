@@ -55,8 +55,13 @@ def look_up(
     return rows.join(table.hint("merge"), keys, how).drop("_salt")
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def look_up_counted(rows: DataFrame, table: DataFrame, n_table_rows: int, keys: Sequence[str]) -> DataFrame:
     """A left join to a narrow table of known length: broadcast up to ``MAX_BROADCAST_ROWS``, salted beyond."""
-    if n_table_rows <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(n_table_rows):
         return rows.join(F.broadcast(table), list(keys), "left")
     return look_up(rows, table, keys, "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,7 +22,7 @@ from zonecast.errors import DataError
 from zonecast.functions.numeric import finite, finite_sql
 from zonecast.operators.boosting import boost, split_thresholds
 from zonecast.operators.ensembles import spark_ensemble
-from zonecast.operators.lookup import look_up_counted
+from zonecast.operators.lookup import fits_broadcast, look_up_counted
 from zonecast.session import checkpoint, concurrently, local_frame, materialize, task_count
 
 # Small sets are prepared by few tasks, and large ones by so many that each sorts its rows in memory.
@@ -32,6 +33,9 @@ POOL_ROWS = 300_000
 ZONE_LEVELS = "zone_id bigint, hour_of_day int, is_weekend int, level double, usual_history double"
 CATEGORY_LEVELS = "input string, category string, level double"
 _LEVEL_KEY = [ZONE, "hour_of_day", "is_weekend"]
+# Where a level stands in its zone's array, followed by the usual history. Such an array weighs a few narrow rows.
+_LEVEL_PLACE = "if(hour_of_day BETWEEN 0 AND 23 AND is_weekend IN (0, 1), int(4 * hour_of_day + 2 * is_weekend), null)"
+_LEVEL_PLACES, _ROWS_PER_ARRAY = 96, 3
 
 
 def _with_recent_demand(rows: DataFrame, history_inputs: Sequence[str]) -> DataFrame:
@@ -64,12 +68,32 @@ class InputEncoder:
     category_levels: DataFrame
     n_levels: int
 
+    @cached_property
+    def _level_arrays(self) -> DataFrame | None:
+        """One array per zone, if only that makes the levels fit a broadcast. They have single precision anyway."""
+        if fits_broadcast(self.n_levels):
+            return None
+        placed = self.zone_levels.withColumn("place", F.expr(_LEVEL_PLACE))
+        n_zones, n_unplaced = placed.agg(F.count_distinct(ZONE), F.count_if(F.isnull("place"))).first()
+        if n_unplaced or not fits_broadcast(n_zones * _ROWS_PER_ARRAY):
+            return None
+        known = F.expr("map_from_entries(collect_list(struct(place, array(float(level), float(usual_history)))))")
+        in_order = f"transform(sequence(0, {_LEVEL_PLACES - 1}), i -> try_element_at(known, i - i % 2)[i % 2])"
+        return materialize(placed.groupBy(ZONE).agg(known.alias("known")).selectExpr(ZONE, f"{in_order} AS _levels"))
+
+    def _with_levels(self, rows: DataFrame) -> DataFrame:
+        if self._level_arrays is None:
+            return look_up_counted(rows, self.zone_levels, self.n_levels, _LEVEL_KEY)
+        level, usual_history = (F.expr(f"_levels[{_LEVEL_PLACE} + {offset}]").cast("double") for offset in (0, 1))
+        joined = rows.join(F.broadcast(self._level_arrays), ZONE, "left")
+        return joined.withColumns({"level": level, "usual_history": usual_history})
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the array ``_features`` and the expected demand ``_expected``."""
         mean = {name: f"{value!r}D" for name, value in self.training_means.items()}
         scaled = finite_sql("level * greatest(ifnull(try_divide(_recent + 1, usual_history + 1), 1), 0)")
         known = (
-            _with_recent_demand(look_up_counted(rows, self.zone_levels, self.n_levels, _LEVEL_KEY), self.history_inputs)
+            _with_recent_demand(self._with_levels(rows), self.history_inputs)
             .withColumn("_recent", F.expr(f"coalesce(_recent, usual_history, {mean[TARGET]})"))
             .withColumn("_expected", F.expr(f"coalesce({scaled}, _recent)"))
         )
