@@ -11,6 +11,7 @@ from tests.rows import at, hours, values
 from zonecast import session
 from zonecast.operators import drift
 from zonecast.operators.actuals import posts_as_actuals
+from zonecast.operators.trips import dense_demand
 from zonecast.plans import ingest
 from zonecast.streaming.demand import PairStream
 from zonecast.streaming.runner import Inbox
@@ -81,3 +82,11 @@ def test_more_zones_get_more_tasks_for_their_windows(spark, monkeypatch):
             shares = zones.selectExpr("*", f"1 / {n_zones} share")
             assert values(drift._mix_psi(counts, shares, [], "zone_id", period, 5), "psi") == [0] * 5
     assert tasks_dealt(plans) == {4, 8}
+
+
+def test_more_zones_get_more_tasks_for_their_demand_grid(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_DEALT_ROWS", 744)
+    for n_zones in (5, 10):
+        counts = spark.range(n_zones).selectExpr("id zone_id", f"TIMESTAMP_NTZ '{at(3)}' hour_ts", "1L trip_count")
+        grid = dense_demand(counts, ["2024-07"])
+        assert (grid.rdd.getNumPartitions(), grid.count()) == (n_zones, n_zones * 744)

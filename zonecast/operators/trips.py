@@ -11,7 +11,7 @@ from zonecast.functions.clock import Period, floor_hour, hour_number, hour_start
 from zonecast.functions.numeric import any_of, constant, exceeds
 from zonecast.operators.lookup import look_up_counted
 from zonecast.operators.timeline import zone_timeline
-from zonecast.session import task_count
+from zonecast.session import bounded_task_count
 
 PICKUP_TIME = "tpep_pickup_datetime"
 PICKUP_ZONE = "pulocationid"
@@ -103,14 +103,17 @@ def dense_demand(counts: DataFrame, months: Sequence[str], within: Period | None
     Each count is stretched over the empty hours that follow it, and a zone's first one also over
     those before it. Only the sparse counts are shuffled; the much larger grid appears inside the
     tasks. ``hour`` is the hour's number and ``month_first`` that of the first hour of its month.
-    The grid can be confined to the hours ``within`` a period.
+    The grid can be confined to the hours ``within`` a period. Its size sets the number of tasks.
     """
     bounds = sorted({(period.first, period.last) for period in map(Period.of_month, months)})
     calendar = constant(
         [{"month_first": first, "month_last": last} for first, last in bounds],
         "array<struct<month_first: bigint, month_last: bigint>>",
     )
-    by_zone = counts.repartition(task_count(counts.sparkSession), "zone_id")
+    span = within or Period.spanning(months)
+    n_hours = sum(len(range(max(first, span.first), min(last, span.last) + 1)) for first, last in bounds)
+    (n_zones,) = counts.agg(F.approx_count_distinct("zone_id")).first()
+    by_zone = counts.repartition(bounded_task_count(counts.sparkSession, n_zones * n_hours), "zone_id")
     stretches = by_zone.withColumn("hour", hour_number("hour_ts")).select(
         "zone_id",
         "trip_count",
@@ -118,7 +121,6 @@ def dense_demand(counts: DataFrame, months: Sequence[str], within: Period | None
         F.when(F.lag("hour").over(zone_timeline()).isNotNull(), F.col("hour")).alias("since"),
         (F.lead("hour").over(zone_timeline()) - 1).alias("until"),
     )
-    span = within or Period.spanning(months)
     first = F.greatest("since", "month_first", F.lit(span.first))
     last = F.least("until", "month_last", F.lit(span.last))
     return (

@@ -128,6 +128,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
 
 
+def bounded_task_count(spark: SparkSession, n_rows: int) -> int:
+    """:func:`task_count`, or as many more as it takes to sort ``n_rows`` narrow rows in memory."""
+    return max(task_count(spark), math.ceil(n_rows / MAX_DEALT_ROWS))
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of job metadata as a relation of known size that needs no Python worker."""
     struct = StructType.fromDDL(schema)
