@@ -62,6 +62,17 @@ def test_a_backlog_of_predictions_is_staged_unsorted(workspace, corrected_posts)
     assert workspace.predictions.read().count() == 100
 
 
+def test_predictions_are_filed_by_date_unsorted(spark, workspace):
+    first = f"TIMESTAMP_NTZ '{at(0)}'"
+    scored = spark.range(200).selectExpr("id zone_id", f"{first} + INTERVAL 1 DAY * (id % 50) target_ts")
+    with plans_run(spark) as plans:
+        workspace.predictions.append(scored)
+    assert sorts_of_write(plans, "/predictions") == [False]
+    assert values(workspace.predictions.read(), "zone_id", "log_date") == [
+        (zone, at(zone % 50 * 24).date()) for zone in range(200)
+    ]
+
+
 def test_the_batches_of_a_stream_are_staged_unsorted(spark, workspace):
     inbox, rows = Inbox(workspace.root.child("inbox"), "id bigint"), spark.range(90)
     with plans_run(spark) as plans:

@@ -80,8 +80,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_by(rows: DataFrame, column: str, path: str) -> None:
-    """Write Parquet with a folder per value of a column that has few, keeping a file open for each.
+def write_by(rows: DataFrame, columns: str | list[str], path: str, mode: str = "error") -> None:
+    """Write Parquet with a folder per value of ``columns``, of which a task meets few, keeping a file open for each.
 
     By default a task first sorts all it has read, which takes many times the size of its compressed
     input. The setting against that is made in a session of its own, as other threads may be writing.
@@ -94,7 +94,7 @@ def write_by(rows: DataFrame, column: str, path: str) -> None:
     own.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
     rows.createGlobalTempView(view)
     try:
-        own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}").write.partitionBy(column).parquet(path)
+        own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}").write.parquet(path, mode, columns)
     finally:
         spark.catalog.dropGlobalTempView(view)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from zonecast.errors import NotStoredError
 from zonecast.functions.clock import Period
-from zonecast.session import local_frame
+from zonecast.session import local_frame, write_by
 from zonecast.sources.files import Folder
 from zonecast.sources.schemas import PREDICTION_LOG
 from zonecast.sources.stores import Commit, History
@@ -50,8 +50,8 @@ class PredictionLog:
             try:
                 with self.history.publish(batch, schema=predictions.schema.toNullable().jsonValue()) as commit:
                     commit.note["abandoned"] = self._begin(commit)
-                    writer = dated.withColumn("commit", F.lit(commit.folder_name)).write.mode("append")
-                    writer.partitionBy("log_date", "commit").parquet(self.folder.path)
+                    filed = dated.withColumn("commit", F.lit(commit.folder_name))
+                    write_by(filed, ["log_date", "commit"], self.folder.path, "append")
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == attempts:
