@@ -10,10 +10,11 @@ from tests.plans import plans_run
 from tests.rows import at, hours, values
 from zonecast import session
 from zonecast.operators import drift
-from zonecast.operators.actuals import posts_as_actuals
+from zonecast.operators.actuals import current_actuals, posts_as_actuals
 from zonecast.operators.trips import dense_demand
 from zonecast.plans import ingest
 from zonecast.streaming.demand import PairStream
+from zonecast.streaming.monitors import WaitingPredictions
 from zonecast.streaming.runner import Inbox
 
 
@@ -55,6 +56,16 @@ def test_stored_posts_of_a_pair_stream_are_merged_by_tasks_of_bounded_size(works
     assert tasks_dealt(plans) == {5}
 
 
+def test_a_large_batch_meets_its_actuals_in_tasks_of_bounded_size(workspace, monkeypatch, corrected_posts):
+    monkeypatch.setattr(session, "MAX_DEALT_ROWS", 10)
+    waiting = WaitingPredictions(workspace.root.child("waiting"), lambda span: current_actuals(corrected_posts, span))
+    columns = "zone_id", "ts target_ts", "ts logged_at", "1D predicted_demand"
+    with plans_run(workspace.spark) as plans:
+        pairs = waiting.pairs(corrected_posts.where("post_id < 50").selectExpr(*columns), "first")
+    assert values(pairs, "zone_id", "trip_count") == [(zone, zone + 50) for zone in range(50)]
+    assert tasks_dealt(plans) == {5, 10}
+
+
 def test_a_backlog_of_predictions_is_staged_unsorted(workspace, corrected_posts):
     with plans_run(workspace.spark) as plans:
         ingest.load_predictions(workspace, corrected_posts.selectExpr("ts target_ts", "received_at logged_at"), "log")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.clock import Period, floor_hour, hour_number
 from zonecast.functions.numeric import finite, is_finite
 from zonecast.operators.lookup import HotKeys, look_up, probed_hot_keys
-from zonecast.session import dealt
+from zonecast.session import dealt, overfills_cores
 
 LOGGED_PREFIX = "feat_"
 
@@ -45,8 +45,15 @@ def merged_actuals(runs: DataFrame) -> DataFrame:
 
 
 def current_actuals(posts: DataFrame, period: Period | None = None) -> DataFrame:
-    """What the demand store holds once all ``posts`` are applied, optionally for whole hours of a period."""
-    return newest_actuals(posts_as_actuals(posts.where(period.holds("ts")) if period else posts))
+    """What the demand store holds once all ``posts`` are applied, optionally for whole hours of a period.
+
+    Few posts replace another, so a task that groups what it reads holds nearly all of it. Very many are
+    therefore dealt first, unless a hot zone-hour needs that early grouping.
+    """
+    candidates = posts_as_actuals(posts.where(period.holds("ts")) if period else posts)
+    if overfills_cores(posts.sparkSession, n_posts := candidates.count()) and not hot_zone_hours(candidates):
+        candidates = dealt(candidates, n_posts, "zone_id", "hour_ts")
+    return newest_actuals(candidates)
 
 
 def plain_input_names(predictions: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def hot_zone_hours(rows: DataFrame) -> HotKeys:
 
 
 def look_up_zone_hours(
-    rows: DataFrame, zone_hours: DataFrame, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame, zone_hours: DataFrame, how: str = "inner", hot: HotKeys | None = None, n_rows: int = 0
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per ``zone_id`` and ``hour_ts``.
 
@@ -80,13 +87,13 @@ def look_up_zone_hours(
     """
     number = hour_number("hour_ts")
     table = zone_hours.withColumn("_hour", number).drop("hour_ts")
-    return look_up(rows.withColumn("_hour", number), table, ["zone_id", "_hour"], how, hot).drop("_hour")
+    return look_up(rows.withColumn("_hour", number), table, ["zone_id", "_hour"], how, hot, n_rows).drop("_hour")
 
 
-def attach_actuals(predictions: DataFrame, actuals: DataFrame) -> DataFrame:
+def attach_actuals(predictions: DataFrame, actuals: DataFrame, n_rows: int = 0) -> DataFrame:
     """Every logged prediction with ``trip_count`` and ``is_actual`` of its zone and hour, null if unknown."""
     truth = actuals.select(F.col("zone_id").cast("long"), "hour_ts", "trip_count", "is_actual")
-    return look_up_zone_hours(predictions_by_hour(predictions), truth, "left")
+    return look_up_zone_hours(predictions_by_hour(predictions), truth, "left", n_rows=n_rows)
 
 
 def is_usable_pair() -> Column:

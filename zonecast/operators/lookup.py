@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.session import local_frame, task_count
+from zonecast.session import dealt, local_frame, overfills_cores, task_count
 
 # A key is hot from HOT_KEY_ROWS on, or from FEWEST_HOT_ROWS on if it alone would fill a task.
 HOT_KEY_ROWS, FEWEST_HOT_ROWS = 50_000, 256
@@ -34,7 +34,12 @@ def probed_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KE
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """An inner or left join on ``keys``, which are unique in ``table``.
 
@@ -42,6 +47,7 @@ def look_up(
     keys, which are probed for unless the caller knows them, are therefore salted with the number of
     the task that read them, which is the same if that task is run again. The table may likewise
     compress so well that it looks small, hence the hint for a merge join, which can spill.
+    Given ``n_rows``, about the length of the longer side, its tasks are so many that they need not.
     """
     spark, keys = rows.sparkSession, list(keys)
     hot = probed_hot_keys(rows, keys) if hot is None else hot
@@ -52,6 +58,8 @@ def look_up(
         rows = rows.join(salts, keys, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
         table = table.join(salts, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         keys.append("_salt")
+    if overfills_cores(spark, n_rows):
+        rows, table = dealt(rows, n_rows, *keys), dealt(table, n_rows, *keys)
     return rows.join(table.hint("merge"), keys, how).drop("_salt")
 
 

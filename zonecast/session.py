@@ -108,6 +108,11 @@ def dealt(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(max(math.ceil(n_rows / MAX_DEALT_ROWS), busy, 1), *keys)
 
 
+def overfills_cores(spark: SparkSession, n_rows: int) -> bool:
+    """Whether one task per core would get more rows than :func:`dealt` gives a task."""
+    return n_rows > spark.sparkContext.defaultParallelism * MAX_DEALT_ROWS
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, also on executors where it is not installed."""
     context, package = spark.sparkContext, Path(__file__).parent

@@ -72,8 +72,9 @@ class WaitingPredictions:
         if not self.table.history.has(batch):
             waiting = self.table.read_or_empty().where(~is_usable_pair().eqNullSafe(True))
             rows = predictions.where(is_finite("predicted_demand")).unionByName(waiting.select(*_PREDICTION))
-            hours = _hours_of(rows, "target_ts") or {0}
-            self.table.replace(attach_actuals(rows, self.actuals(Period.of_hours(min(hours), max(hours)))), batch)
+            per_hour = dict(rows.groupBy(hour_number("target_ts")).count().collect()) or {0: 0}
+            actuals = self.actuals(Period.of_hours(min(per_hour), max(per_hour)))
+            self.table.replace(attach_actuals(rows, actuals, sum(per_hour.values())), batch)
         return self.table.read().where(is_usable_pair())
 
 
