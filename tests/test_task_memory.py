@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.plans import plans_run
+from tests.plans import plans_run, rows_shuffled
 from tests.rows import at, hours, values
 from zonecast import session
 from zonecast.operators import drift
@@ -14,7 +14,7 @@ from zonecast.operators.actuals import current_actuals, posts_as_actuals
 from zonecast.operators.trips import dense_demand
 from zonecast.plans import ingest
 from zonecast.streaming.demand import PairStream
-from zonecast.streaming.monitors import WaitingPredictions
+from zonecast.streaming.monitors import PerformanceStream, WaitingPredictions
 from zonecast.streaming.runner import Inbox
 
 
@@ -56,6 +56,32 @@ def test_stored_posts_of_a_pair_stream_are_merged_by_tasks_of_bounded_size(works
     assert tasks_dealt(plans) == {5}
 
 
+def scored_and_posted(spark, first_post: int, count: int):
+    """Forty hours of 500 zones: a prediction of 10 for each, and a post of that count."""
+    keys = spark.range(20_000).selectExpr("id", "id % 500 zone_id", "INTERVAL 1 HOUR * (id div 500) since")
+    keys = keys.selectExpr("id", "zone_id", f"TIMESTAMP_NTZ '{at(0)}' + since ts")
+    posts = keys.selectExpr("*", f"id + {first_post} post_id", f"{count}D trip_count", "1 is_actual")
+    scored = keys.selectExpr("zone_id", "ts hour_ts", "ts logged_at", "10D predicted_demand")
+    return scored.unionByName(posts_as_actuals(posts), allowMissingColumns=True)
+
+
+def test_a_batch_is_shuffled_once_to_be_paired_and_once_to_be_judged(spark, workspace):
+    job = PerformanceStream(workspace, hours(0, 40))
+    assert rows_shuffled(spark, lambda: job.apply(scored_and_posted(spark, 0, 20), "first")) < 70_000
+    assert job.pairs.read().count() == 20_000
+    assert values(job.read(), "zones_with_bias_alert", "mae_24h") == [(0, 10)] * 2 + [(500, 10)] * 38
+
+
+def test_a_correction_reaches_every_pair_of_a_hot_zone_hour(spark, workspace):
+    job, first = PerformanceStream(workspace, hours(0, 40)), scored_and_posted(spark, 0, 10)
+    copies = first.where(f"zone_id = 7 AND logged_at = TIMESTAMP_NTZ '{at(0)}'").crossJoin(spark.range(400_000))
+    job.apply(first.union(copies.drop("id")), "first")
+    job.apply(scored_and_posted(spark, 20_000, 20).where("post_id IS NOT NULL"), "second")
+    assert "SortMergeJoin" in job.pairs.read()._jdf.queryExecution().executedPlan().toString()
+    assert values(job.read(), "zones_with_bias_alert", "mae_24h") == [(0, 10)] * 2 + [(500, 10)] * 38
+    assert max(values(job.read(), "n_preds_24h")) == 400_000 + 24 * 500
+
+
 def test_a_large_batch_meets_its_actuals_in_tasks_of_bounded_size(workspace, monkeypatch, corrected_posts):
     monkeypatch.setattr(session, "MAX_DEALT_ROWS", 10)
     waiting = WaitingPredictions(workspace.root.child("waiting"), lambda span: current_actuals(corrected_posts, span))

@@ -7,23 +7,21 @@ without reading or rewriting what is there.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.clock import floor_hour
 from zonecast.functions.numeric import is_finite
 from zonecast.operators.actuals import (
+    hot_zone_hours,
     is_usable_pair,
     look_up_zone_hours,
-    merged_actuals,
     newest_actuals,
     posts_as_actuals,
 )
 from zonecast.operators.trips import PICKUP_TIME, PICKUP_ZONE, hourly_counts
+from zonecast.session import dealt
 from zonecast.sources.stores import MergedTable
 from zonecast.sources.workspace import Workspace
 from zonecast.streaming.runner import start_stream
@@ -70,26 +68,37 @@ def start_prediction_stream(workspace: Workspace, scored: DataFrame, interval: s
 class PairStream:
     """Pairs from a stream of predictions and a stream of posted counts, whichever comes first.
 
-    The table holds the newest post of each zone-hour, and every prediction joined to that post, if
-    there is one. Resolving its runs repeats the join, so a correction reaches pairs made long ago, and
-    a placeholder hides them until the next true count.
+    The table holds every prediction with the newest post of its zone-hour, if there is one, and the
+    posts that still wait for a prediction. Resolving its runs pairs them anew, so a correction reaches
+    pairs made long ago, and a placeholder hides them until the next true count.
     """
 
-    _PREDICTION = ("zone_id", "hour_ts", "logged_at", "predicted_demand")
+    _KEY, _POST = ("zone_id", "hour_ts"), ("post_id", "trip_count", "is_actual")
+    _PREDICTION = (*_KEY, "logged_at", "predicted_demand")
 
     def __init__(self, workspace: Workspace, name: str = "pairs"):
         self.folder = workspace.root.child(f"streams/{name}")
         schema = (
             "zone_id bigint, hour_ts timestamp_ntz, logged_at timestamp_ntz, predicted_demand double, "
-            "post_id bigint, trip_count double, is_actual int, n_posts bigint"
+            "post_id bigint, trip_count double, is_actual int"
         )
-        of_runs = partial(self._paired, newest=merged_actuals)
-        self.pairs = MergedTable(self.folder.child("pairs"), schema, "hour_ts", self._paired, workspace.grain, of_runs)
-
-    def _paired(self, rows: DataFrame, newest: Callable[[DataFrame], DataFrame] = newest_actuals) -> DataFrame:
-        posts = newest(rows.where("predicted_demand IS NULL"))
-        predictions = rows.where("predicted_demand IS NOT NULL").select(*self._PREDICTION)
-        return look_up_zone_hours(predictions, posts, "left").unionByName(posts, allowMissingColumns=True)
+        self.pairs = MergedTable(self.folder.child("pairs"), schema, "hour_ts", self._paired, workspace.grain)
+
+    def _paired(self, rows: DataFrame) -> DataFrame:
+        """One shuffle brings a zone-hour's rows together. Only if some are hot does it take a salted join."""
+        rows = rows.dropna(subset=self._KEY)
+        if hot := hot_zone_hours(rows):
+            posted = rows.dropna("all", subset=self._POST).withColumn("n_posts", F.lit(1))
+            posts = newest_actuals(posted).drop("n_posts")
+            predictions = rows.where("predicted_demand IS NOT NULL").select(*self._PREDICTION)
+            return look_up_zone_hours(predictions, posts, "left", hot).unionByName(posts, allowMissingColumns=True)
+        newest_first = Window.partitionBy(*self._KEY).orderBy(F.desc("post_id"), F.desc("is_actual"))
+        whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        waits = (F.row_number().over(newest_first) == 1) & (F.count("predicted_demand").over(whole) == 0)
+        paired = dealt(rows, rows.count(), *self._KEY).select(
+            *self._PREDICTION, *(F.first(name).over(whole).alias(name) for name in self._POST), waits.alias("waits")
+        )
+        return paired.where("predicted_demand IS NOT NULL OR waits").drop("waits")
 
     def start(self, predictions: DataFrame, posts: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the stream; without an ``interval`` it works off what has arrived and stops."""

@@ -17,9 +17,10 @@ from zonecast.operators.actuals import attach_actuals, is_usable_pair, per_zone_
 from zonecast.operators.alerts import has_degraded
 from zonecast.operators.drift import psi_breached
 from zonecast.operators.gate import gate_decisions
+from zonecast.operators.lookup import counted_hot_keys
 from zonecast.operators.ordering import BLOCK, latest_per_key, max_before, range_blocks
 from zonecast.operators.profile import Snapshot
-from zonecast.session import checkpoint, materialize
+from zonecast.session import MAX_DEALT_ROWS, checkpoint, dealt, materialize
 from zonecast.sources.files import Folder
 from zonecast.sources.schemas import performance_types
 from zonecast.sources.stores import MergedTable, Table
@@ -184,12 +185,19 @@ class PerformanceStream(PairStream):
             self._summarise(hours)
             self._judge(_reached(hours, range(self.config.longest_window), self.period), batch)
 
+    def _zone_findings(self, pairs: DataFrame, span: Period) -> DataFrame:
+        """Pairs that are dealt by zone need no second shuffle. Those of hot zones are reduced by hour first."""
+        hot = [zone for (zone,) in counted_hot_keys(pairs.groupBy("zone_id").count(), ["zone_id"], MAX_DEALT_ROWS)]
+        is_hot = F.col("zone_id").isin(hot)
+        findings = quality.zone_findings(dealt(pairs.where(~is_hot), pairs.count(), "zone_id"), span, self.config)
+        return findings.union(quality.zone_findings(pairs.where(is_hot), span, self.config)) if hot else findings
+
     def _summarise(self, hours: set[int]) -> None:
         reach = max(self.config.calibration_hours, self.config.bias_streak_hours)
         revised = _reached(hours, range(reach), self.period)
         needed = _reached(hours, range(1 - reach, reach), self.period)
         pairs = materialize(self.pairs.read_hours(needed).where(is_usable_pair()))
-        findings = quality.zone_findings(pairs, Period.of_hours(min(needed), max(needed)), self.config)
+        findings = self._zone_findings(pairs, Period.of_hours(min(needed), max(needed)))
         zones = findings.groupBy(F.col("as_of").alias("hour_ts")).agg(
             F.count_if("biased").alias("zones_with_bias_alert"),
             F.count_if("miscalibrated").alias("zones_with_calibration_alert"),
