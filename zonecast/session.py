@@ -94,7 +94,8 @@ def write_by(rows: DataFrame, columns: str | list[str], path: str, mode: str = "
     own.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
     rows.createGlobalTempView(view)
     try:
-        own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}").write.parquet(path, mode, columns)
+        shared = own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        shared.write.mode(mode).partitionBy(columns).parquet(path)
     finally:
         spark.catalog.dropGlobalTempView(view)
 
