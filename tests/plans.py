@@ -30,6 +30,14 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
 
 
+def jobs_run(spark: SparkSession, action) -> int:
+    """The jobs that an action started."""
+    scheduler = _settled(spark).dagScheduler()
+    first_job = scheduler.numTotalJobs()
+    action()
+    return scheduler.numTotalJobs() - first_job
+
+
 def rows_shuffled(spark: SparkSession, action) -> int:
     """The rows that all stages of an action wrote to shuffles."""
     scheduler = _settled(spark).dagScheduler()

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tests.plans import rows_shuffled
+from tests.plans import jobs_run, rows_shuffled
 from tests.rows import BRIEF, served_days
 from zonecast.config import ModelConfig
 from zonecast.operators import boosting, model
@@ -64,6 +64,18 @@ def test_more_trees_shuffle_no_more_rows(spark, fair_weather):
     assert shuffled(5) - shuffled(2) <= 3 * (2 * BRIEF.model.max_leaves + 2)
 
 
+def test_a_foreseen_first_split_saves_a_pass_and_a_wrong_guess_changes_no_tree(spark, monkeypatch):
+    examples, config = noisy_examples(spark, 4_000), ModelConfig(max_trees=10, patience=10, input_share=0.8)
+    trees, curve, thresholds = learn(examples, 4_000, config)
+    one_per_level = config.max_trees * config.max_depth + 1
+    assert jobs_run(spark, lambda: boosting.boost(examples, thresholds, 4_000, config)) <= one_per_level - 4
+
+    monkeypatch.setattr(boosting, "_likely_first_split", lambda *_: {1: (4, 0)})
+    misled_trees, misled_curve = boosting.boost(examples, thresholds, 4_000, config)
+    assert [tree.splits for tree in misled_trees] == [tree.splits for tree in trees]
+    assert np.allclose(misled_curve, curve, rtol=1e-12, atol=0)
+
+
 def test_equal_rows_are_cached_once_and_give_the_same_trees(spark, monkeypatch):
     values = (f"double(pmod(hash(id, {number}), 3)) {name}" for number, name in enumerate(INPUTS))
     rows = spark.range(0, 50_000, 1, 4).selectExpr("id", *values)
