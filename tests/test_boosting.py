@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -93,6 +94,41 @@ def test_equal_rows_are_cached_once_and_give_the_same_trees(spark, monkeypatch):
     assert np.allclose(curve, single_curve, rtol=1e-12, atol=0)
 
 
+def test_inputs_of_few_combinations_are_cached_per_run_and_give_the_same_trees(spark, monkeypatch):
+    values = "randn(1) a", "double(id % 7) b", "double(id % 24) c", "sqrt(id % 168) d", "randn(40) e"
+    rows = spark.range(0, 50_000, 1, 3).selectExpr("id", *values)
+    examples = checkpoint(rows.selectExpr(*INPUTS, "a * b + c * e - d + randn(7) label", "id % 5 = 0 held_out"))
+    config = ModelConfig(max_trees=5, max_bins=32, patience=5)
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 20_000)
+    trees, curve, thresholds = learn(examples, 40_000, config)
+    blocks = boosting._blocks(examples, thresholds, 40_000, config).collect()
+    # A residual, a size and two of the five bins take 11 bytes.
+    assert len(pickle.dumps(blocks)) < 12 * sum(len(block.sizes) for block in blocks)
+
+    rows = examples.withColumn("features", array_to_vector(F.array(INPUTS)))
+    stock = GBTRegressor(maxIter=5, stepSize=0.05, maxDepth=5, maxBins=32, minInstancesPerNode=20, seed=42)
+    stock.setValidationIndicatorCol("held_out").setParams(validationTol=0)
+    both = spark_ensemble(spark, trees, thresholds).setPredictionCol("own").transform(stock.fit(rows).transform(rows))
+    measures = "max(abs(own - prediction))", "sqrt(avg(pow(own - label, 2)) FILTER (WHERE held_out))"
+    assert tuple(both.selectExpr(*measures).first()) == pytest.approx((0, curve[-1][1]), abs=1e-9)
+
+
+@pytest.mark.parametrize(("n_entries", "n_bins", "n_nodes"), [(1, 1, 1), (500, 16, 1), (9_000, 7, 8), (70_000, 257, 1)])
+def test_runs_and_pairs_of_inputs_add_up_to_the_plain_histograms(n_entries, n_bins, n_nodes):
+    dice = np.random.default_rng(0)
+    bins = np.array([dice.integers(min(limit, n_bins), size=n_entries) for limit in (2, 999, 3, 999, 999, 999, 999)])
+    entries = bins.astype(np.min_scalar_type(n_bins - 1)), dice.normal(size=n_entries), dice.integers(1, 300, n_entries)
+    block, tally = boosting._Block((0, 0), False, *entries), boosting._Tally(len(bins), n_nodes, n_bins)
+    for runs in boosting._in_runs(block):
+        for part in (runs.residuals > 1, runs.residuals <= 1):
+            own = runs.take(np.flatnonzero(part))
+            tally.add(own, own.sizes % n_nodes)
+    expected = np.zeros((len(bins), n_nodes, n_bins), complex)
+    for cells, own_bins in zip(expected, bins):
+        np.add.at(cells, (block.sizes % n_nodes, own_bins), block.sizes * (1 + 1j * block.residuals))
+    assert np.allclose(tally.total(), expected, rtol=1e-12, atol=0)
+
+
 @pytest.mark.parametrize("n_cuts", [0, 1, 2, 7, 8, 127, 300])
 def test_a_value_on_a_cut_falls_into_the_lower_bin(n_cuts):
     cuts, values = np.arange(n_cuts, dtype=float), np.r_[-np.inf, np.arange(-1, n_cuts + 1, 0.5), np.inf]
