@@ -13,7 +13,9 @@ from tests import by_hand
 from tests.rows import BRIEF, at, frame, hours, served_days, values
 from zonecast.errors import NotStoredError
 from zonecast.functions.clock import HOUR, Period
+from zonecast.operators import boosting
 from zonecast.operators.actuals import pair_up
+from zonecast.operators.model import fit_model
 from zonecast.plans import closed_loop, monitoring, retraining, tuning
 from zonecast.plans.champion import predictions_in_force
 from zonecast.plans.training import freeze_snapshot
@@ -128,6 +130,21 @@ def test_tuning_chooses_before_the_holdout_and_promotes_nothing(workspace, stale
     assert tuning.tune(workspace, stale, at(20), candidates, BRIEF).isEmpty()
 
 
+def test_candidates_share_their_prepared_rows_and_learn_as_if_alone(workspace, stale, monkeypatch):
+    patient = replace(BRIEF.model, max_trees=5, patience=5, min_leaf_rows=5)
+    candidates = [replace(patient, max_leaves=2), replace(patient, max_bins=4), replace(patient, max_leaves=8)]
+    binned, bin_rows = [], boosting._blocks
+    monkeypatch.setattr(boosting, "_blocks", lambda *given: binned.append(given) or bin_rows(*given))
+    results = tuning.tune(workspace, stale, at(47), candidates, BRIEF).collect()
+    assert len(binned) == 2
+
+    fitted, tuned = (stale.where(period.holds("hour_ts")) for period in (hours(0, 24), hours(24, 36)))
+    for row, config in zip(results, candidates, strict=True):
+        alone = fit_model(fitted, tuned, config=config)
+        assert row.best_iteration == alone.trees.getNumTrees
+        assert row.tuning_rmse == pytest.approx(alone.curve[row.best_iteration - 1][1], rel=1e-9)
+
+
 @pytest.fixture(scope="module")
 def october(awkward_dir):
     """All production pairs, and the training set and the holdout of the ready-made retraining queries."""

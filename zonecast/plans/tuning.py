@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecast.config import DEFAULTS, ModelConfig, Settings
 from zonecast.functions.clock import HOUR, Period
-from zonecast.operators.model import DemandModel, fit_model
+from zonecast.operators.model import DemandModel, fit_models
 from zonecast.operators.quality import rmse
 from zonecast.session import concurrently, local_frame
 from zonecast.sources.schemas import TUNING_RESULTS
@@ -41,11 +41,11 @@ def tune(
     fitted, tuned, held_out = map(pairs.where, in_sets)
     (champion_rmse,) = held_out.agg(rmse()).first()
 
-    def assess(config: ModelConfig) -> tuple[DemandModel, float, float]:
-        model = fit_model(fitted, tuned, settings.features, config)
+    def assess(model: DemandModel) -> tuple[DemandModel, float, float]:
         return model, *(model.predict(rows).agg(rmse()).first()[0] for rows in (tuned, held_out))
 
-    assessed = concurrently(workspace.spark, *(partial(assess, config) for config in candidates))
+    models = fit_models(fitted, tuned, settings.features, candidates)
+    assessed = concurrently(workspace.spark, *(partial(assess, model) for model in models))
     best, *best_errors = min(assessed, key=lambda own: (own[1], own[0].config.max_leaves, -own[0].config.min_leaf_rows))
     workspace.tuned_models.register(best, dict(zip(("tuning_rmse", "holdout_rmse"), best_errors, strict=True)))
 
