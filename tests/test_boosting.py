@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -77,6 +78,22 @@ def test_a_foreseen_first_split_saves_a_pass_and_a_wrong_guess_changes_no_tree(s
     assert np.allclose(misled_curve, curve, rtol=1e-12, atol=0)
 
 
+def test_later_trees_do_not_apply_all_earlier_ones_again_and_no_cache_is_left(spark, monkeypatch):
+    examples, config = noisy_examples(spark, 2_000), ModelConfig(max_trees=24, max_leaves=2, patience=24)
+    trees, curve, thresholds = learn(examples, 2_000, config)
+    applied, apply, cached = [], RDD.map, set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def recording(blocks, function):
+        applied.extend(getattr(function, "keywords", {}).get("trees", ()))
+        return apply(blocks, function)
+
+    monkeypatch.setattr(RDD, "map", recording)
+    monkeypatch.setattr(boosting, "_RESTART_TREES", 6)
+    assert boosting.boost(examples, thresholds, 2_000, config) == (trees, curve)
+    assert config.max_trees <= len(applied) <= 2 * config.max_trees
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_equal_rows_are_cached_once_and_give_the_same_trees(spark, monkeypatch):
     values = (f"double(pmod(hash(id, {number}), 3)) {name}" for number, name in enumerate(INPUTS))
     rows = spark.range(0, 50_000, 1, 4).selectExpr("id", *values)
