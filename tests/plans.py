@@ -46,3 +46,11 @@ def rows_shuffled(spark: SparkSession, action) -> int:
     store, tracker = _settled(spark).statusStore(), spark.sparkContext.statusTracker()
     stages = {stage for job in range(first_job, scheduler.numTotalJobs()) for stage in tracker.getJobInfo(job).stageIds}
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def classes_compiled(spark: SparkSession, action) -> int:
+    """The pieces of generated code that an action could not take from Spark's cache."""
+    compilations = getattr(spark._jvm, "org.apache.spark.metrics.source.CodegenMetrics").METRIC_COMPILATION_TIME()
+    before = compilations.getCount()
+    action()
+    return compilations.getCount() - before

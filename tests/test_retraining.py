@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests import by_hand
+from tests.plans import classes_compiled
 from tests.rows import BRIEF, at, frame, hours, served_days, values
 from zonecast.errors import NotStoredError
 from zonecast.functions.clock import HOUR, Period
@@ -54,6 +55,14 @@ def test_a_challenger_must_win_by_more_than_the_bar(stale):
     assert retraining.challenge(stale, at(47), strict).reason == retraining.REJECTED
 
 
+def test_a_later_challenger_is_judged_by_the_code_compiled_for_an_earlier_one(spark, stale):
+    splits = [retraining.split_for_retraining(stale, at(hour), BRIEF).rows for hour in (49, 58)]
+    earlier, later = (retraining.compare_on_holdout(retraining.train_challenger(rows, BRIEF), rows) for rows in splits)
+    earlier_errors = earlier.collect()
+    assert classes_compiled(spark, later.collect) == 0
+    assert later.collect() != earlier_errors
+
+
 def test_a_perfect_champion_is_kept(workspace, served, stale):
     as_predicted = stale.selectExpr("zone_id", "hour_ts", "predicted_demand AS trip_count", "1 AS is_actual")
     attempt = retraining.run_retrain_cycle(workspace, served[0], as_predicted, at(47), BRIEF)
