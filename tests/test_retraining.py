@@ -229,6 +229,18 @@ def test_the_closed_loop_equals_an_hourly_loop_over_the_models_it_saved(workspac
     assert workspace.correlation_baseline.exists() == (not causal or ready_from < period.end)
 
 
+@pytest.mark.parametrize("step", [1, 5])
+def test_a_causal_loop_ranks_no_baseline_that_a_promotion_discards(workspace, monkeypatch, served, stale, step):
+    always = {"min_improvement": -np.inf, "promotion_cooldown_hours": 20}
+    monitor = replace(BRIEF.monitor, require_performance=False, label_kl_threshold=-1.0)
+    settings = replace(BRIEF, monitor=monitor, retrain=replace(BRIEF.retrain, **always))
+    ranked, rank = [], closed_loop.baseline_correlations
+    monkeypatch.setattr(closed_loop, "baseline_correlations", lambda *given: ranked.append(given) or rank(*given))
+    period, snapshot = hours(30, 56, step), freeze_snapshot(workspace, stale)
+    report = closed_loop.run_closed_loop(workspace, *served, snapshot, period, settings, causal=True)
+    assert (report.n_hours, report.n_promotions, ranked) == (len(period.hours), 2, [])
+
+
 def test_until_its_first_promotion_the_closed_loop_flags_what_the_backtest_flags(spark, data_root, monkeypatch):
     """Twelve days stand in for the six months, which would take minutes."""
     data_dir, days = str(data_root / "sf0.01"), Period(datetime(2024, 10, 1), datetime(2024, 10, 13))
