@@ -38,14 +38,23 @@ def jobs_run(spark: SparkSession, action) -> int:
     return scheduler.numTotalJobs() - first_job
 
 
-def rows_shuffled(spark: SparkSession, action) -> int:
-    """The rows that all stages of an action wrote to shuffles."""
+def _stages_run(spark: SparkSession, action) -> list:
     scheduler = _settled(spark).dagScheduler()
     first_job = scheduler.numTotalJobs()
     action()
     store, tracker = _settled(spark).statusStore(), spark.sparkContext.statusTracker()
     stages = {stage for job in range(first_job, scheduler.numTotalJobs()) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark: SparkSession, action) -> int:
+    """The rows that all stages of an action wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, action))
+
+
+def rows_read(spark: SparkSession, action) -> int:
+    """The rows that all stages of an action read from their sources."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, action))
 
 
 def classes_compiled(spark: SparkSession, action) -> int:

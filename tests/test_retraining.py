@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.plans import classes_compiled
+from tests.plans import classes_compiled, rows_read
 from tests.rows import BRIEF, at, frame, hours, served_days, values
 from zonecast.errors import NotStoredError
 from zonecast.functions.clock import HOUR, Period
@@ -126,6 +126,22 @@ def test_a_promotion_is_in_force_for_later_jobs_until_it_is_rolled_back(spark, w
     ]
 
 
+def test_more_reigns_do_not_each_scan_all_pairs(spark, workspace, served, stale):
+    copies, config = spark.range(100), replace(BRIEF.monitor, drift_hours=2)
+    large = [materialize(rows.crossJoin(copies).withColumn("zone_id", rows.zone_id + 8 * copies.id)) for rows in served]
+    freeze_snapshot(workspace, stale)
+    workspace.registry.adopt_live_model()
+
+    def judge() -> None:
+        timeline = monitoring.version_timeline(workspace, *large, hours(0, 60), config)
+        assert values(timeline, "as_of", "n_pairs") == [(at(hour), 800) for hour in range(60)]
+
+    one_reign = rows_read(spark, judge)
+    workspace.registry.make_champion(workspace.registry.versions.record("also-served-elsewhere").number, at(20))
+    retraining.roll_back(workspace, 1, at(40))
+    assert rows_read(spark, judge) < 1.2 * one_reign
+
+
 def test_tuning_chooses_before_the_holdout_and_promotes_nothing(workspace, stale):
     candidates = [replace(BRIEF.model, max_leaves=leaves, min_leaf_rows=rows) for leaves in (8, 4) for rows in (5, 500)]
     results = tuning.tune(workspace, stale, at(47), candidates, BRIEF).collect()

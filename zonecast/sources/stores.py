@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecast.errors import NotStoredError
-from zonecast.functions.clock import Period, hour_number, time_of
+from zonecast.functions.clock import Period, hour_number, instant, time_of
 from zonecast.functions.numeric import constant, is_among
-from zonecast.session import local_frame, scratch_folder
+from zonecast.session import local_frame, scratch_folder, write_by
 from zonecast.sources.files import Folder
 
 ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -293,6 +294,26 @@ class PartitionedTable:
         self.replace_partitions(combine(self.read(touched), rows), touched, batch)
 
 
+class SpannedRows:
+    """Rows stored for one job, with a folder for each span between the bounds of the periods that it will read.
+
+    Spark cannot skip Parquet rows by a wall-clock time, so without the folders each period would scan them all.
+    """
+
+    def __init__(self, rows: DataFrame, time: str, periods: Iterable[Period]):
+        self._time, self._bounds = time, sorted({bound for period in periods for bound in (period.start, period.end)})
+        passed = ((F.col(time) >= instant(bound)).cast("int") for bound in self._bounds)
+        filed = rows.withColumn("span", sum(passed, F.lit(0)))
+        path = scratch_folder(rows.sparkSession, "spans").child("rows").path
+        write_by(filed, "span", path)
+        self._rows = rows.sparkSession.read.schema(filed.schema).parquet(path)
+
+    def read_period(self, period: Period) -> DataFrame:
+        """The rows of a period, from just the folders that overlap it."""
+        first, last = bisect_right(self._bounds, period.start), bisect_left(self._bounds, period.end)
+        return self._rows.where(F.col("span").between(first, last) & period.holds(self._time)).drop("span")
+
+
 Grain = Literal["month", "day"]
 
 
