@@ -52,6 +52,11 @@ def rows_shuffled(spark: SparkSession, action) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, action))
 
 
+def rows_fetched(spark: SparkSession, action) -> int:
+    """The rows that all stages of an action read from shuffles. A shuffle that is reused counts each time."""
+    return sum(stage.shuffleReadRecords() for stage in _stages_run(spark, action))
+
+
 def rows_read(spark: SparkSession, action) -> int:
     """The rows that all stages of an action read from their sources."""
     return sum(stage.inputRecords() for stage in _stages_run(spark, action))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.plans import classes_compiled, rows_read
+from tests.plans import classes_compiled, rows_fetched, rows_read
 from tests.rows import BRIEF, at, frame, hours, served_days, values
 from zonecast.errors import NotStoredError
 from zonecast.functions.clock import HOUR, Period
@@ -63,6 +63,14 @@ def test_a_later_challenger_is_judged_by_the_code_compiled_for_an_earlier_one(sp
     assert later.collect() != earlier_errors
 
 
+def test_rescoring_shuffles_no_more_than_pairing_alone(spark, served, stale):
+    model, found = fit_model(stale, stale, config=BRIEF.model), []
+    rescored, columns = retraining.rescore(pair_up(*served), model, at(29)), ("zone_id", "hour_ts", "predicted_demand")
+    pairing_alone = rows_fetched(spark, pair_up(*served).collect)
+    assert rows_fetched(spark, lambda: found.extend(values(rescored, *columns))) == pairing_alone
+    assert found == values(retraining.rescore(stale, model, at(29)), *columns)
+
+
 def test_a_perfect_champion_is_kept(workspace, served, stale):
     as_predicted = stale.selectExpr("zone_id", "hour_ts", "predicted_demand AS trip_count", "1 AS is_actual")
     attempt = retraining.run_retrain_cycle(workspace, served[0], as_predicted, at(47), BRIEF)
